@@ -45,7 +45,7 @@ def judge_documents(lists: DataFrame, cubes: DataFrame) -> DataFrame:
         return parse_day(element["date"]).isNotNull() & parse_decimal(element["value"]).isNotNull()
 
     def is_placed(entry: Column) -> Column:
-        return holds_figure(entry, cell_capacity(F.col("payload.size")))
+        return holds_figure(entry["key"], entry["value"], cell_capacity(F.col("payload.size")))
 
     cube_members = "size array<bigint>, value map<string, double>, error_code bigint"
     return _judge_feed(lists, "list", OBSERVATION_LIST, F.col("payload.observations"), is_typed).unionByName(

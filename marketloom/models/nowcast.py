@@ -6,7 +6,7 @@ has arrived. One ridge model per target concept and horizon is learnt across all
 """
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,33 +27,38 @@ SIGNAL_CONCEPTS = ("volatility", "bond_yield", "policy_rate", "sentiment", "empl
 _PENALTY = 100.0
 
 
-def monthly_vintages(versions: DataFrame) -> DataFrame:
-    """Each month's ``level``, its mean, and its ``change`` from the month before, whenever either moved.
+def _difference(name: str) -> Column:
+    """How a version changes a ``total`` and a ``count`` that held the version before it."""
+    value, replaced = F.col(name), F.lag(name).over(Window.partitionBy(*SERIES_KEY).orderBy("known_on"))
+    return F.struct(
+        (F.zeroifnull(value) - F.zeroifnull(replaced)).alias("total"),
+        (value.isNotNull().cast("int") - replaced.isNotNull().cast("int")).alias("count"),
+    )
+
+
+def _known_means(differences: DataFrame, keys: Sequence[str], parts: Mapping[str, Column]) -> DataFrame:
+    """Per key and day ``known_on``, the mean so far of each part, a part being the rows that meet a condition.
 
-    A version enters as its difference from the one that it replaces, so running sums over a month give
-    its mean on any day. It enters twice: in its own month, and as the base of the next.
+    Every row enters as its ``difference``, so running sums give the mean of the versions then in force.
     """
-    replaced = F.lag("value").over(Window.partitionBy(*SERIES_KEY).orderBy("known_on"))
-    zero = F.lit(0.0)
-    differences = versions.select(
-        *SERIES_KEY,
-        "known_on",
-        (F.coalesce("value", zero) - F.coalesce(replaced, zero)).alias("total"),
-        (F.col("value").isNotNull().cast("int") - replaced.isNotNull().cast("int")).alias("count"),
-    )
-    so_far = Window.partitionBy(*SERIES_KEY).orderBy("known_on")
+    so_far = Window.partitionBy(*keys).orderBy("known_on")
 
-    def mean(months_back: int) -> Column:
-        sums = (F.sum(F.when(F.col("shift") == months_back, F.col(name))).over(so_far) for name in ("total", "count"))
-        return F.try_divide(*sums)
+    def running(field: str, condition: Column) -> Column:
+        return F.sum(F.sum(F.when(condition, F.col("difference")[field]))).over(so_far)
 
-    return (
-        differences.withColumn("shift", F.explode(F.lit([0, 1])))
+    means = (F.try_divide(running("total", rows), running("count", rows)).alias(name) for name, rows in parts.items())
+    return differences.groupBy(*keys, "known_on").agg(*means)
+
+
+def monthly_vintages(versions: DataFrame) -> DataFrame:
+    """Each month's ``level``, its mean, and its ``change`` from the month before, whenever either moved."""
+    shifted = (
+        versions.withColumn("difference", _difference("value"))
+        .withColumn("shift", F.explode(F.lit([0, 1])))
         .withColumn("date", F.add_months(month_start("date"), "shift"))
-        .withColumns({"level": mean(0), "change": mean(0) - mean(1)})
-        .groupBy(*SERIES_KEY, "known_on")
-        .agg(F.max("level").alias("level"), F.max("change").alias("change"))
     )
+    means = _known_means(shifted, SERIES_KEY, {"level": F.col("shift") == 0, "base": F.col("shift") == 1})
+    return means.select(*SERIES_KEY, "known_on", "level", (F.col("level") - F.col("base")).alias("change"))
 
 
 def _outcomes(vintages: DataFrame, test_from: dt.date) -> DataFrame:
@@ -66,45 +71,31 @@ def _outcomes(vintages: DataFrame, test_from: dt.date) -> DataFrame:
     )
 
 
-def _daily_states(vintages: DataFrame, series: DataFrame, until: dt.date | None) -> DataFrame:
-    """For each series and ``day``: its ``known_month``, that month's level and its scaled ``step``."""
-    figure = F.when(F.col("level").isNotNull(), F.struct("level", "change"))
-    states = latest_known(vintages.select(*SERIES_KEY, "known_on", figure.alias("value")), until)
+def _step(change: Column) -> Column:
+    return clamp(change / F.col("scale"), MAX_STEP)
+
+
+def _open_months(vintages: DataFrame, until: dt.date | None, max_horizon: int) -> DataFrame:
+    """One row per series, ``day`` and unpublished month, with the last published level and change."""
+    figure = F.when(F.col("level").isNotNull(), F.struct(F.col("level").alias("previous"), "change"))
+    behind = month_number("day") - month_number("date")
     return (
-        states.where(F.col("value").isNotNull())
-        .join(series, "symbol")
-        .select(
-            *series.columns,
-            "day",
-            F.col("date").alias("known_month"),
-            F.col("value.level").alias("previous"),
-            F.coalesce(clamp(F.col("value.change") / F.col("scale"), MAX_STEP), F.lit(0.0)).alias("step"),
-        )
+        latest_known(vintages.select(*SERIES_KEY, "known_on", figure.alias("value")), until)
+        .where(behind.between(1, max_horizon))
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), behind)))
+        .select("symbol", "day", F.add_months("date", "horizon").alias("date"), "horizon", "value.*")
     )
 
 
-def _open_months(states: DataFrame, targets: Sequence[str], signals: Sequence[str], max_horizon: int) -> DataFrame:
-    """One row per target series, day and unpublished month, with its region's signals as columns.
-
-    A signal counts only if it concerns a later month than the target's last figure; else it is no news.
-    """
-    of_concept = {name: F.col("concept") == name for name in signals}
-    regions = (
-        states.where(F.col("concept").isin(list(signals)))
-        .groupBy("geo", "day")
-        .agg(
-            *(F.avg(F.when(match, F.col("step"))).alias(name) for name, match in of_concept.items()),
-            *(F.max(F.when(match, F.col("known_month"))).alias(f"{name}_month") for name, match in of_concept.items()),
-        )
-    )
-    news = {name: F.when(F.col(f"{name}_month") > F.col("known_month"), F.col(name)).otherwise(0.0) for name in signals}
-    behind = month_number("day") - month_number("known_month")
-    waiting = states.where(F.col("concept").isin(list(targets)) & behind.between(1, max_horizon))
+def _regional_steps(vintages: DataFrame, signals: Sequence[str], max_horizon: int) -> DataFrame:
+    """Per region, month and ``day`` on which that month can be open: each signal's step as known then."""
+    stepped = vintages.withColumn("step", _step(F.col("change"))).withColumn("difference", _difference("step"))
+    steps = _known_means(stepped, ["geo", "date"], {name: F.col("concept") == name for name in signals})
+    superseded = F.lead("known_on").over(Window.partitionBy("geo", "date").orderBy("known_on"))
     return (
-        join_summary(waiting, regions, ["geo", "day"], "left")
-        .withColumns(news)
-        .select(*states.columns, *signals, F.explode(F.sequence(F.lit(1), behind)).alias("horizon"))
-        .withColumn("date", F.add_months("known_month", "horizon"))
+        steps.withColumn("through", F.date_sub(F.least(superseded, F.add_months("date", max_horizon)), 1))
+        .where(F.col("known_on") <= F.col("through"))
+        .select("geo", "date", F.explode(F.sequence("known_on", "through")).alias("day"), *signals)
     )
 
 
@@ -119,32 +110,40 @@ def nowcast(
     """For each target series and day ``as_of`` from ``test_from`` on, a ``forecast`` of every open month.
 
     Open months run from the one after the last published figure, ``previous``, up to the running month;
-    ``horizon`` counts them. A series more than ``max_horizon`` months behind is taken to have ended.
+    ``horizon`` counts them. A series more than ``max_horizon`` months behind is taken to have ended. The
+    features are the series' own last step and how far each signal of its region has moved since then.
     ``actual`` is the figure as published later, if it has been, and ``scale`` the series' usual step.
     Apart from ``actual``, a row depends on nothing that arrived after its day.
     """
     test_from = as_date(test_from)
     listed = catalog.where(F.col("geo").isNotNull() & F.col("concept").isin([*targets, *signals]))
-    vintages = cut_lineage(monthly_vintages(daily_versions(loads.join(listed, "symbol", "left_semi"))))
+    versions = daily_versions(loads.join(listed, "symbol", "left_semi"))
+    vintages = cut_lineage(monthly_vintages(versions).join(listed.select("symbol", "geo", "concept"), "symbol"))
     outcomes = _outcomes(vintages, test_from)
-    scales = outcomes.groupBy("symbol").agg(F.avg(F.abs("learnt_change")).alias("scale"))
-    series = listed.select("symbol", "geo", "concept").join(scales.where(F.col("scale") > 0), "symbol")
-    states = _daily_states(vintages, series, last_known_day(loads))
-
-    move = (F.col("learnt_level") - F.col("previous")) / F.col("scale")
+    scales = outcomes.groupBy("symbol").agg(F.avg(F.abs("learnt_change")).alias("scale")).where("scale > 0")
+
+    of_targets, of_signals = (vintages.where(F.col("concept").isin(list(kind))) for kind in (targets, signals))
+    steps = _regional_steps(of_signals.join(scales, "symbol"), signals, max_horizon)
+    since_published = Window.partitionBy("symbol", "day").orderBy("horizon")
+    features = {"step": F.zeroifnull(_step(F.col("change")))}
+    features |= {name: F.zeroifnull(F.sum(name).over(since_published)) for name in signals}
+    move = clamp((F.col("learnt_level") - F.col("previous")) / F.col("scale"), MAX_STEP * max_horizon)
     examples = cut_lineage(
-        _open_months(states, targets, signals, max_horizon)
+        _open_months(of_targets, last_known_day(loads), max_horizon)
+        .join(scales.join(listed.select("symbol", "geo", "concept"), "symbol"), "symbol")
         .join(outcomes, list(SERIES_KEY), "left")
-        .withColumn("move", clamp(move, MAX_STEP * max_horizon))
-        .drop("learnt_level", "learnt_change")
+        .join(steps, ["geo", "date", "day"], "left")
+        .withColumns(features | {"move": move})
+        .drop("change", "learnt_level", "learnt_change")
     )
-    features, model_key, is_test = ["step", *signals], ["concept", "horizon"], F.col("day") >= test_from
-    models = fit_ridge(examples.where(~is_test), features, "move", model_key, _PENALTY)
+
+    model_key, is_test = ["concept", "horizon"], F.col("day") >= test_from
+    models = fit_ridge(examples.where(~is_test), list(features), "move", model_key, _PENALTY)
     # There is at most one model for each target concept and horizon.
     return (
         examples.where(is_test)
-        .join(F.broadcast(models), model_key, "left")
-        .withColumn("forecast", F.col("previous") + F.col("scale") * prediction(features))
+        .join(F.broadcast(cut_lineage(models)), model_key, "left")
+        .withColumn("forecast", F.col("previous") + F.col("scale") * prediction(list(features)))
         .withColumnRenamed("day", "as_of")
         .select("geo", "concept", "symbol", "as_of", "date", "horizon", "previous", "forecast", "actual", "scale")
     )

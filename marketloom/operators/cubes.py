@@ -34,96 +34,110 @@ def cell_capacity(sizes: Column) -> Column:
     return F.aggregate(sizes, F.lit(1).cast("bigint"), times)
 
 
-def holds_figure(entry: Column, capacity: Column) -> Column:
-    """Whether an entry of ``value`` is non-null and lies inside the cube."""
-    position = entry["key"].try_cast("bigint")
-    return entry["value"].isNotNull() & (position >= 0) & (position < capacity)
+def holds_figure(key: Column, value: Column, capacity: Column) -> Column:
+    """Whether an entry of a cube's ``value`` is non-null and lies inside the cube."""
+    position = key.try_cast("bigint")
+    return value.isNotNull() & (position >= 0) & (position < capacity)
+
+
+def _listed(dimension: Column | str) -> Column:
+    """A parsed cube's ``index`` and ``label`` maps for the named dimension."""
+    return F.try_element_at("dimension", F.lit(dimension))["category"]
 
 
 def _axis(name: Column, place: Column) -> Column:
-    """One dimension: its stride, its length and its categories in coordinate order."""
-    category = F.try_element_at("dimension", name)["category"]
-    labels = F.coalesce(category["label"], F.create_map().cast("map<string, string>"))
-    categories = F.map_zip_with(
-        category["index"],
-        labels,
-        lambda code, at, label: F.struct(at.alias("at"), code.alias("code"), label.alias("label")),
-    )
+    """One dimension: its stride, its length, and its (coordinate, code) pairs in coordinate order."""
+    index = _listed(name)["index"]
+    pairs = F.arrays_zip(F.map_values(index).alias("at"), F.map_keys(index).alias("code"))
+    stride = cell_capacity(F.slice("size", place + 2, F.array_size("size")))
+    # A cube with an empty dimension has no cells; the floor of 1 only keeps divisions defined.
     return F.struct(
-        name.alias("name"),
-        cell_capacity(F.slice("size", place + 2, F.array_size("size"))).alias("stride"),
-        F.get("size", place).alias("length"),
-        F.sort_array(F.map_values(categories)).alias("categories"),
+        F.greatest(stride, F.lit(1)).alias("stride"),
+        F.greatest(F.get("size", place), F.lit(1)).alias("length"),
+        F.sort_array(pairs).alias("pairs"),
     )
 
 
-def _unambiguous(axis: Column) -> Column:
-    """Drop the categories that have no coordinate, or that share theirs with another code."""
-    categories = axis["categories"]
+def _with_lookups(axis: Column) -> Column:
+    """Add ``codes``, null where a coordinate has several, and ``direct``, those that stand at their own."""
+    pairs = axis["pairs"]
 
-    def stands_alone(category: Column, place: Column) -> Column:
-        before, after = (F.get(categories, place + step)["at"] for step in (-1, 1))
-        at = category["at"]
-        return (at >= 0) & ~at.eqNullSafe(before) & ~at.eqNullSafe(after)
+    def sole_code(pair: Column, place: Column) -> Column:
+        before, after = (F.get(pairs, place + step)["at"] for step in (-1, 1))
+        return F.when(~pair["at"].eqNullSafe(before) & ~pair["at"].eqNullSafe(after), pair["code"])
 
-    return axis.withField("categories", F.filter(categories, stands_alone))
+    return F.struct(
+        axis["stride"].alias("stride"),
+        axis["length"].alias("length"),
+        F.transform(pairs, lambda pair, place: F.when(pair["at"] == place, sole_code(pair, place))).alias("direct"),
+        pairs["at"].alias("coordinates"),
+        F.transform(pairs, sole_code).alias("codes"),
+    )
 
 
-def _category_at(axis: Column, position: Column) -> Column:
-    """The category of a position on one axis: by subscript, and by search where codes are missing."""
+def _code_at(axis: Column, position: Column) -> Column:
+    """The code of a position on one axis: by subscript, and by search where the code list has holes."""
     at = F.call_function("div", position, axis["stride"]) % axis["length"]
-    categories = axis["categories"]
-    direct = F.get(categories, at.try_cast("int"))
-    searched = F.get(categories, F.array_position(categories["at"], at).cast("int") - 1)
-    return F.when(direct["at"] == at, direct).otherwise(searched)
+    searched = F.get(axis["codes"], F.array_position(axis["coordinates"], at).cast("int") - 1)
+    return F.coalesce(F.get(axis["direct"], at.try_cast("int")), searched)
+
+
+def _has_holes(axis: Column) -> Column:
+    listed, coded = F.array_size(axis["direct"]), F.array_size(F.array_compact(axis["direct"]))
+    return F.coalesce((listed != axis["length"]) | (coded != listed), F.lit(True))
+
 
+def decode_cells(cubes: DataFrame, dimensions: Mapping[str, Column], carry: Sequence[str]) -> DataFrame:
+    """Flatten parsed cubes to one row per figure: ``position``, ``value`` and the ``carry`` columns.
 
-def decode_cells(cubes: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Flatten parsed cubes to one row per figure, beside the ``carry`` columns of its document.
+    ``dimensions`` maps further output columns to the name of the dimension whose code each shows, null
+    if the cube lacks it. Positions out of range, and cells without exactly one code on every dimension
+    of their cube, give no row.
 
-    Adds ``position``, ``value``, ``dimensions`` (names, sorted) and ``categories`` (the code and label
-    on each of them). Positions out of range, and cells without exactly one code per dimension, give
-    no row. Cells are resolved before they are exploded, so a cube's code lists are prepared once and
-    never copied to its rows.
+    Spark interprets lambda functions, so they run once per document here, to prepare its axes. The work
+    per cell is arithmetic and array subscripts, which Spark compiles.
     """
-    described = cubes.select(
-        *carry,
-        F.map_entries("value").alias("_entries"),
-        cell_capacity(F.col("size")).alias("_capacity"),
-        F.sort_array(F.transform(F.transform("id", _axis), _unambiguous)).alias("_axes"),
-    )
 
-    def cell(entry: Column) -> Column:
-        position = entry["key"].try_cast("bigint")
-        return F.struct(
-            position.alias("position"),
-            entry["value"].alias("value"),
-            F.col("_axes")["name"].alias("dimensions"),
-            F.transform("_axes", lambda axis: _category_at(axis, position)).alias("categories"),
-        )
+    def is_coded(key: Column, value: Column) -> Column:
+        on_all_axes = F.forall("_doubtful", lambda axis: _code_at(axis, key.try_cast("bigint")).isNotNull())
+        return F.when(holds_figure(key, value, F.col("_capacity")), on_all_axes)
 
-    figures = F.filter("_entries", lambda entry: holds_figure(entry, F.col("_capacity")))
-    coded = F.filter(F.transform(figures, cell), lambda c: F.forall(c["categories"], lambda x: x.isNotNull()))
-    return described.select(*carry, F.inline(coded))
+    figures = F.when(F.array_size("_doubtful") == 0, F.col("value")).otherwise(F.map_filter("value", is_coded))
+    shown = {
+        column: F.get("_axes", F.array_position("id", name).cast("int") - 1) for column, name in dimensions.items()
+    }
+    return (
+        cubes.withColumn("_axes", F.transform(F.transform("id", _axis), _with_lookups))
+        .withColumns({"_capacity": cell_capacity(F.col("size")), "_doubtful": F.filter("_axes", _has_holes), **shown})
+        .select(*carry, *dimensions, "_capacity", F.explode(figures).alias("position", "value"))
+        .withColumn("position", F.col("position").try_cast("bigint"))
+        .where(holds_figure(F.col("position"), F.col("value"), F.col("_capacity")))
+        .withColumns({column: _code_at(F.col(column), F.col("position")) for column in dimensions})
+        .drop("_capacity")
+    )
 
 
-def category(dimension: Column | str) -> Column:
-    """A decoded cell's ``code`` and ``label`` on the named dimension, null if its cube lacks it."""
-    return F.get("categories", F.array_position("dimensions", dimension).cast("int") - 1)
+def _each_name(rows: DataFrame, names: str) -> dict[str, Column]:
+    """A code column for every place in a column of dimension lists, as many as the longest list needs."""
+    longest = rows.agg(F.max(F.array_size(names))).first()[0] or 1
+    return {f"_code_{place}": F.get(names, place) for place in range(longest)}
 
 
 def flatten_cubes(cubes: DataFrame) -> DataFrame:
     """One row per document and figure, with ``coordinates`` as ``dimension=code`` in name order."""
-    coordinates = F.zip_with("dimensions", "categories", lambda name, c: F.concat(name, F.lit("="), c["code"]))
-    return decode_cells(cubes, ["doc_id", "dataset"]).select(
-        "doc_id", "position", "dataset", coordinates.alias("coordinates"), "value"
+    named = cubes.withColumn("names", F.sort_array("id"))
+    dimensions = _each_name(named, "names")
+    pairs = F.array(*(F.concat(name, F.lit("="), code) for code, name in dimensions.items()))
+    return decode_cells(named, dimensions, ["doc_id", "dataset", "names"]).select(
+        "doc_id", "position", "dataset", F.slice(pairs, 1, F.array_size("names")).alias("coordinates"), "value"
     )
 
 
-def monthly_cells(cubes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The decoded cells whose period is a month, with its first day as ``date``."""
-    cells = decode_cells(cubes, ["dataset", "landed_at", "doc_id", *carry, *lineage_of(cubes)])
-    return cells.withColumn("date", parse_month(category("time")["code"])).where(F.col("date").isNotNull())
+def _monthly_cells(cubes: DataFrame, dimensions: Mapping[str, Column], carry: Sequence[str]) -> DataFrame:
+    """The decoded cells whose ``time`` is a month, with its first day as ``date``."""
+    carry = ["dataset", "landed_at", "doc_id", *carry, *lineage_of(cubes)]
+    cells = decode_cells(cubes, {**dimensions, "time": F.lit("time")}, carry)
+    return cells.withColumn("date", parse_month(F.col("time"))).where(F.col("date").isNotNull())
 
 
 def monthly_table(
@@ -134,10 +148,10 @@ def monthly_table(
     ``codes`` are the dimensions to show by code, each under its own name. ``labels`` maps an output
     column to the dimension whose label it shows.
     """
-    columns = {name: category(name)["code"] for name in codes}
-    columns |= {name: category(dimension)["label"] for name, dimension in labels.items()}
-    cells = monthly_cells(cubes, carry)
-    return cells.withColumns(columns | calendar_parts("date")).drop("dimensions", "categories")
+    dimensions = {name: F.lit(name) for name in (*codes, *labels.values())}
+    listed = cubes.withColumns({column: _listed(name)["label"] for column, name in labels.items()})
+    looked_up = {column: F.try_element_at(column, name) for column, name in labels.items()}
+    return _monthly_cells(listed, dimensions, [*carry, *labels]).withColumns(looked_up | calendar_parts("date"))
 
 
 def slice_series(cubes: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -151,15 +165,15 @@ def slice_series(cubes: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs = F.sort_array(F.array_distinct(F.coalesce("dim_filter", no_pairs)))
     complete = F.forall(pairs, lambda pair: pair["dimension"].isNotNull() & pair["code"].isNotNull())
     wanted = catalog.where((F.col("feed") == "cube") & complete).select(
-        "symbol", "dataset", pairs["dimension"].alias("_filtered"), pairs["code"].alias("_codes")
-    )
-    projected = (
-        monthly_cells(cubes)
-        .join(wanted.select("dataset", "_filtered").distinct(), "dataset")
-        .withColumn("_codes", F.transform("_filtered", lambda name: category(name)["code"]))
+        "symbol", "dataset", pairs["dimension"].alias("filtered"), pairs["code"].alias("codes")
     )
-    return projected.join(wanted, ["dataset", "_filtered", "_codes"]).select(
-        "symbol", "date", "value", "landed_at", "doc_id", "position", *lineage_of(cubes)
+    dimensions = _each_name(wanted, "filtered")
+    asked = cubes.join(wanted.select("dataset", "filtered").distinct(), "dataset")
+    return (
+        _monthly_cells(asked, dimensions, ["filtered"])
+        .withColumn("codes", F.slice(F.array(*dimensions), 1, F.array_size("filtered")))
+        .join(wanted, ["dataset", "filtered", "codes"])
+        .select("symbol", "date", "value", "landed_at", "doc_id", "position", *lineage_of(cubes))
     )
 
 
@@ -193,7 +207,7 @@ def _labelled_codes(listed: Column) -> Column:
 
 def period_index() -> Column:
     """A parsed cube's map from period to coordinate."""
-    return F.try_element_at("dimension", F.lit("time"))["category"]["index"]
+    return _listed("time")["index"]
 
 
 def cube_counts() -> dict[str, Column]:

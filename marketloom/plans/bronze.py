@@ -43,6 +43,9 @@ FEEDS = {
     "live": Feed("parquet", RECORD_FILE, "_timestamp", decode_records, names_files=False),
 }
 
+# A micro-batch has one ingestion day, so there is no need to sort its rows by partition first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def _feed(feed: str, dataset: str) -> Feed:
     if feed not in FEEDS:
@@ -97,4 +100,4 @@ def run_bronze(
         rows = shape.parse(rows, **parse_options)
     lake.create_namespaces()
     table = lake.table(BRONZE, feed, dataset, partition_by=["_ingested_date"])
-    return append_stream(rows.withColumns(lineage(shape.arrival)), table, run_mode)
+    return append_stream(rows.withColumns(lineage(shape.arrival)), table, run_mode, _UNSORTED_WRITES)

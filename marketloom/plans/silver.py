@@ -66,7 +66,7 @@ def sentiment_rows(cubes: DataFrame) -> DataFrame:
 
 def production_rows(cubes: DataFrame) -> DataFrame:
     """Industrial production cells by code."""
-    return monthly_table(cubes, [*PRODUCTION_CODES, "time"], {}).withColumn("frequency", F.lit("monthly"))
+    return monthly_table(cubes, PRODUCTION_CODES, {}).withColumn("frequency", F.lit("monthly"))
 
 
 REFINEMENTS = {

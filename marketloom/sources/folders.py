@@ -1,4 +1,4 @@
-"""Folder checks through Hadoop's file system layer, which reaches every store that Spark does."""
+"""Small file operations through Hadoop's file system layer, which reaches every store that Spark does."""
 
 from pyspark.sql import SparkSession
 
@@ -9,12 +9,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(located)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has anything in it besides markers and hidden working files."""
+    filesystem, located = _locate(spark, path)
+    entries = filesystem.listStatus(located) if filesystem.exists(located) else []
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and in absolute form, so that two spellings of it compare equal."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.makeQualified(located).toString()
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless it exists."""
     filesystem, located = _locate(spark, path)
     filesystem.mkdirs(located)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file."""
+    filesystem, located = _locate(spark, path)
+    stream = filesystem.create(located)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a short text file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

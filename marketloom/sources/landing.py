@@ -78,11 +78,14 @@ def file_downloads(downloads: DataFrame, folder: str) -> None:
 
 
 def _replace_days(rows: DataFrame, folder: str, keys: Sequence[str], file_format: str) -> None:
-    """Write one file per folder. The cost is in creating files, so every core gets some, however small."""
-    folders = [*keys, *DAY_FOLDERS]
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
-    writer = spread.write.format(file_format).partitionBy(*folders)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)
+    """Write one file per day folder, replacing those folders and no others."""
+    spark = rows.sparkSession
+    # The cost is in creating folders, not in bytes, so every core gets whole years of some datasets.
+    spread = rows.repartition(spark.sparkContext.defaultParallelism, *keys, "year")
+    writer = spread.write.format(file_format).partitionBy(*keys, *DAY_FOLDERS)
+    # Replacing swaps the folders one by one, which a first filing can do without.
+    mode = "overwrite" if path_exists(spark, folder) else "append"
+    writer.mode(mode).option("partitionOverwriteMode", "dynamic").save(folder)
 
 
 def file_payload(
@@ -101,7 +104,10 @@ def file_payload(
         return
     if isinstance(payload, pd.DataFrame):
         flat = payload.reset_index(drop=payload.index.name is None)
-        payload = spark.createDataFrame(flat.set_axis([str(header) for header in flat.columns], axis=1))
+        flat = flat.set_axis([str(header) for header in flat.columns], axis=1)
+        # A trading day is the date as written, which a detour through a timestamp could shift.
+        days = {name: times.dt.date for name, times in flat.select_dtypes(["datetime", "datetimetz"]).items()}
+        payload = spark.createDataFrame(flat.assign(**days))
     if not isinstance(payload, DataFrame):
         raise TypeError(f"cannot land a payload of type {type(payload).__name__}")
     download = clean_headers(payload)

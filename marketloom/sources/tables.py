@@ -5,10 +5,10 @@ executor leaves the table as it was. Plain files have no transactions, though: p
 one after another at the end of a job, and a table should have one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from marketloom.functions.nested import quoted
 from marketloom.operators.selection import FilterSpec, filter_by_spec, require_columns
 from marketloom.operators.versions import latest_per_key
-from marketloom.session import cut_lineage
-from marketloom.sources.folders import ensure_folder, path_exists
+from marketloom.session import cut_lineage, session_settings
+from marketloom.sources.folders import ensure_folder, holds_data, path_exists, qualified, read_text, write_text
 
 
 class MissingTableError(LookupError):
@@ -26,7 +26,8 @@ class MissingTableError(LookupError):
 
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     """Create a catalog namespace at a folder unless it exists."""
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": namespace, "path": folder})
+    arguments = {"name": namespace, "path": qualified(spark, folder)}
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", arguments)
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class Table:
     """A catalog table whose files lie at ``path``. It is created by its first write.
 
     Every write matches columns by name. A column that the table lacks is added, and older rows read
-    null for it without being rewritten. ``options`` are passed to the file writer.
+    null for it without being rewritten. ``format`` is one of Spark's file formats, and ``options`` are
+    passed to its writer.
     """
 
     spark: SparkSession
@@ -47,12 +49,23 @@ class Table:
     @property
     def checkpoint(self) -> str:
         """Where the stream that feeds this table keeps its offsets and state."""
-        parent, _, folder = self.path.rpartition("/")
-        return f"{parent}/_checkpoints/{folder}"
+        return self._beside("_checkpoints")
 
     def exists(self) -> bool:
-        """Whether the table is there. Files that a session without a lasting catalog left are adopted."""
-        return self.spark.catalog.tableExists(self.name) or self._adopt_files()
+        """Whether the table is there.
+
+        Its definition is also kept beside its folder, so a session without a lasting catalog finds the
+        tables of earlier sessions and enters them again.
+        """
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        if not path_exists(self.spark, self._beside("_definitions")):
+            return False
+        kept = json.loads(read_text(self.spark, self._beside("_definitions")))
+        found = replace(self, partition_by=kept["partition_by"], format=kept["format"])
+        found._create(StructType.fromJson(kept["schema"]))
+        found._sync_partitions()
+        return True
 
     def read(self, where: FilterSpec | None = None) -> DataFrame:
         """The table's present rows that pass the filter mapping."""
@@ -136,25 +149,54 @@ class Table:
 
         self.merge(batch, replaced)
 
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """Check that this table may take the rows, and give them its types and any columns that they lack.
+
+        A new table needs an empty folder, so that no write ever mixes with or replaces other files.
+        """
+        require_columns(rows, self.partition_by, "partition")
+        if not self.exists():
+            if holds_data(self.spark, self.path):
+                raise ValueError(f"{self.path} holds files that do not belong to a table {self.name}")
+            return rows
+        entry = json.loads(self._sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON").collect()[0][0])
+        if qualified(self.spark, entry["location"]) != qualified(self.spark, self.path):
+            raise ValueError(f"{self.name} lies at {entry['location']}, not {self.path}")
+        if (layout := entry.get("partition_columns", [])) != list(self.partition_by):
+            raise ValueError(f"{self.name} is partitioned by {layout}, not {list(self.partition_by)}")
+        given = {name.lower(): kind for name, kind in rows.dtypes}
+        changes = {
+            column.name: (F.col(quoted(column.name)) if key in given else F.lit(None)).cast(column.dataType)
+            for column in self.spark.read.table(self.name).schema
+            if given.get(key := column.name.lower()) != column.dataType.simpleString()
+        }
+        return rows.withColumns(changes)
+
     def declare(self, schema: StructType) -> None:
         """Enter the table in the catalog, with its namespace, or add the columns that it lacks."""
         schema = schema.toNullable()
-        if self.spark.catalog.tableExists(self.name):
+        if self.exists():
             known = {name.lower() for name in self.spark.read.table(self.name).columns}
             added = StructType([column for column in schema if column.name.lower() not in known])
-            if added:
-                self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})")
-            return
+            if not added:
+                return
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})")
+        else:
+            self._create(schema)
+        columns = self.spark.read.table(self.name).schema.jsonValue()
+        definition = {"format": self.format, "partition_by": list(self.partition_by), "schema": columns}
+        write_text(self.spark, self._beside("_definitions"), json.dumps(definition))
+
+    def _create(self, schema: StructType) -> None:
         ensure_folder(self.spark, self.path)
         if namespace := self.name.rpartition(".")[0]:
             create_namespace(self.spark, namespace, self.path.rpartition("/")[0])
         layout = f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})" if self.partition_by else ""
-        self._sql(f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING {self.format} {layout} LOCATION :path")
+        storage = f"USING {self.format} {layout} LOCATION :path"
+        self._sql(f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) {storage}")
 
     def _write(self, rows: DataFrame, overwrite: str | None = None) -> None:
-        require_columns(rows, self.partition_by, "partition")
-        if self.exists():
-            rows = self._conform(rows)
+        rows = self.admit(rows)
         if self.partition_by:
             # Gathers small partitions into one file each, and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -164,39 +206,18 @@ class Table:
         else:
             writer.mode("append").save(self.path)
         self.declare(rows.schema)
-        if self.partition_by:
-            self._sync_partitions()
+        self._sync_partitions()
         self.spark.catalog.refreshTable(self.name)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Give rows the stored layout and types. A value that does not fit fails the job."""
-        stored_layout = self._stored_partitioning()
-        if stored_layout != list(self.partition_by):
-            raise ValueError(f"{self.name} is partitioned by {stored_layout}, not {list(self.partition_by)}")
-        stored = {name.lower(): kind for name, kind in self.spark.read.table(self.name).dtypes}
-        differing = [name for name, kind in rows.dtypes if stored.get(name.lower(), kind) != kind]
-        return rows.withColumns({name: F.col(quoted(name)).cast(stored[name.lower()]) for name in differing})
-
-    def _adopt_files(self) -> bool:
-        if not path_exists(self.spark, self.path):
-            return False
-        if namespace := self.name.rpartition(".")[0]:
-            create_namespace(self.spark, namespace, self.path.rpartition("/")[0])
-        try:
-            self.spark.catalog.createTable(self.name, self.path, self.format, mergeSchema="true")
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
-            raise
-        if self._stored_partitioning():
-            self._sync_partitions()
-        return True
-
-    def _stored_partitioning(self) -> list[str]:
-        return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
-
     def _sync_partitions(self) -> None:
-        self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
+        if self.partition_by:
+            # Only the folders matter. Sizing them too would list every file of the table.
+            with session_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
+
+    def _beside(self, purpose: str) -> str:
+        parent, _, folder = self.path.rstrip("/").rpartition("/")
+        return f"{parent}/{purpose}/{folder}"
 
     def _partition_label(self) -> Column:
         return F.to_json(F.array(*(F.col(quoted(name)).cast("string") for name in self.partition_by)))
@@ -205,5 +226,5 @@ class Table:
         if not self.exists():
             raise MissingTableError(f"table {self.name} does not exist")
 
-    def _sql(self, statement: str) -> None:
-        self.spark.sql(statement, {"name": self.name, "path": self.path})
+    def _sql(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement, {"name": self.name, "path": qualified(self.spark, self.path)})

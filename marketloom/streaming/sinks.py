@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketloom.operators.selection import require_columns
 from marketloom.session import session_settings
 from marketloom.sources.tables import Table
 
@@ -50,7 +49,7 @@ def append_stream(
 ) -> StreamingQuery:
     """Append a stream to a table exactly once, across restarts. Nothing else may write to that table."""
     check_run_mode(run_mode)
-    require_columns(rows, table.partition_by, "partition")
+    rows = table.admit(rows)
     table.declare(rows.schema)
     writer = rows.writeStream.format(table.format).options(path=table.path, **table.options)
     writer = writer.partitionBy(*table.partition_by)

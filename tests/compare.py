@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's, or with expected rows, regardless of row order."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -14,6 +16,8 @@ from marketloom.sources.archive import SCHEMAS
 
 TOLERANCE = 1e-9
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL in UTC, with the tables of an archive folder as views."""
@@ -26,17 +30,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _plain(value: object) -> object:
-    if isinstance(value, dict):
-        return tuple(map(_plain, value.values()))
-    if isinstance(value, (list, tuple)):
-        return tuple(map(_plain, value))
-    if isinstance(value, dt.datetime):
-        return value.astimezone(dt.UTC)
-    return value
-
-
-def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     """Rows as tuples, with nested values as tuples and timestamps in UTC."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -45,31 +39,48 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [_plain(row) for row in result]
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if value is not None and not isinstance(value, (float, int))]
-    numbers = [-math.inf if value is None else round(value, 6) for value in row if isinstance(value, (float, int, type(None)))]
-    return exact, [value for value in row if isinstance(value, int)], numbers
-
-
-def _same(one: object, other: object, tolerance: float) -> bool:
-    if isinstance(one, tuple) and isinstance(other, tuple):
-        return len(one) == len(other) and all(_same(a, b, tolerance) for a, b in zip(one, other))
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
-    return one == other
+def assert_rows(actual: Rows, expected: Rows, tolerance: float = TOLERANCE) -> None:
+    """Both sides hold the same rows equally often; floats may differ by the tolerance."""
+    got, wanted = rows_of(actual), rows_of(expected)
+    inexact = {place for row in got + wanted for place, value in enumerate(row) if isinstance(value, float)}
 
+    def order(row: tuple) -> tuple:
+        exact = [repr(value) for place, value in enumerate(row) if place not in inexact]
+        return exact, [-math.inf if row[place] is None else round(row[place], 6) for place in sorted(inexact)]
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple], tolerance: float = TOLERANCE) -> None:
-    """Both sides hold the same rows equally often; floats may differ by the tolerance."""
-    got, wanted = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
-    differing = [(a, b) for a, b in zip(got, wanted) if a != b and not _same(a, b, tolerance)]
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}; first differences: {differing[:2]}"
+    pairs = zip(sorted(got, key=order), sorted(wanted, key=order))
+    differing = [(one, other) for one, other in pairs if one != other and not _close(one, other, tolerance)]
+    assert len(got) == len(wanted), f"{len(got)} rows, not {len(wanted)}; (got, wanted): {differing[:2]}"
     assert not differing, f"{len(differing)} of {len(got)} rows differ; (got, wanted): {differing[:3]}"
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
     """A result has the columns, types and rows that a DuckDB statement gives over the same archive."""
     expected = run_sql(folder, statement)
+    assert expected.num_rows, "the statement gives no rows, so it would check nothing"
     got, wanted = actual.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
-    assert got == wanted, f"{got} instead of {wanted}"
+    assert got == wanted, f"{got}, not {wanted}"
     assert_rows(actual, expected)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with its filters in full."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def _plain(value: object) -> object:
+    if isinstance(value, dict):
+        return tuple(map(_plain, value.values()))
+    if isinstance(value, (list, tuple)):
+        return tuple(map(_plain, value))
+    return value.astimezone(dt.UTC) if isinstance(value, dt.datetime) else value
+
+
+def _close(one: object, other: object, tolerance: float) -> bool:
+    if isinstance(one, tuple) and isinstance(other, tuple):
+        return len(one) == len(other) and all(_close(a, b, tolerance) for a, b in zip(one, other))
+    if isinstance(one, float) and isinstance(other, (float, int)):
+        return math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
+    return one == other
