@@ -51,6 +51,55 @@ def restatements(loads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Data
     )
 
 
+def first_releases(loads: DataFrame) -> DataFrame:
+    """Each figure that ever had a value: the day it was ``released_on``, that ``first_value`` and the current."""
+    version = F.struct(*LOAD_ORDER, "value")
+    return (
+        loads.groupBy(*SERIES_KEY)
+        .agg(F.min(F.when(F.col("value").isNotNull(), version)).alias("first"), F.max(version).alias("last"))
+        .where(F.col("first").isNotNull())
+        .select(
+            *SERIES_KEY,
+            utc_date("first.ingested_at").alias("released_on"),
+            F.col("first.value").alias("first_value"),
+            "last.value",
+        )
+    )
+
+
+def revision_summary(loads: DataFrame) -> DataFrame:
+    """How far each series' first releases can be trusted: how many were changed since, and by how much.
+
+    The means are over the figures that still stand, so ``mean_revision`` is the bias of a first release.
+    """
+    revision = F.col("value") - F.col("first_value")
+    return first_releases(loads).groupBy("symbol").agg(
+        F.count("*").alias("figure_count"),
+        F.count_if(revision != 0).alias("revised_count"),
+        F.count_if(F.col("value").isNull()).alias("withdrawn_count"),
+        F.avg(revision).alias("mean_revision"),
+        F.avg(F.abs(revision)).alias("mean_absolute_revision"),
+    )
+
+
+def release_schedule(loads: DataFrame) -> DataFrame:
+    """When each series' next release is due, going by the median number of days between its past ones.
+
+    ``days_overdue`` counts up to the last day on which any series was loaded, and shows a feed that has
+    stopped. It is null for a series with a single release.
+    """
+    today = F.lit(loads.agg(F.max(utc_date("ingested_at"))).first()[0])
+    waited = F.datediff("released_on", F.lag("released_on").over(Window.partitionBy("symbol").orderBy("released_on")))
+    due = F.date_add("last_release", "usual_gap_days")
+    return (
+        first_releases(loads)
+        .withColumn("gap", F.nullifzero(waited))
+        .groupBy("symbol")
+        .agg(F.max("released_on").alias("last_release"), F.ceil(F.median("gap")).cast("int").alias("usual_gap_days"))
+        .withColumns({"next_release": due, "days_overdue": F.datediff(F.greatest(today, due), due)})
+    )
+
+
 def _known_on() -> Column:
     return F.greatest("date", utc_date("ingested_at"))
 

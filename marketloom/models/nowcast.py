@@ -16,7 +16,6 @@ from marketloom.functions.dates import as_date, month_number, month_start
 from marketloom.functions.numbers import clamp
 from marketloom.models.forecasts import MAX_STEP
 from marketloom.models.linear import fit_ridge, prediction
-from marketloom.operators.joins import join_summary
 from marketloom.operators.versions import SERIES_KEY
 from marketloom.session import cut_lineage
 
@@ -116,9 +115,10 @@ def nowcast(
     Apart from ``actual``, a row depends on nothing that arrived after its day.
     """
     test_from = as_date(test_from)
-    listed = catalog.where(F.col("geo").isNotNull() & F.col("concept").isin([*targets, *signals]))
+    is_used = F.col("geo").isNotNull() & F.col("concept").isin([*targets, *signals])
+    listed = catalog.where(is_used).select("symbol", "geo", "concept")
     versions = daily_versions(loads.join(listed, "symbol", "left_semi"))
-    vintages = cut_lineage(monthly_vintages(versions).join(listed.select("symbol", "geo", "concept"), "symbol"))
+    vintages = cut_lineage(monthly_vintages(versions).join(listed, "symbol"))
     outcomes = _outcomes(vintages, test_from)
     scales = outcomes.groupBy("symbol").agg(F.avg(F.abs("learnt_change")).alias("scale")).where("scale > 0")
 
@@ -128,11 +128,12 @@ def nowcast(
     features = {"step": F.zeroifnull(_step(F.col("change")))}
     features |= {name: F.zeroifnull(F.sum(name).over(since_published)) for name in signals}
     move = clamp((F.col("learnt_level") - F.col("previous")) / F.col("scale"), MAX_STEP * max_horizon)
+    # Spark estimates exploded rows by their size before the explosion; the hints keep them from a broadcast.
     examples = cut_lineage(
         _open_months(of_targets, last_known_day(loads), max_horizon)
-        .join(scales.join(listed.select("symbol", "geo", "concept"), "symbol"), "symbol")
+        .join(scales.join(listed, "symbol").hint("shuffle_hash"), "symbol")
         .join(outcomes, list(SERIES_KEY), "left")
-        .join(steps, ["geo", "date", "day"], "left")
+        .join(steps.hint("merge"), ["geo", "date", "day"], "left")
         .withColumns(features | {"move": move})
         .drop("change", "learnt_level", "learnt_change")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import month_label, month_start, parse_day, parse_month
 from marketloom.functions.nested import length_or_zero
 from marketloom.operators.joins import join_summary
+from marketloom.operators.versions import LOAD_ORDER, latest_per_key
 
 
 def _is_given(name: str) -> Column:
@@ -57,7 +58,7 @@ def expand_month_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_month_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
+def answer_month_requests(requests: DataFrame, loads: DataFrame) -> DataFrame:
     """Give each valid monthly request its symbol's current values in the months that it selects."""
 
     def span(first: Column, last: Column) -> Column:
@@ -72,10 +73,10 @@ def answer_month_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
         F.lit(False).alias("newest_only"),
         F.inline(F.when(status == "list", listed).when(status.isin("range", "all"), whole)),
     )
-    return _rows_in_spans(spans, series, ["symbol"])
+    return _rows_in_spans(spans, loads, ["symbol"])
 
 
-def answer_date_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
+def answer_date_requests(requests: DataFrame, loads: DataFrame) -> DataFrame:
     """Give each request the current values of its ``feed`` and symbol between its inclusive bounds.
 
     A missing bound is open, and with neither only the newest observation is returned. A bound that is
@@ -91,16 +92,16 @@ def answer_date_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
         first.alias("first_day"),
         last.alias("last_day"),
     )
-    return _rows_in_spans(spans, series, ["feed", "symbol"])
+    return _rows_in_spans(spans, loads, ["feed", "symbol"])
 
 
-def _rows_in_spans(spans: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _rows_in_spans(spans: DataFrame, loads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A range join, run as an equi-join on month.
 
     Each span is clipped to its series' history and cut into months. A request then meets only rows
     near those it asks for, and a much-requested symbol is spread over as many keys as it has months.
     """
-    histories = series.groupBy(*keys).agg(F.min("date").alias("oldest"), F.max("date").alias("newest"))
+    histories = loads.groupBy(*keys).agg(F.min("date").alias("oldest"), F.max("date").alias("newest"))
     clipped = {
         "first_day": F.when(F.col("newest_only"), F.col("newest")).otherwise(F.greatest("first_day", "oldest")),
         "last_day": F.least("last_day", "newest"),
@@ -111,8 +112,11 @@ def _rows_in_spans(spans: DataFrame, series: DataFrame, keys: Sequence[str]) ->
         .withColumns(clipped)
         .withColumn("_month", F.explode(F.when(first <= last, _months_between(first, last))))
     )
+    current = latest_per_key(loads, [*keys, "date"], LOAD_ORDER).withColumn("_month", month_start("date"))
+    # Spark estimates exploded rows by their size before the explosion, and would else broadcast them.
     return (
-        months.join(series.withColumn("_month", month_start("date")), [*keys, "_month"])
+        months.hint("merge")
+        .join(current, [*keys, "_month"])
         .where(F.col("date").between(first, last))
         .select("request_id", "symbol", "date", "value")
     )

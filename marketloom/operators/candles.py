@@ -20,9 +20,9 @@ def _tick_measures() -> list[Column]:
     tick = F.struct(F.unix_micros("trade_timestamp").alias("at"), "price")
     return [
         F.min(tick).alias("first_tick"),
-        F.max(tick).alias("last_tick"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
+        F.max(tick).alias("last_tick"),
         F.sum("volume").alias("volume"),
         F.count("*").alias("trade_count"),
     ]
@@ -96,7 +96,9 @@ def multi_width_candles(trades: DataFrame, widths: Sequence[int] = (1, 5, 60, 14
     if not widths or any(wide <= narrow or wide % narrow for narrow, wide in pairwise(widths)):
         raise ValueError(f"each width must be a larger multiple of the one before it: {list(widths)}")
     turnover = F.sum(F.col("price") * F.col("volume")).alias("turnover")
-    levels = [build_candles(trades, f"{widths[0]} minutes", whole_seconds=False, measures=[turnover])]
+    narrowest = build_candles(trades, f"{widths[0]} minutes", whole_seconds=False, measures=[turnover])
+    # Spark shares a shuffle between the widths only if they ask for its columns in the same order.
+    levels = [narrowest.select("symbol", "window_start", *CANDLE_FIELDS, "turnover")]
     for width in widths[1:]:
         levels.append(_widen(levels[-1], width))
     vwap = F.try_divide("turnover", "volume").alias("vwap")

@@ -25,8 +25,8 @@ def _chunks(aggregate: Callable[[Column], Column], column: Column, rows: int, ch
     """Aggregates of adjoining pieces that make up the last ``rows`` rows; null before the series starts."""
     rest = rows % chunk
     newest = [aggregate(column).over(last_rows(rest))] if rest else []
-    sliding = aggregate(column).over(last_rows(chunk))
-    return newest + [F.lag(sliding, back).over(by_date()) for back in range(rest, rows, chunk)]
+    sliding, in_order = aggregate(column).over(last_rows(chunk)), by_date()
+    return newest + [F.lag(sliding, back).over(in_order) for back in range(rest, rows, chunk)]
 
 
 def trailing_sum(column: Column, rows: int, chunk: int = CHUNK_ROWS) -> Column:

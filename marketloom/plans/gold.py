@@ -32,6 +32,7 @@ class Fact:
     """A run replaces the rows that share these columns with its own; without any, the whole table."""
     looks_back: bool = False
     """Whether a row depends on earlier ones, so that a filter must wait until the fact is computed."""
+    regroup: bool = True
 
 
 def stored(layer: str, *names: str) -> Input:
@@ -56,15 +57,16 @@ def silver_indicators(lake: Lakehouse) -> DataFrame:
 SILVER_BARS = stored(SILVER, "prices", "daily_bars")
 _GOLD_PRICES = stored(GOLD, "daily_prices")
 _PANEL_INPUTS = {"prices": _GOLD_PRICES, "indicators": stored(GOLD, "indicator_series")}
+_YEARLY_HISTORY = {"partition_by": ["year"], "regroup": False, "looks_back": True}
 
 FACTS = {
     fact.name: fact
     for fact in (
         Fact("intraday_candles", intraday_candles, {"trades": streamed(SILVER, "live", "trades")}, BY_HOUR),
         Fact("daily_prices", daily_prices, {"bars": SILVER_BARS}, BY_MONTH, replace_by=["date"]),
-        Fact("indicator_series", indicator_series, {"indicators": silver_indicators}, ["year"], looks_back=True),
+        Fact("indicator_series", indicator_series, {"indicators": silver_indicators}, **_YEARLY_HISTORY),
         Fact("monthly_returns", monthly_returns, {"bars": _GOLD_PRICES}, BY_MONTH, looks_back=True),
-        Fact("monthly_panel", monthly_panel, _PANEL_INPUTS, ["year"], looks_back=True),
+        Fact("monthly_panel", monthly_panel, _PANEL_INPUTS, **_YEARLY_HISTORY),
     )
 }
 
@@ -97,7 +99,7 @@ def run_gold(
         rows = fact.build(**{name: filter_by_spec(rows, where) for name, rows in tables.items()}, **options)
     rows = rows.withColumns({name: F.lit(value) for name, value in (stamp or {}).items()})
 
-    table = lake.table(GOLD, fact.name, partition_by=fact.partition_by)
+    table = lake.table(GOLD, fact.name, partition_by=fact.partition_by, regroup=fact.regroup)
     if rows.isStreaming:
         return append_stream(gather_partitions(rows, table, "symbol"), table, run_mode)
     if fact.replace_by or where:

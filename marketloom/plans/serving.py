@@ -32,7 +32,8 @@ def _shown(fact: DataFrame, symbols: list[str], start: Day, end: Day) -> DataFra
 
 
 def _numbered(rows: DataFrame, *order: Column) -> DataFrame:
-    return rows.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_no"), "*")
+    row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.select(row_no.alias("row_no"), "*").orderBy("row_no")
 
 
 def compare_indicators(indicators: DataFrame, symbol: str, compare_symbol: str, start: Day, end: Day) -> Dashboard:

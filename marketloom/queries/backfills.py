@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.backfills import answer_date_requests, answer_month_requests, expand_month_requests
 from marketloom.operators.series import tagged_union
+from marketloom.operators.versions import LOAD_ORDER, SERIES_KEY
 from marketloom.sources.archive import Archive
 
 
@@ -15,9 +16,10 @@ def _monthly_requests(archive: Archive) -> DataFrame:
 def select_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each price or observation request asks for: a range, an open range or the newest."""
     archive = Archive(spark, folder)
-    feeds = [archive.current_bars().withColumnRenamed("adj_close", "value"), archive.current_indicators()]
-    series = tagged_union(feeds, ["prices", "list"], ["symbol", "date", "value"], "feed")
-    return answer_date_requests(archive.read("load_requests"), series)
+    prices = archive.read("daily_bars").withColumnRenamed("adj_close", "value")
+    columns = [*SERIES_KEY, "value", *LOAD_ORDER]
+    loads = tagged_union([prices, archive.read("indicator_values")], ["prices", "list"], columns, "feed")
+    return answer_date_requests(archive.read("load_requests"), loads)
 
 
 def expand_period_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,4 +30,4 @@ def expand_period_requests(spark: SparkSession, folder: str) -> DataFrame:
 def select_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The figures that each monthly request asks for: listed months, a range or the whole history."""
     archive = Archive(spark, folder)
-    return answer_month_requests(_monthly_requests(archive), archive.current_indicators())
+    return answer_month_requests(_monthly_requests(archive), archive.read("indicator_values"))

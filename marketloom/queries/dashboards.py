@@ -1,58 +1,83 @@
-"""The dashboards, computed straight from the archive. Their symbol filters reach the file scans."""
+"""The dashboards, computed straight from the archive. Their symbol filters reach the file scans.
+
+Every query takes the parameters of its dashboard as keywords; the defaults are below.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.candles import intraday_candles
 from marketloom.operators.facts import PANEL_FACT_RULES, indicator_series
 from marketloom.plans import serving
-from marketloom.plans.serving import Day
+from marketloom.plans.serving import Dashboard, Day
 from marketloom.queries.layers import monthly_panel
 from marketloom.sources.archive import Archive
 
 
-def compare_indicators(
-    spark: SparkSession,
-    folder: str,
+def _indicators(
+    archive: Archive,
     symbol: str = "CPI_US",
     compare_symbol: str = "US_10Y",
     start: Day = "2023-06-01",
     end: Day = "2025-10-01",
-    chart: bool = False,
-) -> DataFrame:
-    """Two indicators over a range, newest first, or their chart; the US price index shows its yearly change."""
+) -> Dashboard:
     rules = dict.fromkeys([symbol, compare_symbol], "level") | PANEL_FACT_RULES
-    indicators = indicator_series(Archive(spark, folder).current_indicators(), fixed_rules=rules)
-    dashboard = serving.compare_indicators(indicators, symbol, compare_symbol, start, end)
-    return dashboard.chart if chart else dashboard.detail
+    fact = indicator_series(archive.current_indicators(), fixed_rules=rules)
+    return serving.compare_indicators(fact, symbol, compare_symbol, start, end)
 
 
-def price_history(
-    spark: SparkSession,
-    folder: str,
-    symbol: str = "QVXA",
-    start: Day = "2024-01-02",
-    end: Day = "2025-12-31",
-    chart: bool = False,
-) -> DataFrame:
-    """One instrument's daily bars over a range, newest first, or their chart."""
-    dashboard = serving.price_history(Archive(spark, folder).current_bars(), symbol, start, end)
-    return dashboard.chart if chart else dashboard.detail
+def _prices(archive: Archive, symbol: str = "QVXA", start: Day = "2024-01-02", end: Day = "2025-12-31") -> Dashboard:
+    return serving.price_history(archive.current_bars(), symbol, start, end)
 
 
-def intraday_history(spark: SparkSession, folder: str, symbol: str = "QVXA", chart: bool = False) -> DataFrame:
-    """One instrument's five-minute candles in time order, the newest included, or their chart."""
-    dashboard = serving.intraday_history(intraday_candles(Archive(spark, folder).read("trades")), symbol)
-    return dashboard.chart if chart else dashboard.detail
+def _candles(archive: Archive, symbol: str = "QVXA") -> Dashboard:
+    return serving.intraday_history(intraday_candles(archive.read("trades")), symbol)
 
 
-def return_vs_indicator(
-    spark: SparkSession,
-    folder: str,
+def _panel(
+    archive: Archive,
     symbol: str = "LUMQ.EX",
     start: Day = "2023-12-01",
     end: Day = "2025-12-01",
-    chart: bool = True,
-) -> DataFrame:
-    """One instrument's monthly returns against the volatility gauge as scatter points, or its panel rows."""
-    dashboard = serving.return_vs_indicator(monthly_panel(spark, folder), symbol, start, end)
-    return dashboard.chart if chart else dashboard.detail
+    indicator: str = "VIX",
+) -> Dashboard:
+    return serving.return_vs_indicator(monthly_panel(archive.spark, archive.folder), symbol, start, end, indicator)
+
+
+def compare_indicators(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
+    """Two indicators over a date range, newest first; the US price index shows its yearly change."""
+    return _indicators(Archive(spark, folder), **parameters).detail
+
+
+def compare_indicators_chart(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
+    """The chart of the two compared indicators: their mean value per day."""
+    return _indicators(Archive(spark, folder), **parameters).chart
+
+
+def price_history(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
+    """One instrument's daily bars over a date range, newest first."""
+    return _prices(Archive(spark, folder), **parameters).detail
+
+
+def price_history_chart(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
+    """The chart of an instrument's price history: its mean close per day."""
+    return _prices(Archive(spark, folder), **parameters).chart
+
+
+def intraday_history(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
+    """One instrument's five-minute candles in time order, the newest included."""
+    return _candles(Archive(spark, folder), **parameters).detail
+
+
+def intraday_history_chart(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
+    """The chart of an instrument's candles: its mean close per minute."""
+    return _candles(Archive(spark, folder), **parameters).chart
+
+
+def return_vs_indicator(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
+    """One instrument's monthly returns against the volatility gauge, as scatter points."""
+    return _panel(Archive(spark, folder), **parameters).chart
+
+
+def panel_history(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
+    """The full panel rows behind an instrument's scatter, newest first."""
+    return _panel(Archive(spark, folder), **parameters).detail

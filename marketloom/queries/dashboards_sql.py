@@ -24,7 +24,17 @@ SELECT row_number() OVER (ORDER BY window_start) AS row_no, window_start AS trad
 FROM {candles(to_the_second("trades"))} WHERE symbol = 'QVXA'
 """
 
-RETURN_SCATTER = f"""
-SELECT row_number() OVER (ORDER BY date DESC) AS row_no, date, symbol, VIX, market_return
+PANEL_HISTORY = f"""
+SELECT row_number() OVER (ORDER BY date DESC) AS row_no, *
 FROM ({MONTHLY_PANEL}) WHERE symbol = 'LUMQ.EX' AND date > '2023-12-01' AND date <= '2025-12-01'
 """
+
+INDICATOR_CHART = f"SELECT date, symbol, avg(value) AS mean_value FROM ({COMPARED_INDICATORS}) GROUP BY 1, 2"
+
+PRICE_CHART = f"SELECT date, symbol, avg(close) AS mean_close FROM ({PRICE_HISTORY}) GROUP BY 1, 2"
+
+INTRADAY_CHART = f"""
+SELECT date_trunc('minute', trade_timestamp) AS minute, avg(close) AS mean_close FROM ({INTRADAY_HISTORY}) GROUP BY 1
+"""
+
+RETURN_SCATTER = f"SELECT row_no, date, symbol, VIX, market_return FROM ({PANEL_HISTORY})"

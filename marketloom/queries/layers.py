@@ -188,7 +188,8 @@ def latest_observation_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def filter_by_spec(spark: SparkSession, folder: str, where: FilterSpec | None = None) -> DataFrame:
     """Store the indicator loads by year and read them through a filter, by default for 2025's cube figures."""
     lake, loads = Lakehouse.scratch(spark), Archive(spark, folder).read("indicator_values")
-    lake.table(SILVER, "indicators", "loads", partition_by=["year"]).append(loads.withColumn("year", F.year("date")))
+    table = lake.table(SILVER, "indicators", "loads", partition_by=["year"], regroup=False)
+    table.append(loads.withColumn("year", F.year("date")))
     where = where or {"realtime_start": None, "frequency": ["monthly", "quarterly"], "year": 2025}
     rows = lake.read(layer=SILVER, feed="indicators", dataset="loads", where=where)
     return rows.select("load_id", *facts.INDICATOR_COLUMNS, "year")
@@ -209,5 +210,5 @@ def documents_to_panel(spark: SparkSession, folder: str) -> DataFrame:
         "cube": archive.documents("cube_docs"),
         "prices": archive.read("daily_bars"),
     }
-    catalog = archive.read("series_catalog")
-    return _year_and_month_last(run_batch_path(Lakehouse.scratch(spark), catalog, arrivals=arrivals, delivery="archive"))
+    lake, catalog = Lakehouse.scratch(spark), archive.read("series_catalog")
+    return _year_and_month_last(run_batch_path(lake, catalog, arrivals=arrivals, delivery="archive"))

@@ -1,6 +1,15 @@
 """The quality checks, in DuckDB SQL."""
 
-from marketloom.queries.shared_sql import BARS, CLEAN_TRADES, CUBES, HOUR_PARTS, LISTS, MESSAGES, MONTHLY_INDICATORS, OBSERVATIONS
+from marketloom.queries.shared_sql import (
+    BARS,
+    CLEAN_TRADES,
+    CUBES,
+    HOUR_PARTS,
+    LISTS,
+    MESSAGES,
+    MONTHLY_INDICATORS,
+    OBSERVATIONS,
+)
 
 QUARANTINED_BARS = f"""
 SELECT symbol, date, load_id, [r FOR r IN checks IF r IS NOT NULL] AS reasons

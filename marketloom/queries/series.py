@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.analytics.revisions import point_in_time_panel, revision_history
+from marketloom.analytics.revisions import point_in_time_panel, release_schedule, revision_history, revision_summary
 from marketloom.functions.dates import calendar_parts, utc_date
 from marketloom.operators.series import align_monthly, compare_yoy_bases, monthly_series, pivot_regions, tagged_union
 from marketloom.sources.archive import Archive
@@ -44,6 +44,16 @@ def indicator_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return revision_history(Archive(spark, folder).read("indicator_values"))
 
 
+def indicator_revision_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how far each indicator's first releases were revised afterwards."""
+    return revision_summary(Archive(spark, folder).read("indicator_values"))
+
+
+def indicator_release_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """When each indicator's next release is due, and which feeds are overdue."""
+    return release_schedule(Archive(spark, folder).read("indicator_values"))
+
+
 def point_in_time_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Every daily price beside the seven panel indicators as they were known on that day."""
     archive = Archive(spark, folder)

@@ -1,6 +1,6 @@
 """The reshaped indicator series, in DuckDB SQL."""
 
-from marketloom.queries.shared_sql import BARS, DAY_PARTS, INDICATOR_MONTHS, change
+from marketloom.queries.shared_sql import BARS, DAY_PARTS, INDICATOR_MONTHS, INDICATORS, change
 
 TAGGED_SERIES = f"""
 SELECT *, {DAY_PARTS}
@@ -57,6 +57,32 @@ SELECT symbol, date, (row_number() OVER versions)::INT AS version, value, ingest
 FROM starts WINDOW versions AS (PARTITION BY symbol, date ORDER BY ingested_at)
 """
 
+_FIRST_RELEASES = """(
+    SELECT symbol, date, value AS first_value, ingested_at::DATE AS released_on
+    FROM indicator_values WHERE value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY ingested_at, load_id) = 1
+)"""
+
+REVISION_SUMMARY = f"""
+SELECT symbol, count(*) AS figure_count, count(*) FILTER (value <> first_value) AS revised_count,
+       count(*) - count(value) AS withdrawn_count, avg(value - first_value) AS mean_revision,
+       avg(abs(value - first_value)) AS mean_absolute_revision
+FROM {_FIRST_RELEASES} JOIN {INDICATORS} USING (symbol, date) GROUP BY symbol
+"""
+
+RELEASE_SCHEDULE = f"""
+WITH gaps AS (
+    SELECT *, released_on - lag(released_on) OVER (PARTITION BY symbol ORDER BY released_on) AS gap
+    FROM (SELECT DISTINCT symbol, released_on FROM {_FIRST_RELEASES})
+), schedule AS (
+    SELECT symbol, max(released_on) AS last_release, ceil(median(gap))::INT AS usual_gap_days,
+           last_release + usual_gap_days AS next_release,
+           (SELECT max(ingested_at)::DATE FROM indicator_values) - next_release AS lateness
+    FROM gaps GROUP BY symbol
+)
+SELECT * EXCLUDE (lateness), if(lateness < 0, 0, lateness)::INT AS days_overdue FROM schedule
+"""
+
 _PANEL_SYMBOLS = """(
     'VIX', 'US_10Y', 'FED_FUNDS', 'CPI_US', 'HICP_EU', 'INDUSTRIAL_PRODUCTION_EU', 'BUSINESS_SENTIMENT_EU'
 )"""

@@ -98,7 +98,7 @@ def stream_move_alerts(spark: SparkSession, folder: str, batches: int = 3) -> Da
 def stream_indicator_upsert(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """The indicator table after merging in the observation documents, with what became of each figure."""
     archive, lake = Archive(spark, folder), Lakehouse.scratch(spark)
-    table = lake.table(SILVER, "live_indicators", partition_by=["year"])
+    table = lake.table(SILVER, "live_indicators", partition_by=["year"], regroup=False)
     upserts.seed_indicators(table, archive.read("indicator_values"))
     for documents in _in_batches(lake, archive.documents("observation_docs"), batches, "landed_at"):
         upserts.maintain_indicators(documents, table)

@@ -50,11 +50,11 @@ class Lakehouse:
         """The landing folder of a feed and dataset."""
         return "/".join([self.root, "landing", *map(identifier, names)])
 
-    def table(self, layer: str, *names: str, partition_by: Sequence[str] = ()) -> Table:
+    def table(self, layer: str, *names: str, partition_by: Sequence[str] = (), regroup: bool = True) -> Table:
         """The table of a layer for a feed and dataset, or for a fact's name."""
         table = "_".join(map(identifier, names))
         full_name, path = f"{self.namespace(layer)}.{table}", f"{self.root}/{layer}/{table}"
-        return Table(self.spark, full_name, path, tuple(partition_by), self.format)
+        return Table(self.spark, full_name, path, tuple(partition_by), self.format, regroup=regroup)
 
     def read(
         self,

@@ -45,6 +45,8 @@ class Table:
     partition_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    regroup: bool = True
+    """Shuffle rows to their partitions before writing. A table of a few large partitions can do without."""
 
     @property
     def checkpoint(self) -> str:
@@ -197,7 +199,7 @@ class Table:
 
     def _write(self, rows: DataFrame, overwrite: str | None = None) -> None:
         rows = self.admit(rows)
-        if self.partition_by:
+        if self.partition_by and self.regroup:
             # Gathers small partitions into one file each, and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.format).options(**self.options).partitionBy(*self.partition_by)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketloom.session import session_settings
+from marketloom.session import is_single_machine, session_settings
 from marketloom.sources.tables import Table
 
 AVAILABLE_NOW = "available_now"
@@ -19,6 +19,14 @@ _TRIGGERS = {AVAILABLE_NOW: {"availableNow": True}, CONTINUOUS: {"processingTime
 
 _CORES_PER_WRITER = 8
 
+# Keeps state on the executors' disks. Spark's default keeps it all on their heaps.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def check_run_mode(run_mode: str) -> None:
     """Raise ``ValueError`` for an unknown run mode."""
@@ -26,6 +34,17 @@ def check_run_mode(run_mode: str) -> None:
         raise ValueError(f"unknown run mode {run_mode!r}; expected one of {list(_TRIGGERS)}")
 
 
+def state_defaults(spark: SparkSession) -> dict[str, str]:
+    """How streams keep state where the session does not say.
+
+    One machine gets a state partition per core, since adaptive execution cannot merge them. A cluster
+    keeps its state on disk.
+    """
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = per_core if is_single_machine(spark) else DISK_STATE
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def start_stream(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -34,10 +53,13 @@ def start_stream(
     run_mode: str,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a named, checkpointed query in a run mode. ``settings`` hold for this query alone."""
+    """Start a named, checkpointed query in a run mode. ``settings`` hold for this query alone.
+
+    A checkpoint keeps the number of state partitions and the state store that it was first given.
+    """
     check_run_mode(run_mode)
     writer = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(**_TRIGGERS[run_mode])
-    with session_settings(spark, settings or {}):
+    with session_settings(spark, state_defaults(spark) | dict(settings or {})):
         query = writer.start()
     if run_mode == AVAILABLE_NOW:
         query.awaitTermination()
@@ -62,12 +84,14 @@ def update_stream(
     apply_batch: Callable[[DataFrame, int], None],
     run_mode: str = AVAILABLE_NOW,
     settings: Mapping[str, str] | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``apply_batch``, which changes the table.
 
     A batch that was cut short is handed over again after a restart, so the change must be idempotent.
+    Of an aggregate, output mode ``update`` hands over the rows that changed and ``complete`` all rows.
     """
-    writer = rows.writeStream.foreachBatch(apply_batch)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
     return start_stream(rows.sparkSession, writer, table.name, table.checkpoint, run_mode, settings)
 
 

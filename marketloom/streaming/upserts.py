@@ -15,6 +15,7 @@ from marketloom.functions.numbers import percent_change, relative_change
 from marketloom.operators.candles import DEFAULT_WINDOW, build_candles, combine_candles
 from marketloom.operators.documents import OBSERVATION_LIST, parse_documents, unpack_observations
 from marketloom.operators.joins import join_summary
+from marketloom.operators.series import by_date
 from marketloom.operators.trades import usable_trades
 from marketloom.operators.versions import DOCUMENT_ORDER, SERIES_KEY, current_rows, latest_per_key
 from marketloom.sources.tables import Table
@@ -68,24 +69,31 @@ def maintain_last_prices(
     return update_stream(trades, table, lambda batch, _: merge_last_prices(table, batch, buckets), run_mode)
 
 
-def first_breaches(trades: DataFrame, bars: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Each symbol's first trade of a UTC day that is more than ``threshold`` off the previous close.
+def previous_closes(days: DataFrame, bars: DataFrame) -> DataFrame:
+    """For each symbol and date in ``days``, its latest positive close of an earlier date, if it has one.
 
-    The previous close is the latest positive one dated before that day. It is looked up once per
-    symbol and day, not per trade.
+    All history before the first of the days collapses to one close per symbol before it is shuffled.
     """
-    dated = usable_trades(trades).withColumn("date", utc_date("trade_timestamp"))
-    closes = bars.where(F.col("close") > 0).select("symbol", F.col("date").alias("closed_on"), "close")
-    previous = (
-        dated.select(*SERIES_KEY)
-        .distinct()
-        .join(closes, "symbol")
-        .where(F.col("closed_on") < F.col("date"))
-        .groupBy(*SERIES_KEY)
-        .agg(F.max_by("close", "closed_on").alias("previous_close"))
+    first_day = F.lit(days.agg(F.min("date")).first()[0])
+    closes = (
+        bars.where(F.col("close") > 0)
+        .withColumnRenamed("date", "closed_on")
+        .groupBy("symbol", F.greatest(F.date_add("closed_on", 1), first_day).alias("date"))
+        .agg(F.max_by("close", "closed_on").alias("close"))
     )
+    return (
+        closes.unionByName(days.select(*SERIES_KEY).distinct(), allowMissingColumns=True)
+        .withColumn("previous_close", F.last("close", ignorenulls=True).over(by_date()))
+        .where(F.col("close").isNull() & F.col("previous_close").isNotNull())
+        .drop("close")
+    )
+
+
+def first_breaches(trades: DataFrame, bars: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Each symbol's first trade of a UTC day that is more than ``threshold`` off the previous close."""
+    dated = usable_trades(trades).withColumn("date", utc_date("trade_timestamp"))
     breaches = (
-        join_summary(dated, previous, SERIES_KEY)
+        join_summary(dated, previous_closes(dated, bars), SERIES_KEY)
         .where(F.abs(relative_change("price", "previous_close")) > threshold)
         .withColumn("move_percent", percent_change("price", "previous_close"))
     )

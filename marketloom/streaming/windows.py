@@ -1,5 +1,9 @@
 """Append-only jobs on the trade stream, whose state a watermark keeps bounded."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +22,20 @@ NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
+def _thin_copies(trades: DataFrame) -> DataFrame:
+    """Drop the replays that share an Arrow batch with their original.
+
+    Streaming deduplication has no partial step before its shuffle, so without this a trade that is
+    replayed endlessly would send every copy to the same task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["trade_id"], return_index=True)[1])
+
+    return trades.mapInArrow(thinned, trades.schema)
+
+
 def drop_replays(trades: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
     """Pass each ``trade_id`` of a stream on once, however late or missing its event time.
 
@@ -25,7 +43,8 @@ def drop_replays(trades: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
     found in the state and an old one lies behind the watermark. ``horizon`` is how far the stream may
     stray from arrival order, and how long ids are remembered.
     """
-    return trades.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["trade_id"])
+    watermarked = _thin_copies(trades).withWatermark("received_at", horizon)
+    return watermarked.dropDuplicatesWithinWatermark(["trade_id"])
 
 
 def append_distinct_trades(
@@ -36,7 +55,7 @@ def append_distinct_trades(
 
 
 def _clean_stream(trades: DataFrame, watermark: str) -> DataFrame:
-    watermarked = usable_trades(trades).withWatermark("trade_timestamp", watermark)
+    watermarked = _thin_copies(usable_trades(trades)).withWatermark("trade_timestamp", watermark)
     return watermarked.dropDuplicates(["trade_id", "trade_timestamp"])
 
 

@@ -4,7 +4,6 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +16,11 @@ from tests.builders import arrow_table
 
 # A zone with a half-hour offset, so that any result which depends on the session's zone shows up.
 SESSION_ZONE = "America/St_Johns"
+SAMPLE_SCALE = "sf0.001"
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--scale", default="sf0.001", help="folder in TEST_DATA_DIR that the archive tests start from")
+    parser.addoption("--scale", default=SAMPLE_SCALE, help="folder in TEST_DATA_DIR that archive tests start from")
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,11 @@ def spark() -> Iterator[SparkSession]:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -46,7 +51,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def archive(spark: SparkSession, pytestconfig: pytest.Config, tmp_path_factory: pytest.TempPathFactory) -> Archive:
     """The sample archive, with a file of awkward rows added to every table."""
-    sample = Path(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--scale"))
+    sample = Path(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--scale", SAMPLE_SCALE))
     folder = tmp_path_factory.mktemp("archive")
     for name, schema in SCHEMAS.items():
         table = folder / f"{name}.parquet"

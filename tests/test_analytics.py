@@ -98,7 +98,8 @@ def _check_delays(report, trades):
         delays = groups[line["arrival_hour"]]
         assert (line["trade_count"], line["over_two_minutes"]) == (len(delays), (delays > 120).sum())
         for name, quantile in {"p50": 0.5, "p95": 0.95, "p99": 0.99}.items():
-            lowest, highest, slack = (delays < line[name]).sum() + 1, (delays <= line[name]).sum(), len(delays) / 1000 + 1
+            lowest, highest = (delays < line[name]).sum() + 1, (delays <= line[name]).sum()
+            slack = len(delays) / 1000 + 1
             assert lowest <= highest and lowest - slack <= quantile * len(delays) <= highest + slack
 
 

@@ -62,7 +62,8 @@ def test_sources_are_checked_and_pass_their_options_on():
         Source("json", "folder")
     # The broker address is made up; nothing connects to it.
     options = topic_source("broker.invalid:9092", "trades", {"maxOffsetsPerTrigger": "9"}).options
-    assert options.items() >= {"startingOffsets": "earliest", "subscribe": "trades", "maxOffsetsPerTrigger": "9"}.items()
+    expected = {"startingOffsets": "earliest", "subscribe": "trades", "maxOffsetsPerTrigger": "9"}
+    assert options.items() >= expected.items()
 
 
 def test_a_failure_inside_the_run_is_raised(lake, tmp_path):

@@ -165,7 +165,8 @@ def test_the_live_path_keeps_open_windows_across_restarts_of_all_three_streams(l
     bronze, silver = (lake.read(layer=layer, feed="live", dataset="trades") for layer in (BRONZE, SILVER))
     assert silver.count() == 5
     assert_rows(silver.select("_ingested_at").distinct(), bronze.select("_ingested_at"))
-    assert all("/year=2026/month=1/day=5/hour=10/" in path for path in silver.inputFiles() + candles.read().inputFiles())
+    files = silver.inputFiles() + candles.read().inputFiles()
+    assert all("/year=2026/month=1/day=5/hour=10/" in path for path in files)
 
 
 def test_a_continuous_run_returns_live_handles_and_hands_over_to_the_next_run(lake, rows):

@@ -147,9 +147,9 @@ def test_forecasts_of_the_archive_are_finite_and_report_their_errors(archive, ca
         forecasts = query(archive.spark, archive.folder).toPandas()
     assert "model_error" in caplog.text and "naive_error" in caplog.text
     assert len(forecasts) and np.isfinite(forecasts.forecast).all()
-    misses = forecasts[["forecast", "previous"]].sub(forecasts.actual, axis=0).abs().groupby(forecasts.symbol)
-    expected = [(s, len(own), own.forecast.sum() / own.previous.sum() if own.previous.any() else None) for s, own in misses]
-    assert_rows(errors(archive.spark, archive.folder).select("symbol", "forecast_count", "error_ratio"), expected)
+    misses = forecasts[["forecast", "previous"]].sub(forecasts.actual, axis=0).abs().groupby(forecasts.symbol).sum()
+    expected = [(symbol, model / naive if naive else None) for symbol, model, naive in misses.itertuples()]
+    assert_rows(errors(archive.spark, archive.folder).select("symbol", "error_ratio"), expected)
 
 
 def test_hidden_regimes_are_recovered_and_do_not_depend_on_other_symbols(rows):

@@ -43,7 +43,7 @@ def market(rows):
 @pytest.mark.parametrize("tile_symbols", [1000, 25])
 def test_closest_peers_are_exact_however_a_group_is_tiled(rows, market, tile_symbols):
     table = _table(market, 1)
-    groups = {symbol: None if symbol == "S007" else "pair" if symbol in ("EARLY", "LATE") else "big" for symbol in table}
+    groups = dict.fromkeys(table, "big") | {"S007": None, "EARLY": "pair", "LATE": "pair"}
     correlations, shared = table.corr(min_periods=60).round(12), table.notna().T.astype(int) @ table.notna()
     expected = []
     for symbol, group in groups.items():

@@ -2,17 +2,19 @@
 
 import itertools
 import json
+from types import SimpleNamespace
 
 import pytest
 
 from marketloom.operators.candles import CANDLE_FIELDS, build_candles
+from marketloom.session import session_settings
 from marketloom.sources.archive import SCHEMAS
 from marketloom.sources.lakehouse import GOLD
 from marketloom.sources.landing import DOCUMENT_FILE, deliver, delivery_source
 from marketloom.streaming import upserts, windows
 from marketloom.streaming.relay import TRADE_TOPIC, relay_frames
 from marketloom.streaming.replay import even_cuts, split_by_arrival
-from marketloom.streaming.sinks import append_stream
+from marketloom.streaming.sinks import DISK_STATE, append_stream, state_defaults, update_stream
 from tests.builders import ARRIVED_TRADES, SERIES_LOADS, clock, month, observation_list
 from tests.compare import assert_rows, rows_of
 
@@ -75,8 +77,10 @@ def test_sliding_windows_stay_open_across_a_restart(arrive, trades, table):
     assert_rows(table.read().select("window_end", "trade_count", "vwap"), closed)
 
 
-def test_a_burst_outlasts_a_restart_and_a_pause_of_exactly_a_minute(arrive, trades, table):
-    windows.append_trading_bursts(arrive(trades((1, "10:00", 1))), table)
+@pytest.mark.parametrize("state", [{}, DISK_STATE], ids=["heap", "disk"])
+def test_a_burst_outlasts_a_restart_and_a_pause_of_exactly_a_minute(spark, arrive, trades, table, state):
+    with session_settings(spark, state):
+        windows.append_trading_bursts(arrive(trades((1, "10:00", 1))), table)
     later = trades((2, "10:01", 1), (3, "10:02:00.001", 1), (4, "10:05:00.001", 1))
     windows.append_trading_bursts(arrive(later), table)
     assert_rows(
@@ -85,6 +89,23 @@ def test_a_burst_outlasts_a_restart_and_a_pause_of_exactly_a_minute(arrive, trad
     )
 
 
+def test_state_settings_suit_the_machine_and_yield_to_the_session():
+    def defaults(master, conf):
+        context = SimpleNamespace(master=master, defaultParallelism=4)
+        return state_defaults(SimpleNamespace(sparkContext=context, conf=conf))
+
+    assert defaults("local[4]", {}) == {"spark.sql.shuffle.partitions": "4"}
+    assert defaults("local[4]", {"spark.sql.shuffle.partitions": "9"}) == {}
+    assert defaults("yarn", {}) == DISK_STATE
+
+
+def test_a_complete_aggregate_replaces_its_table(arrive, trades, table):
+    for expected in (1, 2):
+        counts = arrive(trades((expected, "10:00", 1))).groupBy("symbol").count()
+        update_stream(counts, table, lambda batch, _: table.overwrite(batch), output_mode="complete")
+        assert_rows(table.read(), [("A", expected)])
+
+
 def test_a_replayed_batch_is_not_added_to_its_candles_again(lake, trades):
     table = lake.table(GOLD, "candles", partition_by=["day", "hour"])
     batches = [trades((1, "10:01", 5), (2, "11:00", 1)), trades((3, "10:00", 7), (4, "10:06", None))]
