@@ -24,14 +24,14 @@ def judge_bars(bars: DataFrame) -> DataFrame:
     """Add ``reasons``, the rules that a bar breaks; empty for a clean one. A null breaks no comparison."""
     high, low = F.col("high"), F.col("low")
     rules = {
-        "null_price": F.array_size(F.array_compact(F.array(*PRICE_FIELDS))) < len(PRICE_FIELDS),
+        "null_price": F.greatest(*map(F.isnull, PRICE_FIELDS)),
         "nonpositive_price": F.least(*PRICE_FIELDS) <= 0,
         "high_below_low": high < low,
         "outside_range": (F.greatest("open", "close") > high) | (F.least("open", "close") < low),
         "bad_volume": F.col("volume").isNull() | (F.col("volume") < 0),
     }
-    broken = F.array(*(F.when(condition, reason) for reason, condition in rules.items()))
-    return bars.withColumn("reasons", F.array_compact(broken))
+    verdicts = F.array(*(F.when(is_broken, reason).otherwise("") for reason, is_broken in rules.items()))
+    return bars.withColumn("reasons", F.array_remove(verdicts, ""))
 
 
 def judge_documents(lists: DataFrame, cubes: DataFrame) -> DataFrame:

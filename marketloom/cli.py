@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.selection import Between, FilterSpec
-from marketloom.plans.bronze import FEEDS, run_bronze
+from marketloom.plans.bronze import FEEDS, land, run_bronze
 from marketloom.plans.evolving import run_evolving_bronze
 from marketloom.plans.gold import FACTS, run_gold
 from marketloom.plans.paths import run_batch_path, run_live_path
@@ -84,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     selective.add_argument("--options", type=json.loads, default={}, help="JSON options for the transform")
     stream.add_argument("--run-mode", choices=[AVAILABLE_NOW, CONTINUOUS], default=AVAILABLE_NOW)
 
+    landing = job("land", "land a Parquet table of payloads as a delivery", dataset)
+    landing.add_argument("--input", required=True, help="the table to land")
+    landing.add_argument("--delivery", required=True, help="its name; a delivery is landed only once")
     bronze = job("bronze", "load a dataset's new deliveries", dataset, stream)
     bronze.add_argument("--infer-schema", action="store_true", help="let the documents' members define the columns")
     job("silver", "refine a dataset's bronze table", dataset, lists, selective, stream)
@@ -106,6 +109,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lakehouse(spark, args.root, args.name)
     lists = {name: spark.read.parquet(path) for name in ("catalog", "instruments") if (path := vars(args).get(name))}
     match args.command:
+        case "land":
+            land(lake, args.feed, args.dataset, spark.read.parquet(args.input), args.delivery)
         case "bronze":
             ingest = run_evolving_bronze if args.infer_schema else run_bronze
             ingest(lake, args.feed, args.dataset, run_mode=args.run_mode)

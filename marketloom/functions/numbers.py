@@ -13,7 +13,7 @@ def parse_decimal(text: Column) -> Column:
     """
     trimmed = F.trim(text)
     number = trimmed.try_cast("double")
-    return F.when(trimmed.rlike(_DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
+    return F.when(trimmed.rlike(_DECIMAL_PATTERN), F.when(F.abs(number) < float("inf"), number))
 
 
 def relative_change(value: Column | str, base: Column | str) -> Column:

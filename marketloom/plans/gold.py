@@ -33,6 +33,7 @@ class Fact:
     looks_back: bool = False
     """Whether a row depends on earlier ones, so that a filter must wait until the fact is computed."""
     regroup: bool = True
+    """Whether rows are shuffled to their partitions before they are written."""
 
 
 def stored(layer: str, *names: str) -> Input:
@@ -96,12 +97,12 @@ def run_gold(
     if fact.looks_back:
         rows = filter_by_spec(fact.build(**tables, **options), where)
     else:
-        rows = fact.build(**{name: filter_by_spec(rows, where) for name, rows in tables.items()}, **options)
+        rows = fact.build(**{name: filter_by_spec(table, where) for name, table in tables.items()}, **options)
     rows = rows.withColumns({name: F.lit(value) for name, value in (stamp or {}).items()})
 
     table = lake.table(GOLD, fact.name, partition_by=fact.partition_by, regroup=fact.regroup)
     if rows.isStreaming:
-        return append_stream(gather_partitions(rows, table, "symbol"), table, run_mode)
+        return append_stream(gather_partitions(rows, table), table, run_mode)
     if fact.replace_by or where:
         table.replace_groups(rows, list(dict.fromkeys([*fact.partition_by, *fact.replace_by, *(where or {})])))
     else:

@@ -144,12 +144,6 @@ FROM (
 QUALIFY row_number() OVER (PARTITION BY source, symbol ORDER BY date DESC, ingested_at DESC, load_id DESC) = 1
 """
 
-FILTERED_LOADS = """
-SELECT load_id, symbol, date, value, frequency, geo, year(date)::INT AS year
-FROM indicator_values
-WHERE realtime_start IS NULL AND frequency IN ('monthly', 'quarterly') AND year(date) = 2025
-"""
-
 CANDLES_FROM_MESSAGES = _closed_candles(f"({SILVER_TRADES})")
 
 PANEL_FROM_DOCUMENTS = _panel(f"""(

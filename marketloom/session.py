@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session that shows timestamps in UTC. Results do not depend on the session's zone."""
-    builder = SparkSession.builder.appName("marketloom").config("spark.sql.session.timeZone", "UTC")
+    """Return a session that shows times in UTC and tidies its checkpoints. Jobs run in any other as well."""
+    builder = SparkSession.builder.appName("marketloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=_SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -68,10 +68,14 @@ class Lakehouse:
     ) -> DataFrame:
         """Read a table, named either in full or by layer, feed and dataset, through a filter mapping."""
         parts = (layer, feed, dataset)
-        if table and not any(parts):
-            reader = self.spark.readStream if streaming else self.spark.read
-            return filter_by_spec(reader.table(table), where)
-        if table or not all(parts):
+        if any(parts) if table else not all(parts):
             raise ValueError("name the table either in full or by layer, feed and dataset")
-        found = self.table(*parts)
-        return found.stream(where) if streaming else found.read(where)
+        found = self._own_table(table) if table else self.table(*parts)
+        if found:
+            return found.stream(where) if streaming else found.read(where)
+        reader = self.spark.readStream if streaming else self.spark.read
+        return filter_by_spec(reader.table(table), where)
+
+    def _own_table(self, full_name: str) -> Table | None:
+        namespace, _, table = full_name.lower().rpartition(".")
+        return next((self.table(layer, table) for layer in LAYERS if namespace == self.namespace(layer)), None)

@@ -23,7 +23,7 @@ from marketloom.operators.bars import clean_headers
 from marketloom.operators.documents import has_body
 from marketloom.operators.versions import LOAD_ORDER, latest_per_key
 from marketloom.session import session_settings
-from marketloom.sources.folders import path_exists
+from marketloom.sources.folders import holds_data, path_exists
 from marketloom.sources.streams import Source
 
 DOCUMENT_FILE = "doc_id bigint, dataset string, landed_at timestamp, body string"
@@ -128,6 +128,8 @@ def read_filed_downloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_filed(spark: SparkSession, folder: str, file_format: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    if not holds_data(spark, folder):
+        return spark.createDataFrame([], f"{schema}, folder string")
     # Left alone, Spark starts a task for every dataset's folder just to list it.
     cores = str(spark.sparkContext.defaultParallelism)
     with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):

@@ -24,6 +24,10 @@ class MissingTableError(LookupError):
     """A job was asked to read a table that nothing has written yet."""
 
 
+class EmptyBatchError(ValueError):
+    """A batch that was to replace partitions has no rows."""
+
+
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     """Create a catalog namespace at a folder unless it exists."""
     arguments = {"name": namespace, "path": qualified(spark, folder)}
@@ -95,13 +99,13 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame, *, allow_empty: bool = False) -> None:
         """Replace the partitions in which ``rows`` has a row, null keys included, and no others.
 
-        An empty batch usually means a broken extract, so it raises ``ValueError`` unless allowed.
+        An empty batch usually means a broken extract, so it raises ``EmptyBatchError`` unless allowed.
         """
         if not self.partition_by:
             raise ValueError(f"{self.name} has no partitions to overwrite")
         require_columns(rows, self.partition_by, "partition")
         if not allow_empty and rows.isEmpty():
-            raise ValueError(f"an empty batch names no partition of {self.name} to overwrite")
+            raise EmptyBatchError(f"an empty batch names no partition of {self.name} to overwrite")
         self._write(rows, overwrite="dynamic")
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -194,8 +198,14 @@ class Table:
         if namespace := self.name.rpartition(".")[0]:
             create_namespace(self.spark, namespace, self.path.rpartition("/")[0])
         layout = f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})" if self.partition_by else ""
-        storage = f"USING {self.format} {layout} LOCATION :path"
-        self._sql(f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) {storage}")
+        create = f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING {self.format} {layout} LOCATION :path"
+        stream_log = f"{self.path}/_spark_metadata"
+        if self.partition_by and path_exists(self.spark, stream_log):
+            # Spark discards the columns of a partitioned table that is created on top of a stream's output.
+            replace(self, path=stream_log)._sql(create)
+            self._sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path")
+        else:
+            self._sql(create)
 
     def _write(self, rows: DataFrame, overwrite: str | None = None) -> None:
         rows = self.admit(rows)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketloom.functions.nested import quoted
 from marketloom.session import is_single_machine, session_settings
 from marketloom.sources.tables import Table
 
@@ -95,13 +96,13 @@ def update_stream(
     return start_stream(rows.sparkSession, writer, table.name, table.checkpoint, run_mode, settings)
 
 
-def gather_partitions(rows: DataFrame, table: Table, spread_by: str) -> DataFrame:
+def gather_partitions(rows: DataFrame, table: Table) -> DataFrame:
     """Regroup a stateful stream's output, which every state task would else write to every partition.
 
     Adaptive execution is off in such streams, so a partition's writers are set by the cluster's size
-    and ``spread_by`` deals the rows out among them.
+    and a hash deals the rows out among them.
     """
     if not table.partition_by:
         return rows
     writers = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / _CORES_PER_WRITER)
-    return rows.repartition(*table.partition_by, F.pmod(F.xxhash64(spread_by), F.lit(writers)))
+    return rows.repartition(*table.partition_by, F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(writers)))

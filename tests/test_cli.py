@@ -4,7 +4,6 @@ import pytest
 
 from marketloom import cli
 from marketloom.operators.selection import Between
-from marketloom.plans.bronze import land
 from marketloom.sources.lakehouse import GOLD
 from tests.compare import assert_rows
 
@@ -15,8 +14,8 @@ def shared_session(spark, monkeypatch):
 
 
 def test_layer_jobs_run_one_after_another(lake, archive):
-    land(lake, "prices", "daily_bars", archive.read("daily_bars").where("symbol = 'FLAT'"), "first")
-    place = ["--root", lake.root, "--name", lake.name]
+    place, bars = ["--root", lake.root, "--name", lake.name], f"{archive.folder}/daily_bars.parquet/awkward.parquet"
+    cli.main(["land", "prices", "daily_bars", *place, "--input", bars, "--delivery", "first"])
     cli.main(["bronze", "prices", "daily_bars", *place])
     cli.main(["silver", "prices", "daily_bars", *place])
     listed = f"{archive.folder}/instruments.parquet"

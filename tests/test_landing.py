@@ -42,6 +42,11 @@ def test_a_reload_replaces_its_own_day_only(spark, rows, tmp_path):
         )
 
 
+def test_blank_documents_leave_nothing_to_read(spark, rows, tmp_path):
+    file_documents(rows(DOCUMENT_FILE, (1, "a", "2020-05-06", None)), str(tmp_path))
+    assert_rows(read_filed_documents(spark, str(tmp_path)).select("folder", "body"), [])
+
+
 def test_a_filed_document_reaches_silver(spark, rows, lake, tmp_path):
     document = {"observations": [{"date": "2020-05-01", "value": "1.5"}]}
     file_payload(spark, document, str(tmp_path), "RATE", instant("2020-05-06 12:00"))

@@ -11,7 +11,7 @@ from marketloom.plans.paths import PANEL_DATASETS, run_batch_path, run_live_path
 from marketloom.plans.quarantine import quarantine_bars, quarantine_documents
 from marketloom.plans.silver import Refinement, refresh_dataset
 from marketloom.sources.archive import SCHEMAS
-from marketloom.sources.lakehouse import BRONZE, GOLD, SILVER
+from marketloom.sources.lakehouse import BRONZE, GOLD, LAYERS, SILVER
 from marketloom.sources.landing import DOCUMENT_FILE, RECORD_FILE
 from marketloom.sources.tables import MissingTableError
 from marketloom.streaming.sinks import CONTINUOUS
@@ -24,6 +24,13 @@ def _bars(rows, arrival, *prices):
     return rows(SCHEMAS["daily_bars"], *((1, s, date, *[price] * 5, 1, None, arrival) for s, date, price in prices))
 
 
+def _forget_catalog(lake):
+    """Leave only the files, as a new session without a lasting catalog finds them."""
+    for layer in LAYERS:
+        for table in lake.spark.catalog.listTables(lake.namespace(layer)):
+            lake.spark.sql(f"DROP TABLE {lake.namespace(layer)}.{table.name}")
+
+
 def _land_trades(lake, rows, delivery, *times):
     message = trade_message(*(("A", time, 1.0, 1.0) for time in times))
     land(lake, "live", "trades", rows(RECORD_FILE, (None, message, "topic", 0, 0, clock("12:00"))), delivery)
@@ -147,6 +154,7 @@ def test_the_batch_path_stops_at_a_failure_and_can_be_run_again(lake, rows):
     assert not lake.table(GOLD, "indicator_series").exists()
     before = [rows_of(table.read()) for table in tables]
 
+    _forget_catalog(lake)
     panel = run_batch_path(lake, catalog, arrivals=arrivals, delivery="monday")
     assert_rows(panel.select("month", "market_return", "VIX", "HICP_EU"), [(1, None, None, None), (2, 100, 20, 3)])
     for table, expected in zip(tables, before):
@@ -160,6 +168,7 @@ def test_the_live_path_keeps_open_windows_across_restarts_of_all_three_streams(l
     assert candles.read().isEmpty()
     _land_trades(lake, rows, "second", "10:01", "10:07")
     for _ in range(2):
+        _forget_catalog(lake)
         run_live_path(lake)
         assert_rows(candles.read().select("trade_timestamp", "trade_count"), [(clock("10:00"), 3)])
     bronze, silver = (lake.read(layer=layer, feed="live", dataset="trades") for layer in (BRONZE, SILVER))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.session import session_settings, shared_folder
 from marketloom.sources.lakehouse import GOLD, LAYERS, SILVER, identifier
-from marketloom.sources.tables import MissingTableError, Table
+from marketloom.sources.tables import EmptyBatchError, MissingTableError, Table
 from marketloom.streaming.sinks import append_stream
 from tests.compare import assert_rows
 
@@ -48,7 +48,7 @@ def test_only_the_batch_partitions_are_overwritten_null_keys_included(table, row
 
 
 def test_unfit_batches_are_refused_and_change_nothing(table, rows):
-    with pytest.raises(ValueError, match="empty batch"):
+    with pytest.raises(EmptyBatchError):
         table.overwrite_partitions(rows(_SCHEMA))
     with pytest.raises(ValueError, match="unknown partition columns: m"):
         table.overwrite_partitions(rows("key string, y string", ("x", "2020")))
