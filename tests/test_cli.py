@@ -24,8 +24,8 @@ def test_layer_jobs_run_one_after_another(lake, archive):
 
 
 def test_a_query_takes_parameters_and_writes_its_result(archive, tmp_path):
-    output, options = str(tmp_path / "chart"), '{"symbol": "FLAT", "start": "2025-12-29", "chart": true}'
-    cli.main(["query", "price_history", "--archive", archive.folder, "--options", options, "--output", output])
+    output, options = str(tmp_path / "chart"), '{"symbol": "FLAT", "start": "2025-12-29"}'
+    cli.main(["query", "price_history_chart", "--archive", archive.folder, "--options", options, "--output", output])
     assert_rows(archive.spark.read.parquet(output).select("mean_close"), [(50,), (50,)])
 
 
