@@ -89,9 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--delivery", required=True, help="its name; a delivery is landed only once")
     bronze = job("bronze", "load a dataset's new deliveries", dataset, stream)
     bronze.add_argument("--infer-schema", action="store_true", help="let the documents' members define the columns")
-    job("silver", "refine a dataset's bronze table", dataset, lists, selective, stream)
+    silver = job("silver", "refine a dataset's bronze table", dataset, lists, selective, stream)
+    silver.add_argument("--incremental", action="store_true", help="merge only the bronze rows that are new")
     job("gold", "build a fact", lists, selective, stream).add_argument("fact", choices=FACTS)
-    job("batch", "run all batch feeds through to the monthly panel", lists)
+    batch = job("batch", "run all batch feeds through to the monthly panel", lists)
+    batch.add_argument("--since", help="merge only new rows into silver, and rewrite gold from this date's month")
     live = job("live", "run trade records through to candles", stream)
     live.add_argument("--servers", help="broker addresses; without them, landed record files are read")
     live.add_argument("--topic", default=TRADE_TOPIC)
@@ -115,14 +117,15 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
             ingest = run_evolving_bronze if args.infer_schema else run_bronze
             ingest(lake, args.feed, args.dataset, run_mode=args.run_mode)
         case "silver":
-            run_silver(lake, args.feed, args.dataset, where=args.where, run_mode=args.run_mode, **lists, **args.options)
+            scope = {"where": args.where, "incremental": args.incremental}
+            run_silver(lake, args.feed, args.dataset, **scope, run_mode=args.run_mode, **lists, **args.options)
         case "gold":
             run_gold(lake, args.fact, where=args.where, run_mode=args.run_mode, **lists, **args.options)
         case "batch":
-            run_batch_path(lake, **lists)
+            run_batch_path(lake, since=args.since, **lists)
         case "live":
             run_live_path(lake, topic_source(args.servers, args.topic) if args.servers else None, args.run_mode)
-    if vars(args).get("run_mode") == CONTINUOUS:
+    if spark.streams.active:
         spark.streams.awaitAnyTermination()
 
 

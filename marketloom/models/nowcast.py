@@ -2,7 +2,8 @@
 
 These are bridge equations. Every series, daily or monthly, is reduced to its monthly means as they
 stood on each day, so a daily series speaks for the running month and a revision counts only once it
-has arrived. One ridge model per target concept and horizon is learnt across all regions.
+has arrived. For each target concept, two ridge models are learnt across all regions: one for the next
+figure due, and one for all later ones, which are open too rarely to be told apart.
 """
 
 import datetime as dt
@@ -134,13 +135,13 @@ def nowcast(
         .join(scales.join(listed, "symbol").hint("shuffle_hash"), "symbol")
         .join(outcomes, list(SERIES_KEY), "left")
         .join(steps.hint("merge"), ["geo", "date", "day"], "left")
-        .withColumns(features | {"move": move})
+        .withColumns(features | {"move": move, "is_next": F.col("horizon") == 1})
         .drop("change", "learnt_level", "learnt_change")
     )
 
-    model_key, is_test = ["concept", "horizon"], F.col("day") >= test_from
+    model_key, is_test = ["concept", "is_next"], F.col("day") >= test_from
     models = fit_ridge(examples.where(~is_test), list(features), "move", model_key, _PENALTY)
-    # There is at most one model for each target concept and horizon.
+    # There are at most two models for each target concept.
     return (
         examples.where(is_test)
         .join(F.broadcast(cut_lineage(models)), model_key, "left")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from marketloom.operators.versions import DOCUMENT_ORDER, SERIES_KEY, latest_per
 from marketloom.plans.bronze import run_bronze
 from marketloom.sources.lakehouse import BRONZE, SILVER, Lakehouse
 from marketloom.sources.streams import Source
-from marketloom.streaming.sinks import AVAILABLE_NOW, append_stream
+from marketloom.streaming.sinks import AVAILABLE_NOW, append_stream, update_stream
 
 BY_MONTH = ("year", "month")
 BY_HOUR = ("year", "month", "day", "hour")
@@ -31,8 +32,8 @@ PRODUCTION_CODES = ("indic_bt", "nace_r2", "s_adj", "unit", "geo")
 class Refinement:
     """How a dataset's bronze rows become silver rows.
 
-    With ``keys``, it is a batch step that keeps for each key the row greatest in ``order``; the keys
-    must determine the partition. Without, it is a stream step that appends every row.
+    With ``keys``, it keeps for each key the row that is greatest in ``order``; the keys must determine
+    the partition. Without, it keeps every row.
     """
 
     transform: Callable[..., DataFrame]
@@ -92,27 +93,36 @@ def run_silver(
     dataset: str,
     *,
     where: FilterSpec | None = None,
+    incremental: bool = False,
     refinement: Refinement | None = None,
     run_mode: str = AVAILABLE_NOW,
     **options: object,
 ) -> StreamingQuery | None:
     """Refine a dataset's bronze table into its silver table; ``options`` go to the transform.
 
-    A batch step rebuilds the table. With ``where`` it reads only the bronze rows that pass the filter
-    and merges them into the partitions that they touch. Either way a second run changes nothing. A
-    stream step appends in ``run_mode`` and returns its query.
+    A step with keys rebuilds the table, unless it is told to read only part of bronze and merge that
+    into the partitions it touches: the rows that pass ``where``, or, if ``incremental``, those that no
+    earlier incremental run has seen. A step without keys always appends what is new. Repeating a run
+    changes nothing, and one that streams does so in ``run_mode`` and returns its query.
     """
     step = refinement or _refinement(feed, dataset)
     bronze = lake.table(BRONZE, feed, dataset)
     silver = lake.table(SILVER, feed, dataset, partition_by=step.partition_by)
+    refined = partial(step.transform, **options)
+
+    def merge(rows: DataFrame, _batch_id: int | None = None) -> None:
+        silver.upsert(refined(rows), step.keys, step.order)
+
     if not step.keys:
-        rows = step.transform(bronze.stream(where), **options)
-        return append_stream(rows.hint("rebalance", *step.partition_by), silver, run_mode)
-    rows = step.transform(bronze.read(where), **options)
+        return append_stream(refined(bronze.stream(where)).hint("rebalance", *step.partition_by), silver, run_mode)
+    if incremental:
+        if not silver.exists():
+            silver.declare(refined(bronze.read()).schema)
+        return update_stream(bronze.stream(where), silver, merge, run_mode)
     if where:
-        silver.upsert(rows, step.keys, step.order)
+        merge(bronze.read(where))
     else:
-        silver.overwrite(latest_per_key(rows, step.keys, step.order))
+        silver.overwrite(latest_per_key(refined(bronze.read()), step.keys, step.order))
     return None
 
 
@@ -122,12 +132,11 @@ def refresh_dataset(
     dataset: str,
     *,
     source: Source | None = None,
-    where: FilterSpec | None = None,
     refinement: Refinement | None = None,
-    **options: object,
+    **silver_options: object,
 ) -> DataFrame:
-    """Bring a dataset up to date, bronze and then silver, and return its silver table."""
+    """Bring a dataset up to date with ``run_bronze`` and then ``run_silver``, and return its silver table."""
     step = refinement or _refinement(feed, dataset)
     run_bronze(lake, feed, dataset, source=source)
-    run_silver(lake, feed, dataset, where=where, refinement=step, **options)
+    run_silver(lake, feed, dataset, refinement=step, **silver_options)
     return lake.table(SILVER, feed, dataset).read()

@@ -56,7 +56,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and put the caller's own back afterwards."""
+    """Apply SQL settings for the length of a block and put the caller's own back afterwards.
+
+    Other threads of the session see them meanwhile, so jobs borrow only settings that cannot change a result.
+    """
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.selection import FilterSpec, filter_by_spec
 from marketloom.session import scratch_folder
-from marketloom.sources.tables import Table, create_namespace
+from marketloom.sources.tables import MissingTableError, Table, create_namespace
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
@@ -68,14 +68,19 @@ class Lakehouse:
     ) -> DataFrame:
         """Read a table, named either in full or by layer, feed and dataset, through a filter mapping."""
         parts = (layer, feed, dataset)
-        if any(parts) if table else not all(parts):
+        if (table and any(parts)) or not (table or all(parts)):
             raise ValueError("name the table either in full or by layer, feed and dataset")
+        if table and self.spark.catalog.tableExists(table):
+            self.spark.catalog.refreshTable(table)
+            reader = self.spark.readStream if streaming else self.spark.read
+            return filter_by_spec(reader.table(table), where)
         found = self._own_table(table) if table else self.table(*parts)
-        if found:
-            return found.stream(where) if streaming else found.read(where)
-        reader = self.spark.readStream if streaming else self.spark.read
-        return filter_by_spec(reader.table(table), where)
+        return found.stream(where) if streaming else found.read(where)
 
-    def _own_table(self, full_name: str) -> Table | None:
+    def _own_table(self, full_name: str) -> Table:
+        """The handle of one of this lakehouse's tables, which the session's catalog may not know yet."""
         namespace, _, table = full_name.lower().rpartition(".")
-        return next((self.table(layer, table) for layer in LAYERS if namespace == self.namespace(layer)), None)
+        for layer in LAYERS:
+            if namespace == self.namespace(layer):
+                return self.table(layer, table)
+        raise MissingTableError(f"table {full_name} does not exist")

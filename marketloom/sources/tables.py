@@ -1,8 +1,8 @@
 """Named tables on plain files, and the ways in which a batch changes one.
 
-Replacements are computed in full before any stored file is touched, so a failing job or a lost
-executor leaves the table as it was. Plain files have no transactions, though: partitions are swapped
-one after another at the end of a job, and a table should have one writer at a time.
+Replacements are computed in full before any stored file is touched, so a failing transform leaves
+the table as it was. Plain files have no transactions, though: the final exchange of files takes
+time, and a table should have one writer at a time.
 """
 
 import json
@@ -75,13 +75,13 @@ class Table:
 
     def read(self, where: FilterSpec | None = None) -> DataFrame:
         """The table's present rows that pass the filter mapping."""
-        self._require()
+        self._catalog_entry()
         self.spark.catalog.refreshTable(self.name)
         return filter_by_spec(self.spark.read.table(self.name), where)
 
     def stream(self, where: FilterSpec | None = None) -> DataFrame:
         """The rows appended to the table, as a stream. The table must never be overwritten."""
-        self._require()
+        self._catalog_entry()
         return filter_by_spec(self.spark.readStream.table(self.name), where)
 
     def append(self, rows: DataFrame) -> None:
@@ -159,23 +159,26 @@ class Table:
         """Check that this table may take the rows, and give them its types and any columns that they lack.
 
         A new table needs an empty folder, so that no write ever mixes with or replaces other files.
+        Streams and batches cannot share a table, since readers would see only the stream's files.
         """
         require_columns(rows, self.partition_by, "partition")
+        has_files = holds_data(self.spark, self.path)
         if not self.exists():
-            if holds_data(self.spark, self.path):
+            if has_files:
                 raise ValueError(f"{self.path} holds files that do not belong to a table {self.name}")
             return rows
-        entry = json.loads(self._sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON").collect()[0][0])
-        if qualified(self.spark, entry["location"]) != qualified(self.spark, self.path):
-            raise ValueError(f"{self.name} lies at {entry['location']}, not {self.path}")
-        if (layout := entry.get("partition_columns", [])) != list(self.partition_by):
+        if (layout := self._catalog_entry().get("partition_columns", [])) != list(self.partition_by):
             raise ValueError(f"{self.name} is partitioned by {layout}, not {list(self.partition_by)}")
+        is_streamed = path_exists(self.spark, self._stream_log)
+        if is_streamed != rows.isStreaming and (is_streamed or has_files):
+            raise ValueError(f"{self.name} cannot be written both by a stream and by batches")
+
         given = {name.lower(): kind for name, kind in rows.dtypes}
-        changes = {
-            column.name: (F.col(quoted(column.name)) if key in given else F.lit(None)).cast(column.dataType)
-            for column in self.spark.read.table(self.name).schema
-            if given.get(key := column.name.lower()) != column.dataType.simpleString()
-        }
+        changes = {}
+        for column in self.spark.read.table(self.name).schema:
+            kind = given.get(column.name.lower())
+            if kind != column.dataType.simpleString():
+                changes[column.name] = (F.col(quoted(column.name)) if kind else F.lit(None)).cast(column.dataType)
         return rows.withColumns(changes)
 
     def declare(self, schema: StructType) -> None:
@@ -199,10 +202,9 @@ class Table:
             create_namespace(self.spark, namespace, self.path.rpartition("/")[0])
         layout = f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})" if self.partition_by else ""
         create = f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING {self.format} {layout} LOCATION :path"
-        stream_log = f"{self.path}/_spark_metadata"
-        if self.partition_by and path_exists(self.spark, stream_log):
+        if self.partition_by and path_exists(self.spark, self._stream_log):
             # Spark discards the columns of a partitioned table that is created on top of a stream's output.
-            replace(self, path=stream_log)._sql(create)
+            replace(self, path=self._stream_log)._sql(create)
             self._sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path")
         else:
             self._sql(create)
@@ -227,6 +229,10 @@ class Table:
             with session_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
                 self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
 
+    @property
+    def _stream_log(self) -> str:
+        return f"{self.path}/_spark_metadata"
+
     def _beside(self, purpose: str) -> str:
         parent, _, folder = self.path.rstrip("/").rpartition("/")
         return f"{parent}/{purpose}/{folder}"
@@ -234,9 +240,14 @@ class Table:
     def _partition_label(self) -> Column:
         return F.to_json(F.array(*(F.col(quoted(name)).cast("string") for name in self.partition_by)))
 
-    def _require(self) -> None:
+    def _catalog_entry(self) -> dict:
+        """What the catalog says of the table, which must exist and lie where this handle expects it."""
         if not self.exists():
             raise MissingTableError(f"table {self.name} does not exist")
+        entry = json.loads(self._sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON").collect()[0][0])
+        if qualified(self.spark, entry["location"]) != qualified(self.spark, self.path):
+            raise ValueError(f"{self.name} lies at {entry['location']}, not {self.path}")
+        return entry
 
     def _sql(self, statement: str) -> DataFrame:
         return self.spark.sql(statement, {"name": self.name, "path": qualified(self.spark, self.path)})

@@ -161,6 +161,22 @@ def test_the_batch_path_stops_at_a_failure_and_can_be_run_again(lake, rows):
         assert_rows(table.read(), expected)
 
 
+def test_a_routine_run_rewrites_only_recent_data_and_equals_a_rebuild(lake, rows):
+    def run(arrival, since, *prices):
+        arrivals = {"prices": _bars(rows, arrival, *prices)}
+        return run_batch_path(lake, rows(SCHEMAS["series_catalog"]), arrivals=arrivals, delivery=arrival, since=since)
+
+    def files_of_2023():
+        tables = [(SILVER, "prices", "daily_bars"), (GOLD, "daily_prices"), (GOLD, "monthly_panel")]
+        return {path for table in tables for path in lake.table(*table).read().inputFiles() if "year=2023" in path}
+
+    run("2024-02-01", "2000-01-01", ("A", month(12), 1), ("A", month(13), 2), ("A", month(14), 3))
+    before = files_of_2023()
+    panel = run("2024-03-01", "2024-02-20", ("A", month(14), 4), ("A", month(15), 6))
+    assert_rows(panel.select("month", "market_return"), [(12, None), (1, 100), (2, 100), (3, 50)])
+    assert len(before) == 3 and files_of_2023() == before
+
+
 def test_the_live_path_keeps_open_windows_across_restarts_of_all_three_streams(lake, rows):
     candles = lake.table(GOLD, "intraday_candles")
     _land_trades(lake, rows, "first", "10:00", "10:04", "10:06")

@@ -61,11 +61,22 @@ def test_a_table_never_writes_among_files_that_are_not_its_own(table, tmp_path):
     (tmp_path / "notes.txt").write_text("not part of any table")
     with pytest.raises(ValueError, match="lies at"):
         replace(table, path=str(tmp_path)).overwrite(table.read())
+    with pytest.raises(ValueError, match="lies at"):
+        replace(table, path=str(tmp_path)).read()
     with pytest.raises(ValueError, match="do not belong"):
         replace(table, path=str(tmp_path), name=f"{table.name}_new").overwrite(table.read())
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
+def test_streams_and_batches_do_not_share_a_table(lake, table):
+    copy = lake.table(GOLD, "copy")
+    append_stream(table.stream(), copy)
+    with pytest.raises(ValueError, match="both by a stream and by batches"):
+        copy.append(table.read())
+    with pytest.raises(ValueError, match="both by a stream and by batches"):
+        append_stream(copy.stream(), table)
+
+
 def test_no_row_survives_a_whole_overwrite(table, rows):
     with session_settings(table.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         table.overwrite(table.read({"key": "a"}))
@@ -110,7 +121,7 @@ def test_a_table_is_found_again_after_its_catalog_is_lost(lake, rows):
     table.append(rows("n int, extra string, code string, batch bigint", (2, "x", "008", 2)))
     schema = table.read().schema
     lake.spark.sql(f"DROP TABLE {table.name}")
-    found = lake.table(SILVER, "codes").read()
+    found = lake.read(table.name)
     assert found.schema == schema
     assert_rows(found, [(1, None, "007", 1), (2, "x", "008", 2)])
 
