@@ -16,7 +16,7 @@ from marketloom.functions.numbers import clamp
 from marketloom.models.linear import pooled_prediction
 from marketloom.operators.joins import join_by_date
 from marketloom.operators.returns import daily_returns
-from marketloom.operators.series import by_date, monthly_summary
+from marketloom.operators.series import by_date, month_before, monthly_summary
 from marketloom.session import cut_lineage
 
 # Scaled steps and log ratios are cut off here, so that a faulty figure cannot steer the shared model.
@@ -72,14 +72,13 @@ def forecast_volatility(
         _log_ratio("mean", usual_gauge).alias("gauge_mean"),
         _log_ratio("last", usual_gauge).alias("gauge_last"),
     )
-    follows_last_month = F.lag("date").over(by_date()) == F.add_months("date", -1)
     long_run = F.exp(F.avg(F.log("actual")).over(by_date().rowsBetween(Window.unboundedPreceding, -1)))
     months = (
         daily_returns(bars)
         .groupBy("symbol", month_start("date").alias("date"))
         .agg(F.stddev_samp("daily_return").alias("actual"), F.count("*").alias("returns"))
         .where(F.col("returns") >= min_returns)
-        .withColumn("previous", F.when(follows_last_month, F.lag("actual").over(by_date())))
+        .withColumn("previous", month_before("actual"))
         .withColumn("long_run", F.coalesce(long_run, F.lit(0.0)))
         .where(F.col("previous").isNotNull())
         .withColumns({"excess": _log_ratio("actual", "long_run"), "last_excess": _log_ratio("previous", "long_run")})

@@ -16,21 +16,26 @@ TILE_SYMBOLS = 1000
 SCORE_DECIMALS = 12
 
 
-def return_profiles(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """One row per symbol with enough returns: ``days`` since the epoch and ``returns``, in date order.
+def pack_histories(series: DataFrame, value: str, min_rows: int = 1) -> DataFrame:
+    """One row per symbol with enough non-null values: arrays of them and their epoch ``days``, in date order.
 
-    A symbol has at most one return a day, so the arrays are bounded by the calendar.
+    A symbol has at most one row a day, so the arrays are bounded by the calendar.
     """
-    history = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return")))
+    history = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("days"), value)))
     return (
-        daily_returns(bars)
+        series.where(F.col(value).isNotNull())
         .groupBy("symbol")
         .agg(history.alias("history"))
-        .where(F.array_size("history") >= min_returns)
-        .select("symbol", F.col("history.day").alias("days"), F.col("history.daily_return").alias("returns"))
+        .where(F.array_size("history") >= min_rows)
+        .select("symbol", "history.days", f"history.{value}")
     )
 
 
+def return_profiles(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
+    """The packed ``days`` and ``returns`` of every symbol with enough of them."""
+    return pack_histories(daily_returns(bars).withColumnRenamed("daily_return", "returns"), "returns", min_returns)
+
+
 def varying(profiles: DataFrame) -> DataFrame:
     """Keep the profiles whose returns are not all equal."""
     return profiles.where(F.array_max("returns") > F.array_min("returns"))

@@ -13,7 +13,7 @@ from marketloom.functions.dates import as_date
 from marketloom.models.linear import fit_ridge
 from marketloom.operators.joins import join_by_date
 from marketloom.operators.returns import known_monthly_returns
-from marketloom.operators.series import by_date, monthly_means
+from marketloom.operators.series import month_before, monthly_means
 from marketloom.session import cut_lineage
 
 
@@ -52,12 +52,11 @@ def direction_scores(
     calendar month's return and indicator means, unscaled, and it minimises the mean log loss plus
     ``penalty`` times the squared weights. Without both outcomes to learn from, there are no rows.
     """
-    follows_last_month = F.lag("date").over(by_date()) == F.add_months("date", -1)
-    last_return = F.when(follows_last_month, F.lag("market_return").over(by_date()))
+    returns = known_monthly_returns(bars).withColumn("last_return", month_before("market_return"))
     last_means = monthly_means(indicators, symbols).withColumn("date", F.add_months("date", 1))
     features = ["last_return", *symbols]
     examples = cut_lineage(
-        join_by_date(known_monthly_returns(bars).withColumn("last_return", last_return), last_means, "inner")
+        join_by_date(returns, last_means, "inner")
         .dropna(subset=features)
         .select(
             "symbol",

@@ -16,17 +16,24 @@ _SETTLED_SHARE = 0.002
 _MAX_PASSES = 200
 
 
+def _standardized(measures: DataFrame) -> DataFrame:
+    """Add ``point``, the measures in standard deviations from their mean over all instruments."""
+    norms = (F.struct(F.avg(name), F.when(spread(name) > 0, F.stddev_pop(name))) for name in _MEASURES)
+    axes = [
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(_MEASURES, measures.agg(*norms).first())
+    ]
+    return measures.withColumn("point", F.array(*axes))
+
+
 def _nearest(centres: Sequence[Row]) -> Column:
-    """The cluster whose centre is nearest to ``point``. The centres are one constant, so plans are alike."""
-    table = F.from_json(
-        F.lit(str([[centre.cluster, *centre.mean] for centre in centres])), "array<array<double>>"
-    )
+    """The cluster whose centre is nearest to ``point``."""
 
-    def ranked(centre: Column) -> Column:
-        distance = sum((F.col("point")[axis] - centre[axis + 1]) ** 2 for axis in range(len(_MEASURES)))
-        return F.array(distance, centre[0])
+    def candidate(centre: Row) -> Column:
+        distance = sum((F.col("point")[axis] - mean) ** 2 for axis, mean in enumerate(centre.mean))
+        return F.struct(distance.alias("distance"), F.lit(centre.cluster).alias("cluster"))
 
-    return F.array_min(F.transform(table, ranked))[1].cast("int")
+    return F.array_min(F.array(*map(candidate, centres)))["cluster"]
 
 
 def risk_clusters(bars: DataFrame, clusters: int = 4, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -45,21 +52,21 @@ def risk_clusters(bars: DataFrame, clusters: int = 4, min_returns: int = MIN_RET
         )
         .where(F.col("returns") >= min_returns)
     )
-    norms = (F.struct(F.avg(name), F.when(spread(name) > 0, F.stddev_pop(name))) for name in _MEASURES)
-    count, *scales = measures.agg(F.count("*"), *norms).first()
-    point = [(F.col(name) - mean) / width if width else F.lit(0.0) for name, (mean, width) in zip(_MEASURES, scales)]
-    placed = measures.withColumns({"market": F.lit(0), "point": F.array(*point)})
+    count = measures.count()
+    if not count:
+        return measures.select("symbol", *_MEASURES, F.lit(0).alias("cluster"))
+    one_market = _standardized(measures).withColumn("market", F.lit(0))
     rank = {"rank": running_sum(F.lit(1))}
-    points = cut_lineage(with_running(placed, ["market"], ["volatility", "symbol"], rank, split=True))
+    points = cut_lineage(with_running(one_market, ["market"], ["volatility", "symbol"], rank, split=True))
 
     mean_point = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_MEASURES)))).alias("mean")
-    assignment = F.floor(clusters * (F.col("rank") - 1) / max(count, 1)).cast("int")
+    assignment = F.floor(clusters * (F.col("rank") - 1) / count).cast("int")
     centres = points.groupBy(assignment.alias("cluster")).agg(mean_point).collect()
     for _ in range(_MAX_PASSES):
         nearest = _nearest(centres)
         moved = F.count_if(nearest != assignment).alias("moved")
         centres = points.groupBy(nearest.alias("cluster")).agg(mean_point, moved).collect()
         if sum(centre.moved for centre in centres) <= _SETTLED_SHARE * count:
-            break
+            return points.select("symbol", *_MEASURES, assignment.alias("cluster"))
         assignment = nearest
-    return points.select("symbol", *_MEASURES, assignment.alias("cluster"))
+    raise RuntimeError(f"the clusters have not settled after {_MAX_PASSES} passes")

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.models.profiles import pack_histories
+
 # The customary Hodrick-Prescott weight for monthly figures, and the decay of a daily variance.
 MONTHLY_SMOOTHING = 129600.0
 VARIANCE_DECAY = 0.94
@@ -27,14 +29,6 @@ def along_history(
 
     Symbols with fewer than ``min_rows`` values are left out, and NaN in an output becomes null.
     """
-    history = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), F.col(value).alias("value"))))
-    packed = (
-        series.where(F.col(value).isNotNull())
-        .groupBy("symbol")
-        .agg(history.alias("history"))
-        .where(F.array_size("history") >= min_rows)
-        .select("symbol", "history.day", F.col("history.value").alias(value))
-    )
 
     def computed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -43,9 +37,10 @@ def along_history(
 
     arrays = ", ".join(f"{name} array<double>" for name in [value, *outputs])
     return (
-        packed.mapInPandas(computed, f"symbol string, day array<int>, {arrays}")
-        .select("symbol", F.inline(F.arrays_zip("day", value, *outputs)))
-        .select("symbol", F.date_from_unix_date("day").alias("date"), value, *outputs)
+        pack_histories(series, value, min_rows)
+        .mapInPandas(computed, f"symbol string, days array<int>, {arrays}")
+        .select("symbol", F.inline(F.arrays_zip("days", value, *outputs)))
+        .select("symbol", F.date_from_unix_date("days").alias("date"), value, *outputs)
     )
 
 

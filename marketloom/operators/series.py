@@ -36,6 +36,12 @@ def tagged_union(
     return reduce(DataFrame.unionByName, tagged)
 
 
+def month_before(value: str) -> Column:
+    """A monthly series' value of the previous calendar month, null if the series skips that month."""
+    is_adjacent = F.lag("date").over(by_date()) == F.add_months("date", -1)
+    return F.when(is_adjacent, F.lag(value).over(by_date()))
+
+
 def change_over_rows(value: str, rows: int, *keys: str) -> Column:
     """Percent change against the symbol's value ``rows`` rows earlier, so a gap shifts the base."""
     return percent_change(value, F.lag(value, rows).over(by_date(*keys)))

@@ -106,7 +106,7 @@ def bronze_evolving_ingest(spark: SparkSession, folder: str, cuts: Cuts = ("2025
     documents = Archive(spark, folder).documents("observation_docs").where(has_body())
     bronze = _ingest_in_runs(documents, "landed_at", cuts, "list", "observations", run_evolving_bronze)
     header = (
-        (F.col(name) if name in bronze.columns else F.lit(None)).cast(kind).alias(name)
+        (F.col(name) if name in bronze.columns else F.lit(None)).try_cast(kind).alias(name)
         for name, kind in _LIST_HEADER.items()
     )
     return bronze.where(~F.col("is_corrupt")).select("doc_id", "dataset", *header)
