@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import HOUR, floor_time, utc_date
 from marketloom.functions.numbers import relative_change
 from marketloom.operators.candles import DEFAULT_WINDOW, build_candles
-from marketloom.operators.joins import join_summary
+from marketloom.operators.joins import join_lookup
 from marketloom.operators.ordered import (
     MAX_GROUP_ROWS,
     exact_median,
@@ -55,7 +55,7 @@ def price_spikes(
     medians = exact_median(hourly.distinct(), keys, "price", split=has_hot_group(hourly, keys, max_group_rows))
     suspect = medians.where((F.col("value_count") >= min_trades) & (strays("least") | strays("greatest")))
     return (
-        join_summary(hourly, suspect.select(*keys, "median"), keys)
+        join_lookup(hourly, suspect.select(*keys, "median"), keys)
         .where(strays("price"))
         .select(*_SHOWN, F.col("median").alias("median_price"), relative_change("price", "median").alias("deviation"))
         .distinct()

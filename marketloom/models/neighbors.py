@@ -27,7 +27,7 @@ from marketloom.models.profiles import (
     shared_calendar,
     to_matrix,
 )
-from marketloom.operators.joins import join_summary
+from marketloom.operators.joins import join_lookup
 from marketloom.session import cut_lineage
 
 # Bounds the broadcast centres. Beyond it cells grow instead, and are searched in several tiles.
@@ -93,7 +93,7 @@ def _search(askers: DataFrame, members: DataFrame, places: int, tile_symbols: in
         return best_in_tile(scores, tile["symbol"][is_asker], tile["symbol"][~is_asker], places)
 
     candidates = (
-        join_summary(rows, sizes.where(F.least("asker_blocks", "member_blocks") > 0), ["cell"])
+        join_lookup(rows, sizes.where(F.least("asker_blocks", "member_blocks") > 0), ["cell"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), opposite - 1)))
         .withColumn("tile", F.when(asks, F.array(own, "partner")).otherwise(F.array("partner", own)))
         .groupBy("cell", "tile")

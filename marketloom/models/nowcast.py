@@ -17,6 +17,7 @@ from marketloom.functions.dates import as_date, month_number, month_start
 from marketloom.functions.numbers import clamp
 from marketloom.models.forecasts import MAX_STEP
 from marketloom.models.linear import fit_ridge, prediction
+from marketloom.operators.joins import join_lookup
 from marketloom.operators.versions import SERIES_KEY
 from marketloom.session import cut_lineage
 
@@ -118,7 +119,7 @@ def nowcast(
     test_from = as_date(test_from)
     is_used = F.col("geo").isNotNull() & F.col("concept").isin([*targets, *signals])
     listed = catalog.where(is_used).select("symbol", "geo", "concept")
-    versions = daily_versions(loads.join(listed, "symbol", "left_semi"))
+    versions = daily_versions(join_lookup(loads, listed, ["symbol"], "left_semi"))
     vintages = cut_lineage(monthly_vintages(versions).join(listed, "symbol"))
     outcomes = _outcomes(vintages, test_from)
     scales = outcomes.groupBy("symbol").agg(F.avg(F.abs("learnt_change")).alias("scale")).where("scale > 0")

@@ -20,7 +20,7 @@ from marketloom.models.profiles import (
     to_matrix,
 )
 from marketloom.operators.components import connected_components
-from marketloom.operators.joins import join_summary
+from marketloom.operators.joins import join_lookup
 from marketloom.session import cut_lineage
 
 # A sum of squared deviations this small beside the raw sum of squares is a constant's rounding error.
@@ -32,7 +32,7 @@ def _peer_tiles(bars: DataFrame, instruments: DataFrame, min_days: int, tile_sym
     members = cut_lineage(return_profiles(bars, min_days).join(groups, "symbol"))
     sizes = members.groupBy("peer_group").agg(F.ceil(F.count("*") / tile_symbols).alias("blocks"))
     return (
-        join_summary(members, sizes, ["peer_group"])
+        join_lookup(members, sizes, ["peer_group"])
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -135,6 +135,6 @@ def comovement_clusters(
         .join(roots, "symbol", "left")
         .withColumn("cluster", F.coalesce("cluster", "symbol"))
     )
-    return join_summary(members, sizes, ["cluster"], "left").select(
+    return join_lookup(members, sizes, ["cluster"], "left").select(
         "symbol", "cluster", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"), "link_count"
     )

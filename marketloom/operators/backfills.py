@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_label, month_start, parse_day, parse_month
 from marketloom.functions.nested import length_or_zero
-from marketloom.operators.joins import join_summary
+from marketloom.operators.joins import join_lookup
 from marketloom.operators.versions import LOAD_ORDER, latest_per_key
 
 
@@ -108,7 +108,7 @@ def _rows_in_spans(spans: DataFrame, loads: DataFrame, keys: Sequence[str]) -> D
     }
     first, last = F.col("first_day"), F.col("last_day")
     months = (
-        join_summary(spans, histories, keys)
+        join_lookup(spans, histories, keys)
         .withColumns(clipped)
         .withColumn("_month", F.explode(F.when(first <= last, _months_between(first, last))))
     )

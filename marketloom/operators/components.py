@@ -7,7 +7,7 @@ and Beyond" (2014). The number of passes is polylogarithmic even for a long chai
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import join_summary
+from marketloom.operators.joins import join_lookup
 from marketloom.session import cut_lineage
 
 
@@ -36,7 +36,7 @@ def _is_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the least node of its neighbourhood."""
     least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    joined = join_summary(links, least, ["low"], "left")
+    joined = join_lookup(links, least, ["low"], "left")
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
@@ -44,4 +44,4 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return join_summary(links, least, ["high"]).select(moved, "least").toDF("high", "low").distinct()
+    return join_lookup(links, least, ["high"]).select(moved, "least").toDF("high", "low").distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import calendar_parts, parse_day
 from marketloom.functions.nested import parse_json_object
 from marketloom.functions.numbers import parse_decimal
+from marketloom.operators.joins import join_lookup
 
 # An observation list. Its figures arrive as text, with placeholders where one is missing.
 OBSERVATION_LIST = (
@@ -62,5 +63,5 @@ def unpack_observations(lists: DataFrame) -> DataFrame:
 
 def describe_series(series: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add calendar parts and the catalogue's ``frequency`` and ``geo``, null for an unlisted symbol."""
-    described = series.join(catalog.select("symbol", "frequency", "geo"), "symbol", "left")
+    described = join_lookup(series, catalog.select("symbol", "frequency", "geo"), ["symbol"], "left")
     return described.withColumns(calendar_parts("date"))

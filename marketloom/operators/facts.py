@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import calendar_parts, month_start
 from marketloom.functions.nested import lookup, quoted
 from marketloom.operators.bars import BAR_FIELDS
-from marketloom.operators.joins import join_by_date
+from marketloom.operators.joins import join_by_date, join_lookup
 from marketloom.operators.returns import monthly_returns
 from marketloom.operators.series import tagged_union, yoy_where
 from marketloom.operators.versions import SERIES_KEY, latest_per_key
@@ -33,7 +33,7 @@ PANEL_FACT_RULES = dict.fromkeys(PANEL_RULES, "level") | {"CPI_US": "yoy"}
 def daily_prices(bars: DataFrame, instruments: DataFrame | None = None) -> DataFrame:
     """The price fact: current bars with calendar parts, of the listed instruments if a list is given."""
     if instruments is not None:
-        bars = bars.join(instruments, "symbol", "left_semi")
+        bars = join_lookup(bars, instruments, ["symbol"], "left_semi")
     return bars.select(*SERIES_KEY, *BAR_FIELDS).withColumns(calendar_parts("date"))
 
 

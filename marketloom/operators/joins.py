@@ -15,11 +15,13 @@ def join_by_date(rows: DataFrame, per_date: DataFrame, how: str = "left") -> Dat
     return rows.join(F.broadcast(per_date), "date", how)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to an aggregate that has one row per key and grows with the data.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a list or aggregate that has one row per key and grows with the data.
 
-    Adaptive execution broadcasts the summary if it measures small, and otherwise splits the
-    partition of a hot key over many tasks. It can split only when both sides come straight from a
-    shuffle, which an aggregate on the join keys does not; rebalancing the summary makes it so.
+    Spark broadcasts the lookup if it measures small, and otherwise splits a hot key's partition over
+    many tasks. But it will not split a partitioning that the step before or after the join shares, and
+    that step would inherit the hot partition too. Joining on a struct of the keys makes the join's
+    partitioning its own. It also lets a null key match a null key.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    keyed = lookup.withColumn("_lookup_key", F.struct(*keys)).drop(*keys)
+    return rows.join(keyed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")

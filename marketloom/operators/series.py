@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import DAY, HOUR, MINUTE, floor_time, month_number, month_start
 from marketloom.functions.numbers import percent_change
+from marketloom.operators.joins import join_lookup
 
 YEAR_ROWS = 12
 BUCKET_SECONDS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -82,7 +83,7 @@ def monthly_means(series: DataFrame, symbols: Sequence[str]) -> DataFrame:
 
 def monthly_series(series: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep the series that the catalogue calls monthly."""
-    return series.join(catalog.where(F.col("frequency") == "monthly"), "symbol", "left_semi")
+    return join_lookup(series, catalog.where(F.col("frequency") == "monthly"), ["symbol"], "left_semi")
 
 
 def align_monthly(series: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from marketloom.functions.dates import hour_parts, month_parts, utc_date
 from marketloom.functions.numbers import percent_change, relative_change
 from marketloom.operators.candles import DEFAULT_WINDOW, build_candles, combine_candles
 from marketloom.operators.documents import OBSERVATION_LIST, parse_documents, unpack_observations
-from marketloom.operators.joins import join_summary
+from marketloom.operators.joins import join_lookup
 from marketloom.operators.series import by_date
 from marketloom.operators.trades import usable_trades
 from marketloom.operators.versions import DOCUMENT_ORDER, SERIES_KEY, current_rows, latest_per_key
@@ -93,7 +93,7 @@ def first_breaches(trades: DataFrame, bars: DataFrame, threshold: float = ALERT_
     """Each symbol's first trade of a UTC day that is more than ``threshold`` off the previous close."""
     dated = usable_trades(trades).withColumn("date", utc_date("trade_timestamp"))
     breaches = (
-        join_summary(dated, previous_closes(dated, bars), SERIES_KEY)
+        join_lookup(dated, previous_closes(dated, bars), SERIES_KEY)
         .where(F.abs(relative_change("price", "previous_close")) > threshold)
         .withColumn("move_percent", percent_change("price", "previous_close"))
     )

@@ -1,5 +1,6 @@
 """The ways of handling a group that is too large for one task give the same results as the plain ones."""
 
+import re
 import statistics
 
 import numpy as np
@@ -11,7 +12,7 @@ from marketloom.analytics.quality import audit_log
 from marketloom.analytics.relations import returns_by_regime
 from marketloom.analytics.revisions import restatements, revision_history
 from marketloom.operators.components import connected_components
-from marketloom.operators.joins import join_summary
+from marketloom.operators.joins import join_lookup
 from marketloom.operators.ordered import (
     exact_median,
     has_hot_group,
@@ -21,7 +22,7 @@ from marketloom.operators.ordered import (
     running_sum,
     with_running,
 )
-from marketloom.queries import intraday_sql, prices_sql, quality_sql, relations_sql, series_sql
+from marketloom.queries import intraday_sql, models, prices_sql, quality, quality_sql, relations_sql, series_sql
 from marketloom.session import session_settings
 from tests.compare import assert_matches_sql, assert_rows, plan_of
 
@@ -84,9 +85,9 @@ def test_regime_medians_stay_exact_when_their_groups_are_split(archive):
     assert_matches_sql(returns_by_regime(*tables, max_group_rows=1), archive.folder, relations_sql.REGIME_SUMMARY)
 
 
-def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    facts = spark.range(0, 6000, numPartitions=8).select("id", key.alias("key"))
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as if every table were large, and call a partition skewed at a few kilobytes."""
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
@@ -94,9 +95,28 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     with session_settings(spark, tiny_limits):
-        joined = join_summary(facts, facts.groupBy("key").count(), ["key"])
-        assert len(joined.collect()) == 6000
-        assert "skew=true" in plan_of(joined)
+        yield
+
+
+def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark, no_broadcasts):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    facts = spark.range(0, 6000, numPartitions=8).select("id", key.alias("key"))
+    joined = join_lookup(facts, facts.groupBy("key").count(), ["key"])
+    shares = joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
+    assert len(shares.collect()) == 4001
+    assert "skew=true" in plan_of(shares)
+
+
+@pytest.mark.parametrize(
+    "query, spread_by",
+    [
+        (models.correlated_peers, r"peer_group#\w+, low#\w+, high#"),
+        (models.approx_similar_instruments, r"cell#\w+, tile#"),
+        (quality.missing_months, r"symbol#\w+, date#"),
+    ],
+)
+def test_work_after_a_lookup_is_spread_again_and_not_left_with_its_group(archive, no_broadcasts, query, spread_by):
+    assert re.search(rf"hashpartitioning\({spread_by}", plan_of(query(archive.spark, archive.folder)))
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(rows):
