@@ -19,6 +19,9 @@ from marketloom.operators.versions import latest_per_key
 from marketloom.session import cut_lineage, session_settings
 from marketloom.sources.folders import ensure_folder, holds_data, path_exists, qualified, read_text, write_text
 
+# Creating a file costs the same however few rows it gets, so even a small batch is shared among the cores.
+_SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class MissingTableError(LookupError):
     """A job was asked to read a table that nothing has written yet."""
@@ -210,15 +213,15 @@ class Table:
             self._sql(create)
 
     def _write(self, rows: DataFrame, overwrite: str | None = None) -> None:
-        rows = self.admit(rows)
+        rows, settings = self.admit(rows), {}
         if self.partition_by and self.regroup:
             # Gathers small partitions into one file each, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows, settings = rows.hint("rebalance", *self.partition_by), _SMALL_WRITE_TASKS
         writer = rows.write.format(self.format).options(**self.options).partitionBy(*self.partition_by)
         if overwrite:
-            writer.mode("overwrite").option("partitionOverwriteMode", overwrite).save(self.path)
-        else:
-            writer.mode("append").save(self.path)
+            writer = writer.option("partitionOverwriteMode", overwrite)
+        with session_settings(rows.sparkSession, settings):
+            writer.mode("overwrite" if overwrite else "append").save(self.path)
         self.declare(rows.schema)
         self._sync_partitions()
         self.spark.catalog.refreshTable(self.name)
