@@ -5,6 +5,7 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from marketloom.operators.candles import CANDLE_FIELDS, build_candles
 from marketloom.session import session_settings
@@ -121,6 +122,22 @@ def test_a_replayed_batch_is_not_added_to_its_candles_again(lake, trades):
     )
 
 
+def test_a_stream_that_dies_after_writing_a_batch_does_not_count_it_twice(lake, arrive, trades, monkeypatch):
+    table, merge = lake.table(GOLD, "candles", partition_by=["day"]), upserts.merge_candles
+
+    def merge_and_die(*arguments, **options):
+        merge(*arguments, **options)
+        raise RuntimeError("made-up crash before the checkpoint")
+
+    upserts.maintain_candles(arrive(trades((1, "10:00", 1))), table)
+    stream = arrive(trades((1, "10:00", 1), *[(2, "10:01", 2)] * 50))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patched.setattr(upserts, "merge_candles", merge_and_die)
+        upserts.maintain_candles(stream, table)
+    assert upserts.maintain_candles(stream, table).lastProgress.batchId == 1
+    assert_rows(table.read().select("close", "trade_count"), [(2, 2)])
+
+
 def test_an_older_trade_never_replaces_the_last_price(lake, trades):
     table = lake.table(GOLD, "last", partition_by=["bucket"])
     newer, older = trades((1, "10:00:00.2", 5), (9, "11:00", 0)), trades((2, "10:00:00.1", 6))
