@@ -5,32 +5,37 @@ from pyspark.sql import SparkSession
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     return filesystem.exists(located)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    filesystem, located = locate(spark, path)
+    entries = filesystem.listStatus(located) if filesystem.exists(located) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether a folder has anything in it besides markers and hidden working files."""
-    filesystem, located = _locate(spark, path)
-    entries = filesystem.listStatus(located) if filesystem.exists(located) else []
-    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+    return any(not name.startswith(("_", ".")) for name in list_names(spark, path))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and in absolute form, so that two spellings of it compare equal."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     return filesystem.makeQualified(located).toString()
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless it exists."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     filesystem.mkdirs(located)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     stream = filesystem.create(located)
     try:
         stream.write(text.encode())
@@ -43,6 +48,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system object for a path, and its path object."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

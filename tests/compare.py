@@ -12,8 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketloom.sources.archive import SCHEMAS
-
 TOLERANCE = 1e-9
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
@@ -23,10 +21,9 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL in UTC, with the tables of an archive folder as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
