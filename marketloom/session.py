@@ -1,6 +1,9 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
+# For each borrowed setting of a session: its own value, and then that of each borrower in turn.
+_loans: dict[tuple[str, str], dict[object, str | None]] = {}
+_loans_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives any one of them.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a single-machine session falls back
-    on a temporary folder.
+    on a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -37,7 +48,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marketloom-"))
+    own_folder = tempfile.mkdtemp(prefix="marketloom-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -59,15 +72,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     """Apply SQL settings for the length of a block and put the caller's own back afterwards.
 
     Other threads of the session see them meanwhile, so jobs borrow only settings that cannot change a result.
+    Blocks may overlap in any order: the session's own value returns when the last of them ends.
     """
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    session, borrower = spark._jsparkSession.sessionUUID(), object()
+    with _loans_lock:
+        for key, value in settings.items():
+            _loans.setdefault((session, key), {None: spark.conf.get(key, None)})[borrower] = value
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _loans_lock:
+            for key in settings:
+                del _loans[session, key][borrower]
+                *others, value = _loans[session, key].values()
+                if not others:
+                    del _loans[session, key]
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
