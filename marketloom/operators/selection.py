@@ -1,13 +1,15 @@
 """Choosing rows: filter mappings, date ranges and months."""
 
+import calendar
 import datetime as dt
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import MONTH_PATTERN, as_date, month_start
@@ -24,6 +26,14 @@ class Between:
     end: object = None
 
 
+@dataclass(frozen=True)
+class History:
+    """How many dates before a range each series needs, a series being the rows that share ``keys``."""
+
+    dates: int
+    keys: Sequence[str] = ("symbol",)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
     """Raise ``ValueError``, naming them, if some of the columns are not in ``rows``."""
     missing = sorted(set(names) - set(rows.columns))
@@ -54,6 +64,47 @@ def _meets(column: Column, wanted: object) -> Column:
     return column == wanted
 
 
+def filter_by_keys(rows: DataFrame, names: Sequence[str], keys: Collection[tuple]) -> DataFrame:
+    """Keep the rows whose named columns equal one of the keys; null equals null."""
+    return rows.where(_among(names, keys))
+
+
+def _among(names: Sequence[str], keys: Collection[tuple]) -> Column:
+    """Keys that begin alike share their first comparison, and the last column's values are one list."""
+    column, branches = F.col(quoted(names[0])), defaultdict(list)
+    for first, *rest in keys:
+        branches[first].append(rest)
+    if len(names) > 1:
+        return _any_of([_meets(column, first) & _among(names[1:], rests) for first, rests in branches.items()])
+    listed = column.isin([value for value in branches if value is not None])
+    return listed | column.isNull() if None in branches else listed
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced OR, which stays shallow for thousands of conditions."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
+def months_spanned(spec: FilterSpec | None) -> tuple[dt.date | None, dt.date | None]:
+    """The first and last day of the months that a filter on ``date``, ``year`` and ``month`` can pass; None is open."""
+
+    def ends(name: str) -> tuple:
+        wanted = (spec or {}).get(name)
+        if isinstance(wanted, Between):
+            return wanted.start, wanted.end
+        listed = wanted if isinstance(wanted, (list, tuple, set, frozenset)) else [wanted]
+        given = [value for value in listed if value is not None]
+        return min(given, default=None), max(given, default=None)
+
+    first, last = (
+        as_date(day) or (year and dt.date(int(year), int(month or default_month), 1))
+        for day, year, month, default_month in zip(ends("date"), ends("year"), ends("month"), (1, 12))
+    )
+    return first and first.replace(day=1), last and last.replace(day=calendar.monthrange(last.year, last.month)[1])
+
+
 def select_range(
     series: DataFrame,
     start: str | dt.date | None = None,
@@ -76,6 +127,15 @@ def select_range(
     return filter_by_spec(series, spec)
 
 
+def with_history(series: DataFrame, start: dt.date | None, end: dt.date | None, history: History) -> DataFrame:
+    """A range of dates, and each series' last few dates before it. Each task cuts those down before a shuffle."""
+    if start is None:
+        return select_range(series, end=end)
+    age = F.dense_rank().over(Window.partitionBy(*history.keys).orderBy(F.desc("date")))
+    earlier = select_range(series, end=start).where(F.col("date") < start).withColumn("_age", age)
+    return select_range(series, start, end).union(earlier.where(F.col("_age") <= history.dates).drop("_age"))
+
+
 def select_months(
     series: DataFrame,
     periods: Sequence[str] | str | None = None,
@@ -108,5 +168,4 @@ def _month(text: str) -> dt.date:
 
 
 def _month_span(series: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    following = (last + dt.timedelta(days=31)).replace(day=1)
-    return select_range(series, first, following - dt.timedelta(days=1))
+    return select_range(series, *months_spanned({"date": Between(first, last)}))

@@ -3,8 +3,8 @@
 import hashlib
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +23,16 @@ def identifier(name: str) -> str:
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Table ``<name>_<layer>.<feed>_<dataset>`` lies at ``<root>/<layer>/<feed>_<dataset>``."""
+    """Table ``<name>_<layer>.<feed>_<dataset>`` lies at ``<root>/<layer>/<feed>_<dataset>``.
+
+    Every layer's tables get the same ``format`` and writer ``options``.
+    """
 
     spark: SparkSession
     root: str
     name: str = "market"
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
@@ -54,7 +58,7 @@ class Lakehouse:
         """The table of a layer for a feed and dataset, or for a fact's name."""
         table = "_".join(map(identifier, names))
         full_name, path = f"{self.namespace(layer)}.{table}", f"{self.root}/{layer}/{table}"
-        return Table(self.spark, full_name, path, tuple(partition_by), self.format, regroup=regroup)
+        return Table(self.spark, full_name, path, tuple(partition_by), self.format, self.options, regroup)
 
     def read(
         self,

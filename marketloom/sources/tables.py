@@ -1,26 +1,33 @@
-"""Named tables on plain files, and the ways in which a batch changes one.
+"""Named tables, and the ways in which a batch changes one.
 
+Tables are created, written and read through the catalog, in whichever format the caller names.
 Replacements are computed in full before any stored file is touched, so a failing transform leaves
-the table as it was. Plain files have no transactions, though: the final exchange of files takes
+the table as it was. Plain file formats have no transactions, though: the final exchange of files takes
 time, and a table should have one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.functions.nested import quoted
-from marketloom.operators.selection import FilterSpec, filter_by_spec, require_columns
+from marketloom.operators.selection import FilterSpec, filter_by_keys, filter_by_spec, require_columns
 from marketloom.operators.versions import latest_per_key
 from marketloom.session import cut_lineage, session_settings
 from marketloom.sources.folders import ensure_folder, holds_data, path_exists, qualified, read_text, write_text
 
+# Spark's own file formats. Any other format keeps track of its partitions and streams by itself.
+_PLAIN_FORMATS = ("parquet", "orc", "json", "csv", "text", "xml", "avro")
+
 # Creating a file costs the same however few rows it gets, so even a small batch is shared among the cores.
 _SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# When partitions are entered in the catalog only their folders matter. Sizing them would list every file.
+_NO_PARTITION_SIZES = {"spark.sql.hive.gatherFastStats": "false"}
 
 
 class MissingTableError(LookupError):
@@ -42,8 +49,8 @@ class Table:
     """A catalog table whose files lie at ``path``. It is created by its first write.
 
     Every write matches columns by name. A column that the table lacks is added, and older rows read
-    null for it without being rewritten. ``format`` is one of Spark's file formats, and ``options`` are
-    passed to its writer.
+    null for it without being rewritten. ``format`` and ``options`` are passed to Spark as they are, so a
+    format that is not installed fails the write.
     """
 
     spark: SparkSession
@@ -73,15 +80,29 @@ class Table:
         kept = json.loads(read_text(self.spark, self._beside("_definitions")))
         found = replace(self, partition_by=kept["partition_by"], format=kept["format"])
         found._create(StructType.fromJson(kept["schema"]))
-        found._sync_partitions()
+        if found.partition_by and found.format.lower() in _PLAIN_FORMATS:
+            with session_settings(self.spark, _NO_PARTITION_SIZES):
+                self._sql("REPAIR TABLE IDENTIFIER(:name)")
         return True
 
+    def stored_format(self) -> str:
+        """The table's format according to the catalog, in lower case."""
+        return self._catalog_entry()["provider"].lower()
+
     def read(self, where: FilterSpec | None = None) -> DataFrame:
         """The table's present rows that pass the filter mapping."""
         self._catalog_entry()
         self.spark.catalog.refreshTable(self.name)
         return filter_by_spec(self.spark.read.table(self.name), where)
 
+    def partitions_of(self, rows: DataFrame) -> set[tuple]:
+        """The keys of the partitions that rows fall in. A write of those rows keeps the same list for its commit."""
+        return set(map(tuple, rows.select(*map(quoted, self.partition_by)).distinct().collect()))
+
+    def read_partitions(self, partitions: Collection[tuple]) -> DataFrame:
+        """The rows of some partitions, chosen by plain predicates that a catalog can evaluate."""
+        return filter_by_keys(self.read(), self.partition_by, partitions)
+
     def stream(self, where: FilterSpec | None = None) -> DataFrame:
         """The rows appended to the table, as a stream. The table must never be overwritten."""
         self._catalog_entry()
@@ -111,6 +132,20 @@ class Table:
             raise EmptyBatchError(f"an empty batch names no partition of {self.name} to overwrite")
         self._write(rows, overwrite="dynamic")
 
+    def rewrite_partitions(self, partitions: Collection[tuple], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the given partitions.
+
+        One in which they have no row is emptied. Spark can do that only for a key without nulls.
+        """
+        rows = cut_lineage(rows)
+        emptied = set(partitions) - self.partitions_of(rows)
+        if any(None in partition for partition in emptied):
+            raise ValueError(f"a partition of {self.name} with a null key cannot be emptied")
+        self.overwrite_partitions(rows, allow_empty=True)
+        nothing = self.spark.createDataFrame([], self.read().drop(*self.partition_by).schema)
+        for partition in emptied:
+            self._insert(nothing, "static", partition)
+
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``batch`` touches as ``combine(their stored rows, batch)``.
 
@@ -124,11 +159,8 @@ class Table:
         else:
             batch.persist()
             try:
-                # One short string per touched partition; the commit keeps the same list anyway.
-                touched = [row[0] for row in batch.select(self._partition_label()).distinct().collect()]
-                if touched:
-                    stored = self.read().where(self._partition_label().isin(touched))
-                    self._write(combine(stored, batch), overwrite="dynamic")
+                if touched := self.partitions_of(batch):
+                    self._write(combine(self.read_partitions(touched), batch), overwrite="dynamic")
             finally:
                 batch.unpersist()
 
@@ -162,18 +194,18 @@ class Table:
         """Check that this table may take the rows, and give them its types and any columns that they lack.
 
         A new table needs an empty folder, so that no write ever mixes with or replaces other files.
-        Streams and batches cannot share a table, since readers would see only the stream's files.
+        Streams and batches cannot share plain files, since readers would see only the stream's files.
         """
         require_columns(rows, self.partition_by, "partition")
-        has_files = holds_data(self.spark, self.path)
         if not self.exists():
-            if has_files:
+            if holds_data(self.spark, self.path):
                 raise ValueError(f"{self.path} holds files that do not belong to a table {self.name}")
             return rows
         if (layout := self._catalog_entry().get("partition_columns", [])) != list(self.partition_by):
             raise ValueError(f"{self.name} is partitioned by {layout}, not {list(self.partition_by)}")
         is_streamed = path_exists(self.spark, self._stream_log)
-        if is_streamed != rows.isStreaming and (is_streamed or has_files):
+        changes_writer = is_streamed != rows.isStreaming and self.format.lower() in _PLAIN_FORMATS
+        if changes_writer and (is_streamed or holds_data(self.spark, self.path)):
             raise ValueError(f"{self.name} cannot be written both by a stream and by batches")
 
         given = {name.lower(): kind for name, kind in rows.dtypes}
@@ -195,16 +227,23 @@ class Table:
             self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})")
         else:
             self._create(schema)
+        self._keep_definition()
+
+    def _keep_definition(self) -> None:
         columns = self.spark.read.table(self.name).schema.jsonValue()
         definition = {"format": self.format, "partition_by": list(self.partition_by), "schema": columns}
         write_text(self.spark, self._beside("_definitions"), json.dumps(definition))
 
-    def _create(self, schema: StructType) -> None:
-        ensure_folder(self.spark, self.path)
+    def _create_namespace(self) -> None:
         if namespace := self.name.rpartition(".")[0]:
             create_namespace(self.spark, namespace, self.path.rpartition("/")[0])
+
+    def _create(self, schema: StructType) -> None:
+        ensure_folder(self.spark, self.path)
+        self._create_namespace()
         layout = f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})" if self.partition_by else ""
-        create = f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING {self.format} {layout} LOCATION :path"
+        using = f"USING {self.format}" + (f" OPTIONS {_option_list(self.options)}" if self.options else "")
+        create = f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) {using} {layout} LOCATION :path"
         if self.partition_by and path_exists(self.spark, self._stream_log):
             # Spark discards the columns of a partitioned table that is created on top of a stream's output.
             replace(self, path=self._stream_log)._sql(create)
@@ -213,24 +252,35 @@ class Table:
             self._sql(create)
 
     def _write(self, rows: DataFrame, overwrite: str | None = None) -> None:
-        rows, settings = self.admit(rows), {}
+        rows, settings = self.admit(rows), _NO_PARTITION_SIZES
         if self.partition_by and self.regroup:
             # Gathers small partitions into one file each, and splits a large one over many tasks.
-            rows, settings = rows.hint("rebalance", *self.partition_by), _SMALL_WRITE_TASKS
-        writer = rows.write.format(self.format).options(**self.options).partitionBy(*self.partition_by)
-        if overwrite:
-            writer = writer.option("partitionOverwriteMode", overwrite)
+            rows, settings = rows.hint("rebalance", *self.partition_by), settings | _SMALL_WRITE_TASKS
         with session_settings(rows.sparkSession, settings):
-            writer.mode("overwrite" if overwrite else "append").save(self.path)
-        self.declare(rows.schema)
-        self._sync_partitions()
-        self.spark.catalog.refreshTable(self.name)
-
-    def _sync_partitions(self) -> None:
-        if self.partition_by:
-            # Only the folders matter. Sizing them too would list every file of the table.
-            with session_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
-                self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
+            if self.exists():
+                self.declare(rows.schema)
+                self._insert(rows, overwrite)
+            else:
+                self._create_namespace()
+                writer = rows.write.format(self.format).options(**self.options, path=qualified(self.spark, self.path))
+                writer.saveAsTable(self.name, partitionBy=list(self.partition_by))
+                self._keep_definition()
+
+    def _insert(self, rows: DataFrame, overwrite: str | None, partition: tuple = ()) -> None:
+        """Insert by name. The overwrite mode is an option of this statement alone, whatever the session's is."""
+        options = _option_list({**self.options, "partitionOverwriteMode": overwrite or "static"})
+        keys = ", ".join(f"{quoted(name)} = {_literal(value)}" for name, value in zip(self.partition_by, partition))
+        target = f"IDENTIFIER(:name) WITH {options}" + (f" PARTITION ({keys})" if partition else "")
+        # A micro-batch has a session of its own, which may remember the table as it was before.
+        session, view = rows.sparkSession, f"batch_{uuid.uuid4().hex}"
+        session.catalog.refreshTable(self.name)
+        rows.createTempView(view)
+        try:
+            verb = "OVERWRITE" if overwrite else "INTO"
+            session.sql(f"INSERT {verb} {target} BY NAME SELECT * FROM {view}", {"name": self.name})
+        finally:
+            session.catalog.dropTempView(view)
+            self.spark.catalog.refreshTable(self.name)
 
     @property
     def _stream_log(self) -> str:
@@ -240,9 +290,6 @@ class Table:
         parent, _, folder = self.path.rstrip("/").rpartition("/")
         return f"{parent}/{purpose}/{folder}"
 
-    def _partition_label(self) -> Column:
-        return F.to_json(F.array(*(F.col(quoted(name)).cast("string") for name in self.partition_by)))
-
     def _catalog_entry(self) -> dict:
         """What the catalog says of the table, which must exist and lie where this handle expects it."""
         if not self.exists():
@@ -254,3 +301,11 @@ class Table:
 
     def _sql(self, statement: str) -> DataFrame:
         return self.spark.sql(statement, {"name": self.name, "path": qualified(self.spark, self.path)})
+
+
+def _literal(value: object) -> str:
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _option_list(options: Mapping[str, str]) -> str:
+    return "(" + ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in options.items()) + ")"

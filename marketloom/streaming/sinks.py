@@ -53,15 +53,18 @@ def start_stream(
     checkpoint: str,
     run_mode: str,
     settings: Mapping[str, str] | None = None,
+    *,
+    to_table: bool = False,
 ) -> StreamingQuery:
-    """Start a named, checkpointed query in a run mode. ``settings`` hold for this query alone.
+    """Start a named, checkpointed query in a run mode, with ``to_table`` into the table of that name.
 
-    A checkpoint keeps the number of state partitions and the state store that it was first given.
+    ``settings`` hold for this query alone. A checkpoint keeps the number of state partitions and the state
+    store that it was first given.
     """
     check_run_mode(run_mode)
     writer = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(**_TRIGGERS[run_mode])
     with session_settings(spark, state_defaults(spark) | dict(settings or {})):
-        query = writer.start()
+        query = writer.toTable(name) if to_table else writer.start()
     if run_mode == AVAILABLE_NOW:
         query.awaitTermination()
     return query
@@ -74,9 +77,8 @@ def append_stream(
     check_run_mode(run_mode)
     rows = table.admit(rows)
     table.declare(rows.schema)
-    writer = rows.writeStream.format(table.format).options(path=table.path, **table.options)
-    writer = writer.partitionBy(*table.partition_by)
-    return start_stream(rows.sparkSession, writer, table.name, table.checkpoint, run_mode, settings)
+    writer = rows.writeStream.format(table.format).options(**table.options).partitionBy(*table.partition_by)
+    return start_stream(rows.sparkSession, writer, table.name, table.checkpoint, run_mode, settings, to_table=True)
 
 
 def update_stream(

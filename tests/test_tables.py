@@ -1,5 +1,6 @@
 """Named tables, the lakehouse layout and the shared folder."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from marketloom.session import session_settings, shared_folder
 from marketloom.sources.lakehouse import GOLD, LAYERS, SILVER, identifier
 from marketloom.sources.tables import EmptyBatchError, MissingTableError, Table
 from marketloom.streaming.sinks import append_stream
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 _SCHEMA = "key string, version int, y string, m int"
 _STORED = [("a", 1, "2020", 1), ("b", 1, "2020", 1), ("c", 1, "2021", None), ("d", 1, "O'R", 3), ("e", 1, None, None)]
@@ -174,3 +175,47 @@ def test_borrowed_settings_are_put_back(spark):
     with session_settings(spark, borrowed):
         assert [spark.conf.get(key) for key in borrowed] == ["3", "2"]
     assert [spark.conf.get(key, None) for key in borrowed] == before
+
+
+def test_overlapping_borrowers_may_end_in_any_order(spark):
+    key = "spark.sql.files.minPartitionNum"
+    first, second = session_settings(spark, {key: "2"}), session_settings(spark, {key: "3"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key, None) is None
+
+
+def test_a_write_does_not_look_at_folders_that_it_does_not_touch(table, rows):
+    Path(table.path.removeprefix("file:"), "y=stray", "m=1").mkdir(parents=True)
+    table.upsert(rows(_SCHEMA, ("f", 1, "2022", 1)), ["key"], ["version"])
+    entered = [row[0] for row in table.spark.sql(f"SHOW PARTITIONS {table.name}").collect()]
+    assert "y=2022/m=1" in entered and "y=stray/m=1" not in entered
+
+
+def test_partitions_are_chosen_by_plain_predicates(table):
+    chosen = table.read_partitions({("2021", None), ("O'R", 3), (None, None), ("2020", 2)})
+    assert_rows(chosen, _STORED[2:])
+    assert re.search(r"PartitionFilters: .*y#\d+ = 2021", plan_of(table.read_partitions({("2021", 1)})))
+    assert table.read_partitions(set()).isEmpty()
+
+
+def test_a_rewritten_partition_without_rows_is_emptied_for_good(table, rows):
+    with pytest.raises(ValueError, match="null key"):
+        table.rewrite_partitions({(None, None)}, rows(_SCHEMA, _STORED[0]))
+    table.rewrite_partitions({("2020", 1), ("O'R", 3)}, rows(_SCHEMA, _STORED[1]))
+    table.spark.sql(f"DROP TABLE {table.name}")
+    assert_rows(table.read(), [*_STORED[1:3], _STORED[4]])
+
+
+def test_a_format_and_its_options_are_passed_on_and_never_replaced(lake, rows):
+    table = replace(lake, format="orc", options={"compression": "zlib"}).table(GOLD, "items", partition_by=["y", "m"])
+    for row in _STORED[1:3]:
+        table.upsert(rows(_SCHEMA, row), ["key"], ["version"])
+    assert table.stored_format() == "orc"
+    assert [path.endswith(".zlib.orc") for path in _files(table)] == [True, True]
+    absent = replace(lake, format="madeup").table(GOLD, "other")
+    with pytest.raises(Exception, match="madeup"):
+        absent.append(rows(_SCHEMA, *_STORED))
+    assert not absent.exists()
