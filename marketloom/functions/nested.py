@@ -1,6 +1,6 @@
 """Strict JSON parsing, and structures whose field names are data."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column
@@ -19,6 +19,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Spark would evaluate it anew for each element that a lambda visits."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def parse_json_object(text: Column, members: str) -> Column:
     """Parse text that should be exactly one JSON object with the given members (a DDL field list).
 
@@ -29,17 +34,19 @@ def parse_json_object(text: Column, members: str) -> Column:
     * ``payload``: a struct of the members, null if the text is corrupt.
 
     ``from_json`` stops at the first closing brace and ignores what follows. The text is therefore
-    parsed as the first of two array items, and is whole only if the second is the end mark. The
-    result is a generator, which keeps later filters from being pushed into a second parse.
+    parsed as the first of two array items, and is whole only if the second is the end mark. That
+    holds a digest of the text, so the text cannot forge it. The result is a generator, which keeps later
+    filters from being pushed into a second parse.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    fields = ", ".join(filter(None, [members, f"{_END_MARK} boolean"]))
+    seal = F.sha2(text, 256)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":"'), seal, F.lit('"}]}'))
+    fields = ", ".join(filter(None, [members, f"{_END_MARK} string"]))
     parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, rejected string", _STRICT_JSON)
 
     def outcome(result: Column) -> Column:
         items, rejected = result["items"], result["rejected"].isNotNull()
         first = F.get(items, 0)
-        closed = (F.array_size(items) == 2) & first.isNotNull() & F.get(items, 1)[_END_MARK]
+        closed = (F.array_size(items) == 2) & first.isNotNull() & (F.get(items, 1)[_END_MARK] == seal)
         sound = F.coalesce(closed & (~rejected | F.try_parse_json(wrapped).isNotNull()), F.lit(False))
         return F.struct(
             (~sound).alias("is_corrupt"),

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -18,7 +20,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether a folder has anything in it besides markers and hidden working files."""
-    return any(not name.startswith(("_", ".")) for name in list_names(spark, path))
+    return any(not name.startswith(_HIDDEN) for name in list_names(spark, path))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -33,6 +35,16 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(located)
 
 
+def publish_files(spark: SparkSession, staged: str, target: str) -> None:
+    """Move a staging folder's data files into the target folder, under the same names."""
+    ensure_folder(spark, target)
+    for name in list_names(spark, staged):
+        if not name.startswith(_HIDDEN):
+            filesystem, source = locate(spark, f"{staged}/{name}")
+            if not filesystem.rename(source, locate(spark, f"{target}/{name}")[1]):
+                raise OSError(f"could not move {name} from {staged} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     filesystem, located = locate(spark, path)

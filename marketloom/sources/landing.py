@@ -11,6 +11,7 @@ There are two ways to land:
 import datetime as dt
 import json
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 import pandas as pd
@@ -23,7 +24,7 @@ from marketloom.operators.bars import clean_headers
 from marketloom.operators.documents import has_body
 from marketloom.operators.versions import LOAD_ORDER, latest_per_key
 from marketloom.session import session_settings
-from marketloom.sources.folders import holds_data, path_exists
+from marketloom.sources.folders import holds_data, list_names, path_exists, publish_files, write_text
 from marketloom.sources.streams import Source
 
 DOCUMENT_FILE = "doc_id bigint, dataset string, landed_at timestamp, body string"
@@ -38,17 +39,27 @@ RECORD_FILE = (
 
 DAY_FOLDERS = ("year", "month", "day")
 
+_COMPLETE = ".complete"
+
 # JSON files keep only milliseconds unless told otherwise.
 _FULL_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def deliver(rows: DataFrame, folder: str, delivery: str, file_format: str = "parquet") -> None:
-    """Land rows as the named delivery. One that is already complete is not landed again."""
+    """Land rows as the named delivery, once, however often this is called or cut short.
+
+    The files are written to a hidden folder, which is then marked complete, and only then moved to where readers
+    see them. A later call finds the mark and moves whatever is left.
+    """
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", delivery):
         raise ValueError(f"a delivery's name must be a plain folder name, not {delivery!r}")
-    target = f"{folder}/{delivery}"
-    if not path_exists(rows.sparkSession, f"{target}/_SUCCESS"):
-        rows.write.format(file_format).options(**_FULL_TIMESTAMPS).mode("append").save(target)
+    spark, attempts = rows.sparkSession, f"{folder}/_staging/{delivery}"
+    complete = [name.removesuffix(_COMPLETE) for name in list_names(spark, attempts) if name.endswith(_COMPLETE)]
+    staged = f"{attempts}/{complete[0]}" if complete else f"{attempts}/_{uuid.uuid4().hex}"
+    if not complete:
+        rows.write.format(file_format).options(**_FULL_TIMESTAMPS).save(staged)
+        write_text(spark, staged + _COMPLETE, "")
+    publish_files(spark, staged, f"{folder}/{delivery}")
 
 
 def delivery_source(folder: str, schema: StructType | str, file_format: str = "parquet") -> Source:

@@ -1,9 +1,13 @@
 """The landing zone."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
 from marketloom.plans.silver import refresh_dataset
+from marketloom.session import session_settings
+from marketloom.sources import landing
 from marketloom.sources.landing import (
     DOCUMENT_FILE,
     deliver,
@@ -77,3 +81,20 @@ def test_a_delivery_is_landed_once_and_replaces_no_other(spark, rows, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/*"), [(1,), (2,)])
     with pytest.raises(ValueError, match="plain folder name"):
         deliver(rows("n int"), str(tmp_path), "../elsewhere")
+
+
+def test_a_delivery_that_is_cut_short_is_finished_and_not_repeated(spark, tmp_path, monkeypatch):
+    def move_one_and_die(_spark, staged, target):
+        Path(target).mkdir()
+        first = min(Path(staged).glob("part-*"))
+        first.rename(Path(target, first.name))
+        raise OSError("made-up crash while publishing")
+
+    numbers = spark.range(5, numPartitions=3)
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        with monkeypatch.context() as patched, pytest.raises(OSError):
+            patched.setattr(landing, "publish_files", move_one_and_die)
+            deliver(numbers, str(tmp_path), "monday")
+        for _ in range(2):
+            deliver(numbers, str(tmp_path), "monday")
+            assert_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), numbers)
