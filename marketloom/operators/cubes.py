@@ -5,13 +5,13 @@ row-major position. Every document is decoded from its own description, so docum
 dimensions, codes or periods can share a table and a plan.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import calendar_parts, parse_month
-from marketloom.functions.nested import length_or_zero, struct_to_map
+from marketloom.functions.nested import length_or_zero, let, struct_to_map
 from marketloom.operators.documents import lineage_of
 
 CUBE = (
@@ -45,98 +45,131 @@ def _listed(dimension: Column | str) -> Column:
     return F.try_element_at("dimension", F.lit(dimension))["category"]
 
 
-def _axis(name: Column, place: Column) -> Column:
-    """One dimension: its stride, its length, and its (coordinate, code) pairs in coordinate order."""
-    index = _listed(name)["index"]
-    pairs = F.arrays_zip(F.map_values(index).alias("at"), F.map_keys(index).alias("code"))
-    stride = cell_capacity(F.slice("size", place + 2, F.array_size("size")))
-    # A cube with an empty dimension has no cells; the floor of 1 only keeps divisions defined.
-    return F.struct(
-        F.greatest(stride, F.lit(1)).alias("stride"),
-        F.greatest(F.get("size", place), F.lit(1)).alias("length"),
-        F.sort_array(pairs).alias("pairs"),
+def _entries(listed: Column) -> Column:
+    """A dimension's codes as structs of coordinate, code and label, matched by hashing."""
+    matched = F.map_zip_with(
+        listed["index"],
+        F.coalesce(listed["label"], F.create_map().cast("map<string, string>")),
+        lambda code, at, label: F.struct(at.alias("at"), code.alias("code"), label.alias("label")),
     )
+    return F.slice(F.map_values(matched), 1, F.size(listed["index"]))
 
 
-def _with_lookups(axis: Column) -> Column:
-    """Add ``codes``, null where a coordinate has several, and ``direct``, those that stand at their own."""
-    pairs = axis["pairs"]
+def _axes() -> Column:
+    """Per dimension: its stride, its length, and the sorted ``entries`` that have a coordinate to themselves."""
 
-    def sole_code(pair: Column, place: Column) -> Column:
-        before, after = (F.get(pairs, place + step)["at"] for step in (-1, 1))
-        return F.when(~pair["at"].eqNullSafe(before) & ~pair["at"].eqNullSafe(after), pair["code"])
+    def unshared(entries: Column) -> Column:
+        def is_alone(entry: Column, place: Column) -> Column:
+            before, after = (F.get(entries, place + step)["at"] for step in (-1, 1))
+            return (entry["at"] >= 0) & ~entry["at"].eqNullSafe(before) & ~entry["at"].eqNullSafe(after)
 
-    return F.struct(
-        axis["stride"].alias("stride"),
-        axis["length"].alias("length"),
-        F.transform(pairs, lambda pair, place: F.when(pair["at"] == place, sole_code(pair, place))).alias("direct"),
-        pairs["at"].alias("coordinates"),
-        F.transform(pairs, sole_code).alias("codes"),
-    )
+        return F.filter(entries, is_alone)
+
+    def axis(name: Column, place: Column) -> Column:
+        stride = cell_capacity(F.slice("size", place + 2, F.array_size("size")))
+        # A cube with an empty dimension has no cells; the floor of 1 only keeps divisions defined.
+        return F.struct(
+            F.greatest(stride, F.lit(1)).alias("stride"),
+            F.greatest(F.get("size", place), F.lit(1)).alias("length"),
+            let(F.sort_array(_entries(_listed(name))), unshared).alias("entries"),
+        )
+
+    return F.transform("id", axis)
 
 
-def _code_at(axis: Column, position: Column) -> Column:
-    """The code of a position on one axis: by subscript, and by search where the code list has holes."""
+def _place_on(axis: Column, position: Column) -> Column:
+    """Which entry of an axis a position has, or null: by subscript, and by bisection where codes are missing."""
     at = F.call_function("div", position, axis["stride"]) % axis["length"]
-    searched = F.get(axis["codes"], F.array_position(axis["coordinates"], at).cast("int") - 1)
-    return F.coalesce(F.get(axis["direct"], at.try_cast("int")), searched)
+
+    def coordinate(place: Column) -> Column:
+        return F.get(axis["entries"], place)["at"]
+
+    bisected = F.aggregate(
+        F.array(*(F.lit(1 << bit) for bit in reversed(range(31)))),
+        F.lit(0),
+        lambda place, step: F.when(coordinate(place + step) <= at, place + step).otherwise(place),
+        lambda place: F.when(coordinate(place) == at, place),
+    )
+    return F.when(coordinate(at.try_cast("int")) == at, at.try_cast("int")).otherwise(bisected)
 
 
-def _has_holes(axis: Column) -> Column:
-    listed, coded = F.array_size(axis["direct"]), F.array_size(F.array_compact(axis["direct"]))
-    return F.coalesce((listed != axis["length"]) | (coded != listed), F.lit(True))
+def _entry(axes: Column, places: Column, axis: Column) -> Column:
+    return F.get(F.get(axes, axis)["entries"], F.get(places, axis))
 
 
-def decode_cells(cubes: DataFrame, dimensions: Mapping[str, Column], carry: Sequence[str]) -> DataFrame:
+def _axis_of(dimension: Column) -> Column:
+    return F.array_position("id", dimension).cast("int") - 1
+
+
+def decode_cells(
+    cubes: DataFrame,
+    carry: Sequence[str],
+    codes: Sequence[str] = (),
+    labels: Mapping[str, str] | None = None,
+    listed: Column | None = None,
+    spell: Callable[[Column, Column], Column] = lambda _dimension, code: code,
+) -> DataFrame:
     """Flatten parsed cubes to one row per figure: ``position``, ``value`` and the ``carry`` columns.
 
-    ``dimensions`` maps further output columns to the name of the dimension whose code each shows, null
-    if the cube lacks it. Positions out of range, and cells without exactly one code on every dimension
-    of their cube, give no row.
+    ``codes`` are dimensions to show by code under their own names, and ``labels`` maps further columns to the
+    dimension whose label each shows. ``listed`` is an array of dimensions, which may differ from cube to cube;
+    their codes come as the array ``listed``, each put by ``spell``. A dimension that a cube lacks shows null.
+    Positions out of range, and cells without exactly one code on every dimension of their cube, give no row.
 
-    Spark interprets lambda functions, so they run once per document here, to prepare its axes. The work
-    per cell is arithmetic and array subscripts, which Spark compiles.
+    Each cube's axes are sorted once and each cell is located on them once, so the work is linear in the document.
+    The lambdas all come before the explosion, which Spark can then compile without copying the axes to each cell.
     """
 
-    def is_coded(key: Column, value: Column) -> Column:
-        on_all_axes = F.forall("_doubtful", lambda axis: _code_at(axis, key.try_cast("bigint")).isNotNull())
-        return F.when(holds_figure(key, value, F.col("_capacity")), on_all_axes)
+    def located(axes: Column, capacity: Column) -> Column:
+        def cell(figure: Column) -> Column:
+            places = let(figure["key"].try_cast("bigint"), lambda at: F.transform(axes, lambda one: _place_on(one, at)))
+            return F.struct(figure.alias("figure"), places.alias("places"))
 
-    figures = F.when(F.array_size("_doubtful") == 0, F.col("value")).otherwise(F.map_filter("value", is_coded))
-    shown = {
-        column: F.get("_axes", F.array_position("id", name).cast("int") - 1) for column, name in dimensions.items()
-    }
-    return (
-        cubes.withColumn("_axes", F.transform(F.transform("id", _axis), _with_lookups))
-        .withColumns({"_capacity": cell_capacity(F.col("size")), "_doubtful": F.filter("_axes", _has_holes), **shown})
-        .select(*carry, *dimensions, "_capacity", F.explode(figures).alias("position", "value"))
-        .withColumn("position", F.col("position").try_cast("bigint"))
-        .where(holds_figure(F.col("position"), F.col("value"), F.col("_capacity")))
-        .withColumns({column: _code_at(F.col(column), F.col("position")) for column in dimensions})
-        .drop("_capacity")
-    )
+        figures = F.filter(F.map_entries("value"), lambda one: holds_figure(one["key"], one["value"], capacity))
+        return F.filter(F.transform(figures, cell), lambda one: F.forall(one["places"], lambda at: at.isNotNull()))
 
+    def with_listed(cells: Column, axes: Column, names: Column) -> Column:
+        def spelled(places: Column) -> Column:
+            return F.transform(names, lambda name: spell(name, _entry(axes, places, _axis_of(name))["code"]))
 
-def _each_name(rows: DataFrame, names: str) -> dict[str, Column]:
-    """A code column for every place in a column of dimension lists, as many as the longest list needs."""
-    longest = rows.agg(F.max(F.array_size(names))).first()[0] or 1
-    return {f"_code_{place}": F.get(names, place) for place in range(longest)}
+        return F.transform(cells, lambda cell: cell.withField("listed", spelled(cell["places"])))
+
+    def prepared(axes: Column) -> Column:
+        cells = let(cell_capacity(F.col("size")), lambda capacity: located(axes, capacity))
+        whole = cells if listed is None else let(listed, lambda names: with_listed(cells, axes, names))
+        return F.struct(axes.alias("_axes"), whole.alias("_cells"))
+
+    def shown(dimension: str, field: str) -> Column:
+        return _entry(F.col("_axes"), F.col("_cell.places"), _axis_of(F.lit(dimension)))[field]
+
+    return (
+        cubes.select(*carry, "id", F.inline(F.transform(F.array(_axes()), prepared)))
+        .select(*carry, "id", "_axes", F.explode("_cells").alias("_cell"))
+        .select(
+            *carry,
+            F.col("_cell.figure.key").cast("bigint").alias("position"),
+            "_cell.figure.value",
+            *(shown(name, "code").alias(name) for name in codes),
+            *(shown(name, "label").alias(column) for column, name in (labels or {}).items()),
+            *([] if listed is None else ["_cell.listed"]),
+        )
+    )
 
 
 def flatten_cubes(cubes: DataFrame) -> DataFrame:
     """One row per document and figure, with ``coordinates`` as ``dimension=code`` in name order."""
-    named = cubes.withColumn("names", F.sort_array("id"))
-    dimensions = _each_name(named, "names")
-    pairs = F.array(*(F.concat(name, F.lit("="), code) for code, name in dimensions.items()))
-    return decode_cells(named, dimensions, ["doc_id", "dataset", "names"]).select(
-        "doc_id", "position", "dataset", F.slice(pairs, 1, F.array_size("names")).alias("coordinates"), "value"
-    )
+
+    def paired(dimension: Column, code: Column) -> Column:
+        return F.concat(dimension, F.lit("="), code)
+
+    cells = decode_cells(cubes, ["doc_id", "dataset"], listed=F.sort_array("id"), spell=paired)
+    return cells.select("doc_id", "position", "dataset", F.col("listed").alias("coordinates"), "value")
 
 
-def _monthly_cells(cubes: DataFrame, dimensions: Mapping[str, Column], carry: Sequence[str]) -> DataFrame:
+def _monthly_cells(cubes: DataFrame, carry: Sequence[str], codes: Sequence[str] = (), **shown: object) -> DataFrame:
     """The decoded cells whose ``time`` is a month, with its first day as ``date``."""
     carry = ["dataset", "landed_at", "doc_id", *carry, *lineage_of(cubes)]
-    cells = decode_cells(cubes, {**dimensions, "time": F.lit("time")}, carry)
+    cells = decode_cells(cubes, carry, list(dict.fromkeys([*codes, "time"])), **shown)
     return cells.withColumn("date", parse_month(F.col("time"))).where(F.col("date").isNotNull())
 
 
@@ -148,10 +181,7 @@ def monthly_table(
     ``codes`` are the dimensions to show by code, each under its own name. ``labels`` maps an output
     column to the dimension whose label it shows.
     """
-    dimensions = {name: F.lit(name) for name in (*codes, *labels.values())}
-    listed = cubes.withColumns({column: _listed(name)["label"] for column, name in labels.items()})
-    looked_up = {column: F.try_element_at(column, name) for column, name in labels.items()}
-    return _monthly_cells(listed, dimensions, [*carry, *labels]).withColumns(looked_up | calendar_parts("date"))
+    return _monthly_cells(cubes, carry, codes, labels=labels).withColumns(calendar_parts("date"))
 
 
 def slice_series(cubes: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -165,14 +195,12 @@ def slice_series(cubes: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs = F.sort_array(F.array_distinct(F.coalesce("dim_filter", no_pairs)))
     complete = F.forall(pairs, lambda pair: pair["dimension"].isNotNull() & pair["code"].isNotNull())
     wanted = catalog.where((F.col("feed") == "cube") & complete).select(
-        "symbol", "dataset", pairs["dimension"].alias("filtered"), pairs["code"].alias("codes")
+        "symbol", "dataset", pairs["dimension"].alias("filtered"), pairs["code"].alias("listed")
     )
-    dimensions = _each_name(wanted, "filtered")
     asked = cubes.join(wanted.select("dataset", "filtered").distinct(), "dataset")
     return (
-        _monthly_cells(asked, dimensions, ["filtered"])
-        .withColumn("codes", F.slice(F.array(*dimensions), 1, F.array_size("filtered")))
-        .join(wanted, ["dataset", "filtered", "codes"])
+        _monthly_cells(asked, ["filtered"], listed=F.col("filtered"))
+        .join(wanted, ["dataset", "filtered", "listed"])
         .select("symbol", "date", "value", "landed_at", "doc_id", "position", *lineage_of(cubes))
     )
 
@@ -182,7 +210,7 @@ def code_lists(cubes: DataFrame) -> DataFrame:
     document = ["dataset", "landed_at", "doc_id"]
     listings = (
         cubes.select(*document, F.explode("dimension").alias("dimension", "member"))
-        .select(*document, "dimension", F.inline(_labelled_codes(F.col("member.category"))))
+        .select(*document, "dimension", F.inline(_entries(F.col("member.category"))))
         .groupBy("dataset", "dimension", "code", "label")
         .agg(
             F.count("*").alias("doc_count"),
@@ -198,13 +226,6 @@ def code_lists(cubes: DataFrame) -> DataFrame:
     )
 
 
-def _labelled_codes(listed: Column) -> Column:
-    return F.transform(
-        F.map_keys(listed["index"]),
-        lambda code: F.struct(code.alias("code"), F.try_element_at(listed["label"], code).alias("label")),
-    )
-
-
 def period_index() -> Column:
     """A parsed cube's map from period to coordinate."""
     return _listed("time")["index"]

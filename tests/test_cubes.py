@@ -1,16 +1,19 @@
 """Decoding statistical cubes."""
 
 import itertools
+import re
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketloom.operators.cubes import CUBE, code_lists, flatten_cubes, monthly_table, period_lookup, slice_series
 from marketloom.operators.documents import parse_documents
 from marketloom.sources.landing import DOCUMENT_FILE
 from tests.builders import cube, day
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 _SPARSE = cube({"geo": ["FR", "DE"], "time": ["2024-01", "2024-02", "2024-03"]}, {"0": 3.4, "2": 2.4, "4": 2.7})
 _APRIL = cube({"time": ["2024-04"], "unit": ["PCT"], "geo": {"FR": 1, "DE": 0}}, {"1": 2.0})
@@ -62,6 +65,23 @@ def test_a_cell_needs_one_code_on_every_dimension_even_those_not_shown(rows):
     assert_rows(monthly_table(_parsed(rows, body), [], {}).select("value"), [(3,)])
 
 
+def test_a_long_code_list_with_a_hole_costs_about_as_much_as_a_square_cube(rows):
+    def decoded(codes, other_codes):
+        index = {f"g{n}": n for n in range(1, codes)}
+        dimensions = {"geo": index, "unit": [f"u{n}" for n in range(other_codes)], "time": ["2024-01"]}
+        body = cube(dimensions, {n: n // other_codes for n in range(40_000)}, size=[codes, other_codes, 1])
+        return monthly_table(_parsed(rows, body), ["geo"], {"place": "geo"})
+
+    def seconds(cells):
+        started = time.perf_counter()
+        assert cells.where(F.col("place") == F.format_string("g%.0f!", "value")).count() >= 39_800
+        return time.perf_counter() - started
+
+    square, long = decoded(200, 200), decoded(20_000, 2)
+    assert re.search(r"\* Generate", plan_of(long))
+    assert min(seconds(long) for _ in range(2)) < 5 * min(seconds(square) for _ in range(2))
+
+
 def test_series_take_the_cells_that_match_all_their_codes(rows):
     catalog = rows(
         "symbol string, feed string, dataset string, dim_filter array<struct<dimension: string, code: string>>",
