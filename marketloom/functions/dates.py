@@ -19,6 +19,10 @@ MONTH_PATTERN = r"[0-9]{4}-(0[1-9]|1[0-2])"
 # The greatest number of epoch milliseconds that still fits a timestamp's 64-bit microseconds.
 _MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 
+# In microseconds, and longer than from the year 1 to the epoch. Its number of days is a multiple of 1 to 16, so it
+# does not move the edges of windows of any usual width.
+_STREAM_CLOCK_LEAD = 720_720 * DAY * 1_000_000
+
 
 def utc_instant(moment: str | dt.datetime) -> dt.datetime:
     """Read an ISO date or time as an instant, taking UTC where it names no zone."""
@@ -42,6 +46,19 @@ def floor_time(instant: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
 
 
+def to_stream_clock(instant: Column | str) -> Column:
+    """An event time as watermarks should see it: moved ahead by about two thousand years.
+
+    Spark's first watermark is the epoch, so it would drop the times up to 1970 as late, a zero placeholder included.
+    """
+    return F.timestamp_micros(F.try_add(F.unix_micros(instant), F.lit(_STREAM_CLOCK_LEAD)))
+
+
+def from_stream_clock(instant: Column | str) -> Column:
+    """Undo ``to_stream_clock``."""
+    return F.timestamp_micros(F.unix_micros(instant) - _STREAM_CLOCK_LEAD)
+
+
 def from_epoch_millis(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp, null where no timestamp can hold them."""
     return F.timestamp_millis(F.when(millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), millis))

@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import MINUTE, floor_time, minute_parts, utc_date
+from marketloom.functions.dates import MINUTE, floor_time, from_stream_clock, minute_parts, to_stream_clock, utc_date
 
 CANDLE_FIELDS = ("open", "high", "low", "close", "volume", "trade_count")
 
@@ -32,6 +32,11 @@ def _with_open_and_close(candles: DataFrame) -> DataFrame:
     return candles.withColumns({"open": F.col("first_tick.price"), "close": F.col("last_tick.price")})
 
 
+def with_stream_clock(trades: DataFrame, watermark: str) -> DataFrame:
+    """Add ``clock`` to a stream of trades: their time on the stream clock, with a watermark."""
+    return trades.withColumn("clock", to_stream_clock("trade_timestamp")).withWatermark("clock", watermark)
+
+
 def build_candles(
     trades: DataFrame,
     window: str = DEFAULT_WINDOW,
@@ -48,10 +53,11 @@ def build_candles(
     """
     if whole_seconds:
         trades = trades.withColumn("trade_timestamp", floor_time("trade_timestamp", 1))
+    clock, start = "trade_timestamp", F.col("window.start")
     if trades.isStreaming:
-        trades = trades.withWatermark("trade_timestamp", watermark)
-    candles = trades.groupBy("symbol", F.window("trade_timestamp", window)).agg(*_tick_measures(), *measures)
-    return _with_open_and_close(candles).withColumn("window_start", F.col("window.start")).drop("window")
+        trades, clock, start = with_stream_clock(trades, watermark), "clock", from_stream_clock(start)
+    candles = trades.groupBy("symbol", F.window(clock, window)).agg(*_tick_measures(), *measures)
+    return _with_open_and_close(candles).withColumn("window_start", start).drop("window")
 
 
 def combine_candles(parts: DataFrame, measures: Sequence[Column] = ()) -> DataFrame:

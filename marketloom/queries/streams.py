@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.candles import CANDLE_FIELDS, build_candles
 from marketloom.operators.trades import TRADE_COLUMNS
+from marketloom.plans.silver import BY_HOUR, BY_MONTH
 from marketloom.sources.archive import Archive
 from marketloom.sources.lakehouse import GOLD, SILVER, Lakehouse
 from marketloom.streaming import upserts, windows
+from marketloom.streaming.arrivals import BY_ARRIVAL, append_distinct_trades
 from marketloom.streaming.replay import Cuts, even_cuts, replay
 from marketloom.streaming.sinks import append_stream
 
@@ -45,18 +47,19 @@ def stream_late_trades(
 def stream_corrected_candles(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """A live candle table that includes open windows and is corrected by trades however late they come."""
     lake = Lakehouse.scratch(spark)
-    table = lake.table(GOLD, "live_candles", partition_by=["year", "month", "day"])
+    table = lake.table(GOLD, "live_candles", partition_by=BY_HOUR)
+    seen = lake.table(SILVER, "distinct_trades", partition_by=BY_ARRIVAL)
     for trades in _in_batches(lake, _arrivals(spark, folder), batches):
-        upserts.maintain_candles(trades, table)
+        upserts.maintain_candles(trades, table, seen)
     return table.read().select("symbol", "window_start", *CANDLE_FIELDS)
 
 
 def stream_dedupe_trades(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """The trade stream without its replays."""
     lake = Lakehouse.scratch(spark)
-    table = lake.table(SILVER, "distinct_trades")
+    table = lake.table(SILVER, "distinct_trades", partition_by=BY_ARRIVAL)
     for trades in _in_batches(lake, _arrivals(spark, folder), batches):
-        windows.append_distinct_trades(trades, table)
+        append_distinct_trades(trades, table)
     return table.read().select("trade_id", "symbol", "price", "volume", "trade_timestamp", "received_at")
 
 
@@ -86,8 +89,9 @@ def stream_last_price(spark: SparkSession, folder: str, batches: int = 3) -> Dat
 def stream_move_alerts(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """One alert per instrument and day on which a trade strays over three percent from the previous close."""
     lake = Lakehouse.scratch(spark)
-    closes, table = lake.table(SILVER, "closes"), lake.table(GOLD, "move_alerts", partition_by=["date"])
-    closes.overwrite(Archive(spark, folder).current_bars().select("symbol", "date", "close"))
+    closes = lake.table(SILVER, "close_ranges", partition_by=["last_month"])
+    closes.overwrite(upserts.close_ranges(Archive(spark, folder).current_bars()))
+    table = lake.table(GOLD, "move_alerts", partition_by=["date"])
     for trades in _in_batches(lake, _arrivals(spark, folder), batches):
         upserts.maintain_alerts(trades, closes.read(), table)
     return table.read().select(
@@ -95,11 +99,11 @@ def stream_move_alerts(spark: SparkSession, folder: str, batches: int = 3) -> Da
     )
 
 
-def stream_indicator_upsert(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+def stream_indicator_upsert(spark: SparkSession, folder: str, batches: int = 3, buckets: int = 4) -> DataFrame:
     """The indicator table after merging in the observation documents, with what became of each figure."""
     archive, lake = Archive(spark, folder), Lakehouse.scratch(spark)
-    table = lake.table(SILVER, "live_indicators", partition_by=["year"], regroup=False)
-    upserts.seed_indicators(table, archive.read("indicator_values"))
+    table = lake.table(SILVER, "live_indicators", partition_by=[*BY_MONTH, "bucket"])
+    upserts.seed_indicators(table, archive.read("indicator_values"), buckets)
     for documents in _in_batches(lake, archive.documents("observation_docs"), batches, "landed_at"):
-        upserts.maintain_indicators(documents, table)
+        upserts.maintain_indicators(documents, table, buckets=buckets)
     return table.read().select("symbol", "date", "value", "updated_at", "outcome")

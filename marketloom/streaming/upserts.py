@@ -6,11 +6,11 @@ partitions that it touches, in a way that a repeated batch cannot disturb.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketloom.functions.dates import hour_parts, month_parts, utc_date
+from marketloom.functions.dates import hour_parts, month_parts, month_start, utc_date
 from marketloom.functions.numbers import percent_change, relative_change
 from marketloom.operators.candles import DEFAULT_WINDOW, build_candles, combine_candles
 from marketloom.operators.documents import OBSERVATION_LIST, parse_documents, unpack_observations
@@ -19,8 +19,8 @@ from marketloom.operators.series import by_date
 from marketloom.operators.trades import usable_trades
 from marketloom.operators.versions import DOCUMENT_ORDER, SERIES_KEY, current_rows, latest_per_key
 from marketloom.sources.tables import Table
+from marketloom.streaming.arrivals import record_arrivals
 from marketloom.streaming.sinks import AVAILABLE_NOW, update_stream
-from marketloom.streaming.windows import NO_IDLE_BATCHES, REPLAY_HORIZON, drop_replays
 
 SYMBOL_BUCKETS = 8
 ALERT_THRESHOLD = 0.03
@@ -45,20 +45,26 @@ def merge_candles(table: Table, trades: DataFrame, batch_id: int, window: str =
 
 
 def maintain_candles(
-    trades: DataFrame,
-    table: Table,
-    run_mode: str = AVAILABLE_NOW,
-    window: str = DEFAULT_WINDOW,
-    horizon: str = REPLAY_HORIZON,
+    trades: DataFrame, table: Table, seen: Table, run_mode: str = AVAILABLE_NOW, window: str = DEFAULT_WINDOW
 ) -> StreamingQuery:
-    """Keep a candle table that shows open windows at once and is corrected by trades of any age."""
-    apply_batch = partial(merge_candles, table, window=window)
-    return update_stream(drop_replays(trades, horizon), table, apply_batch, run_mode, NO_IDLE_BATCHES)
+    """Keep a candle table that shows open windows at once and is corrected by trades of any age.
+
+    The distinct trades go to ``seen``, a table of this stream's own, by which it recognises replays.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_candles(table, record_arrivals(seen, batch, batch_id), batch_id, window)
+
+    return update_stream(trades, table, apply_batch, run_mode)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.hash("symbol"), F.lit(buckets))
 
 
 def merge_last_prices(table: Table, trades: DataFrame, buckets: int = SYMBOL_BUCKETS) -> None:
     """Upsert each symbol's latest usable trade. The table may be partitioned by the symbol's ``bucket``."""
-    bucketed = usable_trades(trades).withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(buckets)))
+    bucketed = usable_trades(trades).withColumn("bucket", _bucket(buckets))
     table.upsert(bucketed, ["symbol"], ["trade_timestamp", "trade_id"])
 
 
@@ -69,31 +75,31 @@ def maintain_last_prices(
     return update_stream(trades, table, lambda batch, _: merge_last_prices(table, batch, buckets), run_mode)
 
 
-def previous_closes(days: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each symbol and date in ``days``, its latest positive close of an earlier date, if it has one.
+def close_ranges(bars: DataFrame) -> DataFrame:
+    """Each positive close as the ``previous_close`` of the days from ``valid_from`` through ``valid_through``.
 
-    All history before the first of the days collapses to one close per symbol before it is shuffled.
+    A symbol's last close has no end. Store these once, partitioned by ``last_month``, and a batch of trades
+    reads only the closes that reach its days.
     """
-    first_day = F.lit(days.agg(F.min("date")).first()[0])
-    closes = (
-        bars.where(F.col("close") > 0)
-        .withColumnRenamed("date", "closed_on")
-        .groupBy("symbol", F.greatest(F.date_add("closed_on", 1), first_day).alias("date"))
-        .agg(F.max_by("close", "closed_on").alias("close"))
-    )
-    return (
-        closes.unionByName(days.select(*SERIES_KEY).distinct(), allowMissingColumns=True)
-        .withColumn("previous_close", F.last("close", ignorenulls=True).over(by_date()))
-        .where(F.col("close").isNull() & F.col("previous_close").isNotNull())
-        .drop("close")
+    closes = bars.where(F.col("close") > 0).withColumn("valid_through", F.lead("date").over(by_date()))
+    return closes.select(
+        "symbol",
+        F.col("close").alias("previous_close"),
+        F.date_add("date", 1).alias("valid_from"),
+        "valid_through",
+        month_start("valid_through").alias("last_month"),
     )
 
 
-def first_breaches(trades: DataFrame, bars: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Each symbol's first trade of a UTC day that is more than ``threshold`` off the previous close."""
+def first_breaches(trades: DataFrame, closes: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Each symbol's first trade of a UTC day that is more than ``threshold`` off its close in ``close_ranges``."""
     dated = usable_trades(trades).withColumn("date", utc_date("trade_timestamp"))
+    first_month = F.lit(dated.agg(F.min(month_start("date"))).first()[0])
+    reaching = closes.where(F.col("last_month").isNull() | (F.col("last_month") >= first_month))
+    in_force = F.col("date").between(F.col("valid_from"), F.coalesce("valid_through", "date"))
+    per_day = dated.select(*SERIES_KEY).distinct().join(reaching, "symbol").where(in_force)
     breaches = (
-        join_lookup(dated, previous_closes(dated, bars), SERIES_KEY)
+        join_lookup(dated, per_day, SERIES_KEY)
         .where(F.abs(relative_change("price", "previous_close")) > threshold)
         .withColumn("move_percent", percent_change("price", "previous_close"))
     )
@@ -105,25 +111,28 @@ def _earliest_of_day(breaches: DataFrame) -> DataFrame:
     return breaches.groupBy(*SERIES_KEY).agg(F.min(alert).alias("alert")).select(*SERIES_KEY, "alert.*")
 
 
-def merge_alerts(table: Table, trades: DataFrame, bars: DataFrame, threshold: float = ALERT_THRESHOLD) -> None:
+def merge_alerts(table: Table, trades: DataFrame, closes: DataFrame, threshold: float = ALERT_THRESHOLD) -> None:
     """Add a batch's alerts; an earlier breach replaces the day's stored one. Partition by ``date``."""
-    alerts = first_breaches(trades, bars, threshold)
+    alerts = first_breaches(trades, closes, threshold)
     table.merge(alerts, lambda stored, new: _earliest_of_day(stored.unionByName(new)))
 
 
 def maintain_alerts(
     trades: DataFrame,
-    bars: DataFrame,
+    closes: DataFrame,
     table: Table,
     run_mode: str = AVAILABLE_NOW,
     threshold: float = ALERT_THRESHOLD,
 ) -> StreamingQuery:
-    """Keep one alert per symbol and day on which live trades stray from the current daily ``bars``."""
-    return update_stream(trades, table, lambda batch, _: merge_alerts(table, batch, bars, threshold), run_mode)
+    """Keep one alert per symbol and day on which live trades stray from the stored ``close_ranges``."""
+    return update_stream(trades, table, lambda batch, _: merge_alerts(table, batch, closes, threshold), run_mode)
 
 
-def seed_indicators(table: Table, loads: DataFrame) -> None:
-    """Start the indicator table from the current figures. It may be partitioned by ``year`` and ``month``."""
+def seed_indicators(table: Table, loads: DataFrame, buckets: int = SYMBOL_BUCKETS) -> None:
+    """Start the indicator table from the current figures.
+
+    It may be partitioned by ``year``, ``month`` and the symbol's ``bucket``, whose number must then never change.
+    """
     seeded = current_rows(loads).select(
         *SERIES_KEY,
         "value",
@@ -133,10 +142,10 @@ def seed_indicators(table: Table, loads: DataFrame) -> None:
         F.lit(True).alias("was_seeded"),
         F.col("value").alias("seed_value"),
     )
-    table.overwrite(_with_outcome(seeded))
+    table.overwrite(_with_outcome(seeded, buckets))
 
 
-def merge_observations(table: Table, documents: DataFrame) -> None:
+def merge_observations(table: Table, documents: DataFrame, buckets: int = SYMBOL_BUCKETS) -> None:
     """Merge observation documents into the indicator table, the newest version of a figure winning."""
     observations = unpack_observations(parse_documents(documents, OBSERVATION_LIST))
     updates = latest_per_key(observations, SERIES_KEY, DOCUMENT_ORDER).select(
@@ -156,12 +165,12 @@ def merge_observations(table: Table, documents: DataFrame) -> None:
             F.max("was_seeded").alias("was_seeded"),
             F.max("seed_value").alias("seed_value"),
         )
-        return _with_outcome(merged.select(*SERIES_KEY, "winner.*", "was_seeded", "seed_value"))
+        return _with_outcome(merged.select(*SERIES_KEY, "winner.*", "was_seeded", "seed_value"), buckets)
 
-    table.merge(_with_outcome(updates), newest)
+    table.merge(_with_outcome(updates, buckets), newest)
 
 
-def _with_outcome(figures: DataFrame) -> DataFrame:
+def _with_outcome(figures: DataFrame, buckets: int) -> DataFrame:
     """Say what became of each figure compared with the seed, whatever happened to it in between."""
     outcome = (
         F.when(F.col("doc_id").isNull(), "kept")
@@ -169,9 +178,11 @@ def _with_outcome(figures: DataFrame) -> DataFrame:
         .when(F.col("value").eqNullSafe(F.col("seed_value")), "confirmed")
         .otherwise("revised")
     )
-    return figures.withColumns({"outcome": outcome, **month_parts("date")})
+    return figures.withColumns({"outcome": outcome, "bucket": _bucket(buckets), **month_parts("date")})
 
 
-def maintain_indicators(documents: DataFrame, table: Table, run_mode: str = AVAILABLE_NOW) -> StreamingQuery:
+def maintain_indicators(
+    documents: DataFrame, table: Table, run_mode: str = AVAILABLE_NOW, buckets: int = SYMBOL_BUCKETS
+) -> StreamingQuery:
     """Keep the indicator table current from a stream of observation documents."""
-    return update_stream(documents, table, lambda batch, _: merge_observations(table, batch), run_mode)
+    return update_stream(documents, table, lambda batch, _: merge_observations(table, batch, buckets), run_mode)

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketloom.functions.dates import from_stream_clock
+from marketloom.operators.candles import with_stream_clock
 from marketloom.operators.trades import usable_trades
 from marketloom.sources.tables import Table
 from marketloom.streaming.sinks import AVAILABLE_NOW, append_stream
 
 LIVE_WATERMARK = "2 minutes"
-REPLAY_HORIZON = "1 hour"
-
-# For a query whose state only has to be forgotten: the next real batch does that as well.
-NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # Merges sessions inside each task before the shuffle, so a busy symbol sends bursts and not trades.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -36,27 +34,8 @@ def _thin_copies(trades: DataFrame) -> DataFrame:
     return trades.mapInArrow(thinned, trades.schema)
 
 
-def drop_replays(trades: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Pass each ``trade_id`` of a stream on once, however late or missing its event time.
-
-    The watermark is on ``received_at``, which a replay shares with its original: a recent replay is
-    found in the state and an old one lies behind the watermark. ``horizon`` is how far the stream may
-    stray from arrival order, and how long ids are remembered.
-    """
-    watermarked = _thin_copies(trades).withWatermark("received_at", horizon)
-    return watermarked.dropDuplicatesWithinWatermark(["trade_id"])
-
-
-def append_distinct_trades(
-    trades: DataFrame, table: Table, run_mode: str = AVAILABLE_NOW, horizon: str = REPLAY_HORIZON
-) -> StreamingQuery:
-    """Append each trade to a table once."""
-    return append_stream(drop_replays(trades, horizon), table, run_mode, NO_IDLE_BATCHES)
-
-
 def _clean_stream(trades: DataFrame, watermark: str) -> DataFrame:
-    watermarked = _thin_copies(usable_trades(trades)).withWatermark("trade_timestamp", watermark)
-    return watermarked.dropDuplicates(["trade_id", "trade_timestamp"])
+    return with_stream_clock(_thin_copies(usable_trades(trades)), watermark).dropDuplicates(["trade_id", "clock"])
 
 
 def append_sliding_vwap(
@@ -70,7 +49,7 @@ def append_sliding_vwap(
     """Append each symbol's volume-weighted price over overlapping windows, each when it closes."""
     windows = (
         _clean_stream(trades, watermark)
-        .groupBy("symbol", F.window("trade_timestamp", window, slide))
+        .groupBy("symbol", F.window("clock", window, slide))
         .agg(
             F.count("*").alias("trade_count"),
             F.sum("volume").alias("volume"),
@@ -78,8 +57,8 @@ def append_sliding_vwap(
         )
         .select(
             "symbol",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            from_stream_clock("window.start").alias("window_start"),
+            from_stream_clock("window.end").alias("window_end"),
             "trade_count",
             "volume",
             (F.col("turnover") / F.col("volume")).alias("vwap"),
@@ -98,7 +77,7 @@ def append_trading_bursts(
     """Append each symbol's runs of trades, each once a silence longer than ``pause`` has ended it."""
     bursts = (
         _clean_stream(trades, watermark)
-        .groupBy("symbol", F.session_window("trade_timestamp", pause))
+        .groupBy("symbol", F.session_window("clock", pause))
         .agg(
             F.min("trade_timestamp").alias("first_trade"),
             F.max("trade_timestamp").alias("last_trade"),

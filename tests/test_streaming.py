@@ -2,6 +2,7 @@
 
 import itertools
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from marketloom.sources.archive import SCHEMAS
 from marketloom.sources.lakehouse import GOLD
 from marketloom.sources.landing import DOCUMENT_FILE, deliver, delivery_source
 from marketloom.streaming import upserts, windows
+from marketloom.streaming.arrivals import BY_ARRIVAL, append_distinct_trades, record_arrivals
 from marketloom.streaming.relay import TRADE_TOPIC, relay_frames
 from marketloom.streaming.replay import even_cuts, split_by_arrival
 from marketloom.streaming.sinks import DISK_STATE, append_stream, state_defaults, update_stream
@@ -47,6 +49,11 @@ def table(lake):
     return lake.table(GOLD, "live")
 
 
+@pytest.fixture
+def seen(lake):
+    return lake.table(GOLD, "seen", partition_by=BY_ARRIVAL)
+
+
 def test_a_late_trade_counts_while_its_window_is_open_and_is_dropped_after(arrive, trades, table):
     runs = [
         (["10:00", "10:04", "10:06"], []),
@@ -60,14 +67,20 @@ def test_a_late_trade_counts_while_its_window_is_open_and_is_dropped_after(arriv
     assert sum(batch.stateOperators[0].numRowsDroppedByWatermark for batch in query.recentProgress) == 1
 
 
-def test_replays_are_recognised_across_restarts_and_old_ids_are_forgotten(arrive, trades, table):
+def test_replays_are_recognised_across_restarts_and_no_new_trade_is_too_old(arrive, trades, seen):
     early = trades((1, "00:01", 1), (1, "00:01", 1), (2, None, None), arrival="10:00")
-    batches = [early, early, trades((3, "00:01", 1), arrival="15:00"), early]
-    for batch in batches:
-        query = windows.append_distinct_trades(arrive(batch), table)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-    windows.append_distinct_trades(arrive(early), table)
-    assert_rows(table.read().select("trade_id"), [(1,), (2,), (3,)])
+    lagging = early.union(trades((4, "00:01", 1), arrival="10:30"))
+    for batch in [early, trades((3, "00:01", 1), arrival="15:00"), lagging]:
+        query = append_distinct_trades(arrive(batch), seen)
+    assert not query.lastProgress.stateOperators
+    assert_rows(seen.read().select("trade_id"), [(1,), (2,), (3,), (4,)])
+
+
+def test_a_batch_is_checked_only_against_its_own_hours(trades, seen):
+    record_arrivals(seen, trades((1, "00:01", 1), arrival="10:00"), 0)
+    for path in Path(seen.path.removeprefix("file:")).rglob("part-*"):
+        path.write_text("made up, and not Parquet")
+    assert_rows(record_arrivals(seen, trades((2, "00:01", 1), arrival="11:00"), 1).select("trade_id"), [(2,)])
 
 
 def test_sliding_windows_stay_open_across_a_restart(arrive, trades, table):
@@ -122,19 +135,19 @@ def test_a_replayed_batch_is_not_added_to_its_candles_again(lake, trades):
     )
 
 
-def test_a_stream_that_dies_after_writing_a_batch_does_not_count_it_twice(lake, arrive, trades, monkeypatch):
+def test_a_stream_that_dies_after_writing_a_batch_does_not_count_it_twice(lake, arrive, trades, seen, monkeypatch):
     table, merge = lake.table(GOLD, "candles", partition_by=["day"]), upserts.merge_candles
 
     def merge_and_die(*arguments, **options):
         merge(*arguments, **options)
         raise RuntimeError("made-up crash before the checkpoint")
 
-    upserts.maintain_candles(arrive(trades((1, "10:00", 1))), table)
-    stream = arrive(trades((1, "10:00", 1), *[(2, "10:01", 2)] * 50))
+    upserts.maintain_candles(arrive(trades((1, "10:00", 1))), table, seen)
+    stream = arrive(trades((1, "10:00", 1)).union(trades(*[(2, "10:01", 2)] * 50, arrival="10:30")))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
         patched.setattr(upserts, "merge_candles", merge_and_die)
-        upserts.maintain_candles(stream, table)
-    assert upserts.maintain_candles(stream, table).lastProgress.batchId == 1
+        upserts.maintain_candles(stream, table, seen)
+    assert upserts.maintain_candles(stream, table, seen).lastProgress.batchId == 1
     assert_rows(table.read().select("close", "trade_count"), [(2, 2)])
 
 
@@ -153,7 +166,7 @@ def test_an_earlier_breach_that_arrives_late_replaces_the_alert(lake, rows, trad
     steps = [(trades((1, "09:00", 102)), []), (trades((2, "11:00", 110)), [(2, 10)])]
     steps += [(trades((3, "10:00", 95)), [(3, -5)]), (trades((2, "11:00", 110)), [(3, -5)])]
     for batch, alerts in steps:
-        upserts.merge_alerts(table, batch, bars)
+        upserts.merge_alerts(table, batch, upserts.close_ranges(bars))
         assert_rows(table.read().select("trade_id", "move_percent"), alerts)
 
 
@@ -174,6 +187,15 @@ def test_merged_indicators_do_not_depend_on_the_order_of_batches(lake, rows, ord
     )
 
 
+def test_one_revised_figure_rewrites_one_small_partition(lake, rows):
+    table = lake.table(GOLD, "indicators", partition_by=["year", "month", "bucket"])
+    figures = ((symbol, month(n), 1, "2025-01-01", 1) for symbol in "ABCDEF" for n in (1, 2))
+    upserts.seed_indicators(table, rows(SERIES_LOADS, *figures))
+    before = set(table.read().inputFiles())
+    upserts.merge_observations(table, rows(DOCUMENT_FILE, (1, "A", "2025-06-01", observation_list(("2023-01-01", "9")))))
+    assert len(before) > 4 and len(before - set(table.read().inputFiles())) == 1
+
+
 def test_the_relay_forwards_and_lands_each_trade_frame_once(lake, rows, arrive):
     topic, frame = lake.landing("topic"), '{"type":\r\n"trade","note":"a\\nb"}'
     batches = [[(1, "2026-01-08 23:59", frame), (2, "2026-01-08", '{"type":"ping"}')], [(3, "2026-01-09", frame)], []]
