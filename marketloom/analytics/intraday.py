@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import HOUR, floor_time, utc_date
+from marketloom.functions.dates import HOUR, MINUTE, floor_time, utc_date
 from marketloom.functions.numbers import relative_change
 from marketloom.operators.candles import DEFAULT_WINDOW, build_candles
 from marketloom.operators.joins import join_lookup
 from marketloom.operators.ordered import (
-    MAX_GROUP_ROWS,
+    BLOCK_ROWS,
     exact_median,
-    has_hot_group,
     running_max,
     running_min,
     running_sum,
+    time_blocks,
     with_running,
 )
 from marketloom.operators.trades import clean_trades, usable_trades
@@ -21,9 +21,8 @@ from marketloom.operators.trades import clean_trades, usable_trades
 _SHOWN = ("trade_id", "symbol", "trade_timestamp", "price")
 
 
-def running_vwap(trades: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def running_vwap(trades: DataFrame, block_seconds: int = 5 * MINUTE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each trade with its symbol's volume, weighted average price, high and low so far that UTC day."""
-    day, keys = utc_date("trade_timestamp"), ["symbol", "date"]
     price, volume = F.col("price"), F.col("volume")
     so_far = {
         "day_volume": running_sum(volume),
@@ -31,16 +30,15 @@ def running_vwap(trades: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Dat
         "day_high": running_max(price),
         "day_low": running_min(price),
     }
-    split = has_hot_group(trades.withColumn("date", day), keys, max_group_rows)
-    dated = clean_trades(trades).withColumn("date", day)
-    return with_running(dated, keys, ["trade_timestamp", "trade_id"], so_far, split=split).select(
+    order = ["trade_timestamp", "trade_id"]
+    block = time_blocks(trades, ["symbol"], order, block_seconds, block_rows)
+    dated = clean_trades(trades).withColumn("date", utc_date("trade_timestamp"))
+    return with_running(dated, ["symbol", "date"], order, block, so_far).select(
         *_SHOWN, "day_volume", (F.col("turnover") / F.col("day_volume")).alias("vwap"), "day_high", "day_low"
     )
 
 
-def price_spikes(
-    trades: DataFrame, tolerance: float = 0.1, min_trades: int = 5, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def price_spikes(trades: DataFrame, tolerance: float = 0.1, min_trades: int = 5) -> DataFrame:
     """The trades priced more than ``tolerance`` off the exact median of their symbol's clock hour.
 
     Hours with fewer than ``min_trades`` flag nothing. Only the hours whose extremes stray are joined
@@ -52,7 +50,7 @@ def price_spikes(
 
     keys = ["symbol", "hour"]
     hourly = usable_trades(trades).withColumn("hour", floor_time("trade_timestamp", HOUR))
-    medians = exact_median(hourly.distinct(), keys, "price", split=has_hot_group(hourly, keys, max_group_rows))
+    medians = exact_median(hourly.distinct(), keys, "price")
     suspect = medians.where((F.col("value_count") >= min_trades) & (strays("least") | strays("greatest")))
     return (
         join_lookup(hourly, suspect.select(*keys, "median"), keys)

@@ -11,8 +11,8 @@ from marketloom.functions.numbers import parse_decimal, relative_change
 from marketloom.operators.bars import PRICE_FIELDS
 from marketloom.operators.cubes import cell_capacity, holds_figure
 from marketloom.operators.documents import OBSERVATION_LIST, has_body
-from marketloom.operators.joins import join_by_date
-from marketloom.operators.ordered import MAX_GROUP_ROWS, has_hot_group, previous_row, with_running
+from marketloom.operators.joins import join_lookup
+from marketloom.operators.ordered import BLOCK_ROWS, number_blocks, previous_row, with_running
 from marketloom.operators.series import by_date
 from marketloom.operators.trades import clean_trades, usable_trades
 from marketloom.operators.versions import SERIES_KEY
@@ -76,7 +76,7 @@ def _judge_feed(
     )
 
 
-def audit_log(records: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def audit_log(records: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per topic and partition: its offsets, and how many records were replayed, lost or unreadable."""
     log = ["topic", "msg_partition"]
     offsets = (
@@ -84,8 +84,8 @@ def audit_log(records: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataF
         .groupBy(*log, "msg_offset")
         .agg((F.count("*") - 1).alias("replays"), F.max("is_corrupt").alias("is_corrupt"))
     )
-    split = has_hot_group(records, log, max_group_rows)
-    paired = with_running(offsets, log, ["msg_offset"], {"before": previous_row("msg_offset")}, split=split)
+    block = number_blocks("msg_offset", block_rows)
+    paired = with_running(offsets, log, ["msg_offset"], block, {"before": previous_row("msg_offset")})
     skipped = F.coalesce(F.col("msg_offset") - F.col("before.msg_offset") - 1, F.lit(0))
     return paired.groupBy(*log).agg(
         F.min("msg_offset").alias("first_offset"),
@@ -166,7 +166,7 @@ def reconcile(trades: DataFrame, bars: DataFrame, tolerance: float = 0.01) -> Da
             F.sum("volume").alias("feed_volume"),
         )
     )
-    covered = join_by_date(bars, usable_trades(trades).select(day).distinct(), "left_semi").select(
+    covered = join_lookup(bars, usable_trades(trades).select(day).distinct(), ["date"], "left_semi").select(
         *SERIES_KEY, F.col("close").alias("bar_close"), F.col("volume").alias("bar_volume"), F.lit(True).alias("bar")
     )
     status = (

@@ -6,28 +6,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import utc_date
+from marketloom.functions.dates import DAY, floor_time, utc_date
 from marketloom.operators.bars import BAR_FIELDS
 from marketloom.operators.facts import PANEL_RULES
-from marketloom.operators.joins import join_by_date
-from marketloom.operators.ordered import MAX_GROUP_ROWS, has_hot_group, previous_row, running_sum, with_running
-from marketloom.operators.versions import LOAD_ORDER, SERIES_KEY, latest_per_key
+from marketloom.operators.joins import join_lookup
+from marketloom.operators.ordered import BLOCK_ROWS, next_row, previous_row, running_sum, time_blocks, with_running
+from marketloom.operators.series import by_date
+from marketloom.operators.versions import LOAD_ORDER, SERIES_KEY, current_rows, latest_per_key
 
 
-def revision_history(loads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def revision_history(loads: DataFrame, block_seconds: int = DAY) -> DataFrame:
     """One row per published version of each figure, valid from its arrival until the next one's.
 
     A load that repeats the known value starts no version. ``revision`` is the change that a version made.
     """
-    split = has_hot_group(loads, SERIES_KEY, max_group_rows)
     arrivals = latest_per_key(loads, [*SERIES_KEY, "ingested_at"], ["load_id"]).select(
-        *SERIES_KEY, "value", F.col("ingested_at").alias("valid_from"), (-F.unix_micros("ingested_at")).alias("age")
+        *SERIES_KEY, "value", F.col("ingested_at").alias("valid_from")
     )
-    paired = with_running(arrivals, SERIES_KEY, ["valid_from"], {"before": previous_row("value")}, split=split)
+    along = SERIES_KEY, ["valid_from"], floor_time("valid_from", block_seconds)
+    paired = with_running(arrivals, *along, {"before": previous_row("value")})
     changes = paired.where(F.col("before").isNull() | ~F.col("value").eqNullSafe(F.col("before.value")))
-    numbered = with_running(changes, SERIES_KEY, ["valid_from"], {"version": running_sum(F.lit(1))}, split=split)
-    closed = with_running(numbered, SERIES_KEY, ["age"], {"after": previous_row("valid_from")}, split=split)
-    return closed.select(
+    return with_running(changes, *along, {"version": running_sum(F.lit(1)), "after": next_row("valid_from")}).select(
         *SERIES_KEY,
         F.col("version").cast("int"),
         "value",
@@ -37,11 +36,11 @@ def revision_history(loads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
     )
 
 
-def restatements(loads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def restatements(loads: DataFrame, block_seconds: int = DAY, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Count each price load's new, restated and unchanged bars, and give the first date that it affects."""
     bars = loads.select(*SERIES_KEY, *LOAD_ORDER, *BAR_FIELDS).distinct()
-    split = has_hot_group(loads, SERIES_KEY, max_group_rows)
-    paired = with_running(bars, SERIES_KEY, LOAD_ORDER, {"before": previous_row(*BAR_FIELDS)}, split=split)
+    block = time_blocks(loads, SERIES_KEY, LOAD_ORDER, block_seconds, block_rows)
+    paired = with_running(bars, SERIES_KEY, LOAD_ORDER, block, {"before": previous_row(*BAR_FIELDS)})
     is_new, is_same = F.col("before").isNull(), F.col("before").eqNullSafe(F.struct(*BAR_FIELDS))
     return paired.groupBy("load_id", "symbol").agg(
         F.count_if(is_new).alias("new_count"),
@@ -51,6 +50,32 @@ def restatements(loads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Data
     )
 
 
+def rebase_adjusted(loads: DataFrame) -> DataFrame:
+    """Put each symbol's adjusted closes on the dividend basis of its last bar, whenever they were downloaded.
+
+    A load's factors, adjusted close over close, all have the basis of its own day, so only their ratios can be
+    compared across loads. Each date is linked to the next through the newest load that has a factor for both,
+    ``link_load_id``, or by 1 if none has. The links are multiplied up backwards from the last date's factor.
+    """
+    factor = F.when((F.col("adj_close") > 0) & (F.col("close") > 0), F.col("adj_close") / F.col("close"))
+    bars = loads.select(*SERIES_KEY, *LOAD_ORDER, "close", "adj_close", factor.alias("factor")).distinct()
+    days = current_rows(bars).dropna(subset="factor").withColumn("next_date", F.lead("date").over(by_date()))
+
+    factors = bars.dropna(subset="factor")
+    earlier = join_lookup(factors, days.select(*SERIES_KEY, "next_date"), SERIES_KEY)
+    later = factors.select("load_id", "symbol", F.col("date").alias("next_date"), F.col("factor").alias("next_factor"))
+    link = F.struct(*LOAD_ORDER, (F.col("factor") / F.col("next_factor")).alias("ratio"))
+    links = earlier.join(later, ["load_id", "symbol", "next_date"]).groupBy(*SERIES_KEY).agg(F.max(link).alias("link"))
+
+    step = F.when(F.col("next_date").isNull(), F.col("factor")).otherwise(F.coalesce("link.ratio", F.lit(1.0)))
+    rebased = F.product(step).over(Window.partitionBy("symbol").orderBy(F.desc("date"))).alias("rebased_factor")
+    return (
+        days.join(links, list(SERIES_KEY), "left")
+        .select(*SERIES_KEY, "close", "adj_close", F.col("link.load_id").alias("link_load_id"), rebased)
+        .withColumn("rebased_close", F.col("close") * F.col("rebased_factor"))
+    )
+
+
 def first_releases(loads: DataFrame) -> DataFrame:
     """Each figure that ever had a value: the day it was ``released_on``, that ``first_value`` and the current."""
     version = F.struct(*LOAD_ORDER, "value")
@@ -88,7 +113,7 @@ def release_schedule(loads: DataFrame) -> DataFrame:
     ``days_overdue`` counts up to the last day on which any series was loaded, and shows a feed that has
     stopped. It is null for a series with a single release.
     """
-    today = F.lit(loads.agg(F.max(utc_date("ingested_at"))).first()[0])
+    today = F.lit(last_load_day(loads))
     waited = F.datediff("released_on", F.lag("released_on").over(Window.partitionBy("symbol").orderBy("released_on")))
     due = F.date_add("last_release", "usual_gap_days")
     return (
@@ -100,23 +125,19 @@ def release_schedule(loads: DataFrame) -> DataFrame:
     )
 
 
-def _known_on() -> Column:
-    return F.greatest("date", utc_date("ingested_at"))
-
-
-def last_known_day(loads: DataFrame) -> dt.date | None:
-    """The last day on which the loads add to what is known."""
-    return loads.agg(F.max(_known_on())).first()[0]
+def last_load_day(loads: DataFrame) -> dt.date | None:
+    """The last UTC day on which anything was loaded."""
+    return loads.agg(F.max(utc_date("ingested_at"))).first()[0]
 
 
 def daily_versions(loads: DataFrame) -> DataFrame:
     """Each figure's value at the end of every day, ``known_on``, on which it was loaded or came due."""
-    dated = loads.withColumn("known_on", _known_on())
+    dated = loads.withColumn("known_on", F.greatest("date", utc_date("ingested_at")))
     return latest_per_key(dated, [*SERIES_KEY, "known_on"], LOAD_ORDER).select(*SERIES_KEY, "known_on", "value")
 
 
-def latest_known(versions: DataFrame, until: dt.date | None) -> DataFrame:
-    """For each symbol and ``day`` up to ``until``: the ``date`` and ``value`` of its latest known figure.
+def latest_known(versions: DataFrame) -> DataFrame:
+    """Each symbol's ``latest`` known figure, a struct with its date and value, ``since`` each day that may change it.
 
     That is a running maximum over the versions in the order in which they became known, except that a
     withdrawal uncovers an older figure. The few versions that are withdrawn later are therefore kept
@@ -139,30 +160,23 @@ def latest_known(versions: DataFrame, until: dt.date | None) -> DataFrame:
         .agg(F.max(F.when(lasts, version)).alias("lasting"), F.max(F.when(~lasts, version)).alias("passing"))
     )
     timeline = Window.partitionBy("symbol").orderBy("since")
-    spans = events.select(
-        "symbol",
-        "since",
-        F.least(F.date_sub(F.lead("since").over(timeline), 1), F.lit(until).cast("date")).alias("through"),
-        F.greatest(F.max("lasting").over(timeline), "passing").alias("latest"),
-    )
-    return spans.where(F.col("since") <= F.col("through")).select(
-        "symbol", F.explode(F.sequence("since", "through")).alias("day"), "latest.date", "latest.value"
-    )
+    return events.select("symbol", "since", F.greatest(F.max("lasting").over(timeline), "passing").alias("latest"))
 
 
 def point_in_time_panel(bars: DataFrame, loads: DataFrame, symbols: Sequence[str] = tuple(PANEL_RULES)) -> DataFrame:
     """Every daily price beside the indicator figures known by the end of its day, free of hindsight.
 
-    The as-of lookup is done once per calendar day, so the bars need no sort and no further shuffle.
+    The as-of lookup is done once for each date that has bars, however far the figures' own dates reach.
     """
-    chosen = loads.where(F.col("symbol").isin(list(symbols)))
-    last_day = last_known_day(chosen)
+    changes = latest_known(daily_versions(loads.where(F.col("symbol").isin(list(symbols)))))
+    days = bars.select(F.col("date").alias("since")).distinct().withColumn("symbol", F.explode(F.lit(list(symbols))))
+    known = F.last("change", ignorenulls=True).over(Window.partitionBy("symbol").orderBy("since"))
     per_day = (
-        latest_known(daily_versions(chosen), last_day)
-        .groupBy(F.col("day").alias("date"))
+        changes.select("symbol", "since", F.struct("latest.value").alias("change"))
+        .unionByName(days, allowMissingColumns=True)
+        .withColumn("value", known["value"])
+        .where(F.col("change").isNull())
+        .groupBy(F.col("since").alias("date"))
         .agg(*(F.max(F.when(F.col("symbol") == name, F.col("value"))).alias(name) for name in symbols))
     )
-    lookups = bars.select(
-        "symbol", F.col("date").alias("traded_on"), "adj_close", F.least("date", F.lit(last_day)).alias("date")
-    )
-    return join_by_date(lookups, per_day).drop("date").withColumnRenamed("traded_on", "date")
+    return join_lookup(bars.select(*SERIES_KEY, "adj_close"), per_day, ["date"], "left")

@@ -14,7 +14,7 @@ from marketloom.analytics.relations import VOLATILITY_GAUGE
 from marketloom.functions.dates import as_date, month_start
 from marketloom.functions.numbers import clamp
 from marketloom.models.linear import pooled_prediction
-from marketloom.operators.joins import join_by_date
+from marketloom.operators.joins import join_by_month
 from marketloom.operators.returns import daily_returns
 from marketloom.operators.series import by_date, month_before, monthly_summary
 from marketloom.session import cut_lineage
@@ -84,7 +84,7 @@ def forecast_volatility(
         .withColumns({"excess": _log_ratio("actual", "long_run"), "last_excess": _log_ratio("previous", "long_run")})
     )
     features = ["last_excess", "gauge_mean", "gauge_last"]
-    examples = cut_lineage(join_by_date(months, gauge).fillna(0.0, features))
+    examples = cut_lineage(join_by_month(months, gauge).fillna(0.0, features))
     is_test = F.col("date") >= as_date(test_from)
     excess = pooled_prediction(examples.where(~is_test), features, "excess")
     forecast = F.col("long_run") * F.exp(clamp(excess, MAX_LOG_RATIO))

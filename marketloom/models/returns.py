@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketloom.analytics.relations import LEVEL_INDICATORS
 from marketloom.functions.dates import as_date
 from marketloom.models.linear import fit_ridge
-from marketloom.operators.joins import join_by_date
+from marketloom.operators.joins import join_by_month
 from marketloom.operators.returns import known_monthly_returns
 from marketloom.operators.series import month_before, monthly_means
 from marketloom.session import cut_lineage
@@ -28,7 +28,7 @@ def indicator_sensitivities(
 
     Each coefficient is named after its indicator. Only months that have all of them are used.
     """
-    examples = join_by_date(known_monthly_returns(bars), monthly_means(indicators, symbols), "inner")
+    examples = join_by_month(known_monthly_returns(bars), monthly_means(indicators, symbols), "inner")
     models = fit_ridge(examples, symbols, "market_return", ["symbol"], penalty)
     return models.where(F.col("example_count") >= min_months).select(
         "symbol",
@@ -56,7 +56,7 @@ def direction_scores(
     last_means = monthly_means(indicators, symbols).withColumn("date", F.add_months("date", 1))
     features = ["last_return", *symbols]
     examples = cut_lineage(
-        join_by_date(returns, last_means, "inner")
+        join_by_month(returns, last_means, "inner")
         .dropna(subset=features)
         .select(
             "symbol",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import spread
 from marketloom.models.profiles import MIN_RETURNS
-from marketloom.operators.ordered import running_sum, with_running
+from marketloom.operators.ordered import running_sum, value_blocks, with_running
 from marketloom.operators.returns import daily_returns
 from marketloom.session import cut_lineage
 
@@ -56,8 +56,8 @@ def risk_clusters(bars: DataFrame, clusters: int = 4, min_returns: int = MIN_RET
     if not count:
         return measures.select("symbol", *_MEASURES, F.lit(0).alias("cluster"))
     one_market = _standardized(measures).withColumn("market", F.lit(0))
-    rank = {"rank": running_sum(F.lit(1))}
-    points = cut_lineage(with_running(one_market, ["market"], ["volatility", "symbol"], rank, split=True))
+    block, rank = value_blocks("volatility"), {"rank": running_sum(F.lit(1))}
+    points = cut_lineage(with_running(one_market, ["market"], ["volatility", "symbol"], block, rank))
 
     mean_point = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_MEASURES)))).alias("mean")
     assignment = F.floor(clusters * (F.col("rank") - 1) / count).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import calendar_parts, month_start
 from marketloom.functions.nested import lookup, quoted
 from marketloom.operators.bars import BAR_FIELDS
-from marketloom.operators.joins import join_by_date, join_lookup
+from marketloom.operators.joins import join_by_month, join_lookup
 from marketloom.operators.returns import monthly_returns
 from marketloom.operators.series import tagged_union, yoy_where
 from marketloom.operators.versions import SERIES_KEY, latest_per_key
@@ -44,18 +44,22 @@ def merge_feeds(*feeds: DataFrame) -> DataFrame:
 
 
 def indicator_series(
-    indicators: DataFrame, catalog: DataFrame | None = None, fixed_rules: Mapping[str, str] | None = None
+    indicators: DataFrame,
+    catalog: DataFrame | None = None,
+    fixed_rules: Mapping[str, str] | None = None,
+    keep_unlisted: bool = False,
 ) -> DataFrame:
     """The indicator fact: the current values of every series that has a treatment.
 
     A series takes its treatment from ``fixed_rules`` if it is named there, else from the catalogue's
     ``fact_rule``. ``yoy`` replaces an index by its percent change over twelve rows of the same ``geo``.
+    With ``keep_unlisted``, series that have no treatment stay too, as levels.
     """
     if catalog is None and not fixed_rules:
         raise ValueError("the indicator fact needs a catalogue or fixed rules")
     rows = indicators.select(*INDICATOR_COLUMNS)
     rule = lookup(fixed_rules or {}, "symbol")
-    is_treated = F.col("symbol").isin(list(fixed_rules or {}))
+    is_treated = F.lit(keep_unlisted) | F.col("symbol").isin(list(fixed_rules or {}))
     if catalog is not None:
         listed = catalog.select("symbol", F.coalesce("fact_rule", F.lit("level")).alias("fact_rule"))
         rows = rows.join(listed, "symbol", "left")
@@ -96,6 +100,6 @@ def monthly_panel(prices: DataFrame, indicators: DataFrame, rules: Mapping[str,
     """
     wide = monthly_indicators(indicators, rules)
     figures = [quoted(name) for name in wide.columns if name != "date"]
-    return join_by_date(monthly_returns(prices), wide).select(
+    return join_by_month(monthly_returns(prices), wide).select(
         "date", "symbol", "adj_close", "market_return", *figures, "year", "month"
     )

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_by_date(rows: DataFrame, per_date: DataFrame, how: str = "left") -> DataFrame:
-    """Join on ``date`` to a table that has a fixed number of rows per day or per month.
+def join_by_month(rows: DataFrame, per_month: DataFrame, how: str = "left") -> DataFrame:
+    """Join on ``date`` to a table that has a fixed number of rows per month.
 
-    Such a table is bounded by the calendar, at 366 dates a year whatever the volume of data, so it
+    Such a table is bounded by the calendar, at twelve dates a year whatever the volume of data, so it
     is broadcast and ``rows`` are not shuffled on a key with so few values.
     """
-    return rows.join(F.broadcast(per_date), "date", how)
+    return rows.join(F.broadcast(per_month), "date", how)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.analytics import performance, relations, sketches
-from marketloom.analytics.revisions import point_in_time_panel, revision_history
+from marketloom.analytics.revisions import daily_versions, latest_known, point_in_time_panel, revision_history
 from marketloom.operators.trades import clean_trades
 from marketloom.queries import intraday
 from tests.builders import ARRIVED_TRADES, PRICES, SERIES, SERIES_LOADS, day, instant, month, price_path
@@ -46,6 +46,19 @@ def test_a_withdrawn_figure_uncovers_the_one_before_it(rows):
     assert point_in_time_panel(bars, loads, ["ABSENT"]).count() == 9
 
 
+def test_a_figure_dated_far_ahead_adds_one_row_to_the_lookup_and_not_a_calendar(rows):
+    loads = rows(SERIES_LOADS, ("RATE", month(1), 1.0, "2025-01-02", 1), ("RATE", "9999-12-01", 9.0, "2025-01-02", 1))
+    assert latest_known(daily_versions(loads)).count() == 2
+    assert_rows(point_in_time_panel(rows(PRICES, ("A", "2025-06-01", 1)), loads, ["RATE"]).select("RATE"), [(1.0,)])
+
+
+def test_a_cash_fund_has_a_finite_beta_and_correlation(rows):
+    market = price_path(performance.MARKET_INDEX, np.random.default_rng(0).normal(0, 0.01, 199))
+    fund = [("CASH", date, 100 * 1.0002**n) for n, (_, date, _) in enumerate(market)]
+    found = performance.rolling_beta(rows(PRICES, *market, *fund)).where("symbol = 'CASH'").toPandas()
+    assert len(found) == 140 and (found.beta.abs() < 1e-9).all() and (found.correlation.abs() < 1).all()
+
+
 def test_a_drawdown_runs_from_the_last_peak_to_the_first_trough(rows):
     paths = {"FALLS": [10, 8, 10, 5, 7, 5, 10], "RISES": [1, 1, 2], "SINKS": [4, 0, 3]}
     bars = rows(PRICES, *((s, month(n), price) for s, path in paths.items() for n, price in enumerate(path, start=1)))

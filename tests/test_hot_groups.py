@@ -5,25 +5,27 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketloom.analytics.intraday import price_spikes, running_vwap
+from marketloom.analytics.intraday import running_vwap
 from marketloom.analytics.quality import audit_log
-from marketloom.analytics.relations import returns_by_regime
 from marketloom.analytics.revisions import restatements, revision_history
 from marketloom.operators.components import connected_components
 from marketloom.operators.joins import join_lookup
 from marketloom.operators.ordered import (
     exact_median,
-    has_hot_group,
+    next_row,
+    number_blocks,
     previous_row,
     running_max,
     running_min,
     running_sum,
     with_running,
 )
-from marketloom.queries import intraday_sql, models, prices_sql, quality, quality_sql, relations_sql, series_sql
+from marketloom.queries import intraday_sql, models, prices_sql, quality, quality_sql, series_sql
 from marketloom.session import session_settings
+from tests.builders import TRADES, clock
 from tests.compare import assert_matches_sql, assert_rows, plan_of
 
 
@@ -43,46 +45,45 @@ def skewed(rows):
     return rows("key string, n int, value double", *zip(keys, range(len(keys)), values))
 
 
-def test_a_group_is_hot_when_it_exceeds_the_limit(skewed):
-    assert has_hot_group(skewed, ["key"], 199)
-    assert not has_hot_group(skewed, ["key"], 200)
-
-
 def test_running_values_are_carried_across_blocks(skewed):
     value = F.col("value")
     measures = {"sum": running_sum(value), "max": running_max(value), "min": running_min(value)}
-    measures["before"] = previous_row("value")
-    split, plain = (with_running(skewed, ["key"], ["n"], measures, split=split) for split in (True, False))
+    measures |= {"before": previous_row("value"), "after": next_row("value")}
+    whole_group = Window.partitionBy("key").orderBy("n")
+    plain = skewed.withColumns({name: m.within(m.column, whole_group) for name, m in measures.items()})
+    split = with_running(skewed, ["key"], ["n"], number_blocks("n", 25), measures)
     assert_rows(split, plain)
     assert split.where(F.col("key") == "hot").select(F.spark_partition_id()).distinct().count() > 1
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_medians_are_exact(skewed, split):
-    groups = {}
-    for key, _, value in skewed.dropna(subset="value").collect():
+def test_trades_on_one_instant_are_split_too_and_nothing_is_checkpointed(rows):
+    times = ["10:00:01"] + ["10:00:00.5"] * 60 + ["10:00:00"]
+    trades = rows(TRADES, *((n, "A", clock(time), 1, 1) for n, time in enumerate(times)))
+    report = running_vwap(trades, block_rows=10)
+    assert "ExistingRDD" not in plan_of(report)
+    assert_rows(report.select("trade_id", "day_volume"), [(0, 62), *((n, n + 1) for n in range(1, 61)), (61, 1)])
+    assert len({row[0] for row in report.select(F.spark_partition_id(), "vwap").collect()}) > 3
+
+
+def test_medians_are_exact(skewed):
+    groups, close_together = {}, skewed.withColumn("value", F.col("value") - 12 + F.col("n") % 3 * 1e-6)
+    for key, _, value in close_together.dropna(subset="value").collect():
         groups.setdefault(key, []).append(value)
     expected = [(key, len(v), min(v), max(v), statistics.median(v)) for key, v in groups.items()]
-    assert_rows(exact_median(skewed, ["key"], "value", split=split), expected)
+    assert_rows(exact_median(close_together, ["key"], "value"), expected)
 
 
 @pytest.mark.parametrize(
-    "report, table, statement",
+    "report, table, statement, blocks",
     [
-        pytest.param(running_vwap, "trades", intraday_sql.RUNNING_VWAP, id="running_vwap"),
-        pytest.param(price_spikes, "trades", quality_sql.PRICE_SPIKES, id="price_spikes"),
-        pytest.param(audit_log, "trade_messages", quality_sql.LOG_AUDIT, id="audit_log"),
-        pytest.param(restatements, "daily_bars", prices_sql.RESTATEMENTS, id="restatements"),
-        pytest.param(revision_history, "indicator_values", series_sql.REVISION_HISTORY, id="revision_history"),
+        pytest.param(running_vwap, "trades", intraday_sql.RUNNING_VWAP, "block_rows", id="running_vwap"),
+        pytest.param(audit_log, "trade_messages", quality_sql.LOG_AUDIT, "block_rows", id="audit_log"),
+        pytest.param(restatements, "daily_bars", prices_sql.RESTATEMENTS, "block_rows", id="restatements"),
+        pytest.param(revision_history, "indicator_values", series_sql.REVISION_HISTORY, "block_seconds", id="revisions"),
     ],
 )
-def test_reports_stay_exact_when_their_groups_are_split(archive, report, table, statement):
-    assert_matches_sql(report(archive.read(table), max_group_rows=1), archive.folder, statement)
-
-
-def test_regime_medians_stay_exact_when_their_groups_are_split(archive):
-    tables = archive.read("daily_bars"), archive.current_indicators(), archive.read("instruments")
-    assert_matches_sql(returns_by_regime(*tables, max_group_rows=1), archive.folder, relations_sql.REGIME_SUMMARY)
+def test_reports_stay_exact_with_the_smallest_blocks(archive, report, table, statement, blocks):
+    assert_matches_sql(report(archive.read(table), **{blocks: 1}), archive.folder, statement)
 
 
 @pytest.fixture
@@ -111,7 +112,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark, no_
     "query, spread_by",
     [
         (models.correlated_peers, r"peer_group#\w+, low#\w+, high#"),
-        (models.approx_similar_instruments, r"cell#\w+, tile#"),
+        (models.approx_similar_instruments, r"symbol#\w+, other#"),
         (quality.missing_months, r"symbol#\w+, date#"),
     ],
 )
