@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from marketloom.models.profiles import MIN_RETURNS, in_tiles, return_profiles, shared_calendar, to_matrix, varying
 from marketloom.session import cut_lineage
 
-# Bounds the broadcast basis and each task's sum at 32 MB. Up to 2,000 days, one pass is exact.
-MAX_BASIS_ENTRIES = 4_000_000
+# The broadcast basis and each task's sum have this many numbers per day: under 200 kB for a year of history.
+BASIS_WIDTH = 64
 _BANDS = 16
 _TOLERANCE = 1e-11
 _MAX_PASSES = 200
@@ -55,13 +55,11 @@ def _day_sums(profiles: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> t
     return sums[:, :-2], sums[:, -2], sums[:, -1].sum()
 
 
-def principal_factor(
-    bars: DataFrame, min_returns: int = MIN_RETURNS, max_basis_entries: int = MAX_BASIS_ENTRIES
-) -> DataFrame:
+def principal_factor(bars: DataFrame, min_returns: int = MIN_RETURNS, basis_width: int = BASIS_WIDTH) -> DataFrame:
     """Each instrument's ``loading`` on the common factor, and the ``explained_share`` of all variation.
 
     Returns are standardised per symbol and are 0 on missing days. The loadings have unit length and a
-    positive sum. A history too long for a full basis is handled by subspace iteration.
+    positive sum. The factor is found by subspace iteration on a thin basis.
     """
     profiles = cut_lineage(varying(return_profiles(bars, min_returns)))
     calendar = shared_calendar(profiles)
@@ -69,8 +67,7 @@ def principal_factor(
     if not days:
         return bars.sparkSession.createDataFrame([], _LOADINGS)
 
-    width = max(1, max_basis_entries // days)
-    basis = np.eye(days) if width >= days else np.linalg.qr(np.random.default_rng(0).normal(size=(days, width))).Q
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(days, basis_width))).Q
     for _ in range(_MAX_PASSES):
         image, day_totals, energy = _day_sums(profiles, calendar, basis)
         strengths, directions = np.linalg.eigh(basis.T @ image)

@@ -1,146 +1,113 @@
 """Approximate nearest neighbours by return profile, across the whole market.
 
-K-means divides the market into cells, and a symbol is compared only with the members of the cells that
-look most like it. How many cells that takes depends on the data, so it is measured: a fixed sample is
-searched exhaustively, and all symbols then probe as many cells as the sample needed to reach the
-wanted recall. Reported similarities are always exact.
+A profile's *signature* tells on which side of many random hyperplanes it lies, so similar profiles agree in most
+bits (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). The market is sorted many
+times, each time by other bits, and a symbol's signature is compared with those next to it. Sorted runs have no
+crowded bucket, however alike the symbols are. The number of sorts, and so of comparisons per symbol, grows with
+the square root of the market.
+
+The best matches, and their own best matches, are a symbol's few candidates. Only for those are return histories
+joined, and reported similarities are always exact.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.models.profiles import (
     MIN_RETURNS,
-    TILE_SYMBOLS,
-    best_in_tile,
+    SCORE_DECIMALS,
     best_overall,
     in_tiles,
     return_profiles,
-    shared_calendar,
     to_matrix,
 )
 from marketloom.operators.joins import join_lookup
 from marketloom.session import cut_lineage
 
-# Bounds the broadcast centres. Beyond it cells grow instead, and are searched in several tiles.
-MAX_CELLS = 4096
-CALIBRATION_SYMBOLS = 400
-_TRAINING_SYMBOLS_PER_CELL = 200
+SIGNATURE_BITS = 2048
+REACH = 8
+"""A symbol is compared with this many on either side of it in each sort."""
 
+_KEY_BITS = 60
+_RUN_SYMBOLS = 4096
+_SHORTLIST_PER_PLACE = 4
 
-def _unit_rows(profiles: pd.DataFrame, calendar: np.ndarray | None = None) -> np.ndarray:
-    matrix = to_matrix(profiles, calendar)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
+def count_sorts(symbols: int, effort: float = 1.0) -> int:
+    """How often a market of so many symbols is sorted."""
+    return max(1, math.ceil(effort * math.sqrt(symbols)))
 
-def _train_cells(profiles: DataFrame, symbols: int, cells: int) -> Broadcast:
-    """Learn the cells' centres and share them, with the calendar that they are laid out on."""
-    calendar = shared_calendar(profiles)
 
-    def as_points(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for tile in in_tiles(batches):
-            yield pd.DataFrame({"point": list(_unit_rows(tile, calendar))})
-
-    training = profiles.sample(min(1.0, cells * _TRAINING_SYMBOLS_PER_CELL / symbols), seed=0)
-    points = training.mapInPandas(as_points, "point array<double>").select(array_to_vector("point").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=10, seed=0).fit(cut_lineage(points))
-    return profiles.sparkSession.sparkContext.broadcast((calendar, np.array(model.clusterCenters())))
-
-
-def _place(profiles: DataFrame, index: Broadcast, probes: int) -> DataFrame:
-    """Add each profile's ``home``, the nearest cell, and ``probes``, the cells of highest mean similarity."""
-
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        calendar, centres = index.value
-        for tile in in_tiles(batches):
-            similarity = _unit_rows(tile, calendar) @ centres.T
-            home = (2 * similarity - (centres**2).sum(axis=1)).argmax(axis=1)
-            yield tile.assign(home=home, probes=list(np.argsort(-similarity, axis=1)[:, :probes]))
-
-    return cut_lineage(profiles.mapInPandas(placed, f"{profiles.schema.toDDL()}, home bigint, probes array<bigint>"))
-
-
-def _search(askers: DataFrame, members: DataFrame, places: int, tile_symbols: int) -> DataFrame:
-    """Each asker's best matches among the members of the cells that it probes.
-
-    A cell that is large, or that much of the market probes, is cut into tiles along both sides.
-    """
-    profile = ["symbol", "days", "returns"]
-    asking = askers.select(*profile, F.explode("probes").alias("cell"), F.lit(True).alias("asks"))
-    rows = asking.union(members.select(*profile, "home", F.lit(False)))
-    asks = F.col("asks")
-    sizes = rows.groupBy("cell").agg(
-        F.ceil(F.count_if(asks) / tile_symbols).alias("asker_blocks"),
-        F.ceil(F.count_if(~asks) / tile_symbols).alias("member_blocks"),
-    )
-    own = F.pmod(F.xxhash64("symbol"), F.when(asks, F.col("asker_blocks")).otherwise(F.col("member_blocks")))
-    opposite = F.when(asks, F.col("member_blocks")).otherwise(F.col("asker_blocks"))
-
-    def closest(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("symbol")
-        points, is_asker = _unit_rows(tile), tile["asks"].to_numpy()
-        names = pd.factorize(tile["symbol"])[0]
-        scores = points[is_asker] @ points[~is_asker].T
-        scores[names[is_asker, None] == names[~is_asker]] = np.nan
-        return best_in_tile(scores, tile["symbol"][is_asker], tile["symbol"][~is_asker], places)
-
-    candidates = (
-        join_lookup(rows, sizes.where(F.least("asker_blocks", "member_blocks") > 0), ["cell"])
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), opposite - 1)))
-        .withColumn("tile", F.when(asks, F.array(own, "partner")).otherwise(F.array("partner", own)))
-        .groupBy("cell", "tile")
-        .applyInPandas(closest, "symbol string, other string, score double")
-    )
-    return best_overall(candidates, places)
-
-
-def _probes_needed(profiles: DataFrame, index: Broadcast, places: int, recall: float, tile_symbols: int) -> int:
-    """How far down its list of cells a sampled symbol finds the wanted share of its true neighbours."""
-    members = _place(profiles, index, 1)
-    sample = profiles.orderBy(F.xxhash64("symbol"), "symbol").limit(CALIBRATION_SYMBOLS)
-    askers = _place(sample, index, MAX_CELLS)
-    depths = (
-        _search(askers, members, places, tile_symbols)
-        .join(askers.select("symbol", "probes"), "symbol")
-        .join(members.select(F.col("symbol").alias("other"), "home"), "other")
-        .select(F.array_position("probes", F.col("home")).alias("depth"))
+def candidate_pairs(profiles: DataFrame, places: int, effort: float = 1.0) -> DataFrame:
+    """For each ``symbol``, the ``other`` symbols that are worth an exact comparison: a bounded number of them."""
+    symbols, reach = profiles.count(), max(REACH, places)
+    signed = profiles.mapInPandas(
+        partial(_sign, sorts=count_sorts(symbols, effort)), "symbol string, signature binary, keys array<bigint>"
     )
-    return math.ceil(depths.agg(F.percentile("depth", recall)).first()[0])
+    # A sort is cut into runs by its keys' first bits, so that it spreads over tasks in a large market.
+    run = F.shiftright("key", _KEY_BITS - (symbols // _RUN_SYMBOLS).bit_length()).alias("run")
+    keyed = signed.select("symbol", "signature", F.posexplode("keys").alias("sort", "key")).select("*", run)
+    ordered = keyed.repartition("sort", "run").sortWithinPartitions("sort", "key", "symbol")
+    met = ordered.mapInPandas(partial(_compare_adjacent, reach=reach), "symbol string, other string, score bigint")
+    shortlist = cut_lineage(best_overall(met.distinct(), _SHORTLIST_PER_PLACE * places))
+
+    closest = shortlist.where(F.col("place") <= places).select("symbol", "other")
+    onward = join_lookup(closest.toDF("symbol", "via"), closest.toDF("via", "other"), ["via"]).drop("via")
+    return shortlist.select("symbol", "other").union(onward).where("symbol != other").distinct()
 
 
 def similar_instruments(
-    bars: DataFrame,
-    places: int = 5,
-    recall: float = 0.92,
-    min_returns: int = MIN_RETURNS,
-    cell_symbols: int = TILE_SYMBOLS,
+    bars: DataFrame, places: int = 5, effort: float = 1.0, min_returns: int = MIN_RETURNS
 ) -> DataFrame:
     """Each instrument's closest substitutes, by the cosine of daily returns that are 0 on missing days.
 
-    About the share ``recall`` of the true neighbours is found. A market that fits one cell is searched
-    exactly, as is any symbol whose probed cells hold too few others.
+    More ``effort`` means more sorts, and finds more of the true neighbours where similarities are weak.
     """
     moving = F.exists("returns", lambda daily_return: daily_return != 0)
     profiles = cut_lineage(return_profiles(bars, min_returns).where(moving))
-    symbols = profiles.count()
-    cells = min(math.ceil(symbols / cell_symbols), MAX_CELLS)
-    undivided = profiles.withColumns({"home": F.lit(0), "probes": F.array(F.lit(0))})
-    if cells <= 1:
-        found = _search(undivided, undivided, places, cell_symbols)
-    else:
-        index = _train_cells(profiles, symbols, cells)
-        placed = _place(profiles, index, _probes_needed(profiles, index, places, recall, cell_symbols))
-        found = cut_lineage(_search(placed, placed, places, cell_symbols))
-        served = found.where(F.col("place") == min(places, symbols - 1)).select("symbol")
-        short = undivided.join(served, "symbol", "left_anti")
-        if not short.isEmpty():
-            found = found.join(served, "symbol").unionByName(_search(short, undivided, places, cell_symbols))
+    histories = profiles.select(F.col("symbol").alias("other"), F.struct(*profiles.columns).alias("history"))
+    wanted = join_lookup(candidate_pairs(profiles, places, effort), histories, ["other"])
+    gathered = wanted.select("symbol", "history").groupBy("symbol").cogroup(profiles.groupBy("symbol"))
+    found = best_overall(gathered.applyInPandas(_cosines, "symbol string, other string, score double"), places)
     return found.select("symbol", "place", F.col("other").alias("neighbor"), F.col("score").alias("similarity"))
+
+
+def _sign(batches: Iterator[pd.DataFrame], sorts: int) -> Iterator[pd.DataFrame]:
+    """Each day seeds its own coordinates of the hyperplanes, so all tasks use the same without sharing them."""
+    key_bits = [np.random.default_rng([0, sort]).choice(SIGNATURE_BITS, _KEY_BITS, False) for sort in range(sorts)]
+    for tile in in_tiles(batches):
+        days = np.unique(np.concatenate(tile["days"].to_list())).astype(np.int64)
+        planes = np.stack([np.random.default_rng([1, day % 2**32]).normal(size=SIGNATURE_BITS) for day in days])
+        sides = to_matrix(tile, days) @ planes > 0
+        keys = np.column_stack([sides[:, bits] @ (1 << np.arange(_KEY_BITS)) for bits in key_bits])
+        yield tile[["symbol"]].assign(signature=list(map(bytes, np.packbits(sides, axis=1))), keys=list(keys))
+
+
+def _compare_adjacent(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[pd.DataFrame]:
+    """Score each row, in both directions, against the ``reach`` rows before it in its run, by agreeing bits."""
+    carried = None
+    for batch in batches:
+        rows = pd.concat([carried, batch], ignore_index=True)
+        words = np.frombuffer(b"".join(rows["signature"]), np.uint64).reshape(len(rows), -1)
+        names, runs = rows["symbol"].to_numpy(), rows[["sort", "run"]].to_numpy()
+        for back in range(1, reach + 1):
+            here = np.arange(max(back, len(rows) - len(batch)), len(rows))
+            here = here[(runs[here] == runs[here - back]).all(axis=1)]
+            agreeing = np.bitwise_count(~(words[here] ^ words[here - back])).sum(axis=1, dtype=np.int64)
+            for one, other in (here, here - back), (here - back, here):
+                yield pd.DataFrame({"symbol": names[one], "other": names[other], "score": agreeing})
+        carried = rows.tail(reach)
+
+
+def _cosines(candidates: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+    profiles = pd.DataFrame([own.iloc[0].to_dict(), *candidates["history"]])
+    matrix = to_matrix(profiles)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    scores = np.round(matrix[1:] @ matrix[0], SCORE_DECIMALS)
+    return pd.DataFrame({"symbol": own["symbol"].iloc[0], "other": profiles["symbol"][1:], "score": scores})

@@ -12,17 +12,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.analytics.revisions import daily_versions, last_known_day, latest_known
+from marketloom.analytics.revisions import daily_versions, last_load_day, latest_known
 from marketloom.functions.dates import as_date, month_number, month_start
 from marketloom.functions.numbers import clamp
 from marketloom.models.forecasts import MAX_STEP
 from marketloom.models.linear import fit_ridge, prediction
 from marketloom.operators.joins import join_lookup
-from marketloom.operators.versions import SERIES_KEY
+from marketloom.operators.versions import LOAD_ORDER, SERIES_KEY, latest_per_key
 from marketloom.session import cut_lineage
 
 TARGET_CONCEPTS = ("production", "inflation")
 SIGNAL_CONCEPTS = ("volatility", "bond_yield", "policy_rate", "sentiment", "employment")
+GAUGE_CONCEPTS = ("power_use", "road_freight", "shelf_prices", "grocery_prices", "shop_visits")
 
 # A month gives about thirty nearly equal examples, so the penalty is on that scale.
 _PENALTY = 100.0
@@ -76,27 +77,34 @@ def _step(change: Column) -> Column:
     return clamp(change / F.col("scale"), MAX_STEP)
 
 
-def _open_months(vintages: DataFrame, until: dt.date | None, max_horizon: int) -> DataFrame:
-    """One row per series, ``day`` and unpublished month, with the last published level and change."""
+def _open_months(vintages: DataFrame, until: dt.date | None) -> DataFrame:
+    """One row per series, ``day`` up to ``until`` and unpublished month, with the last published level and change."""
     figure = F.when(F.col("level").isNotNull(), F.struct(F.col("level").alias("previous"), "change"))
-    behind = month_number("day") - month_number("date")
+    superseded = F.lead("since").over(Window.partitionBy("symbol").orderBy("since"))
+    behind = month_number("day") - month_number("latest.date")
     return (
-        latest_known(vintages.select(*SERIES_KEY, "known_on", figure.alias("value")), until)
-        .where(behind.between(1, max_horizon))
+        latest_known(vintages.select(*SERIES_KEY, "known_on", figure.alias("value")))
+        .withColumn("through", F.least(F.date_sub(superseded, 1), F.lit(until).cast("date")))
+        .where(F.col("since") <= F.col("through"))
+        .withColumn("day", F.explode(F.sequence("since", "through")))
+        .where(behind >= 1)
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), behind)))
-        .select("symbol", "day", F.add_months("date", "horizon").alias("date"), "horizon", "value.*")
+        .withColumns({"date": F.add_months("latest.date", "horizon"), "months_behind": behind})
+        .select("symbol", "day", "date", "horizon", "months_behind", "latest.value.*")
     )
 
 
-def _regional_steps(vintages: DataFrame, signals: Sequence[str], max_horizon: int) -> DataFrame:
-    """Per region, month and ``day`` on which that month can be open: each signal's step as known then."""
+def _regional_steps(vintages: DataFrame, signals: Sequence[str], asked: DataFrame) -> DataFrame:
+    """For each region, month and ``day`` that is ``asked`` about: each signal's step as known then."""
     stepped = vintages.withColumn("step", _step(F.col("change"))).withColumn("difference", _difference("step"))
     steps = _known_means(stepped, ["geo", "date"], {name: F.col("concept") == name for name in signals})
-    superseded = F.lead("known_on").over(Window.partitionBy("geo", "date").orderBy("known_on"))
+    known = F.last("steps", ignorenulls=True).over(Window.partitionBy("geo", "date").orderBy("day"))
     return (
-        steps.withColumn("through", F.date_sub(F.least(superseded, F.add_months("date", max_horizon)), 1))
-        .where(F.col("known_on") <= F.col("through"))
-        .select("geo", "date", F.explode(F.sequence("known_on", "through")).alias("day"), *signals)
+        steps.select("geo", "date", F.col("known_on").alias("day"), F.struct(*signals).alias("steps"))
+        .unionByName(asked.select("geo", "date", "day").distinct(), allowMissingColumns=True)
+        .withColumn("known", known)
+        .where(F.col("steps").isNull())
+        .select("geo", "date", "day", "known.*")
     )
 
 
@@ -106,15 +114,16 @@ def nowcast(
     test_from: str | dt.date,
     targets: Sequence[str] = TARGET_CONCEPTS,
     signals: Sequence[str] = SIGNAL_CONCEPTS,
-    max_horizon: int = 4,
+    stale_after: int = 4,
 ) -> DataFrame:
-    """For each target series and day ``as_of`` from ``test_from`` on, a ``forecast`` of every open month.
+    """For each target series and day ``as_of`` from ``test_from`` to the last load, a ``forecast`` of every open month.
 
     Open months run from the one after the last published figure, ``previous``, up to the running month;
-    ``horizon`` counts them. A series more than ``max_horizon`` months behind is taken to have ended. The
+    ``horizon`` counts them. A series more than ``stale_after`` months behind ``is_stale``, and may have ended. The
     features are the series' own last step and how far each signal of its region has moved since then.
-    ``actual`` is the figure as published later, if it has been, and ``scale`` the series' usual step.
-    Apart from ``actual``, a row depends on nothing that arrived after its day.
+    ``actual`` is the figure as published later, if it has been, and ``scale`` the series' usual step; a series
+    that took no step before the test repeats its last figure. Apart from ``actual``, a row depends on nothing
+    that arrived after its day.
     """
     test_from = as_date(test_from)
     is_used = F.col("geo").isNotNull() & F.col("concept").isin([*targets, *signals])
@@ -122,19 +131,19 @@ def nowcast(
     versions = daily_versions(join_lookup(loads, listed, ["symbol"], "left_semi"))
     vintages = cut_lineage(monthly_vintages(versions).join(listed, "symbol"))
     outcomes = _outcomes(vintages, test_from)
-    scales = outcomes.groupBy("symbol").agg(F.avg(F.abs("learnt_change")).alias("scale")).where("scale > 0")
+    scales = outcomes.groupBy("symbol").agg(F.nullifzero(F.avg(F.abs("learnt_change"))).alias("scale"))
 
     of_targets, of_signals = (vintages.where(F.col("concept").isin(list(kind))) for kind in (targets, signals))
-    steps = _regional_steps(of_signals.join(scales, "symbol"), signals, max_horizon)
+    # Spark estimates exploded rows by their size before the explosion; the hints keep them from a broadcast.
+    described = scales.join(listed, "symbol").hint("shuffle_hash")
+    open_months = cut_lineage(_open_months(of_targets, last_load_day(loads)).join(described, "symbol"))
+    steps = _regional_steps(of_signals.join(scales.dropna(), "symbol"), signals, open_months)
     since_published = Window.partitionBy("symbol", "day").orderBy("horizon")
     features = {"step": F.zeroifnull(_step(F.col("change")))}
     features |= {name: F.zeroifnull(F.sum(name).over(since_published)) for name in signals}
-    move = clamp((F.col("learnt_level") - F.col("previous")) / F.col("scale"), MAX_STEP * max_horizon)
-    # Spark estimates exploded rows by their size before the explosion; the hints keep them from a broadcast.
+    move = _step((F.col("learnt_level") - F.col("previous")) / F.col("horizon")) * F.col("horizon")
     examples = cut_lineage(
-        _open_months(of_targets, last_known_day(loads), max_horizon)
-        .join(scales.join(listed, "symbol").hint("shuffle_hash"), "symbol")
-        .join(outcomes, list(SERIES_KEY), "left")
+        open_months.join(outcomes, list(SERIES_KEY), "left")
         .join(steps.hint("merge"), ["geo", "date", "day"], "left")
         .withColumns(features | {"move": move, "is_next": F.col("horizon") == 1})
         .drop("change", "learnt_level", "learnt_change")
@@ -146,7 +155,27 @@ def nowcast(
     return (
         examples.where(is_test)
         .join(F.broadcast(cut_lineage(models)), model_key, "left")
-        .withColumn("forecast", F.col("previous") + F.col("scale") * prediction(list(features)))
-        .withColumnRenamed("day", "as_of")
-        .select("geo", "concept", "symbol", "as_of", "date", "horizon", "previous", "forecast", "actual", "scale")
+        .select(
+            "geo",
+            "concept",
+            "symbol",
+            F.col("day").alias("as_of"),
+            "date",
+            "horizon",
+            (F.col("months_behind") > stale_after).alias("is_stale"),
+            "previous",
+            (F.col("previous") + F.zeroifnull("scale") * prediction(list(features))).alias("forecast"),
+            "actual",
+            "scale",
+        )
     )
+
+
+def nowcast_with_gauges(loads: DataFrame, catalog: DataFrame, gauges: DataFrame, test_from: str | dt.date) -> DataFrame:
+    """``nowcast`` with the regions' daily activity gauges as further signals. Gauges name their own region."""
+    described = gauges.dropna(subset=["geo", "concept"])
+    listed = latest_per_key(described, ["symbol"], [*LOAD_ORDER, "date"]).select("symbol", "geo", "concept")
+    every_series = listed.join(catalog, "symbol", "left_anti").union(catalog.select(listed.columns))
+    columns = [*SERIES_KEY, *LOAD_ORDER, "value"]
+    every_load = loads.select(columns).union(gauges.select(columns))
+    return nowcast(every_load, cut_lineage(every_series), test_from, signals=[*SIGNAL_CONCEPTS, *GAUGE_CONCEPTS])

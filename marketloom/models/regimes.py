@@ -1,8 +1,9 @@
 """Calm and turbulent regimes: a two-state hidden Markov model for every instrument.
 
 Each state has its own mean and variance of the daily return. The models are learnt by expectation
-maximisation with Hamilton's filter and Kim's smoother. A task steps through time once for a whole tile
-of symbols, so the Python loop runs over days and not over rows.
+maximisation with Hamilton's filter and Kim's smoother, sped up by the squared extrapolation of Varadhan
+and Roland (2008), and each is run until its objective stops improving. A task steps through time once for
+a whole tile of symbols, so the Python loop runs over days and not over rows.
 """
 
 from collections.abc import Iterator
@@ -21,11 +22,19 @@ _PRIOR_DAYS = 2.0
 _MIN_VARIANCE = 1e-3
 # Returns are cut off at this many standard deviations, so that one faulty price is not a regime.
 _MAX_DEVIATIONS = 6.0
-_TOLERANCE = 1e-4
-_MAX_PASSES = 100
+# A fit has converged when a cycle adds less than this to the logarithm of likelihood times prior.
+_TOLERANCE = 1e-10
+# Extrapolated models are kept within these means, variances and chances of staying.
+_LEAST = np.reshape([-_MAX_DEVIATIONS, _MIN_VARIANCE, 1e-4], (3, 1, 1))
+_GREATEST = np.reshape([_MAX_DEVIATIONS, 1e3, 1 - 1e-6], (3, 1, 1))
 
 _DAILY = ("filtered_probability", "turbulent_probability")
-_FITTED = ("calm_volatility", "turbulent_volatility", "calm_persistence", "turbulent_persistence")
+_FITTED = ("calm_volatility", "turbulent_volatility", "calm_persistence", "turbulent_persistence", "log_likelihood")
+
+
+def _log_densities(returns: np.ndarray, model: np.ndarray) -> list[np.ndarray]:
+    means, variances, _ = model
+    return [-0.5 * ((returns - means[s]) ** 2 / variances[s] + np.log(2 * np.pi * variances[s])) for s in (0, 1)]
 
 
 def _infer(returns: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,12 +42,11 @@ def _infer(returns: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     ``returns`` has a row per step and a column per symbol, and is NaN after a symbol's last day.
     """
-    means, variances, stay = model
-    fit = [-0.5 * ((returns - means[s]) ** 2 / variances[s] + np.log(variances[s])) for s in (0, 1)]
+    fit, stay = _log_densities(returns, model), model[2]
     odds = np.exp(np.nan_to_num(fit[1] - fit[0]).clip(-200, 200))
     enter, memory = 1 - stay[0], stay[0] + stay[1] - 1
     predicted, filtered, smoothed = np.empty((3, *returns.shape))
-    chance = enter / (1 - memory)
+    chance = 0.5
     for step, evidence in enumerate(odds):
         predicted[step] = chance
         filtered[step] = chance * evidence / (chance * evidence + 1 - chance)
@@ -51,36 +59,64 @@ def _infer(returns: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return predicted, filtered, smoothed.clip(0, 1)
 
 
-def _improve(returns: np.ndarray, model: np.ndarray) -> np.ndarray:
-    """One pass of expectation maximisation."""
+def _log_likelihood(returns: np.ndarray, model: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    fit = np.nan_to_num(_log_densities(returns, model))
+    daily = np.logaddexp(fit[0] + np.log1p(-predicted), fit[1] + np.log(predicted))
+    return _sum_of_days(daily * np.isfinite(returns))
+
+
+def _sum_of_days(daily: np.ndarray) -> np.ndarray:
+    """Added strictly in order, so that a symbol's sums do not depend on the shape of its tile."""
+    return np.cumsum(daily, axis=0)[-1]
+
+
+def _log_prior(model: np.ndarray) -> np.ndarray:
+    (means, variances, stay), (_, start_variances, start_stay) = model, _START[..., None]
+    spread = -0.5 * ((means**2 + start_variances) / variances + np.log(variances))
+    return _PRIOR_DAYS * (spread + start_stay * np.log(stay) + (1 - start_stay) * np.log1p(-stay)).sum(axis=0)
+
+
+def _improve(returns: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass of expectation maximisation: a model that is no worse, and the objective of the given one."""
     seen, values = np.isfinite(returns), np.nan_to_num(returns)
     second = np.stack(_infer(returns, model))
     improved = np.empty_like(model)
     for state, (predicted, filtered, smoothed) in enumerate((1 - second, second)):
         _, start_variance, start_stay = _START[:, state]
         weight = smoothed * seen
-        days = weight.sum(axis=0) + _PRIOR_DAYS
-        mean = (weight * values).sum(axis=0) / days
-        variance = ((weight * (values - mean) ** 2).sum(axis=0) + _PRIOR_DAYS * start_variance) / days
-        stays = (filtered[:-1] * model[2, state] * weight[1:] / predicted[1:]).sum(axis=0)
-        visits = (smoothed[:-1] * seen[1:]).sum(axis=0)
+        days = _sum_of_days(weight) + _PRIOR_DAYS
+        mean = _sum_of_days(weight * values) / days
+        variance = (_sum_of_days(weight * (values - mean) ** 2) + _PRIOR_DAYS * (start_variance + mean**2)) / days
+        stays = _sum_of_days(filtered[:-1] * model[2, state] * weight[1:] / predicted[1:])
+        visits = _sum_of_days(smoothed[:-1] * seen[1:])
         stay = (stays + _PRIOR_DAYS * start_stay) / (visits + _PRIOR_DAYS)
         improved[:, state] = mean, variance.clip(_MIN_VARIANCE), stay
-    return improved
+    return improved, _log_likelihood(returns, model, second[0]) + _log_prior(model)
+
+
+def _cycle(returns: np.ndarray, model: np.ndarray, longest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two passes and a leap along their path, taken only where it helps. Gives the model, the gain and that choice."""
+    once, before = _improve(returns, model)
+    twice, after = _improve(returns, once)
+    step, bend = once - model, twice - 2 * once + model
+    length = (np.abs(step).max(axis=(0, 1)) / np.abs(bend).max(axis=(0, 1)).clip(1e-300)).clip(1, longest)
+    settled, leapt = _improve(returns, (model + 2 * length * step + length**2 * bend).clip(_LEAST, _GREATEST))
+    helps = leapt >= after
+    return np.where(helps, settled, twice), np.where(helps, leapt, after) - before, helps
 
 
 def _fit(returns: np.ndarray) -> np.ndarray:
-    """Each column's model, calm state first. A column stops by itself, so its tile has no effect on it."""
+    """Each column's model. A column stops by itself, so its tile has no effect on it.
+
+    The objective is bounded and must rise for a column to go on, so the loop ends without a limit on passes.
+    """
     model = np.repeat(_START[:, :, None], returns.shape[1], axis=2)
-    learning = np.arange(returns.shape[1])
-    for _ in range(_MAX_PASSES):
-        improved = _improve(returns[:, learning], model[:, :, learning])
-        moved = np.abs(improved - model[:, :, learning]).max(axis=(0, 1)) > _TOLERANCE
-        model[:, :, learning] = improved
-        learning = learning[moved]
-        if not len(learning):
-            break
-    return np.where(model[1, 0] > model[1, 1], model[:, ::-1], model)
+    learning, longest = np.arange(returns.shape[1]), np.ones(returns.shape[1])
+    while len(learning):
+        model[:, :, learning], gain, helped = _cycle(returns[:, learning], model[:, :, learning], longest[learning])
+        longest[learning] = (longest[learning] * np.where(helped, 2, 0.25)).clip(1, 1e6)
+        learning = learning[gain > _TOLERANCE]
+    return model
 
 
 def _label_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,11 +124,15 @@ def _label_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lengths = tile["returns"].map(len).to_numpy()
         returns = np.full((lengths.max(), len(tile)), np.nan)
         returns.T[np.arange(len(returns)) < lengths[:, None]] = np.concatenate(tile["returns"].to_list())
-        scale = np.nanstd(returns, axis=0)
-        standard = ((returns - np.nanmean(returns, axis=0)) / scale).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        centre, scale = (tile["returns"].map(measure).to_numpy() for measure in (np.mean, np.std))
+        standard = ((returns - centre) / scale).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
         model = _fit(standard)
-        daily = ([days[:n] for days, n in zip(chances.T, lengths)] for chances in _infer(standard, model)[1:])
-        yield tile.assign(**dict(zip(_DAILY, daily)), **dict(zip(_FITTED, [*scale * model[1] ** 0.5, *model[2]])))
+        model = np.where(model[1, 0] > model[1, 1], model[:, ::-1], model)
+        predicted, *inferred = _infer(standard, model)
+        daily = ([days[:n] for days, n in zip(chances.T, lengths)] for chances in inferred)
+        log_likelihood = _log_likelihood(standard, model, predicted) - lengths * np.log(scale)
+        fitted = [*scale * model[1] ** 0.5, *model[2], log_likelihood]
+        yield tile.assign(**dict(zip(_DAILY, daily)), **dict(zip(_FITTED, fitted)))
 
 
 def hidden_regimes(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -100,7 +140,7 @@ def hidden_regimes(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame
 
     ``turbulent_probability`` uses the whole history and decides ``regime``. ``filtered_probability``
     uses the fitted model but only the returns up to that day. The other columns describe the model:
-    each regime's daily volatility and its chance of lasting another day.
+    each regime's daily volatility and its chance of lasting another day, and the history's ``log_likelihood``.
     """
     profiles = varying(return_profiles(bars, min_returns))
     added = [*(f"{name} array<double>" for name in _DAILY), *(f"{name} double" for name in _FITTED)]

@@ -9,12 +9,12 @@ from marketloom.models import peers
 from marketloom.models.factor import principal_factor
 from marketloom.models.forecasts import forecast_errors, forecast_indicators, forecast_volatility
 from marketloom.models.neighbors import similar_instruments
-from marketloom.models.nowcast import nowcast
+from marketloom.models.nowcast import nowcast, nowcast_with_gauges
 from marketloom.models.regimes import hidden_regimes
 from marketloom.models.returns import direction_scores, indicator_sensitivities
 from marketloom.models.risk import risk_clusters
 from marketloom.models.smoothing import exponential_trend, hodrick_prescott
-from marketloom.operators.series import monthly_series
+from marketloom.operators.series import monthly_series, tagged_union
 from marketloom.sources.archive import Archive
 
 TEST_FROM = "2025-01-01"
@@ -27,9 +27,10 @@ def _monthly_indicators(archive: Archive) -> DataFrame:
 
 
 def _reported(forecasts: DataFrame, title: str, by: Sequence[str] = ()) -> DataFrame:
-    """Log the test error beside that of repeating the previous value, and pass the forecasts on."""
-    for score in forecast_errors(forecasts, by).collect():
-        logger.info("%s: %s", title, score.asDict())
+    """Pass the forecasts on. If the log is listened to, it gets their test error beside that of repeating."""
+    if logger.isEnabledFor(logging.INFO):
+        for score in forecast_errors(forecasts, by).collect():
+            logger.info("%s: %s", title, score.asDict())
     return forecasts.drop("scale")
 
 
@@ -117,3 +118,17 @@ def mixed_frequency_nowcast(spark: SparkSession, folder: str, test_from: str = T
     archive = Archive(spark, folder)
     estimates = nowcast(archive.read("indicator_values"), archive.read("series_catalog"), test_from)
     return _reported(estimates, "nowcast", ["concept", "horizon"])
+
+
+def activity_nowcast(spark: SparkSession, folder: str, test_from: str = TEST_FROM) -> DataFrame:
+    """The nowcast, informed also by each region's daily gauges of power use, freight, shop prices and visits."""
+    tables = map(Archive(spark, folder).read, ["indicator_values", "series_catalog", "activity_values"])
+    return _reported(nowcast_with_gauges(*tables, test_from), "activity nowcast", ["concept", "horizon"])
+
+
+def nowcast_errors(spark: SparkSession, folder: str, test_from: str = TEST_FROM) -> DataFrame:
+    """By concept and horizon, whether the nowcast beats repeating the last figure, without and with the gauges."""
+    loads, catalog, gauges = map(Archive(spark, folder).read, ["indicator_values", "series_catalog", "activity_values"])
+    estimates = nowcast(loads, catalog, test_from), nowcast_with_gauges(loads, catalog, gauges, test_from)
+    errors = [forecast_errors(one, ["concept", "horizon"]) for one in estimates]
+    return tagged_union(errors, ["indicators", "indicators and gauges"], errors[0].columns, "signals")

@@ -29,6 +29,9 @@ SCHEMAS = {
         "load_id bigint, symbol string, date date, value double, frequency string, geo string, "
         "realtime_start date, realtime_end date, ingested_at timestamp"
     ),
+    "activity_values": (
+        "load_id bigint, symbol string, date date, value double, geo string, concept string, ingested_at timestamp"
+    ),
     "series_catalog": (
         "symbol string, feed string, dataset string, frequency string, geo string, concept string, "
         "fact_rule string, panel_rule string, dim_filter array<struct<dimension: string, code: string>>, "

@@ -30,6 +30,8 @@ _TRADES = _numbered(
     _trade("FLAT", "12:00:00", 51.5, 1.0),
     _trade("FLAT", "12:00:01", 48.0, 1.0),
     _trade(None, None, None, None),
+    ("UNDATED", 1.0, 1.0, "1970-01-01", None, "2026-01-03 08:00", 0, 0),
+    ("UNDATED", 2.0, 1.0, "1969-12-31 23:50:01", None, "2025-12-30 08:00", 0, 0),
 )
 
 _MESSAGE_VALUES = [
@@ -52,6 +54,7 @@ _FRAMES = [
     '{"type":"trade","data":null}',
     '{"type":"trade"}}',
     '{"type":"trade"},{"type":"trade"}',
+    '{"type":"trade"},{"_end_of_text":true}]} junk',
     '{"type":"trade "}',
     '{"Type":"trade"}',
     '{"type":"news","data":{"type":"trade"}}',
@@ -154,6 +157,7 @@ AWKWARD_ROWS = {
     "observation_docs": _numbered(*((dataset, "2026-01-02 12:00", body) for dataset, body in _LISTS)),
     "cube_docs": _numbered(*(("awkward", "inflation", "2026-01-01", body) for body in _CUBES)),
     "indicator_values": _FIGURES + _FIGURES[:2],
+    "activity_values": [(_ID, "NOWHERE", "2025-03-03", None, None, None, "2025-03-04")] * 2,
     "series_catalog": [
         *((symbol, "cube", "awkward", None, None, None, None, None, pairs) for symbol, pairs in _FILTERS.items()),
         ("PEG", "list", "PEG", "monthly", "US", "policy_rate", "yoy", "unheard of"),

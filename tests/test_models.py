@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.analytics.relations import LEVEL_INDICATORS
+from marketloom.models import regimes
 from marketloom.models.forecasts import forecast_errors, forecast_indicators, forecast_volatility
-from marketloom.models.nowcast import nowcast
+from marketloom.models.nowcast import nowcast, nowcast_with_gauges
 from marketloom.models.regimes import hidden_regimes
 from marketloom.models.returns import direction_scores
 from marketloom.models.smoothing import hodrick_prescott
@@ -171,6 +172,14 @@ def test_hidden_regimes_are_recovered_and_do_not_depend_on_other_symbols(rows):
     assert_rows(found.where(F.col("symbol") == "A"), hidden_regimes(rows(PRICES, *switching)))
 
 
+def test_regime_fits_have_converged_even_where_there_are_no_regimes():
+    returns = np.random.default_rng(0).normal(size=(400, 40))
+    model = fitted = regimes._fit(returns)
+    for _ in range(300):
+        model, _ = regimes._improve(returns, model)
+    assert np.abs(regimes._infer(returns, model)[2] - regimes._infer(returns, fitted)[2]).max() < 0.01
+
+
 def test_regimes_of_the_archive_separate_large_moves_from_small_ones(archive):
     days = models.hidden_regime_model(archive.spark, archive.folder).toPandas()
     moves = (days.daily_return.abs() / days.calm_volatility).groupby(days.regime).mean()
@@ -206,6 +215,24 @@ def test_nowcasts_use_faster_series_and_nothing_that_arrives_later(regions):
     assert_rows(earlier.drop("actual"), estimates.where(F.col("as_of") < day("2025-03-16")).drop("actual"))
 
 
+def test_every_open_month_is_estimated_and_a_stray_date_adds_no_days(regions, rows):
+    loads, catalog = regions
+    ended = loads.where((F.col("symbol") != "PROD_B") | (F.col("date") <= month(12)))
+    stray = rows(SERIES_LOADS, ("YIELD_A", "9999-12-01", 1.0, "2025-01-01", 0))
+    estimates = nowcast(ended.union(stray), catalog, "2025-01-01", signals=["bond_yield"])
+    assert estimates.agg(F.max("as_of")).first()[0] == month(30) + dt.timedelta(days=45)
+    one_day = estimates.where((F.col("as_of") == day("2025-03-10")) & F.col("is_stale") & ~F.isnull("forecast"))
+    assert_rows(one_day.select("symbol", "horizon"), [("PROD_B", horizon) for horizon in range(1, 16)])
+
+
+def test_gauges_that_are_not_catalogued_inform_the_nowcast(regions):
+    loads, catalog = regions
+    is_gauge = F.col("symbol").startswith("YIELD")
+    gauges = loads.where(is_gauge).withColumns({"geo": F.substring("symbol", -1, 1), "concept": F.lit("power_use")})
+    estimates = nowcast_with_gauges(loads.where(~is_gauge), catalog.where(~is_gauge), gauges, "2025-01-01")
+    assert forecast_errors(estimates).first().error_ratio < 0.5
+
+
 def test_nowcasts_of_the_archive_are_finite_and_one_per_series_day_and_month(archive):
     estimates = models.mixed_frequency_nowcast(archive.spark, archive.folder).toPandas()
     assert set(estimates.concept) == {"production", "inflation"}

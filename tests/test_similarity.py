@@ -82,17 +82,19 @@ def _recall(found, bars):
     return np.mean(hits)
 
 
-def test_a_market_that_fits_one_cell_is_searched_exactly(market, archive):
-    assert _recall(similar_instruments(market), market) == 1
-    assert _recall(models.approx_similar_instruments(archive.spark, archive.folder), archive.current_bars()) == 1
+def test_nearly_all_true_neighbours_are_found(market, archive):
+    assert _recall(similar_instruments(market), market) >= 0.95
+    assert _recall(models.approx_similar_instruments(archive.spark, archive.folder), archive.current_bars()) >= 0.95
 
 
-def test_a_divided_market_reaches_the_wanted_recall(market):
-    assert _recall(similar_instruments(market, cell_symbols=10), market) >= 0.9
+def test_a_single_sort_finds_fewer_but_still_gives_everyone_all_their_places(market):
+    assert _recall(similar_instruments(market, effort=0.01), market) < 0.95
 
 
-def test_symbols_in_tiny_cells_still_get_all_their_neighbours(market):
-    assert _recall(similar_instruments(market, recall=0.01, cell_symbols=6), market) < 1
+def test_a_market_of_three_is_searched_in_full_and_a_lone_symbol_has_no_neighbour(market):
+    few = market.where("symbol in ('S000', 'S001', 'TWIN')")
+    assert _recall(similar_instruments(few), few) == 1
+    assert similar_instruments(market.where("symbol = 'TWIN'")).isEmpty()
 
 
 def _expected_factor(bars):
@@ -104,9 +106,9 @@ def _expected_factor(bars):
     return [(symbol, loading, strengths[0] ** 2 / (matrix**2).sum()) for symbol, loading in zip(table, loadings)]
 
 
-@pytest.mark.parametrize("basis_entries", [130 * 130, 130 * 40])
-def test_the_factor_is_the_leading_singular_vector_with_a_full_or_a_partial_basis(market, basis_entries):
-    assert_rows(principal_factor(market, max_basis_entries=basis_entries), _expected_factor(market))
+@pytest.mark.parametrize("basis_width", [500, 40])
+def test_the_factor_is_the_leading_singular_vector_with_a_full_or_a_partial_basis(market, basis_width):
+    assert_rows(principal_factor(market, basis_width=basis_width), _expected_factor(market))
 
 
 def test_the_factor_of_the_archive(archive):
