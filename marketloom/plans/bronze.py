@@ -34,17 +34,24 @@ class Feed:
     parse: Callable[..., DataFrame] | None = None
     names_files: bool = True
     """Whether rows are traced to a file. Broker records are traced to an offset instead."""
+    members: str | None = None
+    """For a feed of JSON documents, the members that silver reads, as a DDL field list."""
+
+
+def _documents(members: str) -> Feed:
+    return Feed("json", DOCUMENT_FILE, "landed_at", partial(parse_documents, members=members), members=members)
 
 
 FEEDS = {
-    "list": Feed("json", DOCUMENT_FILE, "landed_at", partial(parse_documents, members=OBSERVATION_LIST)),
-    "cube": Feed("json", DOCUMENT_FILE, "landed_at", partial(parse_documents, members=CUBE)),
+    "list": _documents(OBSERVATION_LIST),
+    "cube": _documents(CUBE),
     "prices": Feed("parquet", PRICE_FILE, "ingested_at"),
     "live": Feed("parquet", RECORD_FILE, "_timestamp", decode_records, names_files=False),
 }
 
 
-def _feed(feed: str, dataset: str) -> Feed:
+def feed_of(feed: str, dataset: str) -> Feed:
+    """A feed's shape. An unknown feed or a missing dataset raises ``ValueError``."""
     if feed not in FEEDS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {list(FEEDS)}")
     if not dataset:
@@ -54,26 +61,26 @@ def _feed(feed: str, dataset: str) -> Feed:
 
 def land(lake: Lakehouse, feed: str, dataset: str, rows: DataFrame, delivery: str) -> None:
     """Land rows as a named delivery where the dataset's bronze job will find them."""
-    file_format = _feed(feed, dataset).file_format
+    file_format = feed_of(feed, dataset).file_format
     deliver(rows, lake.landing(feed, dataset), delivery, file_format)
 
 
 def landed_source(lake: Lakehouse, feed: str, dataset: str) -> Source:
     """The deliveries of a dataset, which need not have had one yet."""
-    shape, folder = _feed(feed, dataset), lake.landing(feed, dataset)
+    shape, folder = feed_of(feed, dataset), lake.landing(feed, dataset)
     ensure_folder(lake.spark, folder)
     return delivery_source(folder, shape.file_schema, shape.file_format)
 
 
-def lineage(arrival: str) -> dict[str, Column]:
+def lineage(arrival: str, ingested_at: Column) -> dict[str, Column]:
     """When a row was ingested, and the day on which it arrived; selective runs filter on the latter."""
     landed = utc_date(arrival)
     return {
         "_landed_date": landed,
         "_landed_year": F.year(landed),
         "_landed_month": F.month(landed),
-        "_ingested_at": F.current_timestamp(),
-        "_ingested_date": utc_date(F.current_timestamp()),
+        "_ingested_at": ingested_at,
+        "_ingested_date": utc_date(ingested_at),
     }
 
 
@@ -91,10 +98,10 @@ def run_bronze(
     It reads the dataset's deliveries unless given another ``source``, such as a broker topic. The
     checkpoint remembers what was loaded, so a run without new input adds nothing.
     """
-    shape = _feed(feed, dataset)
+    shape = feed_of(feed, dataset)
     rows = (source or landed_source(lake, feed, dataset)).stream(lake.spark, name_files=shape.names_files)
     if shape.parse:
         rows = shape.parse(rows, **parse_options)
     lake.create_namespaces()
     table = lake.table(BRONZE, feed, dataset, partition_by=["_ingested_date"])
-    return append_stream(rows.withColumns(lineage(shape.arrival)), table, run_mode)
+    return append_stream(rows.withColumns(lineage(shape.arrival, F.current_timestamp())), table, run_mode)

@@ -4,11 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketloom.functions.dates import utc_date
 from marketloom.operators.bars import BAR_FIELDS
 from marketloom.operators.cubes import PUBLICATION, cube_counts
 from marketloom.operators.documents import has_body
+from marketloom.operators.members import member
 from marketloom.operators.series import tagged_union
 from marketloom.plans.bronze import land, run_bronze
 from marketloom.plans.evolving import run_evolving_bronze
@@ -21,14 +23,7 @@ from marketloom.streaming.replay import Cuts, split_by_arrival
 _DOCUMENT = ("doc_id", "dataset", "_landed_date", "is_corrupt")
 
 # The descriptive members of an observation list, as the evolving table's report shows them.
-_LIST_HEADER = {
-    "units": "string",
-    "sort_order": "string",
-    "count": "bigint",
-    "release": "string",
-    "revision": "bigint",
-    "error_code": "bigint",
-}
+_LIST_HEADER = "units string, sort_order string, count bigint, release string, revision bigint, error_code bigint"
 
 
 def land_json_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,8 +100,5 @@ def bronze_evolving_ingest(spark: SparkSession, folder: str, cuts: Cuts = ("2025
     """Load the observation lists without a schema while their provider adds fields, and show those fields."""
     documents = Archive(spark, folder).documents("observation_docs").where(has_body())
     bronze = _ingest_in_runs(documents, "landed_at", cuts, "list", "observations", run_evolving_bronze)
-    header = (
-        (F.col(name) if name in bronze.columns else F.lit(None)).try_cast(kind).alias(name)
-        for name, kind in _LIST_HEADER.items()
-    )
+    header = (member(bronze, field.name, field.dataType) for field in StructType.fromDDL(_LIST_HEADER))
     return bronze.where(~F.col("is_corrupt")).select("doc_id", "dataset", *header)

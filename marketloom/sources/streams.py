@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 FILE_FORMATS = ("json", "parquet", "text")
 BROKER_FORMATS = ("kafka",)
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -39,6 +41,11 @@ class Source:
                 rows = rows.withColumn("_source_file", F.col("_metadata.file_path"))
         return self.adapt(rows) if self.adapt else rows
 
+    def new_files(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` of each file that arrives, as a stream. The files are not opened."""
+        reader = spark.readStream.format("binaryFile").options(**self.options)
+        return reader.schema(_BINARY_FILE).load(self.path).select("path")
+
 
 def topic_source(servers: str, topic: str, options: Mapping[str, str] | None = None) -> Source:
     """A broker topic from its earliest record, with headers. Credentials go in ``options``."""

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from marketloom.operators.members import MAX_MEMBER_COLUMNS, as_declared, member_columns, parse_members, widen
 from marketloom.plans.bronze import land, run_bronze
-from marketloom.plans.evolving import MAX_MEMBERS, infer_members, load_evolving_batch, run_evolving_bronze
+from marketloom.plans.evolving import run_evolving_bronze
 from marketloom.sources.lakehouse import BRONZE
 from marketloom.sources.landing import DOCUMENT_FILE, PRICE_FILE, RECORD_FILE
 from marketloom.sources.streams import Source, topic_source
+from marketloom.sources.tables import Table
 from tests.builders import cube, day, observation_list, trade_message
 from tests.compare import assert_rows
 
@@ -81,30 +83,53 @@ def test_member_types_are_inferred(rows):
         "[1]",
     )
     scalars = {"whole": "bigint", "real": "double", "text": "string", "flag": "boolean"}
-    assert infer_members(documents) == scalars | {"mixed": "variant", "nested": "variant"}
-    with pytest.raises(ValueError, match="declare their schema"):
-        infer_members(_documents(rows, 0, {str(n): n for n in range(MAX_MEMBERS + 1)}))
+    inferred = dict(widen({}, parse_members(documents)).values())
+    assert inferred == scalars | {"mixed": "variant", "nested": "variant"}
 
 
 def test_the_table_widens_between_runs_and_loses_nothing(lake, rows):
     table = lake.table(BRONZE, "list", "items")
-    misfits = ['{"count": "many"}', '{"Count": 4}', '{"dataset": "clash"}', '{"count": 5']
-    deliveries = [[{}], [{"count": 1}], [{"count": 2, "release.name": "spring"}, *misfits]]
+    misfits = [{"count": "many"}, {"dataset": "clash", "a=b": 1}, '{"count": 5', {"units": "pct"}]
+    deliveries = [[{"Units": "x"}], [{"count": 1, "units": "lin"}], [{"count": 2, "release.name": "spring"}, *misfits]]
     for number, bodies in enumerate(deliveries):
         land(lake, "list", "items", _documents(rows, number, *bodies), f"part-{number}")
         run_evolving_bronze(lake, "list", "items")
         lake.spark.sql(f"DROP TABLE {table.name}")
     bronze = table.read()
+    assert set(member_columns(bronze.schema)) == {"Units", "units", "count", "release.name", "dataset"}
     assert_rows(
-        bronze.select("doc_id", "count", "`release.name`", "_rescued_body"),
-        [(0, None, None, None), (1, 1, None, None), (2, 2, "spring", None)]
-        + [(n, None, None, body) for n, body in enumerate(misfits, start=3)],
+        bronze.where("doc_id in (1, 2, 3, 5)").select("dataset", "count", "`release.name`", "_rescued_body"),
+        [("A", 1, None, None), ("A", 2, "spring", None), ("A", None, None, None), ("A", None, None, misfits[2])],
     )
+    expected = {"Units": {0: "x"}, "units": {1: "lin", 6: "pct"}, "count": {1: "1", 2: "2", 3: "many"}, "`a=b`": {4: "1"}}
+    for name, values in expected.items():
+        assert_rows(as_declared(bronze, f"{name} string").select("doc_id", name).dropna(), values.items())
     assert bronze.where(F.col("_source_file").isNull() | F.col("_ingested_at").isNull()).isEmpty()
 
 
-def test_a_replayed_evolving_batch_is_not_loaded_twice(lake, rows):
-    table = lake.table(BRONZE, "items", partition_by=["_batch_id"])
+def test_a_document_with_more_members_than_columns_loads_beside_the_others(lake, rows):
+    bodies = [{"units": "lin"}, {"Units": "x"}, {"units": "pct"}, {f"m{n}": n for n in range(1001)}]
+    land(lake, "list", "items", _documents(rows, 0, *bodies), "first")
+    run_evolving_bronze(lake, "list", "items")
+    bronze = lake.table(BRONZE, "list", "items").read()
+    assert len(member_columns(bronze.schema)) == MAX_MEMBER_COLUMNS
+    shown = as_declared(bronze, "units string, m0 int, m999 int").select("units", "m0", "m999")
+    assert_rows(shown, [("lin", None, None), (None, None, None), ("pct", None, None), (None, 0, 999)])
+
+
+def test_a_new_parquet_column_reaches_bronze_and_a_replayed_batch_is_not_loaded_twice(lake, rows, monkeypatch):
+    table, append = lake.table(BRONZE, "prices", "items"), Table.append
+
+    def append_and_die(*arguments):
+        append(*arguments)
+        raise RuntimeError("made-up crash before the checkpoint")
+
+    land(lake, "prices", "items", rows("ingested_at timestamp, Close double", (_ARRIVAL, 1), (_ARRIVAL, 1)), "first")
+    run_evolving_bronze(lake, "prices", "items")
+    land(lake, "prices", "items", rows("Stock_Splits int, close int, ingested_at timestamp", (4, 2, _ARRIVAL)), "next")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patched.setattr(Table, "append", append_and_die)
+        run_evolving_bronze(lake, "prices", "items")
     for _ in range(2):
-        load_evolving_batch(table, _documents(rows, 0, {"nested": {"a": 7}}), 0)
-    assert_rows(table.read().select(F.variant_get("nested", "$.a", "int")), [(7,)])
+        run_evolving_bronze(lake, "prices", "items")
+        assert_rows(table.read().select("Close", "Stock_Splits"), [(1, None), (1, None), (2, 4)])
