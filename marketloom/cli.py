@@ -13,7 +13,8 @@ from marketloom.plans.bronze import FEEDS, land, run_bronze
 from marketloom.plans.evolving import run_evolving_bronze
 from marketloom.plans.gold import FACTS, run_gold
 from marketloom.plans.paths import run_batch_path, run_live_path
-from marketloom.plans.silver import run_silver
+from marketloom.plans.serving import DASHBOARDS, serve
+from marketloom.plans.silver import retract, run_silver
 from marketloom.queries import (
     backfills,
     cubes,
@@ -27,6 +28,7 @@ from marketloom.queries import (
     relations,
     series,
     streams,
+    upkeep,
 )
 from marketloom.session import build_session
 from marketloom.sources.lakehouse import Lakehouse
@@ -37,6 +39,7 @@ from marketloom.streaming.sinks import AVAILABLE_NOW, CONTINUOUS
 _QUERY_MODULES = (
     ingestion,
     layers,
+    upkeep,
     dashboards,
     backfills,
     cubes,
@@ -73,6 +76,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary, parents=shared)
         command.add_argument("--root", required=True, help="root folder of the lakehouse")
         command.add_argument("--name", default="market", help="prefix of its catalog namespaces")
+        command.add_argument("--format", default="parquet", help="format of its tables")
+        command.add_argument("--table-options", type=json.loads, default={}, help="JSON options for that format")
         return command
 
     dataset, lists, selective, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
@@ -88,12 +93,17 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--input", required=True, help="the table to land")
     landing.add_argument("--delivery", required=True, help="its name; a delivery is landed only once")
     bronze = job("bronze", "load a dataset's new deliveries", dataset, stream)
-    bronze.add_argument("--infer-schema", action="store_true", help="let the documents' members define the columns")
+    bronze.add_argument("--infer-schema", action="store_true", help="let the landed files define the columns")
     silver = job("silver", "refine a dataset's bronze table", dataset, lists, selective, stream)
     silver.add_argument("--incremental", action="store_true", help="merge only the bronze rows that are new")
     job("gold", "build a fact", lists, selective, stream).add_argument("fact", choices=FACTS)
     batch = job("batch", "run all batch feeds through to the monthly panel", lists)
-    batch.add_argument("--since", help="merge only new rows into silver, and rewrite gold from this date's month")
+    batch.add_argument("--incremental", action="store_true", help="merge only new rows, and refresh what they affect")
+    retraction = job("retract", "withdraw loads or documents from a dataset's silver table", dataset, lists)
+    retraction.add_argument("--input", required=True, help="Parquet table of their load_id or doc_id")
+    dashboard = job("dashboard", "answer a dashboard from the published gold tables")
+    dashboard.add_argument("dashboard", choices=DASHBOARDS)
+    dashboard.add_argument("--options", type=json.loads, required=True, help='JSON, such as {"symbol": "QVXA"}')
     live = job("live", "run trade records through to candles", stream)
     live.add_argument("--servers", help="broker addresses; without them, landed record files are read")
     live.add_argument("--topic", default=TRADE_TOPIC)
@@ -108,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    lake = Lakehouse(spark, args.root, args.name)
+    lake = Lakehouse(spark, args.root, args.name, args.format, args.table_options)
     lists = {name: spark.read.parquet(path) for name in ("catalog", "instruments") if (path := vars(args).get(name))}
     match args.command:
         case "land":
@@ -122,7 +132,12 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         case "gold":
             run_gold(lake, args.fact, where=args.where, run_mode=args.run_mode, **lists, **args.options)
         case "batch":
-            run_batch_path(lake, since=args.since, **lists)
+            run_batch_path(lake, incremental=args.incremental, **lists)
+        case "retract":
+            retract(lake, args.feed, args.dataset, spark.read.parquet(args.input), **lists)
+        case "dashboard":
+            for part in serve(lake, args.dashboard, **args.options):
+                part.show()
         case "live":
             run_live_path(lake, topic_source(args.servers, args.topic) if args.servers else None, args.run_mode)
     if spark.streams.active:

@@ -1,7 +1,7 @@
 """The gold layer: facts built from silver tables and from each other."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from marketloom.operators.candles import intraday_candles
 from marketloom.operators.facts import daily_prices, indicator_series, merge_feeds, monthly_panel
 from marketloom.operators.returns import monthly_returns
-from marketloom.operators.selection import FilterSpec, filter_by_spec
-from marketloom.plans.silver import BY_HOUR, BY_MONTH
+from marketloom.operators.selection import FilterSpec, History, filter_by_spec, months_spanned, with_history
+from marketloom.operators.series import YEAR_ROWS
+from marketloom.plans.silver import BY_HOUR, BY_MONTH, TYPED_INDICATORS
 from marketloom.sources.lakehouse import GOLD, SILVER, Lakehouse
-from marketloom.sources.tables import MissingTableError
+from marketloom.sources.tables import MissingTableError, Table
 from marketloom.streaming.sinks import AVAILABLE_NOW, append_stream, gather_partitions
 
 Input = Callable[[Lakehouse], DataFrame]
@@ -30,8 +31,8 @@ class Fact:
     partition_by: Sequence[str] = ()
     replace_by: Sequence[str] = ()
     """A run replaces the rows that share these columns with its own; without any, the whole table."""
-    looks_back: bool = False
-    """Whether a row depends on earlier ones, so that a filter must wait until the fact is computed."""
+    looks_back: Mapping[str, History] = field(default_factory=dict)
+    """The inputs of which a row needs earlier rows too, and how many."""
     regroup: bool = True
     """Whether rows are shuffled to their partitions before they are written."""
 
@@ -46,32 +47,59 @@ def streamed(layer: str, *names: str) -> Input:
     return lambda lake: lake.table(layer, *names).stream()
 
 
-def silver_indicators(lake: Lakehouse) -> DataFrame:
-    """The series of whichever indicator feeds have been loaded; cubes win over lists."""
-    tables = [lake.table(SILVER, "list", "observations"), lake.table(SILVER, "cube", "series")]
+def silver_indicators(lake: Lakehouse, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The series of whichever indicator feeds have been loaded; cubes win over lists, and both over typed loads."""
+    tables = [lake.table(SILVER, *names) for names in (TYPED_INDICATORS, ("list", "observations"), ("cube", "series"))]
     feeds = [table.read() for table in tables if table.exists()]
     if not feeds:
-        raise MissingTableError(f"neither {tables[0].name} nor {tables[1].name} exists")
-    return merge_feeds(*feeds)
+        raise MissingTableError(f"none of {', '.join(table.name for table in tables)} exists")
+    return merge_feeds(*(map(choose, feeds) if choose else feeds))
 
 
 SILVER_BARS = stored(SILVER, "prices", "daily_bars")
 _GOLD_PRICES = stored(GOLD, "daily_prices")
 _PANEL_INPUTS = {"prices": _GOLD_PRICES, "indicators": stored(GOLD, "indicator_series")}
-_YEARLY_HISTORY = {"partition_by": ["year"], "regroup": False, "looks_back": True}
+_YEARLY = {"partition_by": ["year"], "regroup": False}
+_LAST_BAR, _LAST_YEAR = History(1), History(YEAR_ROWS)
 
 FACTS = {
     fact.name: fact
     for fact in (
         Fact("intraday_candles", intraday_candles, {"trades": streamed(SILVER, "live", "trades")}, BY_HOUR),
         Fact("daily_prices", daily_prices, {"bars": SILVER_BARS}, BY_MONTH, replace_by=["date"]),
-        Fact("indicator_series", indicator_series, {"indicators": silver_indicators}, **_YEARLY_HISTORY),
-        Fact("monthly_returns", monthly_returns, {"bars": _GOLD_PRICES}, BY_MONTH, looks_back=True),
-        Fact("monthly_panel", monthly_panel, _PANEL_INPUTS, **_YEARLY_HISTORY),
+        Fact(
+            "indicator_series",
+            indicator_series,
+            {"indicators": silver_indicators},
+            looks_back={"indicators": History(YEAR_ROWS, ["symbol", "geo"])},
+            **_YEARLY,
+        ),
+        Fact("monthly_returns", monthly_returns, {"bars": _GOLD_PRICES}, BY_MONTH, looks_back={"bars": _LAST_BAR}),
+        Fact(
+            "monthly_panel",
+            monthly_panel,
+            _PANEL_INPUTS,
+            looks_back={"prices": _LAST_BAR, "indicators": _LAST_YEAR},
+            **_YEARLY,
+        ),
     )
 }
 
 
+def _fact(fact: Fact | str) -> Fact:
+    if isinstance(fact, Fact):
+        return fact
+    if fact not in FACTS:
+        raise ValueError(f"unknown fact {fact!r}; expected one of {list(FACTS)}")
+    return FACTS[fact]
+
+
+def fact_table(lake: Lakehouse, fact: Fact | str) -> Table:
+    """A fact's gold table."""
+    fact = _fact(fact)
+    return lake.table(GOLD, fact.name, partition_by=fact.partition_by, regroup=fact.regroup)
+
+
 def run_gold(
     lake: Lakehouse,
     fact: Fact | str,
@@ -85,22 +113,14 @@ def run_gold(
     """Build a fact, given by name or as the caller's own ``Fact``, and write its gold table.
 
     ``inputs`` stand in for the fact's usual tables, ``options`` go to its transform, and ``stamp``
-    adds constant columns such as a run number. With ``where``, only that part is rebuilt: the filter
-    is put on every input or, for a fact that looks back, on the result, so that history still counts.
+    adds constant columns such as a run number. With ``where``, only that part is rebuilt (see ``build_fact``).
     A fact over a stream is appended in ``run_mode`` and its query is returned.
     """
-    if isinstance(fact, str):
-        if fact not in FACTS:
-            raise ValueError(f"unknown fact {fact!r}; expected one of {list(FACTS)}")
-        fact = FACTS[fact]
-    tables = _resolve_inputs(lake, fact, inputs or {})
-    if fact.looks_back:
-        rows = filter_by_spec(fact.build(**tables, **options), where)
-    else:
-        rows = fact.build(**{name: filter_by_spec(table, where) for name, table in tables.items()}, **options)
+    fact = _fact(fact)
+    rows = build_fact(fact, _resolve_inputs(lake, fact, inputs or {}), where, **options)
     rows = rows.withColumns({name: F.lit(value) for name, value in (stamp or {}).items()})
 
-    table = lake.table(GOLD, fact.name, partition_by=fact.partition_by, regroup=fact.regroup)
+    table = fact_table(lake, fact)
     if rows.isStreaming:
         return append_stream(gather_partitions(rows, table), table, run_mode)
     if fact.replace_by or where:
@@ -110,6 +130,18 @@ def run_gold(
     return None
 
 
+def build_fact(fact: Fact, tables: Mapping[str, DataFrame], where: FilterSpec | None, **options: object) -> DataFrame:
+    """The rows of a fact that pass a filter.
+
+    The filter is put on every input or, for a fact that looks back, on the result. That fact's inputs are still
+    cut to the filter's months, and to the few earlier rows that those months need, however far back they lie.
+    """
+    if not fact.looks_back:
+        return fact.build(**{name: filter_by_spec(table, where) for name, table in tables.items()}, **options)
+    cut = {name: with_history(tables[name], *months_spanned(where), need) for name, need in fact.looks_back.items()}
+    return filter_by_spec(fact.build(**{**tables, **cut}, **options), where)
+
+
 def _resolve_inputs(lake: Lakehouse, fact: Fact, given: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     if unknown := sorted(set(given) - set(fact.inputs)):
         raise ValueError(f"fact {fact.name} has no input {', '.join(unknown)}; it takes {list(fact.inputs)}")

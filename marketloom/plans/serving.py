@@ -16,6 +16,7 @@ from marketloom.operators.bars import BAR_FIELDS
 from marketloom.operators.candles import CANDLE_FIELDS
 from marketloom.operators.facts import INDICATOR_COLUMNS
 from marketloom.operators.selection import select_range
+from marketloom.sources.lakehouse import GOLD, Lakehouse
 
 Day = str | dt.date
 
@@ -27,7 +28,7 @@ class Dashboard(NamedTuple):
     chart: DataFrame
 
 
-def _shown(fact: DataFrame, symbols: list[str], start: Day, end: Day) -> DataFrame:
+def _shown(fact: DataFrame, symbols: list[str], start: Day | None, end: Day | None) -> DataFrame:
     return select_range(fact.where(F.col("symbol").isin(symbols)), start, end, include_start=False)
 
 
@@ -50,9 +51,10 @@ def price_history(prices: DataFrame, symbol: str, start: Day, end: Day) -> Dashb
     return Dashboard(_numbered(rows, F.desc("date")), chart)
 
 
-def intraday_history(candles: DataFrame, symbol: str) -> Dashboard:
-    """One instrument's candles, oldest first; the chart is its mean close per minute."""
-    rows = candles.where(F.col("symbol") == symbol).select("trade_timestamp", "symbol", *CANDLE_FIELDS)
+def intraday_history(candles: DataFrame, symbol: str, start: Day | None = None, end: Day | None = None) -> Dashboard:
+    """One instrument's candles of all UTC days or a range, oldest first; the chart is its mean close per minute."""
+    dated = candles.withColumn("date", F.make_date("year", "month", "day"))
+    rows = _shown(dated, [symbol], start, end).select("trade_timestamp", "symbol", *CANDLE_FIELDS)
     minute = floor_time("trade_timestamp", MINUTE).alias("minute")
     chart = rows.groupBy(minute).agg(F.avg("close").alias("mean_close"))
     return Dashboard(_numbered(rows, F.asc("trade_timestamp")), chart)
@@ -62,3 +64,18 @@ def return_vs_indicator(panel: DataFrame, symbol: str, start: Day, end: Day, ind
     """One instrument's panel rows, newest first; the chart is a point of indicator and return per month."""
     rows = _numbered(_shown(panel, [symbol], start, end), F.desc("date"))
     return Dashboard(rows, rows.select("row_no", "date", "symbol", indicator, "market_return"))
+
+
+# Each dashboard, and the gold table that it reads.
+DASHBOARDS = {
+    "compare_indicators": (compare_indicators, "indicator_series"),
+    "price_history": (price_history, "daily_prices"),
+    "intraday_history": (intraday_history, "intraday_candles"),
+    "return_vs_indicator": (return_vs_indicator, "monthly_panel"),
+}
+
+
+def serve(lake: Lakehouse, dashboard: str, **parameters: object) -> Dashboard:
+    """Answer a dashboard from its published gold table alone."""
+    answer, fact = DASHBOARDS[dashboard]
+    return answer(lake.read(f"{lake.namespace(GOLD)}.{fact}"), **parameters)

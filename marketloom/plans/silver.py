@@ -2,26 +2,34 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketloom.functions.dates import month_parts
 from marketloom.operators.bars import standardize_bars
 from marketloom.operators.cubes import PUBLICATION, monthly_table, slice_series
 from marketloom.operators.documents import describe_series, unpack_observations
+from marketloom.operators.facts import INDICATOR_COLUMNS
+from marketloom.operators.joins import join_lookup
+from marketloom.operators.members import OTHER_MEMBERS, as_declared
 from marketloom.operators.selection import FilterSpec
 from marketloom.operators.trades import unpack_trades
-from marketloom.operators.versions import DOCUMENT_ORDER, SERIES_KEY, latest_per_key
-from marketloom.plans.bronze import run_bronze
+from marketloom.operators.versions import DOCUMENT_ORDER, LOAD_ORDER, SERIES_KEY, latest_per_key
+from marketloom.plans.bronze import feed_of, run_bronze
+from marketloom.plans.evolving import run_evolving_bronze
+from marketloom.session import cut_lineage
 from marketloom.sources.lakehouse import BRONZE, SILVER, Lakehouse
 from marketloom.sources.streams import Source
+from marketloom.sources.tables import Table
 from marketloom.streaming.sinks import AVAILABLE_NOW, append_stream, update_stream
 
 BY_MONTH = ("year", "month")
 BY_HOUR = ("year", "month", "day", "hour")
 
+TYPED_INDICATORS = ("indicators", "loads")
+
 # The dimensions that, with the month, identify a cell in each family of cubes.
 INFLATION_CODES = ("geo", "coicop", "unit")
 SENTIMENT_CODES = ("geo", "indic", "s_adj")
@@ -42,6 +50,14 @@ class Refinement:
     partition_by: Sequence[str] = BY_MONTH
 
 
+@dataclass(frozen=True)
+class Follower:
+    """A later step that gets each batch of refined rows once they are merged, and again if it fails on them."""
+
+    name: str
+    carry_on: Callable[[DataFrame], None]
+
+
 def observation_rows(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     """Typed observations, described by the series catalogue."""
     return describe_series(unpack_observations(lists), catalog)
@@ -87,6 +103,25 @@ def _refinement(feed: str, dataset: str) -> Refinement:
     return REFINEMENTS[feed, dataset]
 
 
+def silver_table(lake: Lakehouse, feed: str, dataset: str, refinement: Refinement | None = None) -> Table:
+    """A dataset's silver table."""
+    return lake.table(SILVER, feed, dataset, partition_by=(refinement or _refinement(feed, dataset)).partition_by)
+
+
+def merge_silver(
+    lake: Lakehouse, feed: str, dataset: str, refined: DataFrame, refinement: Refinement | None = None
+) -> None:
+    """Upsert refined rows into a dataset's silver table."""
+    step = refinement or _refinement(feed, dataset)
+    silver_table(lake, feed, dataset, step).upsert(refined, step.keys, step.order)
+
+
+def merge_indicator_loads(lake: Lakehouse, loads: DataFrame) -> None:
+    """Upsert indicator loads that arrive as typed rows, and so need no bronze, into their silver table."""
+    current = loads.select(*INDICATOR_COLUMNS, *LOAD_ORDER).withColumns(month_parts("date"))
+    lake.table(SILVER, *TYPED_INDICATORS, partition_by=BY_MONTH).upsert(current, SERIES_KEY, LOAD_ORDER)
+
+
 def run_silver(
     lake: Lakehouse,
     feed: str,
@@ -94,31 +129,35 @@ def run_silver(
     *,
     where: FilterSpec | None = None,
     incremental: bool = False,
+    follower: Follower | None = None,
     refinement: Refinement | None = None,
     run_mode: str = AVAILABLE_NOW,
     **options: object,
 ) -> StreamingQuery | None:
-    """Refine a dataset's bronze table into its silver table; ``options`` go to the transform.
+    """Refine a dataset's bronze table, declared or inferred, into its silver table; ``options`` go to the transform.
 
     A step with keys rebuilds the table, unless it is told to read only part of bronze and merge that
     into the partitions it touches: the rows that pass ``where``, or, if ``incremental``, those that no
-    earlier incremental run has seen. A step without keys always appends what is new. Repeating a run
-    changes nothing, and one that streams does so in ``run_mode`` and returns its query.
+    earlier incremental run for the same ``follower`` has seen. A step without keys always appends what is
+    new. Repeating a run changes nothing, and one that streams does so in ``run_mode`` and returns its query.
     """
     step = refinement or _refinement(feed, dataset)
-    bronze = lake.table(BRONZE, feed, dataset)
-    silver = lake.table(SILVER, feed, dataset, partition_by=step.partition_by)
-    refined = partial(step.transform, **options)
+    bronze, silver = lake.table(BRONZE, feed, dataset), silver_table(lake, feed, dataset, step)
+
+    def refined(rows: DataFrame) -> DataFrame:
+        return step.transform(_standing_rows(lake, feed, dataset, rows), **options)
 
     def merge(rows: DataFrame, _batch_id: int | None = None) -> None:
-        silver.upsert(refined(rows), step.keys, step.order)
+        merge_silver(lake, feed, dataset, refined(rows), step)
+        if follower:
+            follower.carry_on(refined(rows))
 
     if not step.keys:
         return append_stream(refined(bronze.stream(where)).hint("rebalance", *step.partition_by), silver, run_mode)
     if incremental:
-        if not silver.exists():
-            silver.declare(refined(bronze.read()).schema)
-        return update_stream(bronze.stream(where), silver, merge, run_mode)
+        silver.declare(refined(bronze.read()).schema)
+        progress = lake.table(SILVER, feed, dataset, "for", follower.name) if follower else silver
+        return update_stream(bronze.stream(where), progress, merge, run_mode)
     if where:
         merge(bronze.read(where))
     else:
@@ -132,11 +171,49 @@ def refresh_dataset(
     dataset: str,
     *,
     source: Source | None = None,
+    infer_schema: bool = False,
     refinement: Refinement | None = None,
     **silver_options: object,
 ) -> DataFrame:
-    """Bring a dataset up to date with ``run_bronze`` and then ``run_silver``, and return its silver table."""
+    """Bring a dataset up to date in bronze and then with ``run_silver``, and return its silver table."""
     step = refinement or _refinement(feed, dataset)
-    run_bronze(lake, feed, dataset, source=source)
+    (run_evolving_bronze if infer_schema else run_bronze)(lake, feed, dataset, source=source)
     run_silver(lake, feed, dataset, refinement=step, **silver_options)
     return lake.table(SILVER, feed, dataset).read()
+
+
+def retract(
+    lake: Lakehouse,
+    feed: str,
+    dataset: str,
+    withdrawn: DataFrame,
+    *,
+    refinement: Refinement | None = None,
+    **options: object,
+) -> None:
+    """Make silver what it would be without the bronze rows that ``withdrawn`` names, by ``load_id`` or ``doc_id``.
+
+    Rows that they had replaced come back, and rows that only they held go. Only the partitions in which they
+    still win are written. Bronze stays as it is; the withdrawal is recorded, so no later run undoes it.
+    """
+    step = refinement or _refinement(feed, dataset)
+    silver, record = silver_table(lake, feed, dataset, step), _withdrawals(lake, feed, dataset)
+    record.upsert(withdrawn, withdrawn.columns, withdrawn.columns)
+    lost = cut_lineage(silver.read().join(record.read(), withdrawn.columns, "left_semi"))
+    if partitions := silver.partitions_of(lost):
+        standing = _standing_rows(lake, feed, dataset, lake.table(BRONZE, feed, dataset).read())
+        rivals = join_lookup(step.transform(standing, **options), lost.select(*step.keys), step.keys, "left_semi")
+        kept = silver.read_partitions(partitions).join(record.read(), withdrawn.columns, "left_anti")
+        silver.rewrite_partitions(partitions, kept.unionByName(latest_per_key(rivals, step.keys, step.order)))
+
+
+def _withdrawals(lake: Lakehouse, feed: str, dataset: str) -> Table:
+    return lake.table(SILVER, feed, dataset, "withdrawn")
+
+
+def _standing_rows(lake: Lakehouse, feed: str, dataset: str, bronze: DataFrame) -> DataFrame:
+    """Bronze rows in their feed's declared shape, less those that have been retracted."""
+    if OTHER_MEMBERS in bronze.columns:
+        bronze = as_declared(bronze, feed_of(feed, dataset).members)
+    record = _withdrawals(lake, feed, dataset)
+    return bronze.join(record.read(), record.read().columns, "left_anti") if record.exists() else bronze

@@ -1,83 +1,130 @@
-"""The dashboards, computed straight from the archive. Their symbol filters reach the file scans.
+"""The dashboards, each answered from gold tables that are first published from the archive.
 
 Every query takes the parameters of its dashboard as keywords; the defaults are below.
 """
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketloom.operators.candles import intraday_candles
-from marketloom.operators.facts import PANEL_FACT_RULES, indicator_series
-from marketloom.plans import serving
-from marketloom.plans.serving import Dashboard, Day
-from marketloom.queries.layers import monthly_panel
+from marketloom.functions.dates import DAY
+from marketloom.operators.facts import PANEL_FACT_RULES
+from marketloom.operators.versions import current_rows
+from marketloom.plans.gold import run_gold
+from marketloom.plans.serving import DASHBOARDS, Dashboard, serve
 from marketloom.sources.archive import Archive
-
-
-def _indicators(
-    archive: Archive,
-    symbol: str = "CPI_US",
-    compare_symbol: str = "US_10Y",
-    start: Day = "2023-06-01",
-    end: Day = "2025-10-01",
-) -> Dashboard:
-    rules = dict.fromkeys([symbol, compare_symbol], "level") | PANEL_FACT_RULES
-    fact = indicator_series(archive.current_indicators(), fixed_rules=rules)
-    return serving.compare_indicators(fact, symbol, compare_symbol, start, end)
-
-
-def _prices(archive: Archive, symbol: str = "QVXA", start: Day = "2024-01-02", end: Day = "2025-12-31") -> Dashboard:
-    return serving.price_history(archive.current_bars(), symbol, start, end)
-
-
-def _candles(archive: Archive, symbol: str = "QVXA") -> Dashboard:
-    return serving.intraday_history(intraday_candles(archive.read("trades")), symbol)
-
-
-def _panel(
+from marketloom.sources.lakehouse import GOLD, Lakehouse
+from marketloom.streaming.replay import arrived_between
+
+_DEFAULTS = {
+    "compare_indicators": {"symbol": "CPI_US", "compare_symbol": "US_10Y", "start": "2023-06-01", "end": "2025-10-01"},
+    "price_history": {"symbol": "QVXA", "start": "2024-01-02", "end": "2025-12-31"},
+    "intraday_history": {"symbol": "QVXA"},
+    "return_vs_indicator": {"symbol": "LUMQ.EX", "start": "2023-12-01", "end": "2025-12-01"},
+}
+
+# The columns that each dashboard plots, as x and y. Without an x it plots against time.
+_AXES = {
+    "compare_indicators": (None, "value"),
+    "price_history": (None, "close"),
+    "intraday_history": (None, "close"),
+    "return_vs_indicator": ("VIX", "market_return"),
+}
+
+
+def _publish(
+    lake: Lakehouse,
     archive: Archive,
-    symbol: str = "LUMQ.EX",
-    start: Day = "2023-12-01",
-    end: Day = "2025-12-01",
-    indicator: str = "VIX",
-) -> Dashboard:
-    return serving.return_vs_indicator(monthly_panel(archive.spark, archive.folder), symbol, start, end, indicator)
+    facts: Collection[str],
+    loaded_before: str | None = None,
+    received_before: str | None = None,
+) -> None:
+    """Write facts whole, for all symbols, from what had arrived by then. The panel brings its two inputs along."""
+
+    def current(table: str) -> DataFrame:
+        return current_rows(arrived_between(archive.read(table), "ingested_at", None, loaded_before))
+
+    if {"daily_prices", "monthly_panel"} & set(facts):
+        run_gold(lake, "daily_prices", inputs={"bars": current("daily_bars")})
+    if {"indicator_series", "monthly_panel"} & set(facts):
+        inputs = {"indicators": current("indicator_values")}
+        run_gold(lake, "indicator_series", inputs=inputs, fixed_rules=PANEL_FACT_RULES, keep_unlisted=True)
+    if "monthly_panel" in facts:
+        run_gold(lake, "monthly_panel")
+    if "intraday_candles" in facts:
+        trades = arrived_between(archive.read("trades"), "received_at", None, received_before)
+        run_gold(lake, "intraday_candles", inputs={"trades": trades})
+
+
+def _answer(archive: Archive, dashboard: str, **parameters: str) -> Dashboard:
+    lake = Lakehouse.scratch(archive.spark)
+    _publish(lake, archive, [DASHBOARDS[dashboard][1]])
+    return serve(lake, dashboard, **_DEFAULTS[dashboard] | parameters)
+
+
+def _points(lake: Lakehouse, dashboard: str) -> DataFrame:
+    detail, (x, y) = serve(lake, dashboard, **_DEFAULTS[dashboard]).detail, _AXES[dashboard]
+    midnight = F.timestamp_seconds(F.unix_date("date").cast("bigint") * DAY)
+    return detail.select(
+        F.lit(dashboard).alias("dashboard"),
+        "row_no",
+        "symbol",
+        (midnight if "date" in detail.columns else F.col("trade_timestamp")).alias("point_time"),
+        (F.col(x) if x else F.lit(None)).cast("double").alias("x"),
+        F.col(y).alias("y"),
+    )
+
+
+def dashboards_from_gold(
+    spark: SparkSession, folder: str, loaded_before: str = "2025-07-01", received_before: str = "2026-01-01"
+) -> DataFrame:
+    """The points of all four dashboards in two editions of the gold tables: an early one, and one from all rows."""
+    archive, lake = Archive(spark, folder), Lakehouse.scratch(spark)
+    answers = lake.table(GOLD, "dashboard_editions")
+    for edition, cuts in enumerate([(loaded_before, received_before), ()], start=1):
+        _publish(lake, archive, [fact for _, fact in DASHBOARDS.values()], *cuts)
+        points = reduce(DataFrame.union, (_points(lake, dashboard) for dashboard in DASHBOARDS))
+        answers.append(points.select(F.lit(edition).alias("edition"), "*"))
+    return answers.read()
 
 
 def compare_indicators(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
     """Two indicators over a date range, newest first; the US price index shows its yearly change."""
-    return _indicators(Archive(spark, folder), **parameters).detail
+    return _answer(Archive(spark, folder), "compare_indicators", **parameters).detail
 
 
 def compare_indicators_chart(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
     """The chart of the two compared indicators: their mean value per day."""
-    return _indicators(Archive(spark, folder), **parameters).chart
+    return _answer(Archive(spark, folder), "compare_indicators", **parameters).chart
 
 
 def price_history(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
     """One instrument's daily bars over a date range, newest first."""
-    return _prices(Archive(spark, folder), **parameters).detail
+    return _answer(Archive(spark, folder), "price_history", **parameters).detail
 
 
 def price_history_chart(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
     """The chart of an instrument's price history: its mean close per day."""
-    return _prices(Archive(spark, folder), **parameters).chart
+    return _answer(Archive(spark, folder), "price_history", **parameters).chart
 
 
 def intraday_history(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
     """One instrument's five-minute candles in time order, the newest included."""
-    return _candles(Archive(spark, folder), **parameters).detail
+    return _answer(Archive(spark, folder), "intraday_history", **parameters).detail
 
 
 def intraday_history_chart(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
     """The chart of an instrument's candles: its mean close per minute."""
-    return _candles(Archive(spark, folder), **parameters).chart
+    return _answer(Archive(spark, folder), "intraday_history", **parameters).chart
 
 
 def return_vs_indicator(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
     """One instrument's monthly returns against the volatility gauge, as scatter points."""
-    return _panel(Archive(spark, folder), **parameters).chart
+    return _answer(Archive(spark, folder), "return_vs_indicator", **parameters).chart
 
 
 def panel_history(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
     """The full panel rows behind an instrument's scatter, newest first."""
-    return _panel(Archive(spark, folder), **parameters).detail
+    return _answer(Archive(spark, folder), "return_vs_indicator", **parameters).detail

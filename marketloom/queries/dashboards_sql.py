@@ -1,7 +1,7 @@
 """The dashboards with their default parameters, in DuckDB SQL."""
 
 from marketloom.queries.layers_sql import MONTHLY_PANEL
-from marketloom.queries.shared_sql import BAR, BARS, CANDLE, INDICATORS, candles, change, to_the_second
+from marketloom.queries.shared_sql import BAR, BARS, CANDLE, INDICATORS, as_of, candles, change, to_the_second
 
 COMPARED_INDICATORS = f"""
 SELECT row_number() OVER (ORDER BY date DESC, symbol) AS row_no, *
@@ -38,3 +38,17 @@ SELECT date_trunc('minute', trade_timestamp) AS minute, avg(close) AS mean_close
 """
 
 RETURN_SCATTER = f"SELECT row_no, date, symbol, VIX, market_return FROM ({PANEL_HISTORY})"
+
+_POINTS = f"""
+SELECT 'compare_indicators' AS dashboard, row_no, symbol, date::TIMESTAMPTZ AS point_time, NULL::DOUBLE AS x, value AS y
+FROM ({COMPARED_INDICATORS})
+UNION ALL SELECT 'price_history', row_no, symbol, date, NULL, close FROM ({PRICE_HISTORY})
+UNION ALL SELECT 'intraday_history', row_no, symbol, trade_timestamp, NULL, close FROM ({INTRADAY_HISTORY})
+UNION ALL SELECT 'return_vs_indicator', row_no, symbol, date, VIX, market_return FROM ({RETURN_SCATTER})
+"""
+
+DASHBOARD_EDITIONS = f"""
+SELECT 1 AS edition, *
+FROM ({as_of(_POINTS, daily_bars="2025-07-01", indicator_values="2025-07-01", trades="2026-01-01")})
+UNION ALL SELECT 2, * FROM ({_POINTS})
+"""

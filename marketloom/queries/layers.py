@@ -175,12 +175,13 @@ def custom_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
     return adjusted.select("symbol", "date", "factor", "adj_open", "adj_high", "adj_low", "adj_close")
 
 
-def latest_observation_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """A small table, replaced whole, with the newest observation of every instrument and indicator."""
+def latest_observation_snapshot(spark: SparkSession, folder: str, first_taken: str = "2025-07-01") -> DataFrame:
+    """A small table with the newest observation of every instrument and indicator, replacing an earlier one."""
     archive, table = Archive(spark, folder), Lakehouse.scratch(spark).table(GOLD, "latest_observations")
     feeds = [archive.read("daily_bars").withColumnRenamed("adj_close", "value"), archive.read("indicator_values")]
     loads = tagged_union(feeds, ["prices", "indicators"], ["symbol", "date", "value", "ingested_at", "load_id"])
-    table.overwrite(latest_dated(loads, ["source", "symbol"]).drop("load_id"))
+    for known in (arrived_between(loads, "ingested_at", None, first_taken), loads):
+        table.overwrite(latest_dated(known, ["source", "symbol"]).drop("load_id"))
     return table.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.analytics import performance
-from marketloom.analytics.revisions import restatements
+from marketloom.analytics.revisions import rebase_adjusted, restatements
 from marketloom.operators import bars
 from marketloom.operators.returns import trailing_returns
 from marketloom.sources.archive import Archive
@@ -24,6 +24,11 @@ def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return restatements(Archive(spark, folder).read("daily_bars"))
 
 
+def rebase_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted closes from different downloads on one dividend basis, so that returns do not jump between loads."""
+    return rebase_adjusted(Archive(spark, folder).read("daily_bars"))
+
+
 def rolling_price_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Every daily price with its moving averages, rolling volatility and yearly high and low."""
     return performance.rolling_statistics(Archive(spark, folder).current_bars())

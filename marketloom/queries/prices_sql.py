@@ -100,3 +100,25 @@ SELECT symbol, date,
 FROM pairs WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS 59 PRECEDING)
 QUALIFY count(*) OVER w = 60
 """
+
+REBASED_PRICES = f"""
+WITH factors AS (
+    SELECT DISTINCT symbol, date, load_id, ingested_at, adj_close / close AS factor
+    FROM daily_bars WHERE adj_close > 0 AND close > 0
+), days AS (
+    SELECT symbol, date, close, adj_close, lead(date) OVER (PARTITION BY symbol ORDER BY date) AS next_date
+    FROM {BARS} WHERE adj_close > 0 AND close > 0
+), links AS (
+    SELECT d.symbol, d.date, a.load_id AS link_load_id, a.factor / b.factor AS link
+    FROM days d JOIN factors a ON a.symbol = d.symbol AND a.date = d.date
+    JOIN factors b ON b.symbol = d.symbol AND b.date = d.next_date AND b.load_id = a.load_id
+    QUALIFY row_number() OVER (PARTITION BY d.symbol, d.date ORDER BY a.ingested_at DESC, a.load_id DESC) = 1
+)
+SELECT *, close * rebased_factor AS rebased_close
+FROM (
+    SELECT symbol, date, close, adj_close, link_load_id,
+           product(if(next_date IS NULL, adj_close / close, coalesce(link, 1)))
+               OVER (PARTITION BY symbol ORDER BY date DESC) AS rebased_factor
+    FROM days LEFT JOIN links USING (symbol, date)
+)
+"""

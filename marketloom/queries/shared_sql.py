@@ -9,6 +9,16 @@ def current(source: str) -> str:
     )"""
 
 
+def as_of(statement: str, **cuts: str) -> str:
+    """A statement over only those rows of the named tables that arrived before the given times."""
+    arrival = {"trades": "received_at", "observation_docs": "landed_at", "cube_docs": "landed_at"}
+    views = (
+        f"{table} AS (FROM main.{table} WHERE {arrival.get(table, 'ingested_at')} < '{cut}')"
+        for table, cut in cuts.items()
+    )
+    return f"WITH {', '.join(views)} FROM ({statement})"
+
+
 def change(value: str, base: str) -> str:
     """The percent change against a base, null for a zero base."""
     return f"({value} / nullif({base}, 0) - 1) * 100"

@@ -13,14 +13,17 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-def test_layer_jobs_run_one_after_another(lake, archive):
+def test_layer_jobs_run_one_after_another(lake, archive, capsys):
     place, bars = ["--root", lake.root, "--name", lake.name], f"{archive.folder}/daily_bars.parquet/awkward.parquet"
     cli.main(["land", "prices", "daily_bars", *place, "--input", bars, "--delivery", "first"])
-    cli.main(["bronze", "prices", "daily_bars", *place])
+    cli.main(["bronze", "prices", "daily_bars", *place, "--infer-schema"])
     cli.main(["silver", "prices", "daily_bars", *place])
     listed = f"{archive.folder}/instruments.parquet"
     cli.main(["gold", "daily_prices", *place, "--instruments", listed, "--where", '{"date": {"start": "2026-01-02"}}'])
     assert_rows(lake.table(GOLD, "daily_prices").read().select("day"), [(2,), (3,)])
+    shown = '{"symbol": "FLAT", "start": "2026-01-02", "end": "2026-01-31"}'
+    cli.main(["dashboard", "price_history", *place, "--options", shown])
+    assert "|  FLAT|2026-01-03|" in capsys.readouterr().out
 
 
 def test_a_query_takes_parameters_and_writes_its_result(archive, tmp_path):

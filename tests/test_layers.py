@@ -1,15 +1,17 @@
 """Silver and gold jobs, quarantine, the two whole paths, and the dashboards on top."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketloom.operators.selection import Between
-from marketloom.plans import serving
+from marketloom.plans import refresh, serving
 from marketloom.plans.bronze import land
-from marketloom.plans.gold import SILVER_BARS, Fact, run_gold
+from marketloom.plans.gold import FACTS, SILVER_BARS, Fact, build_fact, run_gold
 from marketloom.plans.paths import PANEL_DATASETS, run_batch_path, run_live_path
 from marketloom.plans.quarantine import quarantine_bars, quarantine_documents
-from marketloom.plans.silver import Refinement, refresh_dataset
+from marketloom.plans.silver import Refinement, refresh_dataset, retract
 from marketloom.sources.archive import SCHEMAS
 from marketloom.sources.lakehouse import BRONZE, GOLD, LAYERS, SILVER
 from marketloom.sources.landing import DOCUMENT_FILE, RECORD_FILE
@@ -161,20 +163,64 @@ def test_the_batch_path_stops_at_a_failure_and_can_be_run_again(lake, rows):
         assert_rows(table.read(), expected)
 
 
-def test_a_routine_run_rewrites_only_recent_data_and_equals_a_rebuild(lake, rows):
-    def run(arrival, since, *prices):
-        arrivals = {"prices": _bars(rows, arrival, *prices)}
-        return run_batch_path(lake, rows(SCHEMAS["series_catalog"]), arrivals=arrivals, delivery=arrival, since=since)
+def _files_of(lake, year):
+    tables = [(SILVER, "prices", "daily_bars"), (GOLD, "daily_prices"), (GOLD, "monthly_panel")]
+    return {path for table in tables for path in lake.table(*table).read().inputFiles() if f"year={year}" in path}
+
+
+def test_a_routine_run_carries_an_old_restatement_to_gold_and_leaves_the_rest_unwritten(lake, rows):
+    def run(arrival, *prices):
+        arrivals, catalog = {"prices": _bars(rows, arrival, *prices)}, rows(SCHEMAS["series_catalog"])
+        return run_batch_path(lake, catalog, arrivals=arrivals, delivery=arrival, incremental=True)
+
+    run("2025-02-01", ("A", month(0), 1), ("A", month(12), 2), ("A", month(13), 4), ("A", month(25), 6))
+    before = _files_of(lake, 2024)
+    panel = run("2025-03-01", ("A", month(0), 4), ("A", month(26), 9))
+    expected = [(2022, None), (2023, -50), (2024, 100), (2025, 50), (2025, 50)]
+    assert_rows(panel.select("year", "market_return"), expected)
+    assert len(before) == 3 and _files_of(lake, 2024) == before
+
+
+def test_a_refresh_that_dies_before_the_panel_is_completed_by_the_same_run(lake, rows, monkeypatch):
+    def figures(*months):
+        loads = ((1, "CPI_US", month(n), 100 + n, None, "US", None, None, "2025-01-01") for n in months)
+        return rows(SCHEMAS["indicator_values"], *loads)
 
-    def files_of_2023():
-        tables = [(SILVER, "prices", "daily_bars"), (GOLD, "daily_prices"), (GOLD, "monthly_panel")]
-        return {path for table in tables for path in lake.table(*table).read().inputFiles() if "year=2023" in path}
+    def die(*_arguments):
+        raise RuntimeError("made-up crash before the panel")
 
-    run("2024-02-01", "2000-01-01", ("A", month(12), 1), ("A", month(13), 2), ("A", month(14), 3))
-    before = files_of_2023()
-    panel = run("2024-03-01", "2024-02-20", ("A", month(14), 4), ("A", month(15), 6))
-    assert_rows(panel.select("month", "market_return"), [(12, None), (1, 100), (2, 100), (3, 50)])
-    assert len(before) == 3 and files_of_2023() == before
+    bars = _bars(rows, "2025-01-01", ("A", month(1), 1), ("A", month(14), 2))
+    refresh.absorb_loads(lake, bars, figures(1, *range(3, 15)), run=1)
+    late = bars.limit(0), figures(2)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up crash"):
+        patched.setattr(refresh, "monthly_panel", die)
+        refresh.absorb_loads(lake, *late, run=2)
+    refresh.absorb_loads(lake, *late, run=2)
+    panel = lake.table(GOLD, "monthly_panel").read().select("CPI_US", "first_run", "changed_run")
+    assert_rows(panel, [(None, 1, 1), ((114 / 102 - 1) * 100, 1, 2)])
+
+
+def test_withdrawn_loads_stay_withdrawn_and_uncover_what_they_had_replaced(lake, rows):
+    loads = [(1, month(1)), (1, month(2)), (2, month(2)), (3, month(2)), (3, month(3))]
+    bars = rows(SCHEMAS["daily_bars"], *((load, "A", date, *[1] * 7, "2025-01-01") for load, date in loads))
+    land(lake, "prices", "daily_bars", bars, "first")
+    january = {path for path in refresh_dataset(lake, "prices", "daily_bars").inputFiles() if "/month=1/" in path}
+    for load in (2, 3, 3):
+        retract(lake, "prices", "daily_bars", rows("load_id bigint", (load,)))
+    silver = lake.table(SILVER, "prices", "daily_bars").read()
+    assert_rows(silver.select("load_id", "date"), loads[:2])
+    assert january < set(silver.inputFiles())
+    assert_rows(refresh_dataset(lake, "prices", "daily_bars").select("load_id", "date"), loads[:2])
+
+
+def test_a_partial_rebuild_bounds_its_scans_and_finds_its_base_beyond_a_gap(lake, rows):
+    prices = lake.table(SILVER, "prices")
+    prices.append(rows(PRICES, *(("A", month(n), n) for n in (1, 2, 20, 21, 22))))
+    where = {"year": 2024, "month": [8, 9]}
+    rebuilt = build_fact(FACTS["monthly_returns"], {"bars": prices.read()}, where)
+    assert_rows(rebuilt.select("month", "market_return"), [(8, 900), (9, 5)])
+    scans = re.findall("PushedFilters: .*", plan_of(rebuilt))
+    assert scans and all(re.search(r"LessThanOrEqual\(date,2024-0(8-01|9-30)", scan) for scan in scans)
 
 
 def test_the_live_path_keeps_open_windows_across_restarts_of_all_three_streams(lake, rows):
@@ -211,6 +257,7 @@ def test_candles_close_after_one_minute_unless_told_otherwise(lake, rows):
     dashboard = serving.intraday_history(lake.table(GOLD, "intraday_candles").read(), "A")
     assert_rows(dashboard.detail, [(1, clock("10:00"), "A", 1, 1, 1, 1, 1, 1)])
     assert_rows(dashboard.chart, [(clock("10:00"), 1)])
+    assert serving.serve(lake, "intraday_history", symbol="A", start="2026-01-05").detail.isEmpty()
 
 
 def test_the_price_dashboard_binds_its_parameters_and_prunes_partitions(lake, rows):
@@ -229,6 +276,11 @@ def test_the_indicator_dashboard_applies_its_range_to_both_symbols(rows):
     assert_rows(dashboard.chart, [(month(2), "A", 2), (month(2), "B", 2)])
 
 
+def test_a_chart_shows_the_mean_where_a_day_has_several_rows(rows):
+    bars = _bars(rows, "2026-01-01", ("A", month(2), 1), ("A", month(2), 4))
+    assert_rows(serving.price_history(bars, "A", month(1), month(2)).chart, [(month(2), "A", 2.5)])
+
+
 def test_the_scatter_comes_with_the_full_panel_rows(rows):
     panel = rows("date date, symbol string, market_return double, VIX double, CPI_US double", (month(2), "A", 1, 2, 3))
     dashboard = serving.return_vs_indicator(panel, "A", month(1), month(2), "CPI_US")

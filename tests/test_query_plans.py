@@ -31,11 +31,13 @@ def _count(operator, plan):
         (dashboards.price_history, ["EqualTo(symbol,QVXA)", "GreaterThanOrEqual(date,2024-01-03)"]),
         (dashboards.intraday_history, ["EqualTo(symbol,QVXA)"]),
         (dashboards.compare_indicators, ["In(symbol, [CPI_US,US_10Y])"]),
-        (dashboards.return_vs_indicator, ["EqualTo(symbol,LUMQ.EX)", "In(symbol, [BUSINESS_SENTIMENT_EU,"]),
+        (dashboards.return_vs_indicator, ["EqualTo(symbol,LUMQ.EX)", "LessThanOrEqual(date,2025-12-01)"]),
     ],
 )
-def test_dashboard_filters_reach_the_files(plan, query, pushed):
-    filters = " ".join(re.findall("PushedFilters: .*", plan(query)))
+def test_dashboards_read_one_gold_table_and_their_filters_reach_its_files(plan, query, pushed):
+    dashboard = plan(query)
+    assert _count("Scan", dashboard) == 1 and "_gold." in dashboard
+    filters = " ".join(re.findall("PushedFilters: .*", dashboard))
     assert all(condition in filters for condition in pushed)
 
 
