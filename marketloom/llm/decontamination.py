@@ -43,14 +43,16 @@ _SLOT_PATTERNS = [
 class MatchRules:
     """How much of an item makes a match.
 
-    A window with fewer than ``min_literals`` ordinary words says too little as a template, so it matches only
-    with its own slot values. An item shorter than a window is one window, and one under ``min_item_tokens`` is too
-    common a phrase to look for. An item is found if ``min_tokens`` of its tokens, or ``min_coverage`` of them, lie
-    in stretches where at least ``min_consistency`` of the slots agree.
+    A template with few ordinary words says too little, so a window with under ``min_literals`` of them, or a
+    stretch with under ``min_stretch_literals``, matches only with the item's own slot values. An item shorter than
+    a window is one window, and one under ``min_item_tokens`` is too common a phrase to look for. An item is found
+    if ``min_tokens`` of its tokens, or ``min_coverage`` of them, lie in stretches where at least
+    ``min_consistency`` of the slots agree.
     """
 
     window: int = 8
-    min_literals: int = 5
+    min_literals: int = 3
+    min_stretch_literals: int = 6
     min_item_tokens: int = 4
     min_tokens: int = 13
     min_coverage: float = 0.6
@@ -76,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
         F.explode(F.arrays_zip(places, "kind", "item_value", "value")).alias("token"),
     )
     stretches = aligned.groupBy(*KEY, "item", "shift").agg(F.collect_set("token").alias("tokens"))
-    tokens = stretches.where(_consistency(F.col("tokens")) >= rules.min_consistency).select("*", F.inline("tokens"))
+    tokens = stretches.where(_is_convincing(F.col("tokens"), rules)).select("*", F.inline("tokens"))
     found = tokens.groupBy(*KEY, "item").agg(
         F.size(F.collect_set("place")).alias("n_tokens"),
         F.bool_or(F.col("item_value") != F.col("value")).alias("reparameterised"),
@@ -108,8 +110,8 @@ def template_of(text: Column) -> Column:
     return _template(_spaced(text))
 
 
-def _consistency(tokens: Column) -> Column:
-    """The share of a stretch's slots that are in no conflict; 1 if it has none."""
+def _is_convincing(tokens: Column, rules: MatchRules) -> Column:
+    """Whether an aligned stretch is verbatim, or has enough ordinary words and few enough conflicting slots."""
     slots = F.filter(tokens, lambda token: token.kind.startswith("<"))
     names = F.filter(tokens, lambda token: token.kind == "<name>")
 
@@ -117,7 +119,9 @@ def _consistency(tokens: Column) -> Column:
         pairs = F.transform(filled, lambda token: F.array(token.item_value, token.value))
         return F.size(F.array_distinct(pairs)) - F.size(F.array_distinct(filled[side]))
 
-    return 1 - (conflicts(slots, "item_value") + conflicts(names, "value")) / F.greatest(F.size(slots), F.lit(1))
+    agreeing = F.size(slots) - conflicts(slots, "item_value") - conflicts(names, "value")
+    is_telling = F.size(tokens) - F.size(slots) >= rules.min_stretch_literals
+    return (tokens.item_value == tokens.value) | (is_telling & (agreeing >= rules.min_consistency * F.size(slots)))
 
 
 def _spaced(text: Column) -> Column:
