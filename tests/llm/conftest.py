@@ -1,15 +1,16 @@
 """The sample corpus with odd rows added, and a builder of small document tables."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import SCHEMAS
+from marketloom.session import session_settings
 from tests.builders import arrow_table
 from tests.llm.samples import CLASHING_NAMES, ODD_ROWS
 
@@ -32,3 +33,14 @@ def documents(rows: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Build documents from (doc_id, text, lang). They all carry extra columns named like the operators' own."""
     extra = {name: F.lit("mine") for name in CLASHING_NAMES}
     return lambda *values: rows(SCHEMAS["documents"], *values).withColumns(extra)
+
+
+@pytest.fixture
+def scattered(spark: SparkSession) -> Iterator[None]:
+    """Spread small data over all partitions and over many Arrow batches, as large data would be."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_settings(spark, settings):
+        yield
