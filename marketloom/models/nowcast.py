@@ -128,7 +128,7 @@ def nowcast(
     test_from = as_date(test_from)
     is_used = F.col("geo").isNotNull() & F.col("concept").isin([*targets, *signals])
     listed = catalog.where(is_used).select("symbol", "geo", "concept")
-    versions = daily_versions(join_lookup(loads, listed, ["symbol"], "left_semi"))
+    versions = daily_versions(join_lookup(loads, listed.select("symbol"), ["symbol"]))
     vintages = cut_lineage(monthly_vintages(versions).join(listed, "symbol"))
     outcomes = _outcomes(vintages, test_from)
     scales = outcomes.groupBy("symbol").agg(F.nullifzero(F.avg(F.abs("learnt_change"))).alias("scale"))

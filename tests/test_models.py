@@ -233,8 +233,16 @@ def test_gauges_that_are_not_catalogued_inform_the_nowcast(regions):
     assert forecast_errors(estimates).first().error_ratio < 0.5
 
 
-def test_nowcasts_of_the_archive_are_finite_and_one_per_series_day_and_month(archive):
-    estimates = models.mixed_frequency_nowcast(archive.spark, archive.folder).toPandas()
+@pytest.mark.parametrize("query", [models.mixed_frequency_nowcast, models.activity_nowcast])
+def test_nowcasts_of_the_archive_are_finite_and_one_per_series_day_and_month(archive, query):
+    estimates = query(archive.spark, archive.folder).toPandas()
     assert set(estimates.concept) == {"production", "inflation"}
     assert np.isfinite(estimates.forecast).all()
     assert not estimates.duplicated(["symbol", "as_of", "date"]).any()
+
+
+def test_nowcast_errors_score_both_models_on_the_same_figures(archive):
+    errors = models.nowcast_errors(archive.spark, archive.folder).toPandas()
+    counts = errors.pivot(index=["concept", "horizon"], columns="signals", values="forecast_count")
+    assert counts.shape[1] == 2 and (counts.nunique(axis=1) == 1).all()
+    assert np.isfinite(errors.model_error).all()
