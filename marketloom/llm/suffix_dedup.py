@@ -28,6 +28,7 @@ from marketloom.operators.joins import join_lookup
 MAX_GROUP_ANCHORS = 20_000
 
 _STRIDE = 1 << 16
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The windows that start from ``first`` to ``last`` elect the anchor at ``start``.
 _ANCHOR = "head bigint, start int, first int, last int"
 _SPANS = f"{KEY_SCHEMA}, start int, stop int"
@@ -51,16 +52,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
-    schema = f"{KEY_SCHEMA}, {_ANCHOR}, number int, length int, phrase_high bigint, phrase_low bigint"
+    schema = f"{KEY_SCHEMA}, {_ANCHOR}, skipped int, number int, length int, phrase_high bigint, phrase_low bigint"
     with temporary_tables(texts.sparkSession) as keep:
         with temporary_tables(texts.sparkSession) as keep_briefly:
-            anchors = keep_briefly(texts.mapInArrow(partial(_list_anchors, min_bytes=min_bytes), schema))
-            heads = anchors.groupBy("head").agg(F.count("*").alias("n_anchors")).where("n_anchors > 1")
-            anchors = keep(join_lookup(anchors, heads, ["head"]).distinct())
-        certain = store(_merged(_double_prefixes(anchors, min_bytes, keep)))
-        open_heads = _reaching_beyond(anchors, certain, min_bytes).select("head").distinct()
-        disputed = join_lookup(anchors, open_heads, ["head"])
-        disputed = store(disputed.select(*KEY, "head", "start", "first", "last", "n_anchors"))
+            once = texts.repartition(*KEY).dropDuplicates(KEY)
+            anchors = keep_briefly(once.mapInArrow(partial(_list_anchors, min_bytes=min_bytes), schema))
+            # Joined as stored tables, heads have no partitioning to preserve, so Spark can split a hot one.
+            heads = keep_briefly(anchors.groupBy("head").agg(F.count("*").alias("n_anchors")).where("n_anchors > 1"))
+            anchors = keep(anchors.join(heads, "head"))
+        last = F.col("last")
+        periodic = anchors.where("skipped > 0").select(*KEY, last + 1, last + F.col("skipped") + min_bytes)
+        certain = store(_merged(_double_prefixes(anchors, min_bytes, keep).union(periodic)))
+        open_heads = keep(_reaching_beyond(anchors, certain, min_bytes).select("head").distinct())
+        disputed = store(anchors.join(open_heads, "head").select(*KEY, "head", "start", "first", "last", "n_anchors"))
 
     crowded = F.col("n_anchors") > MAX_GROUP_ANCHORS
     grouped = _contexts(texts, disputed.where(~crowded), min_bytes).repartition("head").sortWithinPartitions("head")
@@ -98,7 +102,7 @@ def _rerank(suffixes: DataFrame, pair: list[str]) -> DataFrame:
     """
     tied = suffixes.groupBy(pair).count().where("count > 1").orderBy(pair)
     ranks = tied.select(*pair, F.monotonically_increasing_id().alias("new_rank"))
-    return join_lookup(suffixes, ranks, pair).select(*KEY, "number", "start", "length", F.col("new_rank").alias("rank"))
+    return suffixes.join(ranks, pair).select(*KEY, "number", "start", "length", F.col("new_rank").alias("rank"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -152,18 +156,19 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
         for owner, text in enumerate(batch["text"].to_pylist()):
             if len(text) < min_bytes:
                 continue
-            starts, firsts = _elect(text, min_bytes, head_bytes)
-            lasts = np.append(firsts[1:] - 1, len(text) - min_bytes)
+            starts, firsts, lasts, skipped = _skip_periods(text, *_elect(text, min_bytes, head_bytes), min_bytes)
             stops = np.append(starts[1:] + head_bytes, len(text))
-            places.append([np.full(len(starts), owner), starts, firsts, lasts, np.arange(len(starts)), stops - starts])
-            heads += [xxhash.xxh3_64_digest(text[start : start + head_bytes]) for start in starts.tolist()]
-            phrases += [xxhash.xxh3_128_digest(text[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())]
+            numbers = np.arange(len(starts))
+            places.append([np.full_like(numbers, owner), starts, firsts, lasts, skipped, numbers, stops - starts])
+            for start, stop in zip(starts.tolist(), stops.tolist()):
+                heads.append(xxhash.xxh3_64_digest(text[start : start + head_bytes]))
+                phrases.append(xxhash.xxh3_128_digest(text[start:stop]))
         if places:
-            owners, *numbers = np.hstack(places).astype(np.int32)
+            owners, *fields = np.hstack(places).astype(np.int32)
             halves = np.frombuffer(b"".join(phrases), "<i8").reshape(-1, 2).T
             yield pa.record_batch(
-                [*batch.select(KEY).take(owners).columns, np.frombuffer(b"".join(heads), "<i8"), *numbers, *halves],
-                [*KEY, "head", "start", "first", "last", "number", "length", "phrase_high", "phrase_low"],
+                [*batch.select(KEY).take(owners).columns, np.frombuffer(b"".join(heads), "<i8"), *fields, *halves],
+                [*KEY, "head", "start", "first", "last", "skipped", "number", "length", "phrase_high", "phrase_low"],
             )
 
 
@@ -172,8 +177,10 @@ def _elect(text: bytes, min_bytes: int, head_bytes: int) -> tuple[np.ndarray, np
     choices, elected = min_bytes - head_bytes + 1, []
     for base in range(0, len(text) - min_bytes + 1, _STRIDE):
         piece = text[base : base + _STRIDE + min_bytes - 1]
-        openings = np.ndarray(len(piece) - head_bytes + 1, "<u8", piece + bytes(8), strides=1)
-        hashes = (openings << 8 * max(0, 8 - head_bytes)) * np.uint64(0x9E3779B97F4A7C15)
+        # A head's first and last eight bytes. Those of one end alone would tie all along a repeated word.
+        eights = np.ndarray(len(piece), "<u8", piece + bytes(7), strides=1) << 8 * max(0, 8 - head_bytes)
+        openings = eights[: len(piece) - head_bytes + 1]
+        hashes = (openings * _MIXER ^ eights[max(0, head_bytes - 8) :][: len(openings)]) * _MIXER
         least, reach = hashes >> 32 << 32 | np.arange(base, base + len(hashes), dtype=np.uint64), 1
         while reach < choices:
             step = min(reach, choices - reach)
@@ -184,6 +191,21 @@ def _elect(text: bytes, min_bytes: int, head_bytes: int) -> tuple[np.ndarray, np
     return by_window[firsts], firsts
 
 
+def _skip_periods(text: bytes, starts: np.ndarray, firsts: np.ndarray, min_bytes: int) -> list[np.ndarray]:
+    """The anchors to rank, with the first and last window of each and the number of windows skipped after it.
+
+    A word that repeats on and on elects an anchor in every period, all with the same windows. Two of them stand
+    for the rest, whose windows are known to be repeats.
+    """
+    lasts = np.append(firsts[1:] - 1, len(text) - min_bytes)
+    as_before = np.zeros(len(starts), bool)
+    for at in np.flatnonzero(np.diff(lasts - firsts) == 0) + 1:
+        as_before[at] = text.startswith(text[firsts[at] : lasts[at] + min_bytes], firsts[at - 1])
+    kept = ~(as_before & np.append(False, as_before[:-1]))
+    next_firsts = np.append(firsts[kept][1:], lasts[-1] + 1)
+    return [starts[kept], firsts[kept], lasts[kept], next_firsts - lasts[kept] - 1]
+
+
 def _compare_groups(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Run ``_compare`` over rows sorted by head, never parting the rows of one head."""
     held = None
