@@ -6,10 +6,10 @@ bytes, and bytes into text, holding back only an unfinished character.
 """
 
 import codecs
-import heapq
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from marketloom.llm.corpus import in_slices, utf8
 from marketloom.llm.vocabulary import Vocabulary
 
 _CHUNK = 1 << 16
-_CACHED_WORDS, _CACHED_LENGTH = 300_000, 40
+_CACHED_WORDS, _CACHED_LENGTH = 500_000, 40
 # The word patterns settle a word's end, and what kind of word goes on, from this many characters.
 _PATTERN_CONTEXT = 3
 
@@ -119,7 +119,7 @@ class Encoder:
         start, end = matches[len(words)].span() if len(words) < len(matches) else (len(text), len(text))
         resume = end - _PATTERN_CONTEXT if end - start > _CACHED_LENGTH else start
         self._unfinished = text[resume:]
-        return self._finish(words) + self._advance(text[start:resume].encode())
+        return self._finish(words) + self._extend(text[start:resume])
 
     def _normalize(self, text: str) -> str:
         if self._vocabulary.composes:
@@ -129,22 +129,12 @@ class Encoder:
 
     def _finish(self, words: list[str]) -> bytes:
         """The ids of whole words. The first of them ends the long word, if one is under way."""
-        opening = b""
-        if words and self._unstable:
-            opening = _pack(_merge(self._vocabulary, self._unstable + words.pop(0).encode())[0])
-            self._unstable = b""
+        opening = self._extend(words.pop(0), final=True) if words and self._unstable else b""
         return opening + b"".join(map(self._word_ids.__getitem__, words))
 
-    def _advance(self, more: bytes) -> bytes:
-        """Extend the long word, and emit its tokens that end more than the lookahead before the last byte."""
-        self._unstable += more
-        horizon = len(self._unstable) - 1 - self._vocabulary.lookahead
-        if horizon <= self._vocabulary.lookahead:
-            return b""
-        ids, ends = _merge(self._vocabulary, self._unstable)
-        stable = sum(end <= horizon for end in ends)
-        self._unstable = self._unstable[[0, *ends][stable] :]
-        return _pack(ids[:stable])
+    def _extend(self, more: str, final: bool = False) -> bytes:
+        packed, self._unstable = _transduce(self._vocabulary, self._unstable + more.encode(), final)
+        return packed
 
 
 class Decoder:
@@ -176,7 +166,7 @@ class _WordCache(dict):
         self._vocabulary = vocabulary
 
     def __missing__(self, word: str) -> bytes:
-        packed = _pack(_merge(self._vocabulary, word.encode())[0])
+        packed, _ = _transduce(self._vocabulary, word.encode(), final=True)
         if len(self) >= _CACHED_WORDS:
             self.clear()
         if len(word) <= _CACHED_LENGTH:
@@ -184,25 +174,38 @@ class _WordCache(dict):
         return packed
 
 
-def _merge(vocabulary: Vocabulary, word: bytes) -> tuple[list[int], list[int]]:
-    """Apply the merges to a word, lowest rank and then leftmost first. Returns the ids and where each ends."""
-    rule_for = vocabulary.merges.get
-    # The None at the end is the neighbour of both the last token and, at index -1, the first.
-    ids = [*map(vocabulary.byte_ids.__getitem__, word[:-1]), vocabulary.last_byte_ids[word[-1]], None]
-    before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
-    queue = sorted((rule, at) for at, pair in enumerate(zip(ids, ids[1:])) if (rule := rule_for(pair)))
-    while queue:
-        rule, at = heapq.heappop(queue)
-        right = after[at]
-        if rule_for((ids[at], ids[right])) is rule:
-            ids[at], ids[right] = rule[1], None
-            after[at] = after[right]
-            before[after[at]] = at
-            for one, other in (before[at], at), (at, after[at]):
-                if rule := rule_for((ids[one], ids[other])):
-                    heapq.heappush(queue, (rule, one))
-    starts = [at for at, token in enumerate(ids) if token is not None]
-    return [ids[at] for at in starts], [*starts[1:], len(word)]
+def _transduce(vocabulary: Vocabulary, word: bytes, final: bool) -> tuple[bytes, bytes]:
+    """The packed ids that a word's bytes so far make certain, and the bytes that are left unless it is ``final``.
+
+    A window of fixed size slides along the word. Its tokens that end at least the lookahead before its last byte
+    are stable, and the next window begins after them.
+    """
+    ids, start, window = [], 0, 2 * vocabulary.lookahead + 2
+    while len(word) - start > window:
+        horizon = start + window - 1 - vocabulary.lookahead
+        for token in _merge(vocabulary, word[start : start + window]):
+            if start + vocabulary.token_lengths[token] > horizon:
+                break
+            ids.append(token)
+            start += vocabulary.token_lengths[token]
+    return (_pack(ids + _merge(vocabulary, word[start:])), b"") if final else (_pack(ids), word[start:])
+
+
+def _merge(vocabulary: Vocabulary, word: bytes) -> list[int]:
+    """Apply the merges to a short word, lowest rank and then leftmost first."""
+    partners, merged_ids = vocabulary.merge_ranks, vocabulary.merged_ids
+    never = len(merged_ids)
+    ids = [*map(vocabulary.byte_ids.__getitem__, word[:-1]), vocabulary.last_byte_ids[word[-1]]]
+    ranks = [partners[left].get(right, never) for left, right in pairwise(ids)]
+    while ranks and (best := min(ranks)) < never:
+        at = ranks.index(best)
+        del ids[at + 1], ranks[at]
+        ids[at] = token = merged_ids[best]
+        if at:
+            ranks[at - 1] = partners[ids[at - 1]].get(token, never)
+        if at < len(ranks):
+            ranks[at] = partners[token].get(ids[at + 1], never)
+    return ids
 
 
 def _pack(ids: list[int]) -> bytes:

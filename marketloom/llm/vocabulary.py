@@ -23,8 +23,12 @@ class Vocabulary:
     special_ids: Mapping[str, int]
     byte_ids: Sequence[int]
     last_byte_ids: Sequence[int]
-    merges: Mapping[tuple[int, int], tuple[int, int]]
+    merge_ranks: Sequence[Mapping[int, int]]
+    """By a merge's left token and then its right one."""
+    merged_ids: Sequence[int]
+    """By rank."""
     lookahead: int
+    token_lengths: Mapping[int, int]
     token_bytes: Sequence[bytes]
     separator: bytes
 
@@ -55,6 +59,9 @@ def load_vocabulary(file_name: str, folder: str | None = None, readable: bool =
         return token.encode() if spelled else ended.translate(to_byte).encode("latin-1")
 
     by_id = {at: written(token) for token, at in ids.items()} | {at: text.encode() for text, at in special_ids.items()}
+    merge_ranks = [{} for _ in range(max(by_id) + 1)]
+    for rank, (left, right, _) in enumerate(rules):
+        merge_ranks[left][right] = rank
     return Vocabulary(
         name=path.stem,
         composes={"type": "NFC"} in normalizers,
@@ -63,8 +70,10 @@ def load_vocabulary(file_name: str, folder: str | None = None, readable: bool =
         special_ids=special_ids,
         byte_ids=byte_ids,
         last_byte_ids=last_byte_ids,
-        merges={(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(rules)},
+        merge_ranks=merge_ranks,
+        merged_ids=[merged for _, _, merged in rules],
         lookahead=sufficient_lookahead(rules, [*byte_ids, *last_byte_ids]),
+        token_lengths=_lengths(rules, [*byte_ids, *last_byte_ids]),
         token_bytes=[by_id.get(at, b"") for at in range(max(by_id) + 1)],
         separator=b" " if spelled else b"",
     )
@@ -76,15 +85,23 @@ def sufficient_lookahead(rules: Sequence[tuple], symbols: Sequence) -> int:
     ``rules`` are (left, right, merged) in order of rank. Unseen input disturbs a word from the right: whether a
     rule fires at the disturbed edge decides the fate of its left token, which moves the edge back by that token's
     length. Only a later rule, with that token or one grown from it on its right, can move the edge again. The
-    longest such chain is the bound (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
+    longest such chain is the bound (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). It is
+    raised, if need be, to reach across the longest token.
     """
-    length, reach = dict.fromkeys(symbols, 1), defaultdict(int)
+    lengths, reach = _lengths(rules, symbols), defaultdict(int)
     for left, right, merged in rules:
-        if left not in length or right not in length or merged in length:
+        reach[left] = reach[merged] = max(reach[left], reach[right] + lengths[left])
+    return max([*reach.values(), max(lengths.values()) - 1])
+
+
+def _lengths(rules: Sequence[tuple], symbols: Sequence) -> dict:
+    """How many symbols each token spans."""
+    lengths = dict.fromkeys(symbols, 1)
+    for left, right, merged in rules:
+        if left not in lengths or right not in lengths or merged in lengths:
             raise ValueError("each token must be made by one merge, which ranks before those that use it")
-        length[merged] = length[left] + length[right]
-        reach[left] = reach[merged] = max(reach[left], reach[right] + length[left])
-    return max(reach.values(), default=0)
+        lengths[merged] = lengths[left] + lengths[right]
+    return lengths
 
 
 def _byte_alphabet() -> list[str]:
