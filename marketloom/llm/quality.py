@@ -6,21 +6,22 @@ Each is compared with the language's reference by the Jensen-Shannon distance, w
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import WORD, let, words_of
-from marketloom.llm.scratch import broadcast_if_small, store
+from marketloom.llm.scratch import broadcast_if_small, store, temporary_tables
 
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 
 # References of up to this many languages, under a kilobyte each, are broadcast.
 MAX_BROADCAST_LANGUAGES = 10_000
 MAX_COMMON_WORD_CHARS = 24
 
-# Character classes besides white space and the rest: letters that are not capitals, then capitals, digits and
+# Character classes besides word ends and the rest: letters that are not capitals, then capitals, digits and
 # the punctuation of running prose.
 _PLAIN_LETTER = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _MARKED_CLASSES = [r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\"()?\-"]
@@ -42,28 +43,21 @@ def language_references(docs: DataFrame, n_common: int = 16, min_words: int = 10
     ``word_counts`` ends with one bin for all other words. Words that are equally common are taken in code point
     order. Rows without a language, and languages with fewer than ``min_words`` words, get no reference.
     """
-    texts = docs.select("lang", "text").dropna()
-    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    # Spark cuts each task's words to its best few before this shuffle, so no task sees a whole language.
-    ranked = words.where(F.length("word") <= MAX_COMMON_WORD_CHARS).withColumn("place", place)
-    common = ranked.where(F.col("place") <= n_common).groupBy("lang")
-    common = common.agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("common"))
-
-    split = texts.select("lang", "text", words_of(F.col("text")).alias("words"), _marked(F.col("text")).alias("marked"))
-    per_text = split.select("lang", F.size("words").alias("n_words"), _char_counts().alias("chars"))
-    sums = [F.sum(F.col("chars")[at]) for at in range(len(_MARKED_CLASSES) + 3)]
-    totals = per_text.groupBy("lang").agg(F.sum("n_words").alias("n_words"), F.array(*sums).alias("char_counts"))
-    return store(
-        totals.where(F.col("n_words") >= min_words)
-        .join(common, "lang")
-        .select(
-            "lang",
-            F.col("common.word").alias("common_words"),
-            _with_rest(F.col("common.count"), F.col("n_words")).alias("word_counts"),
-            "char_counts",
-        )
-    )
+    words = docs.select("lang", F.explode(words_of(F.col("text"))).alias("word")).dropna(subset="lang")
+    with temporary_tables(docs.sparkSession) as keep:
+        counts = keep(words.groupBy("lang", "word").count())
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+        # Spark cuts each task's words to its best few before this shuffle, so no task sees a whole language.
+        ranked = counts.where(F.length("word") <= MAX_COMMON_WORD_CHARS).withColumn("place", place)
+        listed = F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("common")
+        common = ranked.where(F.col("place") <= n_common).groupBy("lang").agg(listed)
+
+        classes = _char_counts(F.lit(1), F.length("word"), _marked(F.col("word")))
+        char_counts = F.array(*(F.sum(F.col("count") * chars) for chars in classes)).alias("char_counts")
+        totals = counts.groupBy("lang").agg(F.sum("count").alias("n_words"), char_counts)
+        references = totals.where(F.col("n_words") >= min_words).join(common, "lang")
+        word_counts = _with_rest(F.col("common.count"), F.col("n_words")).alias("word_counts")
+        return store(references.select("lang", F.col("common.word").alias("common_words"), word_counts, "char_counts"))
 
 
 def assess_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -75,24 +69,36 @@ def assess_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
     empty. A short text strays from its reference by chance, so the word limit widens by that expected amount.
     Without a reference for its language, a text has null distances and only the guards decide.
     """
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", "lang", text.alias("text"))
-    described = texts.join(broadcast_if_small(references, MAX_BROADCAST_LANGUAGES), "lang", "left").withColumns(
-        {"words": words_of(F.col("text")), "marked": _marked(F.col("text"))}
+    texts = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    longest_list = references.agg(F.max(F.size("common_words"))).first()[0] or 1
+    # Spark interprets everything below a lambda, so the work on whole texts has projections of its own.
+    described = (
+        texts.join(broadcast_if_small(references, MAX_BROADCAST_LANGUAGES), "lang", "left")
+        .withColumns({"words": words_of(F.col("text")), "marked": _marked(F.col("text"))})
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("window_keys", F.sort_array(_window_keys(F.col("hashes"))))
     )
     counts = {
         "n_words": F.size("words"),
-        "word_chars": _word_chars(),
-        "n_symbols": F.regexp_count("marked", F.lit(SYMBOL)),
+        "word_chars": F.length(F.array_join("words", "")),
+        "n_symbols": _count_in(F.col("marked"), SYMBOLS),
         "n_dup_lines": _duplicate_lines(F.col("text")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("window_keys")),
     }
-    measured = described.select(
-        "doc_id",
+    others = (F.array_remove("hashes", F.xxhash64(F.get("common_words", at))) for at in range(longest_list))
+    tallies = F.struct(
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
-        jensen_shannon_distance(_char_counts(), F.col("char_counts")).alias("char_distance"),
-        jensen_shannon_distance(_word_counts(), F.col("word_counts")).alias("word_distance"),
-        F.array_size("common_words").alias("n_common"),
+        F.array(*_char_counts(counts["n_words"], counts["word_chars"], F.col("marked"))).alias("own_chars"),
+        F.array(*((F.size("hashes") - F.size(rest)).cast("bigint") for rest in others)).alias("own_common"),
+    )
+    n_common = F.array_size("word_counts") - 1
+    own_words = _with_rest(F.slice("own_common", 1, n_common), F.col("n_words"))
+    measured = described.select("doc_id", "char_counts", "word_counts", F.inline_outer(F.array(tallies))).select(
+        "doc_id",
+        *counts,
+        jensen_shannon_distance(F.col("own_chars"), F.col("char_counts")).alias("char_distance"),
+        jensen_shannon_distance(own_words, F.col("word_counts")).alias("word_distance"),
+        n_common.alias("n_common"),
     )
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -132,21 +138,14 @@ def _marked(text: Column) -> Column:
     return F.regexp_replace(text, rf"[\x20\x09-\x0D{_PLAIN_LETTER}]+", "")
 
 
-def _word_chars() -> Column:
-    return F.length(F.concat_ws("", "words"))
-
+def _count_in(text: Column, members: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
 
-def _char_counts() -> Column:
-    """From ``text``, ``words`` and ``marked``: white space, plain letters, each marked class, and the rest."""
-    marked = [F.regexp_count("marked", F.lit(f"[{members}]")) for members in _MARKED_CLASSES]
-    named = let(_word_chars(), lambda chars: F.array(F.length("text") - chars, chars - F.length("marked"), *marked))
-    return _with_rest(named.cast("array<bigint>"), F.length("text"))
 
-
-def _word_counts() -> Column:
-    """How often ``words`` has each of ``common_words``, and any other word."""
-    counts = F.transform("common_words", lambda word: F.size("words") - F.size(F.array_remove("words", word)))
-    return _with_rest(counts.cast("array<bigint>"), F.size("words"))
+def _char_counts(n_words: Column, word_chars: Column, marked: Column) -> list[Column]:
+    """The bins of the character histogram: word ends, plain letters, each marked class, and the rest."""
+    classes = [_count_in(marked, members) for members in _MARKED_CLASSES]
+    return [n_words, word_chars - F.length(marked), *classes, F.length(marked) - sum(classes)]
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -154,19 +153,27 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """The words under three-word windows that occur twice. Sorting puts equal windows side by side."""
-    places = F.sequence(F.lit(0), F.size(words) - 3)
-    labelled = F.transform(places, lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at))
+def _window_keys(hashes: Column) -> Column:
+    """For each word, 32 bits of a hash of the three-word window that it begins, above its position."""
+    return F.transform(
+        hashes,
+        lambda first, at: F.shiftleft(F.xxhash64(first, F.get(hashes, at + 1), F.get(hashes, at + 2)), 32) + at,
+    )
+
+
+def _repeated_words(words: Column, window_keys: Column) -> Column:
+    """The words under three-word windows that occur twice. Only windows whose hashes tie are compared as text."""
+    tied = _twins(window_keys, lambda key: F.shiftright(key, 32))
+    suspects = F.transform(tied, lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
+    labelled = F.transform(
+        F.filter(suspects, lambda at: at + 2 < F.size(words)),
+        lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at),
+    )
+    repeated = let(F.sort_array(labelled), lambda labels: _twins(labels, lambda one: F.substring_index(one, " ", 3)))
+    starts = F.transform(repeated, lambda label: F.substring_index(label, " ", -1).cast("int"))
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
-    def twinned(ordered: Column) -> Column:
-        return let(
-            F.transform(ordered, lambda label: F.substring_index(label, " ", 3)),
-            lambda windows: F.filter(
-                ordered, lambda _, at: (windows[at] == F.get(windows, at - 1)) | (windows[at] == F.get(windows, at + 1))
-            ),
-        )
 
-    starts = F.transform(let(F.sort_array(labelled), twinned), lambda one: F.substring_index(one, " ", -1).cast("int"))
-    covered = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2))))
-    return F.when(F.size(words) > 3, F.size(covered)).otherwise(0)
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same key as a neighbour."""
+    return F.filter(ordered, lambda one, at: key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
