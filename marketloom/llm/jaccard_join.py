@@ -1,31 +1,29 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Equal texts are folded into one, and the distinct texts are dealt into shards of a few megabytes.
-2. Every shingle's document frequency is counted over the whole corpus. Shards send their shingles to buckets as
-   packed arrays and get the frequencies back in the same order, so no document reference travels.
-3. Each set is put in rare-first order. Similar sets must share a shingle of their prefixes, so a set whose whole
-   prefix occurs nowhere else is finished here. That is most of a corpus.
-4. The others are packed into bounded blocks of look-alikes, and the blocks are joined on their prefix shingles.
+1. ``shingle_sets`` puts each distinct text's set in rare-first order. Similar sets must share a shingle of their
+   prefixes, so a set whose whole prefix occurs nowhere else is finished there. That is most of a corpus.
+2. The others are packed into bounded blocks of look-alikes, and the blocks are joined on their prefix shingles.
    A pair of sets belongs to one pair of blocks, where ``set_filters`` filters it and verifies it once.
-5. Each pair of blocks returns link counts and a spanning forest, not its pairs. A large group of near copies is
-   thus spread over many tasks, and its pairs never become rows.
+3. Each pair of blocks returns link counts and a spanning forest, so pairs never become rows.
+
+A large group of near copies has quadratically many links. Unless they are to be counted, its members are first
+verified against one central *hub*. Those that link to it form its *circle*: they are connected already, so only
+their pairs with sets outside the circle are looked at, and the work is linear in the group.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import KEY, arrow_schema, document_key, keyed_rows, run_starts, scramble, utf8
+from marketloom.llm.corpus import KEY, arrow_schema, document_key, keyed_rows, utf8
 from marketloom.llm.scratch import Store, store, temporary_tables
-from marketloom.llm.set_filters import Block, least_reachable, similar_pairs, suffix_length
+from marketloom.llm.set_filters import Block, least_reachable, similar_pairs
+from marketloom.llm.shingle_sets import SET, rare_first_sets, text_digest
 from marketloom.operators.components import connected_components
 from marketloom.operators.joins import join_lookup
 
@@ -33,185 +31,74 @@ SHARD_BYTES = 4 << 20
 BLOCK_SETS = 256
 BLOCK_TOKENS = 1 << 17
 
-# A token is a shingle's rarity class above the top bits of its hash, so that tokens sort rare-first.
-_HASH_BITS = 58
-_SET = "digest binary, copies bigint, n_shingles bigint, tokens binary"
-_BLOCK = f"block binary, smallest bigint, largest bigint, prefix array<bigint>, sets array<struct<{_SET}>>"
+_SET_COLUMNS = ["digest", "copies", "n_shingles", "tokens"]
+_BLOCK = (
+    f"block binary, circle binary, smallest bigint, largest bigint, prefix array<bigint>, sets array<struct<{SET}>>"
+)
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_components(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Words lie between ASCII white space and have A-Z lower-cased. A document's set is its distinct shingles, or
     its whole word sequence if that is shorter than one. Two rows link if intersection over union is at least
     ``threshold``, in exact arithmetic on 58-bit shingle hashes. ``component_id`` is the least id reachable by
     links and ``n_links`` the number of other rows linked directly, repeats of the row included. A null or
     wordless text has an empty set and links with nothing.
+
+    A task needs about twenty times ``shard_bytes`` of memory. Larger shards shuffle a large corpus more compactly.
     """
-    return _join(docs, shingle_words, threshold).select("doc_id", "n_shingles", "component_id", "n_links")
+    rows = _join(docs, shingle_words, threshold, count_links, shard_bytes)
+    return rows.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """One row of each component of ``jaccard_components``: that with the least id, a null id coming last."""
-    leaders = _join(docs, shingle_words, threshold).where("leads").select(KEY)
+    leaders = _join(docs, shingle_words, threshold, False, shard_bytes).where("leads").select(KEY)
     return keyed_rows(docs).join(leaders, KEY, "left_semi").dropDuplicates(KEY).select("document.*")
 
 
-def _join(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _join(docs: DataFrame, shingle_words: int, threshold: float, count_links: bool, shard_bytes: int) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     with temporary_tables(docs.sparkSession) as keep:
-        members = keep(
-            docs.select("doc_id", *document_key(), _digest(utf8()), F.octet_length(utf8()).alias("n_bytes"))
-        )
-        n_shards = 1 + (members.agg(F.sum("n_bytes")).first()[0] or 0) // SHARD_BYTES
-        sets = keep(_rare_first_sets(docs, n_shards, shingle_words, exact))
-        blocks = keep(_blocks(sets, exact))
-        links = keep(
-            _block_pairs(blocks, exact).mapInArrow(
-                partial(_link_blocks, threshold=exact), "digest binary, root binary, n_links bigint"
-            )
-        )
-        return store(_memberships(members, sets, links, keep))
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
-
-
-def _rare_first_sets(docs: DataFrame, n_shards: int, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """One row per distinct text. ``tokens`` are its shingles that may occur elsewhere, or null if it cannot link."""
-
-    def tally_keys(shingles: np.ndarray) -> np.ndarray:
-        # The bucket and 32 more bits. A collision can only make a shingle seem more common, which is safe.
-        return (shingles >> 32) % np.uint64(n_shards) << 32 | shingles & 0xFFFFFFFF
-
-    def ask(shard: pa.Table) -> pa.Table:
-        keys, counts = np.unique(tally_keys(np.hstack(_shingle_sets(shard["text"], shingle_words))), return_counts=True)
-        starts = np.flatnonzero(run_starts(keys >> 32))
-        return pa.table(
-            {
-                "shard": pa.repeat(shard["shard"][0], len(starts)),
-                "bucket": (keys[starts] >> 32).astype(np.int64),
-                "keys": _packed(keys.astype(np.uint32), starts),
-                "counts": _packed(counts.clip(max=255).astype(np.uint8), starts),
-            }
-        )
-
-    def order(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        sets = _shingle_sets(shard["text"], shingle_words)
-        shingles, sizes = np.hstack(sets), np.array([len(one) for one in sets])
-        classes = np.frombuffer(b"".join(answers.sort_by("bucket")["classes"].to_pylist()), np.uint8)
-        rarity = classes[np.unique(tally_keys(shingles), return_inverse=True)[1]].astype(np.uint64)
-        tokens = np.split((rarity << _HASH_BITS | shingles >> (64 - _HASH_BITS)).view(np.int64), np.cumsum(sizes)[:-1])
-        shared, anchors = zip(*(_shared_part(one, threshold) for one in tokens))
-        columns = [shard["digest"], shard["copies"], sizes, pa.array(shared, pa.binary()), pa.array(anchors, pa.int64())]
-        return pa.table(columns, ["digest", "copies", "n_shingles", "tokens", "anchor"])
-
-    texts = docs.select(utf8().alias("text")).mapInArrow(_fold_copies, "text binary, copies bigint")
-    shard = F.pmod(F.xxhash64("text"), F.lit(n_shards)).alias("shard")
-    shards = texts.select("*", _digest(F.col("text")), shard).groupBy("shard")
-    questions = shards.applyInArrow(
-        lambda rows: ask(_distinct_texts(rows)), "shard bigint, bucket bigint, keys binary, counts binary"
-    )
-    answers = questions.groupBy("bucket").applyInArrow(_rarity_classes, "shard bigint, bucket bigint, classes binary")
-    return shards.cogroup(answers.groupBy("shard")).applyInArrow(
-        lambda rows, answered: order(_distinct_texts(rows), answered), f"{_SET}, anchor bigint"
-    )
-
-
-def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each text of a task once, and for a repeated text one more row with the number of its repeats."""
-    seen, repeats = set(), Counter()
-    for batch in batches:
-        fresh = []
-        for text in (value.as_py() for value in batch["text"]):
-            fingerprint = xxhash.xxh3_64_intdigest(text)
-            fresh.append(fingerprint not in seen)
-            if fingerprint in seen:
-                repeats[text] += 1
-            seen.add(fingerprint)
-        yield pa.record_batch([batch["text"].filter(fresh), np.ones(sum(fresh), np.int64)], ["text", "copies"])
-        if len(seen) > 1 << 20 or sum(map(len, repeats)) > 8 * SHARD_BYTES:
-            yield _counted_texts(repeats)
-            seen, repeats = set(), Counter()
-    yield _counted_texts(repeats)
-
-
-def _counted_texts(copies: Counter) -> pa.RecordBatch:
-    columns = [pa.array(list(copies), pa.binary()), pa.array(list(copies.values()), pa.int64())]
-    return pa.record_batch(columns, ["text", "copies"])
-
-
-def _distinct_texts(shard: pa.Table) -> pa.Table:
-    """Finish the folding that each input task began."""
-    groups = shard["digest"].combine_chunks().dictionary_encode().indices.to_numpy()
-    copies = np.bincount(groups, shard["copies"].to_numpy()).astype(np.int64)
-    return shard.drop_columns("copies").take(np.unique(groups, return_index=True)[1]).append_column("copies", [copies])
-
-
-def _shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
-    """The distinct 64-bit shingle hashes of each text."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_binary()).combine_chunks().view("large_utf8")))
-    words = split.flatten().cast(pa.large_binary())
-    filled = pc.binary_length(words).to_numpy() > 0
-    owners = split.value_parent_indices().to_numpy()[filled]
-    coded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-
-    # Zeros after each text complete the one shingle of a short text, and keep shingles within their text.
-    padded = np.zeros(len(owners) + len(texts) * width, np.uint64)
-    padded[np.arange(len(owners)) + owners * width] = hashes[coded.indices.to_numpy()[filled]]
-    shingles = padded[: len(padded) - width + 1]
-    for offset in range(1, width):
-        shingles = scramble(shingles) + padded[offset : offset + len(shingles)]
-
-    n_words = np.bincount(owners, minlength=len(texts))
-    starts = np.cumsum(n_words + width) - n_words - width
-    stops = starts + np.maximum(n_words - width + 1, n_words > 0)
-    ordered = (np.sort(shingles[start:stop]) for start, stop in zip(starts, stops))
-    return [one[run_starts(one)] for one in ordered]
-
-
-def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """The stretches of an array that begin at ``starts``, each as one binary value."""
-    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def _rarity_classes(bucket: pa.Table) -> pa.Table:
-    """Answer each shard with the binary logarithm of its keys' frequencies; class 0 means found in one text."""
-    asked = bucket["counts"].to_pylist()
-    which = np.unique(np.frombuffer(b"".join(bucket["keys"].to_pylist()), np.uint32), return_inverse=True)[1]
-    frequencies = np.bincount(which, np.frombuffer(b"".join(asked), np.uint8))
-    classes = np.log2(frequencies).clip(max=31).astype(np.uint8)[which]
-    starts = np.cumsum([0, *map(len, asked[:-1])])
-    return bucket.select(["shard", "bucket"]).append_column("classes", _packed(classes, starts))
-
-
-def _shared_part(tokens: np.ndarray, threshold: Fraction) -> tuple[bytes | None, int | None]:
-    """A set's tokens above class 0, sorted, and an anchor that its near copies are likely to have too.
-
-    The anchor is the least hash among tokens of about the set's median rarity, which leaves out both its own
-    edits and boilerplate. It only guides the packing into blocks and has no bearing on the result.
-    """
-    shared = tokens[tokens >= 1 << _HASH_BITS]
-    if not len(tokens) or len(shared) <= suffix_length(len(tokens), threshold):
-        return None, None
-    shared.sort()
-    classes = shared >> _HASH_BITS
-    typical = shared[np.abs(classes - classes[len(classes) // 2]) <= 1]
-    return shared.tobytes(), int((typical & (1 << _HASH_BITS) - 1).min())
-
-
-def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pack the sets that may link into blocks. Ranges of (anchor, size, digest) split even one huge anchor."""
-
-    def described(members: list[dict]) -> dict:
+        members = keep(docs.select("doc_id", *document_key(), text_digest(utf8()), F.length(utf8()).alias("n_bytes")))
+        n_shards = 1 + (members.agg(F.sum("n_bytes")).first()[0] or 0) // shard_bytes
+        sets = keep(rare_first_sets(docs, n_shards, shingle_words, exact))
+        linkable = sets.where(F.col("centrality").isNotNull())
+        spokes = keep(_verified(_hub_pairs(linkable.where(F.lit(not count_links))), exact).distinct())
+        blocks = keep(_blocks(linkable, spokes, exact))
+        links = keep(_verified(_block_pairs(blocks, exact), exact))
+        return store(_memberships(members, sets, links.union(spokes), keep))
+
+
+def _hub_pairs(sets: DataFrame) -> DataFrame:
+    """Each set that shares an anchor with more than a block of others, beside the most central of them."""
+    votes = sets.select(F.explode("anchors").alias("anchor"), F.struct("centrality", "digest").alias("member"))
+    crowds = votes.groupBy("anchor").agg(F.max("member").alias("hub"), F.count("*").alias("size"))
+    crowded = join_lookup(votes, crowds.where(F.col("size") > BLOCK_SETS), ["anchor"])
+    chosen = crowded.groupBy(F.col("member.digest").alias("partner")).agg(F.max("hub").digest.alias("block"))
+    return _loaded(chosen, sets.select("digest", F.array(F.struct(_SET_COLUMNS))))
+
+
+def _blocks(sets: DataFrame, spokes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pack the sets of each circle, or else of each first anchor, into blocks. Ranges split even one huge group."""
+
+    def described(rows: list[dict]) -> dict:
+        members = [{name: row[name] for name in _SET_COLUMNS} for row in rows]
         block = Block.of(members, threshold)
         return {
-            "block": members[0]["digest"],
+            "block": rows[0]["digest"],
+            "circle": rows[0]["hub"] or rows[0]["digest"],
             "smallest": block.sizes.min(),
             "largest": block.sizes.max(),
             "prefix": np.unique(block.tokens[block.in_prefix]),
@@ -219,40 +106,49 @@ def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
         }
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members, n_tokens, anchor = [], 0, None
+        rows, n_tokens = [], 0
         for batch in batches:
             full = []
             for row in batch.to_pylist():
-                previous, anchor = anchor, row.pop("anchor")
                 n_tokens += row["n_shingles"]
-                if members and (anchor != previous or len(members) == BLOCK_SETS or n_tokens > BLOCK_TOKENS):
-                    full.append(described(members))
-                    members, n_tokens = [], row["n_shingles"]
-                members.append(row)
-            if full:
-                yield pa.RecordBatch.from_pylist(full, schema)
-        if members:
-            yield pa.RecordBatch.from_pylist([described(members)], schema)
+                if rows and (row["group"] != rows[0]["group"] or len(rows) == BLOCK_SETS or n_tokens > BLOCK_TOKENS):
+                    full.append(described(rows))
+                    rows, n_tokens = [], row["n_shingles"]
+                rows.append(row)
+            yield pa.RecordBatch.from_pylist(full, schema)
+        if rows:
+            yield pa.RecordBatch.from_pylist([described(rows)], schema)
 
-    schema, order = arrow_schema(_BLOCK), ["anchor", "n_shingles", "digest"]
-    linkable = sets.where(F.col("anchor").isNotNull())
-    return linkable.repartitionByRange(*order).sortWithinPartitions(order).mapInArrow(pack, _BLOCK)
+    schema, order = arrow_schema(_BLOCK), ["group", "n_shingles", "digest"]
+    hubs = spokes.groupBy("digest").agg(F.max("root").alias("hub"))
+    group = F.coalesce(F.hex("hub"), F.hex(F.get("anchors", 0))).alias("group")
+    grouped = sets.join(hubs, "digest", "left").select(*_SET_COLUMNS, "hub", group)
+    return grouped.repartitionByRange(*order).sortWithinPartitions(order).mapInArrow(pack, _BLOCK)
 
 
 def _block_pairs(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``sets`` of blocks that share a prefix shingle and have fitting sizes; null ``others`` for one alone."""
-    postings = blocks.select(F.explode("prefix").alias("token"), "block", "smallest", "largest")
-    one, other = postings.alias("one"), postings.alias("other")
-    fitting = [
-        F.col(f"{small}.largest") * threshold.denominator >= F.col(f"{large}.smallest") * threshold.numerator
-        for small, large in [("one", "other"), ("other", "one")]
-    ]
-    met = one.join(other, "token").where((F.col("one.block") < F.col("other.block")) & fitting[0] & fitting[1])
-    pairs = met.select("one.block", F.col("other.block").alias("partner")).distinct()
-    contents = blocks.select("block", "sets")
-    loaded = join_lookup(join_lookup(pairs, contents, ["block"]), contents.toDF("partner", "others"), ["partner"])
-    alone = blocks.where(F.size("sets") > 1).select("sets")
-    return loaded.select("sets", "others").unionByName(alone, allowMissingColumns=True)
+    """Blocks of different circles that share a prefix shingle and have fitting sizes, and each block by itself.
+
+    A block meets circles first and their blocks after, so two blocks of one circle are never even paired.
+    """
+    postings = blocks.select(F.explode("prefix").alias("token"), "circle", "block", "smallest", "largest")
+    others = postings.toDF("token", "other_circle", "partner", "other_smallest", "other_largest")
+    circles = others.select("token", "other_circle").distinct()
+    met = postings.join(circles, "token").where("circle < other_circle").join(others, ["token", "other_circle"])
+    longest_reach = F.least("largest", "other_largest") * threshold.denominator
+    fitting = met.where(longest_reach >= F.greatest("smallest", "other_smallest") * threshold.numerator)
+    loaded = _loaded(fitting.select("block", "partner").distinct(), blocks.select("block", "sets"))
+    return loaded.unionByName(blocks.where(F.size("sets") > 1).select("sets"), allowMissingColumns=True)
+
+
+def _loaded(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The ``sets`` of each ``block`` beside the ``others`` of its ``partner``."""
+    half = join_lookup(pairs, contents.toDF("partner", "others"), ["partner"])
+    return join_lookup(half, contents.toDF("block", "sets"), ["block"]).select("sets", "others")
+
+
+def _verified(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    return pairs.mapInArrow(partial(_link_blocks, threshold=threshold), "digest binary, root binary, n_links bigint")
 
 
 def _link_blocks(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:

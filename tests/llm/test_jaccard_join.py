@@ -26,12 +26,25 @@ def _texts():
     return [*enumerate(texts, start=10), (None, base), (None, None), (1, chain[-1]), (1, chain[-1]), (1, "other")]
 
 
-@pytest.mark.parametrize("width, threshold", [(4, "0.85"), (1, "0.6")])
-def test_components_and_link_counts_are_exact_across_shards_and_blocks(documents, monkeypatch, width, threshold):
-    monkeypatch.setattr(jaccard_join, "SHARD_BYTES", 10_000)
+@pytest.mark.parametrize("width, threshold, count_links", [(4, "0.85", True), (4, "0.85", False), (1, "0.6", True)])
+def test_results_are_exact_across_shards_and_blocks(documents, monkeypatch, width, threshold, count_links):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 6)
-    found = jaccard_components(documents(*_texts()), width, float(threshold))
-    assert_rows(found, brute_force.components(_texts(), width, threshold))
+    found = jaccard_components(documents(*_texts()), width, float(threshold), count_links, shard_bytes=10_000)
+    assert_rows(found, [row[: 3 + count_links] for row in brute_force.components(_texts(), width, threshold)])
+
+
+def test_a_large_group_of_near_copies_is_not_compared_block_by_block(documents, monkeypatch):
+    verified, pairs_of_blocks = jaccard_join._verified, []
+
+    def counting(pairs, threshold):
+        pairs_of_blocks.append(pairs.where("size(sets) > 1 and size(others) > 1").count())
+        return verified(pairs, threshold)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    copies = documents(*((n, edited(prose(1, 200), n, 2 * bool(n))) for n in range(200)))
+    assert_rows(jaccard_components(copies).select("component_id"), [(0,)] * 200)
+    assert sum(pairs_of_blocks) == 0
 
 
 @pytest.mark.parametrize("threshold", ["0.5", "0.8", "1"])

@@ -44,7 +44,8 @@ def test_quality_counts_are_exact_and_verdicts_follow_the_labels(spark, corpus,
 
 
 def test_near_duplicate_components_are_those_of_all_pairs(spark, corpus, texts):
-    assert_rows(queries.near_duplicate_components(spark, corpus), brute_force.components(texts, 4, "0.85"))
+    expected = [row[:3] for row in brute_force.components(texts, 4, "0.85")]
+    assert_rows(queries.near_duplicate_components(spark, corpus), expected)
 
 
 def test_repeated_passages_are_those_of_counting_every_window(spark, corpus, texts):
