@@ -41,6 +41,11 @@ def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
         raise ValueError(f"unknown {role} columns: {', '.join(missing)}")
 
 
+def columns_last(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """End with the named columns. This undoes the order of a stored table, which ends with its partition columns."""
+    return table.select(*(quoted(name) for name in table.columns if name not in names), *names)
+
+
 def filter_by_spec(rows: DataFrame, spec: FilterSpec | None) -> DataFrame:
     """Keep the rows, of a table or a stream, that meet every entry of a column-to-value mapping.
 

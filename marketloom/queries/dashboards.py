@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import DAY
 from marketloom.operators.facts import PANEL_FACT_RULES
+from marketloom.operators.selection import columns_last
 from marketloom.operators.versions import current_rows
 from marketloom.plans.gold import run_gold
 from marketloom.plans.serving import DASHBOARDS, Dashboard, serve
+from marketloom.plans.silver import BY_MONTH
 from marketloom.sources.archive import Archive
 from marketloom.sources.lakehouse import GOLD, Lakehouse
 from marketloom.streaming.replay import arrived_between
@@ -127,4 +129,4 @@ def return_vs_indicator(spark: SparkSession, folder: str, **parameters: str) ->
 
 def panel_history(spark: SparkSession, folder: str, **parameters: str) -> DataFrame:
     """The full panel rows behind an instrument's scatter, newest first."""
-    return _answer(Archive(spark, folder), "return_vs_indicator", **parameters).detail
+    return columns_last(_answer(Archive(spark, folder), "return_vs_indicator", **parameters).detail, BY_MONTH)

@@ -10,7 +10,7 @@ from marketloom.operators import facts
 from marketloom.operators.bars import BAR_FIELDS, adjust_bars
 from marketloom.operators.candles import CANDLE_FIELDS
 from marketloom.operators.cubes import PUBLICATION
-from marketloom.operators.selection import Between
+from marketloom.operators.selection import Between, columns_last
 from marketloom.operators.series import tagged_union
 from marketloom.operators.versions import current_rows, latest_dated
 from marketloom.plans.bronze import run_bronze
@@ -33,11 +33,6 @@ from marketloom.streaming.windows import LIVE_WATERMARK
 _DAY_PARTS = ("year", "month", "day")
 
 
-def _year_and_month_last(table: DataFrame) -> DataFrame:
-    """Undo the reordering of a stored table, which puts its partition columns at the end."""
-    return table.select(*(name for name in table.columns if name not in BY_MONTH), *BY_MONTH)
-
-
 def silver_observations(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per series and date from the observation lists, the newest document winning."""
     archive, lake = Archive(spark, folder), Lakehouse.scratch(spark)
@@ -146,7 +141,7 @@ def gold_monthly_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly panel, published as a gold table."""
     lake = Lakehouse.scratch(spark)
     run_gold(lake, "monthly_panel", inputs=_panel_inputs(Archive(spark, folder)))
-    return _year_and_month_last(lake.table(GOLD, "monthly_panel").read())
+    return columns_last(lake.table(GOLD, "monthly_panel").read(), BY_MONTH)
 
 
 def gold_partial_rebuild(
@@ -201,4 +196,4 @@ def documents_to_panel(spark: SparkSession, folder: str) -> DataFrame:
         "prices": archive.read("daily_bars"),
     }
     lake, catalog = Lakehouse.scratch(spark), archive.read("series_catalog")
-    return _year_and_month_last(run_batch_path(lake, catalog, arrivals=arrivals, delivery="archive"))
+    return columns_last(run_batch_path(lake, catalog, arrivals=arrivals, delivery="archive"), BY_MONTH)

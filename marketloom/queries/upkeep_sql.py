@@ -7,7 +7,8 @@ from marketloom.queries.shared_sql import BAR, BARS, as_of, current
 _FIGURES = """adj_close market_return VIX US_10Y FED_FUNDS CPI_US HICP_EU INDUSTRIAL_PRODUCTION_EU_YOY
     BUSINESS_SENTIMENT_EU""".split()
 _MOVED = " OR ".join(
-    f"coalesce(abs({name} - lag({name}) OVER w) > 1e-9, {name} IS DISTINCT FROM lag({name}) OVER w)" for name in _FIGURES
+    f"coalesce(abs({name} - lag({name}) OVER w) > 1e-9, {name} IS DISTINCT FROM lag({name}) OVER w)"
+    for name in _FIGURES
 )
 
 
@@ -19,7 +20,8 @@ def _by_run(statement: str, tables: list[str], cuts: list[str]) -> str:
 REFRESHED_PANEL = f"""
 WITH runs AS ({_by_run(MONTHLY_PANEL, ["daily_bars", "indicator_values"], ["2025-07-01", "2025-11-15"])}),
 marked AS (
-    SELECT *, lag(run) OVER w IS NULL OR {_MOVED} AS moved FROM runs WINDOW w AS (PARTITION BY symbol, date ORDER BY run)
+    SELECT *, lag(run) OVER w IS NULL OR {_MOVED} AS moved
+    FROM runs WINDOW w AS (PARTITION BY symbol, date ORDER BY run)
 )
 SELECT * EXCLUDE (run, moved), min(run) OVER w AS first_run, max(if(moved, run, NULL)) OVER w AS changed_run
 FROM marked WINDOW w AS (PARTITION BY symbol, date) QUALIFY run = 3
@@ -42,7 +44,8 @@ WHERE symbol IN (SELECT symbol FROM instruments)
 """
 
 _STANDING_LOADS = """(
-    FROM daily_bars WHERE load_id NOT IN (SELECT load_id FROM daily_bars WHERE high < low OR ingested_at >= '2026-01-01')
+    FROM daily_bars
+    WHERE load_id NOT IN (SELECT load_id FROM daily_bars WHERE high < low OR ingested_at >= '2026-01-01')
 )"""
 
 RETRACTED_BARS = f"""

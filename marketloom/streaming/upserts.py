@@ -4,8 +4,6 @@ The table itself is the state. Each micro-batch is reduced to one row per key an
 partitions that it touches, in a way that a repeated batch cannot disturb.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery

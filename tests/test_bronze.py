@@ -101,7 +101,8 @@ def test_the_table_widens_between_runs_and_loses_nothing(lake, rows):
         bronze.where("doc_id in (1, 2, 3, 5)").select("dataset", "count", "`release.name`", "_rescued_body"),
         [("A", 1, None, None), ("A", 2, "spring", None), ("A", None, None, None), ("A", None, None, misfits[2])],
     )
-    expected = {"Units": {0: "x"}, "units": {1: "lin", 6: "pct"}, "count": {1: "1", 2: "2", 3: "many"}, "`a=b`": {4: "1"}}
+    expected = {"Units": {0: "x"}, "units": {1: "lin", 6: "pct"}}
+    expected |= {"count": {1: "1", 2: "2", 3: "many"}, "`a=b`": {4: "1"}}
     for name, values in expected.items():
         assert_rows(as_declared(bronze, f"{name} string").select("doc_id", name).dropna(), values.items())
     assert bronze.where(F.col("_source_file").isNull() | F.col("_ingested_at").isNull()).isEmpty()

@@ -79,7 +79,7 @@ def test_medians_are_exact(skewed):
         pytest.param(running_vwap, "trades", intraday_sql.RUNNING_VWAP, "block_rows", id="running_vwap"),
         pytest.param(audit_log, "trade_messages", quality_sql.LOG_AUDIT, "block_rows", id="audit_log"),
         pytest.param(restatements, "daily_bars", prices_sql.RESTATEMENTS, "block_rows", id="restatements"),
-        pytest.param(revision_history, "indicator_values", series_sql.REVISION_HISTORY, "block_seconds", id="revisions"),
+        pytest.param(revision_history, "indicator_values", series_sql.REVISION_HISTORY, "block_seconds", id="history"),
     ],
 )
 def test_reports_stay_exact_with_the_smallest_blocks(archive, report, table, statement, blocks):

@@ -192,7 +192,8 @@ def test_one_revised_figure_rewrites_one_small_partition(lake, rows):
     figures = ((symbol, month(n), 1, "2025-01-01", 1) for symbol in "ABCDEF" for n in (1, 2))
     upserts.seed_indicators(table, rows(SERIES_LOADS, *figures))
     before = set(table.read().inputFiles())
-    upserts.merge_observations(table, rows(DOCUMENT_FILE, (1, "A", "2025-06-01", observation_list(("2023-01-01", "9")))))
+    revision = observation_list(("2023-01-01", "9"))
+    upserts.merge_observations(table, rows(DOCUMENT_FILE, (1, "A", "2025-06-01", revision)))
     assert len(before) > 4 and len(before - set(table.read().inputFiles())) == 1
 
 
