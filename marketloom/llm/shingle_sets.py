@@ -66,13 +66,19 @@ def rare_first_sets(docs: DataFrame, n_shards: int, shingle_words: int, threshol
         parts = (_shared_part(one, threshold) for one in np.split(tokens.view(np.int64), np.cumsum(sizes)[:-1]))
         return pa.table([shard["digest"], shard["copies"], sizes, *zip(*parts)], schema=schema)
 
+    def evenly(rows: DataFrame, number: str) -> DataFrame:
+        # There are only a few shards per task, so hashing them would leave some tasks with twice the work.
+        tasks = min(n_shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.withColumn(number, F.col(number).cast("int")).repartitionById(tasks, number)
+
     folded = docs.select(utf8().alias("text")).mapInArrow(_fold_copies, "text binary, copies bigint")
     dealt = folded.select("*", text_digest(F.col("text")), F.pmod(F.xxhash64("text"), F.lit(n_shards)).alias("shard"))
-    distinct = dealt.repartition("shard").groupBy("shard", "digest")
+    distinct = evenly(dealt, "shard").groupBy("shard", "digest")
     shards = distinct.agg(F.first("text").alias("text"), F.sum("copies").alias("copies")).groupBy("shard")
-    questions = shards.applyInArrow(ask, "shard bigint, bucket bigint, keys binary, counts binary")
-    answered = questions.groupBy("bucket").applyInArrow(_rarity_classes, "shard bigint, bucket bigint, classes binary")
-    return shards.cogroup(answered.groupBy("shard")).applyInArrow(order, described)
+    questions = shards.applyInArrow(ask, "shard int, bucket bigint, keys binary, counts binary")
+    buckets = evenly(questions, "bucket").groupBy("bucket")
+    answered = buckets.applyInArrow(_rarity_classes, "shard int, bucket int, classes binary")
+    return shards.cogroup(evenly(answered, "shard").groupBy("shard")).applyInArrow(order, described)
 
 
 def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
