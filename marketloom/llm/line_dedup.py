@@ -14,7 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import KEY, KEY_SCHEMA, document_key, in_slices, keyed_rows, let, run_starts, utf8
+from marketloom.functions.nested import let
+from marketloom.llm.corpus import KEY, KEY_SCHEMA, document_key, in_slices, keyed_rows, run_starts, utf8
 from marketloom.llm.scratch import store, temporary_tables
 
 _HASH = ["hash_high", "hash_low"]

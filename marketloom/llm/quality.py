@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import WORD, let, words_of
+from marketloom.functions.nested import let
+from marketloom.llm.corpus import WORD, words_of
 from marketloom.llm.scratch import broadcast_if_small, store, temporary_tables
 
 SYMBOLS = "#*$%&|<>"

@@ -8,7 +8,7 @@ functions are used, and only URLs are shuffled.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import let
+from marketloom.functions.nested import let
 from marketloom.llm.scratch import store
 from marketloom.operators.joins import join_lookup
 
