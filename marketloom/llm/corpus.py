@@ -1,6 +1,6 @@
 """Reading the corpus tables, and joining results back to the documents that they describe."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,11 +56,6 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.struct("*").alias("document"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Spark would evaluate it anew for each element that a lambda visits."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a DDL schema."""
     return to_arrow_schema(StructType.fromDDL(columns))
@@ -69,9 +64,17 @@ def arrow_schema(columns: str) -> pa.Schema:
 def in_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches between rows, so that working arrays cover about ``max_bytes`` of a text column."""
     for batch in batches:
+        _release_memory()
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1), batch.num_rows]
         yield from (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]) if stop > start)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """A worker outlives its tasks, and its allocators would keep the most that any of them ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

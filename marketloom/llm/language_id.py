@@ -96,17 +96,18 @@ def train_filters(
     with temporary_tables(labelled.sparkSession) as keep:
         counts = keep(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
         totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang")
-        languages = [(*row, number) for number, row in enumerate(totals.take(MAX_LANGUAGES + 1))]
+        listed = totals.limit(MAX_LANGUAGES + 1).toArrow()
+        languages = listed["lang"].to_pylist()
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it a column of language codes?")
-        numbered = labelled.sparkSession.createDataFrame(languages, "lang string, total bigint, number int")
+        numbered = labelled.sparkSession.createDataFrame(listed.append_column("number", [np.arange(len(languages))]))
         shares = counts.join(F.broadcast(numbered), "lang").withColumn("share", F.col("n") / F.col("total"))
         common = shares.where(F.col("share") >= min_share)
         rivalled = common.withColumn("greatest", F.max("share").over(Window.partitionBy("gram")))
         members = rivalled.where(F.col("share") >= min_ratio * F.col("greatest"))
         masks = _bit_slices(members, len(languages), 1 << slot_bits)
     filled = np.array([(masks[number // 8] >> number % 8 & 1).mean() for number in range(len(languages))])
-    return LanguageFilters([lang for lang, _, _ in languages], tuple(orders), masks, filled**_PROBES)
+    return LanguageFilters(languages, tuple(orders), masks, filled**_PROBES)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -123,7 +124,7 @@ def keep_known_languages(docs: DataFrame, filters: LanguageFilters, min_score: f
 def _bit_slices(members: DataFrame, n_languages: int, n_slots: int) -> np.ndarray:
     slots = [F.shiftright("gram", _PROBE_BITS * probe).bitwiseAND(n_slots - 1).cast("int") for probe in range(_PROBES)]
     probed = members.select("number", F.explode(F.array(*slots)).alias("slot"))
-    bits = F.bit_or(F.expr("shiftleft(1, number % 8)")).cast("smallint").alias("bits")
+    bits = F.bit_or(F.expr("shiftleft(1, int(number % 8))")).cast("smallint").alias("bits")
     filled = probed.groupBy(F.shiftright("number", 3).cast("tinyint").alias("plane"), "slot").agg(bits).toArrow()
     masks = np.zeros((-(-n_languages // 8), n_slots), np.uint8)
     masks[filled["plane"].to_numpy(), filled["slot"].to_numpy()] = filled["bits"].to_numpy()

@@ -13,9 +13,13 @@ from marketloom.sources.folders import locate
 Store = Callable[[DataFrame], DataFrame]
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within this block Spark frees a finished write's shuffle files at once, not at some later collection."""
-    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def frugal_writes(spark: SparkSession) -> AbstractContextManager:
+    """Within this block Spark sends Python small batches, and frees a finished write's shuffle files at once."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return session_settings(spark, settings)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -40,6 +44,6 @@ def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    with releasing_shuffles(rows.sparkSession):
+    with frugal_writes(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import arrow_schema, id_order, in_slices, utf8
-from marketloom.llm.scratch import releasing_shuffles
+from marketloom.llm.scratch import frugal_writes
 from marketloom.llm.warc_format import (
     RECORD_END,
     format_record,
@@ -70,7 +70,7 @@ def write_archives(
     records = _map_rows(join_lookup(rows, originals, ["digest"], "left"), "payload", render, "record binary")
     # The text writer copies a string's bytes as they are, whether or not they are valid UTF-8.
     writer = records.select(F.col("record").cast("string")).write.option("zlib.compress.level", "BEST_SPEED")
-    with releasing_shuffles(pages.sparkSession):
+    with frugal_writes(pages.sparkSession):
         writer.option("maxRecordsPerFile", file_bytes // segment_bytes).text(folder, "gzip", RECORD_END)
 
 
