@@ -2,13 +2,15 @@
 
 1. ``shingle_sets`` puts each distinct text's set in rare-first order. Similar sets must share a shingle of their
    prefixes, so a set whose whole prefix occurs nowhere else is finished there. That is most of a corpus.
-2. The others are packed into bounded blocks of look-alikes, and the blocks are joined on their prefix shingles.
-   A pair of sets belongs to one pair of blocks, where ``set_filters`` filters it and verifies it once.
+2. The others are packed into bounded blocks of look-alikes, and the blocks are joined on the prefix shingles at
+   which they pass the length and positional filters. A pair of sets belongs to one pair of blocks, where
+   ``set_filters`` filters it and verifies it once.
 3. Each pair of blocks returns link counts and a spanning forest, so pairs never become rows.
 
 A large group of near copies has quadratically many links. Unless they are to be counted, its members are first
 verified against one central *hub*. Those that link to it form its *circle*: they are connected already, so only
-their pairs with sets outside the circle are looked at, and the work is linear in the group.
+their pairs with sets outside the circle are looked at, and the work is linear in the group. Texts that share a
+template but have too much of their own to link are ruled out by position before any of their blocks are paired.
 """
 
 from collections.abc import Iterator
@@ -32,8 +34,10 @@ BLOCK_SETS = 256
 BLOCK_TOKENS = 1 << 17
 
 _SET_COLUMNS = ["digest", "copies", "n_shingles", "tokens"]
+_POSTING = ["token", "smallest", "reach"]
 _BLOCK = (
-    f"block binary, circle binary, smallest bigint, largest bigint, prefix array<bigint>, sets array<struct<{SET}>>"
+    "block binary, circle binary, token array<bigint>, smallest array<bigint>, reach array<bigint>, "
+    f"sets array<struct<{SET}>>"
 )
 
 
@@ -77,7 +81,7 @@ def _join(docs: DataFrame, shingle_words: int, threshold: float, count_links: bo
         linkable = sets.where(F.col("centrality").isNotNull())
         spokes = keep(_verified(_hub_pairs(linkable.where(F.lit(not count_links))), exact).distinct())
         blocks = keep(_blocks(linkable, spokes, exact))
-        links = keep(_verified(_block_pairs(blocks, exact), exact))
+        links = keep(_verified(_block_pairs(blocks, keep), exact))
         return store(_memberships(members, sets, links.union(spokes), keep))
 
 
@@ -95,13 +99,10 @@ def _blocks(sets: DataFrame, spokes: DataFrame, threshold: Fraction) -> DataFram
 
     def described(rows: list[dict]) -> dict:
         members = [{name: row[name] for name in _SET_COLUMNS} for row in rows]
-        block = Block.of(members, threshold)
         return {
             "block": rows[0]["digest"],
             "circle": rows[0]["hub"] or rows[0]["digest"],
-            "smallest": block.sizes.min(),
-            "largest": block.sizes.max(),
-            "prefix": np.unique(block.tokens[block.in_prefix]),
+            **dict(zip(_POSTING, Block.of(members, threshold).postings())),
             "sets": members,
         }
 
@@ -126,17 +127,22 @@ def _blocks(sets: DataFrame, spokes: DataFrame, threshold: Fraction) -> DataFram
     return grouped.repartitionByRange(*order).sortWithinPartitions(order).mapInArrow(pack, _BLOCK)
 
 
-def _block_pairs(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """Blocks of different circles that share a prefix shingle and have fitting sizes, and each block by itself.
+def _block_pairs(blocks: DataFrame, keep: Store) -> DataFrame:
+    """Blocks of different circles that reach each other at a shared prefix shingle, and each block by itself.
 
-    A block meets circles first and their blocks after, so two blocks of one circle are never even paired.
+    A block is first held against the best that any block offers at the shingle, which takes a partial aggregate
+    and no pairs. It then meets circles before their blocks, so two blocks of one circle are never even paired.
     """
-    postings = blocks.select(F.explode("prefix").alias("token"), "circle", "block", "smallest", "largest")
-    others = postings.toDF("token", "other_circle", "partner", "other_smallest", "other_largest")
+    in_reach = (F.col("reach") >= F.col("other_smallest")) & (F.col("other_reach") >= F.col("smallest"))
+    listed = blocks.select("circle", "block", F.inline(F.arrays_zip(*_POSTING)))
+    best = listed.groupBy("token").agg(
+        F.min("smallest").alias("other_smallest"), F.max("reach").alias("other_reach"), F.count("*").alias("n_blocks")
+    )
+    postings = keep(join_lookup(listed, best.where("n_blocks > 1"), ["token"]).where(in_reach).select(listed.columns))
+    others = postings.toDF("other_circle", "partner", "token", "other_smallest", "other_reach")
     circles = others.select("token", "other_circle").distinct()
-    met = postings.join(circles, "token").where("circle < other_circle").join(others, ["token", "other_circle"])
-    longest_reach = F.least("largest", "other_largest") * threshold.denominator
-    fitting = met.where(longest_reach >= F.greatest("smallest", "other_smallest") * threshold.numerator)
+    met = join_lookup(postings, circles, ["token"]).where("circle < other_circle")
+    fitting = met.join(others, ["token", "other_circle"]).where(in_reach)
     loaded = _loaded(fitting.select("block", "partner").distinct(), blocks.select("block", "sets"))
     return loaded.unionByName(blocks.where(F.size("sets") > 1).select("sets"), allowMissingColumns=True)
 

@@ -10,6 +10,8 @@ from fractions import Fraction
 
 import numpy as np
 
+from marketloom.llm.corpus import run_starts
+
 _SUFFIX_RANGES = 8
 _WORKING_CELLS = 1 << 19
 
@@ -39,6 +41,20 @@ class Block:
         following = np.cumsum(stored)[owners] - 1 - np.arange(len(tokens))
         return cls(threshold, sizes, tokens, owners, following, following >= suffix_length(sizes, threshold)[owners])
 
+    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each prefix token, the size of the smallest set that has it there, and the greatest *reach* of such a set.
+
+        If a token is the first that two sets share, only the tokens from it onwards can overlap. A set's reach is
+        the largest partner for which those are enough: the length and the positional filter in one number.
+        """
+        at = np.flatnonzero(self.in_prefix)
+        at = at[np.argsort(self.tokens[at])]
+        tokens, sizes = self.tokens[at], self.sizes[self.owners[at]]
+        numerator, denominator = self.threshold.as_integer_ratio()
+        reach = (self.following[at] + 1) * (numerator + denominator) // numerator - sizes
+        starts = np.flatnonzero(run_starts(tokens))
+        return tokens[starts], np.minimum.reduceat(sizes, starts), np.maximum.reduceat(reach, starts)
+
 
 def similar_pairs(one: Block, other: Block | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The sets of two blocks, or of one block among themselves, that reach the threshold; each pair once."""

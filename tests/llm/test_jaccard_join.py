@@ -73,3 +73,20 @@ def test_an_empty_table_has_no_components_and_bad_parameters_are_refused(documen
     assert jaccard_components(documents()).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
         jaccard_components(documents(), threshold=0)
+
+
+@pytest.mark.parametrize("n_linked", [0, 12])
+def test_blocks_of_texts_that_stay_just_under_the_threshold_are_never_paired(documents, monkeypatch, n_linked):
+    def counting(*arguments):
+        pairs = block_pairs(*arguments)
+        n_pairs.append(pairs.where("others is not null").count())
+        return pairs
+
+    block_pairs, n_pairs = jaccard_join._block_pairs, []
+    monkeypatch.setattr(jaccard_join, "_block_pairs", counting)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    own_words = [8] * n_linked + [20] * 40
+    texts = [(n, " ".join([prose(7, 100), *(f"own{n}x{at}" for at in range(own))])) for n, own in enumerate(own_words)]
+    found = jaccard_components(documents(*texts)).select("doc_id", "component_id")
+    assert_rows(found, [(n, 0 if n < n_linked else n) for n, _ in texts])
+    assert n_pairs == [0]
