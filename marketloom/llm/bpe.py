@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import in_slices, utf8
 from marketloom.llm.vocabulary import Vocabulary
+from marketloom.llm.word_splitter import WordSplitter
 
 _CHUNK = 1 << 16
 _CACHED_WORDS, _CACHED_LENGTH = 500_000, 40
@@ -84,7 +85,7 @@ class Encoder:
         self._vocabulary = vocabulary
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
         self._longest_special = max(map(len, specials), default=1)
-        self._words = regex.compile(vocabulary.word_pattern)
+        self._splitter = WordSplitter(vocabulary)
         self._word_ids = _WordCache(vocabulary)
         self._raw, self._unfinished, self._unstable = "", "", b""
 
@@ -110,23 +111,17 @@ class Encoder:
         return np.frombuffer(b"".join([*packed, self._encode(tail[:cut], final)]), np.int32)
 
     def _encode(self, text: str, final: bool) -> bytes:
-        text = self._unfinished + self._normalize(text)
+        text = self._unfinished + self._splitter.normalize(text)
         if final:
             self._unfinished = ""
-            return self._finish(self._words.findall(text))
-        matches = list(self._words.finditer(text))
-        words = [match[0] for match in matches if match.end() <= len(text) - _PATTERN_CONTEXT]
-        start, end = matches[len(words)].span() if len(words) < len(matches) else (len(text), len(text))
+            return self._finish(self._splitter.words(text))
+        spans = self._splitter.spans(text)
+        words = [text[start:end] for start, end in spans if end <= len(text) - _PATTERN_CONTEXT]
+        start, end = spans[len(words)] if len(words) < len(spans) else (len(text), len(text))
         resume = end - _PATTERN_CONTEXT if end - start > _CACHED_LENGTH else start
         self._unfinished = text[resume:]
         return self._finish(words) + self._extend(text[start:resume])
 
-    def _normalize(self, text: str) -> str:
-        if self._vocabulary.composes:
-            text = unicodedata.normalize("NFC", text)
-        # The file format lowers each character alone, so a capital sigma never takes its word-final form.
-        return text.replace("Σ", "σ").lower() if self._vocabulary.lowers else text
-
     def _finish(self, words: list[str]) -> bytes:
         """The ids of whole words. The first of them ends the long word, if one is under way."""
         opening = self._extend(words.pop(0), final=True) if words and self._unstable else b""

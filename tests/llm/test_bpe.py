@@ -119,3 +119,13 @@ def test_a_file_with_features_that_would_change_the_ids_is_refused(tmp_path):
     (tmp_path / "other.json").write_text(json.dumps(spec | {"normalizer": {"type": "NFKC"}}))
     with pytest.raises(ValueError, match="normalizer"):
         load_vocabulary("other.json", str(tmp_path))
+
+
+@pytest.mark.parametrize("size", [5, 1000])
+def test_characters_on_which_unicode_versions_disagree_get_the_librarys_ids(tokenizer, size):
+    library, _, encoder, _ = tokenizer
+    # Marks, capitals and letters that Unicode 10 to 18 added, and an emoji.
+    for char in map(chr, [0x558, 0x7FD, 0x1ABF, 0x1C89, 0xA7CE, 0x10D50, 0x11935, 0x16EA0, 0x1F600, 0x323B0]):
+        text = f"Ab{char}\u0334 a\u0345{char}\u0301 x{char}{char}'s {char}\U00011930 ΟΔΟΣ{char}!" * 3
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.hstack(list(encoder.stream(_cut(text, size)))).tolist() == expected
