@@ -60,7 +60,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch_folder(spark)
     write_archives(read_table(spark, folder, "pages"), archives)
     summary = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
-    records = store(read_archives(spark, archives).withColumns(summary).drop("payload"))
+    records = store(read_archives(spark, archives, each_copy=True).withColumns(summary).drop("payload"))
     resolved = resolve_revisits(records, list(summary))
     return resolved.select("page_id", *summary, "record_type", "refers_to", "n_segments", "status")
 

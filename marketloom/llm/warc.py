@@ -10,7 +10,7 @@ import datetime as dt
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, repeat
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -53,7 +53,7 @@ def write_archives(
 
     The payload is the HTML in UTF-8; null is empty. Among equal payloads of at least ``min_revisit_bytes``, the
     page with the least id is a ``response`` and the others are a ``revisit`` of it; a null id comes last. Rows
-    that are equal in all three columns share a record id and read back as one record. A null id or URL has no
+    that are equal in all three columns are copies of one record, with one id. A null id or URL has no
     field, and white space in a URL is percent-encoded. A block over ``segment_bytes`` is segmented, and a file
     holds at most ``file_bytes`` of blocks.
     """
@@ -74,17 +74,18 @@ def write_archives(
         writer.option("maxRecordsPerFile", file_bytes // segment_bytes).text(folder, "gzip", RECORD_END)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, each_copy: bool = False) -> DataFrame:
     """One row per logical record in the plain or gzipped WARC files of a folder, a file or a pattern.
 
     Besides its header fields a record has ``n_segments``, ``status`` and ``payload``. The status is ``ok``,
     ``truncated``, ``missing_segment``, ``length_mismatch`` or ``bad_chunking``; only ``ok`` has a payload.
-    A record or segment that is stored twice counts once. Each compressed file is read whole by one task.
+    A record or segment that is stored twice counts once, but with ``each_copy`` a record has a row for every
+    time that its first segment is stored. Each compressed file is read whole by one task.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     segments = _map_rows(files, "content", _parse, _SEGMENTS)
     ordered = segments.repartition("origin").sortWithinPartitions("origin", "number", F.desc("is_whole"))
-    return _map_rows(ordered, "block", _reassemble, _RECORDS)
+    return _map_rows(ordered, "block", partial(_reassemble, each_copy=each_copy), _RECORDS)
 
 
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
@@ -100,7 +101,7 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     aimed = records.withColumn("target", F.when(is_revisit, F.col("refers_to_record")).otherwise(F.col("record_id")))
     resolved = {name: F.when(is_revisit, F.col("response")[name]).otherwise(F.col(name)) for name in inherited}
     resolved["refers_to"] = F.when(is_revisit, F.col("response.page_id"))
-    joined = join_lookup(aimed, responses.dropna(subset="target"), ["target"], "left")
+    joined = join_lookup(aimed, responses.dropna(subset="target").dropDuplicates(["target"]), ["target"], "left")
     return joined.withColumns(resolved).drop("target", "response")
 
 
@@ -151,9 +152,10 @@ def _parse(files: Iterable[dict]) -> Iterator[dict]:
             }
 
 
-def _reassemble(ordered: Iterable[dict]) -> Iterator[dict]:
+def _reassemble(ordered: Iterable[dict], each_copy: bool) -> Iterator[dict]:
     for _, stored in groupby(ordered, itemgetter("origin")):
-        segments = [next(copies) for _, copies in groupby(stored, itemgetter("number"))]
+        numbered = groupby(stored, itemgetter("number"))
+        segments, n_copies = zip(*((next(copies), 1 + sum(1 for _ in copies)) for _, copies in numbered))
         block, total, payload = b"".join(one["block"] for one in segments), segments[-1]["total_length"], None
         if not all(one["is_whole"] for one in segments):
             status = "truncated"
@@ -165,7 +167,8 @@ def _reassemble(ordered: Iterable[dict]) -> Iterator[dict]:
             is_http = segments[0]["record_type"] == "response" and block.startswith(b"HTTP/")
             payload = http_payload(block) if is_http else block
             status = "bad_chunking" if payload is None else "ok"
-        yield segments[0] | {"n_segments": len(segments), "status": status, "payload": payload}
+        record = segments[0] | {"n_segments": len(segments), "status": status, "payload": payload}
+        yield from repeat(record, n_copies[0] if each_copy else 1)
 
 
 def _map_rows(rows: DataFrame, bulky_column: str, transform: Callable, schema: str) -> DataFrame:

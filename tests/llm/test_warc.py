@@ -80,3 +80,12 @@ def test_no_pages_make_an_empty_archive_and_an_archive_is_never_overwritten(spar
     assert resolve_revisits(read_archives(spark, str(tmp_path / "warc"))).isEmpty()
     with pytest.raises(Exception, match="already exists"):
         write_archives(rows(SCHEMAS["pages"]), str(tmp_path / "warc"))
+
+
+def test_repeated_rows_can_each_be_read_back_without_multiplying_their_revisits(spark, rows, tmp_path):
+    text = prose(1, 100)
+    pages = [*[(1, "https://a.example/", text)] * 3, *[(2, None, text)] * 2, *[(None, None, None)] * 2]
+    write_archives(rows(SCHEMAS["pages"], *pages), str(tmp_path / "warc"), segment_bytes=301)
+    records = resolve_revisits(read_archives(spark, str(tmp_path / "warc"), each_copy=True))
+    expected = [(page_id, (html or "").encode(), {2: 1}.get(page_id)) for page_id, _, html in pages]
+    assert_rows(records.select("page_id", "payload", "refers_to"), expected)
