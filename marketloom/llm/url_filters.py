@@ -48,7 +48,8 @@ def filter_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     An entry covers its domain's subdomains and everything below its path, by whole labels and segments. Among the
     entries active at the fetch time the longest path decides, then the longest domain, then ``block`` before
     ``allow``, then the list's name. ``reason`` is that entry's action, or ``unlisted``. A capture without a host
-    (``invalid_url``) or without a time (``undated``) cannot be cleared and is not kept.
+    (``invalid_url``) or without a time (``undated``) cannot be cleared and is not kept. Paths are compared as a
+    server reads them, so neither percent escapes nor ``..`` get a page past an entry.
     """
     n_segments = F.regexp_count("pattern", F.lit("/"))
     n_labels = F.regexp_count(F.substring_index("pattern", "/", 1), F.lit(r"\.")) + 1
@@ -86,7 +87,25 @@ def _host(url: Column) -> Column:
 
 
 def _segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.trim(F.regexp_extract(url, _URL, 2)), "/"), "")
+    """The path as a server reads it: percent escapes decoded, and ``.`` and ``..`` followed (RFC 3986)."""
+
+    def step(above: Column, segment: Column) -> Column:
+        parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(above, segment))
+
+    def followed(segments: Column) -> Column:
+        walked = F.aggregate(segments, F.array().cast("array<string>"), step)
+        return F.when(F.array_contains(segments, ".."), walked).otherwise(segments)
+
+    written = F.split(F.trim(F.regexp_extract(url, _URL, 2)), "/")
+    return let(F.array_remove(F.array_remove(F.transform(written, _unescaped), ""), "."), followed)
+
+
+def _unescaped(segment: Column) -> Column:
+    """An escaped slash stays one, and a segment with an escape that is broken or not UTF-8 stays as it is."""
+    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    is_escaped = segment.contains("%") & ~decoded.contains("\N{REPLACEMENT CHARACTER}")
+    return F.when(is_escaped, F.replace(decoded, F.lit("/"), F.lit("%2F"))).otherwise(segment)
 
 
 def _keys(url: Column, min_labels: int, max_labels: int, max_segments: int) -> Column:

@@ -56,6 +56,8 @@ def test_the_most_specific_entry_at_the_fetch_time_decides(rows, intervals):
         ("www.ok.bad.example/page", _APR, "allow"),
         ("http://ok.bad.example//ads/" + "deep/" * 20_000, _APR, "block"),
         ("http://ok.bad.example/adsense", _APR, "allow"),
+        *((f"http://ok.bad.example/{path}", _APR, "block") for path in ("%61ds", "./ads/%zz", "../x/%2e%2E/ads/a+b")),
+        *((f"http://ok.bad.example/{path}", _APR, "allow") for path in ("ads/..", "ads%2Fx", "ads%", "%E9/ads")),
         ("http://10.0.0.1/", _APR, "block"),
         ("http://[::1]/", _APR, "unlisted"),
         ("http://fine.example/", None, "undated"),
