@@ -4,6 +4,9 @@ Texts are reduced to *templates*, in which those three kinds of token are typed
 are hashed and joined with the benchmark's. Windows that agree on an item and an offset align a stretch of the
 document with the item. That stretch counts if its slots are filled consistently: where the item repeats a value
 the document must repeat one too, and different names must stay different.
+
+A value of several words, such as "Mary Ann" or "twenty-five", would shift everything after it. A text that has one
+is therefore given a second *reading*, in which each such value is a single token.
 """
 
 from collections.abc import Sequence
@@ -21,8 +24,9 @@ from marketloom.llm.scratch import broadcast_if_small, store
 MAX_BROADCAST_WINDOWS = 500_000
 
 # English words that stand for a number.
-NUMBER_WORDS = """two three four five six seven eight nine ten eleven twelve fifteen twenty thirty forty fifty
-    hundred thousand million""".split()
+NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+    billion""".split()
 
 # Units of length, mass, volume, time and money. They count as such after a number, with or without a plural s.
 UNITS = """mm cm m km millimeter centimeter meter metre kilometer kilometre inch inches foot feet yard mile mph
@@ -31,11 +35,23 @@ UNITS = """mm cm m km millimeter centimeter meter metre kilometer kilometre inch
 
 _TOKEN = r"[a-zA-Z\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,8}"
 
+_NUMBER_WORD = f"(?i:{'|'.join(NUMBER_WORDS)})"
+
+# An invisible mark, so the words that it joins are one token.
+_JOINER = "\N{COMBINING GRAPHEME JOINER}"
+_JOINED_WORDS = f"(?:{_JOINER}[^ ]*)?"
+
+# The gap between two number words, and that between two capitalised words.
+_GAP_PATTERNS = [
+    (rf"[ -](?={_NUMBER_WORD}\b)(?<=\b{_NUMBER_WORD}.)", _JOINER),
+    (r"(\p{Lu}\p{Ll}++)[ -](?=\p{Lu}\p{Ll})", f"$1{_JOINER}"),
+]
+
 # Each pattern matches one whole token in a text whose tokens all have a space before and after them.
 _SLOT_PATTERNS = [
-    (rf" (?:\p{{N}}[^ ]*|(?i:{'|'.join(NUMBER_WORDS)}))(?= )", " <number>"),
+    (rf" (?:\p{{N}}[^ ]*|{_NUMBER_WORD}{_JOINED_WORDS})(?= )", " <number>"),
     (rf"<number> (?i:(?:{'|'.join(UNITS)})s?)(?= )", "<number> <unit>"),
-    (r" \p{Lu}\p{Ll}+(?= )", " <name>"),
+    (rf" \p{{Lu}}\p{{Ll}}+{_JOINED_WORDS}(?= )", " <name>"),
 ]
 
 
@@ -67,25 +83,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     """
     index = store(_benchmark_windows(benchmark, rules))
     widths = sorted(row.width for row in index.select("width").distinct().collect()) or [rules.window]
-    windows = _windows(docs.select(*document_key(), "text"), widths, rules)
+    readings = F.array_distinct(F.array("text", _values_joined(F.col("text"))))
+    windows = _windows(docs.select(*document_key(), F.posexplode(readings).alias("reading", "text")), widths, rules)
     hits = windows.join(broadcast_if_small(index, MAX_BROADCAST_WINDOWS), ["width", "fingerprint"])
 
     places = F.sequence("item_at", F.col("item_at") + F.col("width") - 1).alias("place")
     aligned = hits.select(
         *KEY,
+        "reading",
         "item",
         (F.col("at") - F.col("item_at")).alias("shift"),
         F.explode(F.arrays_zip(places, "kind", "item_value", "value")).alias("token"),
     )
-    stretches = aligned.groupBy(*KEY, "item", "shift").agg(F.collect_set("token").alias("tokens"))
+    stretches = aligned.groupBy(*KEY, "reading", "item", "shift").agg(F.collect_set("token").alias("tokens"))
     tokens = stretches.where(_is_convincing(F.col("tokens"), rules)).select("*", F.inline("tokens"))
-    found = tokens.groupBy(*KEY, "item").agg(
+    found = tokens.groupBy(*KEY, "reading", "item").agg(
         F.size(F.collect_set("place")).alias("n_tokens"),
         F.bool_or(F.col("item_value") != F.col("value")).alias("reparameterised"),
     )
     coverage = F.col("n_tokens") / F.col("item.n_tokens")
     enough = (F.col("n_tokens") >= rules.min_tokens) | (coverage >= rules.min_coverage)
-    return found.where(enough).select(*KEY, "item.item_id", coverage.alias("coverage"), "reparameterised")
+    closest = F.min(F.struct(-coverage, "reparameterised", coverage.alias("coverage"))).alias("closest")
+    leaks = found.where(enough).groupBy(*KEY, "item.item_id", "item.text_hash").agg(closest)
+    return leaks.select(*KEY, "item_id", "closest.coverage", "closest.reparameterised")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -124,12 +144,20 @@ def _is_convincing(tokens: Column, rules: MatchRules) -> Column:
     return (tokens.item_value == tokens.value) | (is_telling & (agreeing >= rules.min_consistency * F.size(slots)))
 
 
+def _values_joined(text: Column) -> Column:
+    return _rewritten(text, _GAP_PATTERNS)
+
+
+def _rewritten(text: Column, patterns: Sequence[tuple[str, str]]) -> Column:
+    return reduce(lambda so_far, pattern: F.regexp_replace(so_far, *pattern), patterns, text)
+
+
 def _spaced(text: Column) -> Column:
     return F.concat_ws(" ", F.lit(""), F.regexp_extract_all(text, F.lit(_TOKEN), 0), F.lit(""))
 
 
 def _template(spaced: Column) -> Column:
-    return _tokens(reduce(lambda text, slot: F.regexp_replace(text, *slot), _SLOT_PATTERNS, spaced))
+    return _tokens(_rewritten(spaced, _SLOT_PATTERNS))
 
 
 def _tokens(spaced: Column) -> Column:
@@ -163,10 +191,10 @@ def _windows(texts: DataFrame, widths: Sequence[int], rules: MatchRules) -> Data
 
 
 def _benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of each item, as written and in lower case; the latter match copies that lost their capitals."""
-    n_tokens = F.regexp_count("text", F.lit(_TOKEN))
-    item = F.struct("item_id", F.xxhash64("text").alias("text_hash"), n_tokens.alias("n_tokens")).alias("item")
-    items = benchmark.select(item, F.explode(F.array("text", F.lower("text"))).alias("text"))
+    """The windows of both readings of each item, and of its lower case for copies that lost their capitals."""
+    forms = F.explode(F.array("text", _values_joined(F.col("text")), F.lower("text"))).alias("text")
+    item = F.struct("item_id", "text_hash", F.regexp_count("text", F.lit(_TOKEN)).alias("n_tokens")).alias("item")
+    items = benchmark.select("item_id", F.xxhash64("text").alias("text_hash"), forms).select(item, "text")
     width = F.least("item.n_tokens", F.lit(rules.window))
     items = items.where(width >= min(rules.min_item_tokens, rules.window))
     widths = sorted(row[0] for row in items.select(width).distinct().collect()) or [rules.window]

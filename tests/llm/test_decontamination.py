@@ -56,3 +56,16 @@ def test_contaminated_rows_go_and_the_others_keep_their_columns(documents, bench
 def test_empty_tables_match_nothing(documents, rows, benchmark):
     assert flag_contaminated(documents(), benchmark).isEmpty()
     assert drop_contaminated(documents((1, _QUESTION)), rows(SCHEMAS["benchmark"])).count() == 1
+
+
+def test_a_value_may_have_more_or_fewer_words_than_the_items(documents, rows, benchmark):
+    ann, luc = "Mary Ann", "Jean-Luc"
+    wordy = _TEMPLATE.format(ann, "sixty-one miles", luc, luc, "two hundred km", ann, ann)
+    strangers = _TEMPLATE.format("Li Wei", "3 km", "Omar Said", "Eva Lind", "4 km", "Tom Hale", "Ada King")
+    namesakes = _TEMPLATE.format(ann, "3 km", luc, "Jean-Paul", "4 km", "Mary Jane", "Mary Lou")
+    texts = [(1, f"Then {wordy}"), (2, _QUESTION), (3, strangers)]
+    columns, clean = ["doc_id", "n_items", "coverage", "reparameterised"], (0, None, None)
+    found = flag_contaminated(documents(*texts, (4, namesakes)), benchmark)
+    assert_rows(found.select(columns), [(1, 1, 1.0, True), (2, 1, 1.0, False), (3, *clean), (4, *clean)])
+    found = flag_contaminated(documents(*texts), rows(SCHEMAS["benchmark"], (1, wordy)))
+    assert_rows(found.select(columns), [(1, 1, 1.0, False), (2, 1, 1.0, True), (3, *clean)])
