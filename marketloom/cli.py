@@ -12,7 +12,7 @@ from marketloom.operators.selection import Between, FilterSpec
 from marketloom.plans.bronze import FEEDS, land, run_bronze
 from marketloom.plans.evolving import run_evolving_bronze
 from marketloom.plans.gold import FACTS, run_gold
-from marketloom.plans.paths import run_batch_path, run_live_path
+from marketloom.plans.paths import PANEL_DATASETS, retract_to_panel, run_batch_path, run_live_path
 from marketloom.plans.serving import DASHBOARDS, serve
 from marketloom.plans.silver import retract, run_silver
 from marketloom.queries import (
@@ -101,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--incremental", action="store_true", help="merge only new rows, and refresh what they affect")
     retraction = job("retract", "withdraw loads or documents from a dataset's silver table", dataset, lists)
     retraction.add_argument("--input", required=True, help="Parquet table of their load_id or doc_id")
+    retraction.add_argument("--to-panel", action="store_true", help="also refresh the gold facts that they affect")
     dashboard = job("dashboard", "answer a dashboard from the published gold tables")
     dashboard.add_argument("dashboard", choices=DASHBOARDS)
     dashboard.add_argument("--options", type=json.loads, required=True, help='JSON, such as {"symbol": "QVXA"}')
@@ -133,6 +134,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
             run_gold(lake, args.fact, where=args.where, run_mode=args.run_mode, **lists, **args.options)
         case "batch":
             run_batch_path(lake, incremental=args.incremental, **lists)
+        case "retract" if args.to_panel:
+            retract_to_panel(lake, args.feed, spark.read.parquet(args.input), **lists)
         case "retract":
             retract(lake, args.feed, args.dataset, spark.read.parquet(args.input), **lists)
         case "dashboard":
@@ -150,6 +153,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "batch" and not args.catalog:
         parser.error("the batch path needs --catalog")
+    if vars(args).get("to_panel") and not (args.catalog and PANEL_DATASETS.get(args.feed) == args.dataset):
+        parser.error(f"--to-panel needs --catalog and one of the datasets {PANEL_DATASETS}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("marketloom").setLevel(logging.INFO)
     if args.command == "queries":

@@ -40,16 +40,22 @@ def refresh_facts(
     catalog: DataFrame | None = None,
     instruments: DataFrame | None = None,
     run: int | None = None,
+    withdrawn: bool = False,
 ) -> None:
     """Bring the price fact, the indicator fact and the panel in line with silver rows that were just merged.
 
     Prices are rebuilt for the months of the changed bars, and indicators for the whole history of the changed
     series, because a figure shifts the base of later ones. With a ``run`` number, panel rows record the
-    ``first_run`` that had them and the last ``changed_run``.
+    ``first_run`` that had them and the last ``changed_run``. If the changed rows were ``withdrawn`` instead,
+    gold rows that are left without a source are deleted.
     """
     bars, prices = silver_table(lake, "prices", "daily_bars"), fact_table(lake, "daily_prices")
     months = set() if changed_bars is None else bars.partitions_of(changed_bars)
-    prices.overwrite_partitions(daily_prices(bars.read_partitions(months), instruments), allow_empty=True)
+    new_prices = daily_prices(bars.read_partitions(months), instruments)
+    if withdrawn:
+        prices.rewrite_partitions(months, new_prices)
+    else:
+        prices.overwrite_partitions(new_prices, allow_empty=True)
 
     indicators = fact_table(lake, "indicator_series")
     if changed_figures is not None:
@@ -60,9 +66,23 @@ def refresh_facts(
 
         rebuilt = indicator_series(silver_indicators(lake, changed_series), catalog, PANEL_FACT_RULES)
         indicators.declare(rebuilt.schema)
+        if withdrawn:
+            _delete_vanished(indicators, changed_series(indicators.read()), rebuilt)
         differing = rebuilt.subtract(changed_series(indicators.read()).select(rebuilt.columns))
         indicators.replace_groups(differing, SERIES_KEY)
-    _refresh_panel(fact_table(lake, "monthly_panel"), prices.read_partitions(months), months, indicators.read(), run)
+
+    panel, refreshed = fact_table(lake, "monthly_panel"), prices.read_partitions(months)
+    if withdrawn:
+        _delete_vanished(panel, panel.read().where(_falls_in(months)), monthly_panel(refreshed, indicators.read()))
+    _refresh_panel(panel, refreshed, months, indicators.read(), run)
+
+
+def _delete_vanished(table: Table, affected: DataFrame, current: DataFrame) -> None:
+    table.delete_groups(affected.join(current, list(SERIES_KEY), "left_anti"), SERIES_KEY)
+
+
+def _falls_in(months: Collection[tuple]) -> Column:
+    return (F.col("year") * 12 + F.col("month")).isin([year * 12 + month for year, month in months])
 
 
 def _refresh_panel(
@@ -72,7 +92,7 @@ def _refresh_panel(
     stamps = {} if run is None else dict.fromkeys(["first_run", "changed_run"], F.lit(run))
     panel.declare(monthly_panel(new_prices, indicators).withColumns(stamps).schema)
     stored, closing = panel.read(), [*SERIES_KEY, "adj_close"]
-    untouched = stored.where(~(F.col("year") * 12 + F.col("month")).isin([year * 12 + month for year, month in months]))
+    untouched = stored.where(~_falls_in(months))
     rebuilt = monthly_panel(untouched.select(closing).union(new_prices.select(closing)), indicators)
     figures = [name for name, kind in rebuilt.dtypes if kind == "double"]
 

@@ -188,6 +188,7 @@ def retract(
     dataset: str,
     withdrawn: DataFrame,
     *,
+    carry_on: Callable[[DataFrame], None] | None = None,
     refinement: Refinement | None = None,
     **options: object,
 ) -> None:
@@ -195,25 +196,32 @@ def retract(
 
     Rows that they had replaced come back, and rows that only they held go. Only the partitions in which they
     still win are written. Bronze stays as it is; the withdrawal is recorded, so no later run undoes it.
+    ``carry_on`` then gets the withdrawn rows, refined from bronze, so that a repeated call gives it the same ones.
     """
     step = refinement or _refinement(feed, dataset)
     silver, record = silver_table(lake, feed, dataset, step), _withdrawals(lake, feed, dataset)
     record.upsert(withdrawn, withdrawn.columns, withdrawn.columns)
+    bronze = lake.table(BRONZE, feed, dataset).read()
     lost = cut_lineage(silver.read().join(record.read(), withdrawn.columns, "left_semi"))
     if partitions := silver.partitions_of(lost):
-        standing = _standing_rows(lake, feed, dataset, lake.table(BRONZE, feed, dataset).read())
+        standing = _standing_rows(lake, feed, dataset, bronze)
         rivals = join_lookup(step.transform(standing, **options), lost.select(*step.keys), step.keys, "left_semi")
         kept = silver.read_partitions(partitions).join(record.read(), withdrawn.columns, "left_anti")
         silver.rewrite_partitions(partitions, kept.unionByName(latest_per_key(rivals, step.keys, step.order)))
+    if carry_on:
+        named = _declared_rows(feed, dataset, bronze).join(withdrawn, withdrawn.columns, "left_semi")
+        carry_on(step.transform(named, **options))
 
 
 def _withdrawals(lake: Lakehouse, feed: str, dataset: str) -> Table:
     return lake.table(SILVER, feed, dataset, "withdrawn")
 
 
+def _declared_rows(feed: str, dataset: str, bronze: DataFrame) -> DataFrame:
+    return as_declared(bronze, feed_of(feed, dataset).members) if OTHER_MEMBERS in bronze.columns else bronze
+
+
 def _standing_rows(lake: Lakehouse, feed: str, dataset: str, bronze: DataFrame) -> DataFrame:
     """Bronze rows in their feed's declared shape, less those that have been retracted."""
-    if OTHER_MEMBERS in bronze.columns:
-        bronze = as_declared(bronze, feed_of(feed, dataset).members)
-    record = _withdrawals(lake, feed, dataset)
+    bronze, record = _declared_rows(feed, dataset, bronze), _withdrawals(lake, feed, dataset)
     return bronze.join(record.read(), record.read().columns, "left_anti") if record.exists() else bronze

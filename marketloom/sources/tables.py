@@ -184,12 +184,15 @@ class Table:
             return
 
         def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-            groups = new.select(F.struct(*keys).alias("_group")).distinct()
-            kept = stored.join(groups, F.struct(*keys) == F.col("_group"), "left_anti")
-            return kept.unionByName(new, allowMissingColumns=True)
+            return _without_groups(stored, new, keys).unionByName(new, allowMissingColumns=True)
 
         self.merge(batch, replaced)
 
+    def delete_groups(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        """Delete the stored rows that share their ``keys`` with a row of the batch, in the batch's partitions."""
+        if touched := self.partitions_of(batch):
+            self.rewrite_partitions(touched, _without_groups(self.read_partitions(touched), batch, keys))
+
     def admit(self, rows: DataFrame) -> DataFrame:
         """Check that this table may take the rows, and give them its types and any columns that they lack.
 
@@ -303,6 +306,11 @@ class Table:
         return self.spark.sql(statement, {"name": self.name, "path": qualified(self.spark, self.path)})
 
 
+def _without_groups(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    groups = batch.select(F.struct(*keys).alias("_group")).distinct()
+    return stored.join(groups, F.struct(*keys) == F.col("_group"), "left_anti")
+
+
 def _literal(value: object) -> str:
     return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 

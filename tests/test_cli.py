@@ -44,3 +44,9 @@ def test_filters_are_read_from_json():
 def test_the_batch_path_needs_a_catalogue():
     with pytest.raises(SystemExit):
         cli.main(["batch", "--root", "anywhere"])
+
+
+@pytest.mark.parametrize("chosen", [["prices", "daily_bars"], ["cube", "inflation", "--catalog", "anywhere"]])
+def test_a_retraction_to_the_panel_needs_a_catalogue_and_a_dataset_that_leads_there(chosen):
+    with pytest.raises(SystemExit):
+        cli.main(["retract", *chosen, "--root", "anywhere", "--input", "anywhere", "--to-panel"])

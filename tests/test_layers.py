@@ -9,7 +9,7 @@ from marketloom.operators.selection import Between
 from marketloom.plans import refresh, serving
 from marketloom.plans.bronze import land
 from marketloom.plans.gold import FACTS, SILVER_BARS, Fact, build_fact, run_gold
-from marketloom.plans.paths import PANEL_DATASETS, run_batch_path, run_live_path
+from marketloom.plans.paths import PANEL_DATASETS, retract_to_panel, run_batch_path, run_live_path
 from marketloom.plans.quarantine import quarantine_bars, quarantine_documents
 from marketloom.plans.silver import Refinement, refresh_dataset, retract
 from marketloom.sources.archive import SCHEMAS
@@ -213,6 +213,26 @@ def test_withdrawn_loads_stay_withdrawn_and_uncover_what_they_had_replaced(lake,
     assert_rows(refresh_dataset(lake, "prices", "daily_bars").select("load_id", "date"), loads[:2])
 
 
+def test_withdrawals_reach_the_panel_and_leave_the_rest_unwritten(lake, rows):
+    lists = [observation_list(("2023-02-01", "20")), observation_list(("2023-02-01", "30"), ("2023-04-03", "40"))]
+    good = _bars(rows, "2025-01-01", *(("A", month(n), n) for n in (2, 4, 13)))
+    bad = _bars(rows, "2025-02-01", ("A", month(2), 8), ("A", month(3), 9), ("B", month(0), 1))
+    arrivals = {
+        "list": rows(DOCUMENT_FILE, *((n, "VIX", f"2025-12-0{n}", body) for n, body in enumerate(lists, 1))),
+        "prices": good.union(bad.withColumn("load_id", F.lit(2))),
+    }
+    catalog = rows(SCHEMAS["series_catalog"])
+    assert run_batch_path(lake, catalog, arrivals=arrivals, delivery="all").count() == 5
+    before = _files_of(lake, 2024)
+
+    retract_to_panel(lake, "prices", rows("load_id bigint", (2,)), catalog)
+    panel = retract_to_panel(lake, "list", rows("doc_id bigint", (2,)), catalog)
+    expected = [("A", 2023, 2, None, 20), ("A", 2023, 4, 100, None), ("A", 2024, 1, 225, None)]
+    assert_rows(panel.select("symbol", "year", "month", "market_return", "VIX"), expected)
+    assert [lake.table(GOLD, fact).read().count() for fact in ("daily_prices", "indicator_series")] == [3, 1]
+    assert _files_of(lake, 2024) == before
+
+
 def test_a_partial_rebuild_bounds_its_scans_and_finds_its_base_beyond_a_gap(lake, rows):
     prices = lake.table(SILVER, "prices")
     prices.append(rows(PRICES, *(("A", month(n), n) for n in (1, 2, 20, 21, 22))))
