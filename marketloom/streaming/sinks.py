@@ -18,7 +18,8 @@ CONTINUOUS = "continuous"
 
 _TRIGGERS = {AVAILABLE_NOW: {"availableNow": True}, CONTINUOUS: {"processingTime": "1 minute"}}
 
-_CORES_PER_WRITER = 8
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS_PER_WRITER = 8
 
 # Keeps state on the executors' disks. Spark's default keeps it all on their heaps.
 DISK_STATE = {
@@ -41,7 +42,7 @@ def state_defaults(spark: SparkSession) -> dict[str, str]:
     One machine gets a state partition per core, since adaptive execution cannot merge them. A cluster
     keeps its state on disk.
     """
-    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    per_core = {_STATE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     defaults = per_core if is_single_machine(spark) else DISK_STATE
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
@@ -101,10 +102,12 @@ def update_stream(
 def gather_partitions(rows: DataFrame, table: Table) -> DataFrame:
     """Regroup a stateful stream's output, which every state task would else write to every partition.
 
-    Adaptive execution is off in such streams, so a partition's writers are set by the cluster's size
-    and a hash deals the rows out among them.
+    Adaptive execution is off in such streams, so a hash deals a partition's rows out among its writers. Their
+    number follows that of the state partitions, and not the few executors that may be up when the stream starts.
     """
     if not table.partition_by:
         return rows
-    writers = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / _CORES_PER_WRITER)
+    spark = rows.sparkSession
+    state_partitions = int(state_defaults(spark).get(_STATE_PARTITIONS) or spark.conf.get(_STATE_PARTITIONS))
+    writers = math.ceil(state_partitions / _STATE_PARTITIONS_PER_WRITER)
     return rows.repartition(*table.partition_by, F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(writers)))

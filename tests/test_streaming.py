@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from marketloom.operators.candles import CANDLE_FIELDS, build_candles
 from marketloom.session import session_settings
@@ -17,7 +18,7 @@ from marketloom.streaming import upserts, windows
 from marketloom.streaming.arrivals import BY_ARRIVAL, append_distinct_trades, record_arrivals
 from marketloom.streaming.relay import TRADE_TOPIC, relay_frames
 from marketloom.streaming.replay import even_cuts, split_by_arrival
-from marketloom.streaming.sinks import DISK_STATE, append_stream, state_defaults, update_stream
+from marketloom.streaming.sinks import DISK_STATE, append_stream, gather_partitions, state_defaults, update_stream
 from tests.builders import ARRIVED_TRADES, SERIES_LOADS, clock, month, observation_list
 from tests.compare import assert_rows, rows_of
 
@@ -212,3 +213,10 @@ def test_a_replay_delivers_every_row_once_and_in_order(rows):
     pieces = split_by_arrival(arrivals, "at", even_cuts(arrivals, "at", 3))
     assert [[n for n, _ in rows_of(piece)] for _, piece in pieces] == [[0, 1], [2, 3], [4, 5, 6]]
     assert even_cuts(arrivals.limit(0), "at", 3) == []
+
+
+def test_one_busy_partition_gets_more_writers_as_the_state_gets_more_partitions(spark, lake):
+    one_hour, table = spark.range(1000).withColumn("hour", F.lit(9)), lake.table(GOLD, "busy", partition_by=["hour"])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}):
+        writers = set(gather_partitions(one_hour, table).select(F.spark_partition_id()).collect())
+    assert 4 < len(writers) <= 8
