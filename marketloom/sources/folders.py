@@ -29,6 +29,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; none if it lies in a store that only Hadoop reaches."""
+    full = qualified(spark, path)
+    return full.removeprefix("file:") if full.startswith("file:") else None
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless it exists."""
     filesystem, located = locate(spark, path)

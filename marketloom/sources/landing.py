@@ -24,7 +24,8 @@ from marketloom.operators.bars import clean_headers
 from marketloom.operators.documents import has_body
 from marketloom.operators.versions import LOAD_ORDER, latest_per_key
 from marketloom.session import session_settings
-from marketloom.sources.folders import holds_data, list_names, path_exists, publish_files, write_text
+from marketloom.sources.folders import holds_data, list_names, mounted_path, path_exists, publish_files, write_text
+from marketloom.sources.small_files import read_folders, write_new_folders
 from marketloom.sources.streams import Source
 
 DOCUMENT_FILE = "doc_id bigint, dataset string, landed_at timestamp, body string"
@@ -76,7 +77,7 @@ def day_folders(arrival: str) -> dict[str, Column]:
 def file_documents(documents: DataFrame, folder: str, keys: Sequence[str] = ("dataset",)) -> None:
     """File the last document of each dataset and day as one unchanged line; blank ones are skipped."""
     dated = documents.where(has_body()).withColumns(day_folders("landed_at"))
-    last = latest_per_key(dated, [*keys, *DAY_FOLDERS], ["landed_at", "doc_id"])
+    last = latest_per_key(_gather_days(dated, keys), [*keys, *DAY_FOLDERS], ["landed_at", "doc_id"])
     _replace_days(last.select("body", *keys, *DAY_FOLDERS), folder, keys, "text")
 
 
@@ -88,14 +89,24 @@ def file_downloads(downloads: DataFrame, folder: str) -> None:
     _replace_days(last, folder, ["symbol"], "parquet")
 
 
-def _replace_days(rows: DataFrame, folder: str, keys: Sequence[str], file_format: str) -> None:
-    """Write one file per day folder, replacing those folders and no others."""
+def _gather_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each day folder's rows into one task, with the keys as the text that names the folders."""
     spark = rows.sparkSession
-    # The cost is in creating folders, not in bytes, so every core gets whole years of some datasets.
-    spread = rows.repartition(spark.sparkContext.defaultParallelism, *keys, "year")
-    writer = spread.write.format(file_format).partitionBy(*keys, *DAY_FOLDERS)
-    # Replacing swaps the folders one by one, which a first filing can do without.
-    mode = "overwrite" if path_exists(spark, folder) else "append"
+    # The cost is in creating folders, not in bytes, so even a small batch is shared among all cores.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    named = rows.withColumns({key: F.nullif(F.col(key).cast("string"), F.lit("")) for key in keys})
+    return named.repartition(tasks, *keys, "year", "month")
+
+
+def _replace_days(rows: DataFrame, folder: str, keys: Sequence[str], file_format: str) -> None:
+    """Write gathered rows as one file per day folder, replacing those folders and no others."""
+    spark, levels = rows.sparkSession, [*keys, *DAY_FOLDERS]
+    root = mounted_path(spark, folder) if file_format == "text" else None
+    if root:
+        rows = write_new_folders(rows, root, levels, file_format)
+    writer = rows.write.format(file_format).partitionBy(*levels)
+    # Replacing swaps the folders one by one, which a first filing by Spark's writer alone can do without.
+    mode = "overwrite" if root or path_exists(spark, folder) else "append"
     writer.mode(mode).option("partitionOverwriteMode", "dynamic").save(folder)
 
 
@@ -141,10 +152,13 @@ def read_filed_downloads(spark: SparkSession, folder: str) -> DataFrame:
 def _read_filed(spark: SparkSession, folder: str, file_format: str, schema: str, keys: Sequence[str]) -> DataFrame:
     if not holds_data(spark, folder):
         return spark.createDataFrame([], f"{schema}, folder string")
-    # Left alone, Spark starts a task for every dataset's folder just to list it.
-    cores = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        rows = spark.read.format(file_format).schema(_with_day_folders(schema)).load(folder)
+    if file_format == "text" and (root := mounted_path(spark, folder)):
+        rows = read_folders(spark, root, [*keys, *DAY_FOLDERS], file_format, _with_day_folders(schema))
+    else:
+        # Left alone, Spark starts a task for every dataset's folder just to list it.
+        cores = str(spark.sparkContext.defaultParallelism)
+        with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            rows = spark.read.format(file_format).schema(_with_day_folders(schema)).load(folder)
     # An empty name is stored like a null one, and names are never null.
     named = rows.fillna("", list(keys))
     days = [F.concat(F.lit(f"{name}="), name) for name in DAY_FOLDERS]

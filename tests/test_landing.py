@@ -46,6 +46,37 @@ def test_a_reload_replaces_its_own_day_only(spark, rows, tmp_path):
         )
 
 
+def test_document_folders_are_written_and_listed_by_the_tasks(spark, rows, tmp_path):
+    file_documents(rows(DOCUMENT_FILE, *((n, f"d{n}", "2020-05-06", f"[{n}]") for n in range(40))), str(tmp_path))
+    filed = read_filed_documents(spark, str(tmp_path))
+    assert_rows(filed.select("dataset", "body"), [(f"d{n}", f"[{n}]") for n in range(40)])
+    assert len(list(tmp_path.glob("*/*/*/day=06/*"))) == 40
+    assert not filed.inputFiles()
+
+
+def test_mounted_and_remote_stores_get_the_same_folders(spark, rows, tmp_path, monkeypatch):
+    names = ["", " ", "..", "a/b", "A=b", "100%", "%41", "^x:y", "a+b c", "é", "_x", "007", "[*?]{}#'\"\\\t"]
+    documents = rows(DOCUMENT_FILE, *((n, name, "2020-05-06", f" {n}é ") for n, name in enumerate(names)))
+    expected = [(name, f" {n}é ") for n, name in enumerate(names)]
+    mounted, remote = tmp_path / "mounted %20", tmp_path / "remote"
+    file_documents(documents, f"file://{mounted}")
+    with monkeypatch.context() as patched:
+        patched.setattr(landing, "mounted_path", lambda *_: None)
+        file_documents(documents, str(remote))
+        assert_rows(read_filed_documents(spark, str(mounted)).select("dataset", "body"), expected)
+    assert_rows(read_filed_documents(spark, str(remote)).select("dataset", "body"), expected)
+    assert {path.name for path in mounted.glob("dataset=*")} == {path.name for path in remote.glob("dataset=*")}
+
+
+def test_a_day_that_a_failed_task_began_is_completed(spark, rows, tmp_path):
+    begun = tmp_path / "dataset=a/year=2020/month=05/day=06"
+    begun.mkdir(parents=True)
+    # A half-written file, made up for the test.
+    (begun / ".part-1.txt").write_text("{")
+    file_documents(rows(DOCUMENT_FILE, (1, "a", "2020-05-06", "{}")), str(tmp_path))
+    assert_rows(read_filed_documents(spark, str(tmp_path)).select("body"), [("{}",)])
+
+
 def test_blank_documents_leave_nothing_to_read(spark, rows, tmp_path):
     file_documents(rows(DOCUMENT_FILE, (1, "a", "2020-05-06", None)), str(tmp_path))
     assert_rows(read_filed_documents(spark, str(tmp_path)).select("folder", "body"), [])
