@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+import re
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from marketloom.models.smoothing import hodrick_prescott
 from marketloom.queries import models
 from marketloom.queries.shared_sql import INDICATOR_MONTHS, MONTHLY_INDICATORS, MONTHLY_RETURNS
 from tests.builders import PRICES, SERIES, SERIES_LOADS, day, instant, month, price_path
-from tests.compare import assert_rows, run_sql
+from tests.compare import assert_rows, plan_of, run_sql
 
 _MEANS = f"(PIVOT {INDICATOR_MONTHS} ON symbol IN {LEVEL_INDICATORS} USING max(mean) GROUP BY date)"
 
@@ -225,6 +226,12 @@ def test_every_open_month_is_estimated_and_a_stray_date_adds_no_days(regions, ro
     assert_rows(one_day.select("symbol", "horizon"), [("PROD_B", horizon) for horizon in range(1, 16)])
 
 
+def test_the_days_of_a_nowcast_are_made_after_its_last_shuffle(regions):
+    plan = plan_of(nowcast(*regions, "2025-01-01", signals=["bond_yield"]))
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan, re.MULTILINE)
+    assert shuffled and not any("day#" in columns for columns in shuffled)
+
+
 def test_gauges_that_are_not_catalogued_inform_the_nowcast(regions):
     loads, catalog = regions
     is_gauge = F.col("symbol").startswith("YIELD")
