@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom import sizing
 from marketloom.analytics.relations import LEVEL_INDICATORS
 from marketloom.models import regimes
 from marketloom.models.forecasts import forecast_errors, forecast_indicators, forecast_volatility
@@ -232,6 +233,15 @@ def test_the_days_of_a_nowcast_are_made_after_its_last_shuffle(regions):
     assert shuffled and not any("day#" in columns for columns in shuffled)
 
 
+def test_more_examples_get_more_tasks_and_the_same_estimates(spark, regions, monkeypatch):
+    expected = nowcast(*regions, "2025-01-01", signals=["bond_yield"]).collect()
+    tasks = spark.sparkContext.defaultParallelism + 4
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", len(expected) // tasks)
+    estimates = nowcast(*regions, "2025-01-01", signals=["bond_yield"])
+    assert estimates.rdd.getNumPartitions() >= tasks
+    assert_rows(estimates, expected)
+
+
 def test_gauges_that_are_not_catalogued_inform_the_nowcast(regions):
     loads, catalog = regions
     is_gauge = F.col("symbol").startswith("YIELD")
