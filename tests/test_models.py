@@ -18,6 +18,7 @@ from marketloom.models.returns import direction_scores
 from marketloom.models.smoothing import hodrick_prescott
 from marketloom.queries import models
 from marketloom.queries.shared_sql import INDICATOR_MONTHS, MONTHLY_INDICATORS, MONTHLY_RETURNS
+from marketloom.session import cut_lineage
 from tests.builders import PRICES, SERIES, SERIES_LOADS, day, instant, month, price_path
 from tests.compare import assert_rows, plan_of, run_sql
 
@@ -242,6 +243,21 @@ def test_more_examples_get_more_tasks_and_the_same_estimates(spark, regions, mon
     assert_rows(estimates, expected)
 
 
+def test_what_a_nowcast_stores_grows_with_the_loads_and_not_with_the_days(regions, monkeypatch):
+    loads, catalog = regions
+    sizes = []
+
+    def counted(rows):
+        stored = cut_lineage(rows)
+        sizes.append(stored.count())
+        return stored
+
+    for name in ("cut_lineage", "store_columns"):
+        monkeypatch.setattr(f"marketloom.models.nowcast.{name}", counted)
+    nowcast(loads, catalog, "2025-01-01", signals=["bond_yield"])
+    assert 0 < max(sizes) < 2 * loads.count()
+
+
 def test_gauges_that_are_not_catalogued_inform_the_nowcast(regions):
     loads, catalog = regions
     is_gauge = F.col("symbol").startswith("YIELD")
