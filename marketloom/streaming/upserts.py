@@ -63,7 +63,8 @@ def _bucket(buckets: int) -> Column:
 def merge_last_prices(table: Table, trades: DataFrame, buckets: int = SYMBOL_BUCKETS) -> None:
     """Upsert each symbol's latest usable trade. The table may be partitioned by the symbol's ``bucket``."""
     bucketed = usable_trades(trades).withColumn("bucket", _bucket(buckets))
-    table.upsert(bucketed, ["symbol"], ["trade_timestamp", "trade_id"])
+    keys, order = ["symbol"], ["trade_timestamp", "trade_id"]
+    table.upsert(latest_per_key(bucketed, keys, order), keys, order)
 
 
 def maintain_last_prices(

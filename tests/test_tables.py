@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom import sizing
 from marketloom.session import session_settings, shared_folder
 from marketloom.sources.lakehouse import GOLD, LAYERS, SILVER, identifier
 from marketloom.sources.tables import EmptyBatchError, MissingTableError, Table
@@ -103,6 +104,14 @@ def test_an_upsert_inserts_updates_and_leaves_other_partitions_unwritten(table,
     assert _files(table, "y=2021") == untouched
 
 
+def test_an_upsert_writes_from_its_one_shuffle_with_large_partitions_sliced(spark, table, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    batch = spark.range(998).selectExpr("string(id % 499) as key", "int(id) as version", "'2020' as y", "1 as m")
+    table.upsert(batch, ["key"], ["version"])
+    assert_rows(table.read(), [*_STORED, *((str(n), n + 499, "2020", 1) for n in range(499))])
+    assert len(_files(table, "y=2020")) == 10
+
+
 def test_replacing_groups_keeps_the_rest_of_their_partition(table, rows):
     table.replace_groups(rows(_SCHEMA, ("a", 7, "2020", 1), ("a", 8, "2020", 1)), ["key"])
     table.replace_groups(rows(_SCHEMA), ["key"])
