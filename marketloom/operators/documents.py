@@ -63,5 +63,6 @@ def unpack_observations(lists: DataFrame) -> DataFrame:
 
 def describe_series(series: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add calendar parts and the catalogue's ``frequency`` and ``geo``, null for an unlisted symbol."""
-    described = join_lookup(series, catalog.select("symbol", "frequency", "geo"), ["symbol"], "left")
-    return described.withColumns(calendar_parts("date"))
+    # Hashing the catalogue lets the many unpacked rows pass through a task without being sorted.
+    descriptions = catalog.select("symbol", "frequency", "geo").hint("shuffle_hash")
+    return join_lookup(series, descriptions, ["symbol"], "left").withColumns(calendar_parts("date"))

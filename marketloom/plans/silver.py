@@ -161,7 +161,7 @@ def run_silver(
     if where:
         merge(bronze.read(where))
     else:
-        silver.overwrite(latest_per_key(refined(bronze.read()), step.keys, step.order))
+        silver.overwrite_latest(refined(bronze.read()), step.keys, step.order)
     return None
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom import sizing
 from marketloom.operators.selection import Between
 from marketloom.plans import refresh, serving
 from marketloom.plans.bronze import land
@@ -38,6 +39,16 @@ def _land_trades(lake, rows, delivery, *times):
     land(lake, "live", "trades", rows(RECORD_FILE, (None, message, "topic", 0, 0, clock("12:00"))), delivery)
 
 
+def test_silver_tasks_are_sized_by_observations_and_not_by_stored_bytes(lake, rows, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    body = observation_list(*((f"2025-01-{n:02}", "1") for n in range(1, 31)))
+    documents = rows(DOCUMENT_FILE, *((n, f"S{n}", "2025-12-01", body) for n in range(50)))
+    land(lake, "list", "observations", documents, "first")
+    silver = refresh_dataset(lake, "list", "observations", catalog=rows("symbol string, frequency string, geo string"))
+    written = [size for _, size in silver.groupBy("_metadata.file_path").count().collect()]
+    assert sum(written) == 1500 and max(written) < 150
+
+
 def test_silver_keeps_lineage_and_a_second_run_changes_nothing(lake, rows):
     bodies = [observation_list(("2025-01-01", "1"), ("2025-02-01", "2")), observation_list(("2025-02-01", "."))]
     documents = rows(DOCUMENT_FILE, *((n, "A", "2025-12-01", body) for n, body in enumerate(bodies)))
