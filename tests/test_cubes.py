@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.cubes import CUBE, code_lists, flatten_cubes, monthly_table, period_lookup, slice_series
 from marketloom.operators.documents import parse_documents
+from marketloom.session import session_settings
+from marketloom.sources.archive import SCHEMAS
 from marketloom.sources.landing import DOCUMENT_FILE
 from tests.builders import cube, day
 from tests.compare import assert_rows, plan_of
@@ -110,3 +112,12 @@ def test_an_inferred_period_struct_gives_each_document_its_own_positions(rows, k
     own = [(1, "2024-01", 3, True, day("2024-01-01")), (1, "2024-Q1", 3, True, None), (2, "2024-Q1", 0, False, None)]
     absent = [(2, "2024-01", None, False, day("2024-01-01"))] if keep_nulls else []
     assert_rows(period_lookup(documents, "index", keep_nulls=keep_nulls).drop("dataset"), own + absent)
+
+
+def test_cells_find_their_series_without_being_sorted(spark, rows):
+    catalog = rows(SCHEMAS["series_catalog"], ("ALL", "cube", "d"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        series = slice_series(_parsed(rows, _SPARSE), catalog)
+        sorted_rows = re.findall(r"^\(\d+\) Sort\b.*\n(.*)", plan_of(series), re.MULTILINE)
+        assert not any("position#" in columns for columns in sorted_rows)
+        assert_rows(series.select("symbol", "value"), [("ALL", 3.4), ("ALL", 2.4), ("ALL", 2.7)])
