@@ -54,6 +54,8 @@ def refresh_facts(
     new_prices = daily_prices(bars.read_partitions(months), instruments)
     if withdrawn:
         prices.rewrite_partitions(months, new_prices)
+    elif instruments is None:
+        prices.copy_partitions(new_prices)
     else:
         prices.overwrite_partitions(new_prices, allow_empty=True)
 
