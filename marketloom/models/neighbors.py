@@ -29,10 +29,13 @@ from marketloom.models.profiles import (
 )
 from marketloom.operators.joins import join_lookup
 from marketloom.session import cut_lineage
+from marketloom.sizing import count_tasks
 
 SIGNATURE_BITS = 2048
 REACH = 8
 """A symbol is compared with this many on either side of it in each sort."""
+MAX_BROADCAST_SIGNATURES = 500_000
+"""Up to so many signatures, of 256 bytes each, go to every executor once. More travel with each sort."""
 
 _KEY_BITS = 60
 _RUN_SYMBOLS = 4096
@@ -46,17 +49,8 @@ def count_sorts(symbols: int, effort: float = 1.0) -> int:
 
 def candidate_pairs(profiles: DataFrame, places: int, effort: float = 1.0) -> DataFrame:
     """For each ``symbol``, the ``other`` symbols that are worth an exact comparison: a bounded number of them."""
-    symbols, reach = profiles.count(), max(REACH, places)
-    signed = profiles.mapInPandas(
-        partial(_sign, sorts=count_sorts(symbols, effort)), "symbol string, signature binary, keys array<bigint>"
-    )
-    # A sort is cut into runs by its keys' first bits, so that it spreads over tasks in a large market.
-    run = F.shiftright("key", _KEY_BITS - (symbols // _RUN_SYMBOLS).bit_length()).alias("run")
-    keyed = signed.select("symbol", "signature", F.posexplode("keys").alias("sort", "key")).select("*", run)
-    ordered = keyed.repartition("sort", "run").sortWithinPartitions("sort", "key", "symbol")
-    met = ordered.mapInPandas(partial(_compare_adjacent, reach=reach), "symbol string, other string, score bigint")
-    shortlist = cut_lineage(best_overall(met.distinct(), _SHORTLIST_PER_PLACE * places))
-
+    signed = cut_lineage(profiles.mapInPandas(_sign, "symbol string, signature binary"))
+    shortlist = _shortlist(signed, _SHORTLIST_PER_PLACE * places, max(REACH, places), effort)
     closest = shortlist.where(F.col("place") <= places).select("symbol", "other")
     onward = join_lookup(closest.toDF("symbol", "via"), closest.toDF("via", "other"), ["via"]).drop("via")
     return shortlist.select("symbol", "other").union(onward).where("symbol != other").distinct()
@@ -78,15 +72,60 @@ def similar_instruments(
     return found.select("symbol", "place", F.col("other").alias("neighbor"), F.col("score").alias("similarity"))
 
 
-def _sign(batches: Iterator[pd.DataFrame], sorts: int) -> Iterator[pd.DataFrame]:
+def _shortlist(signed: DataFrame, length: int, reach: int, effort: float) -> DataFrame:
+    """Each symbol's best matches over all sorts.
+
+    The first few sorts fill the list. Its last score is a ``floor`` under which no later match can enter, so the
+    other sorts drop those where they find them.
+    """
+    symbols = signed.count()
+    sorts = range(count_sorts(symbols, effort))
+    early, late = sorts[: math.isqrt(len(sorts))], sorts[math.isqrt(len(sorts)) :]
+    met = _matches(signed.withColumn("floor", F.lit(0)), symbols, early, reach)
+    first = cut_lineage(best_overall(met.distinct(), length))
+    if not late:
+        return first
+    floors = first.where(F.col("place") == length).select("symbol", F.col("score").alias("floor"))
+    met = _matches(signed.join(floors, "symbol", "left").fillna(0, "floor"), symbols, late, reach)
+    return cut_lineage(best_overall(met.union(first.select(met.columns)).distinct(), length))
+
+
+def _matches(signed: DataFrame, symbols: int, sorts: range, reach: int) -> DataFrame:
+    """For each symbol, the others next to it in the given sorts whose ``score`` reaches its ``floor``."""
+    tasks = count_tasks(signed.sparkSession, symbols * len(sorts))
+    # A sort is cut into runs by its keys' first bits, so that it spreads over tasks in a large market.
+    run = F.shiftright("key", _KEY_BITS - (symbols // _RUN_SYMBOLS).bit_length())
+    keyed = (
+        signed.repartition(tasks, "symbol")
+        .mapInPandas(partial(_with_keys, sorts=sorts), f"{signed.schema.toNullable().toDDL()}, keys array<bigint>")
+        .select(*signed.columns, F.posexplode("keys").alias("sort", "key"))
+        .withColumn("run", run)
+    )
+    if symbols <= MAX_BROADCAST_SIGNATURES:
+        dealt = keyed.drop("signature", "floor").repartition(tasks, "sort", "run")
+        runs = join_lookup(dealt, F.broadcast(signed), ["symbol"], "left")
+    else:
+        runs = keyed.repartition(tasks, "sort", "run")
+    ordered = runs.sortWithinPartitions("sort", "key", "symbol")
+    return ordered.mapInPandas(partial(_compare_adjacent, reach=reach), "symbol string, other string, score bigint")
+
+
+def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each day seeds its own coordinates of the hyperplanes, so all tasks use the same without sharing them."""
-    key_bits = [np.random.default_rng([0, sort]).choice(SIGNATURE_BITS, _KEY_BITS, False) for sort in range(sorts)]
     for tile in in_tiles(batches):
         days = np.unique(np.concatenate(tile["days"].to_list())).astype(np.int64)
         planes = np.stack([np.random.default_rng([1, day % 2**32]).normal(size=SIGNATURE_BITS) for day in days])
         sides = to_matrix(tile, days) @ planes > 0
+        yield tile[["symbol"]].assign(signature=list(map(bytes, np.packbits(sides, axis=1))))
+
+
+def _with_keys(batches: Iterator[pd.DataFrame], sorts: range) -> Iterator[pd.DataFrame]:
+    """Each sort seeds its own choice of the signature's bits as its key."""
+    key_bits = [np.random.default_rng([0, sort]).choice(SIGNATURE_BITS, _KEY_BITS, False) for sort in sorts]
+    for tile in in_tiles(batches):
+        sides = np.unpackbits(np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(len(tile), -1), axis=1)
         keys = np.column_stack([sides[:, bits] @ (1 << np.arange(_KEY_BITS)) for bits in key_bits])
-        yield tile[["symbol"]].assign(signature=list(map(bytes, np.packbits(sides, axis=1))), keys=list(keys))
+        yield tile.assign(keys=list(keys))
 
 
 def _compare_adjacent(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[pd.DataFrame]:
@@ -95,13 +134,14 @@ def _compare_adjacent(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[p
     for batch in batches:
         rows = pd.concat([carried, batch], ignore_index=True)
         words = np.frombuffer(b"".join(rows["signature"]), np.uint64).reshape(len(rows), -1)
-        names, runs = rows["symbol"].to_numpy(), rows[["sort", "run"]].to_numpy()
+        names, floors, runs = rows["symbol"].to_numpy(), rows["floor"].to_numpy(), rows[["sort", "run"]].to_numpy()
         for back in range(1, reach + 1):
             here = np.arange(max(back, len(rows) - len(batch)), len(rows))
             here = here[(runs[here] == runs[here - back]).all(axis=1)]
             agreeing = np.bitwise_count(~(words[here] ^ words[here - back])).sum(axis=1, dtype=np.int64)
             for one, other in (here, here - back), (here - back, here):
-                yield pd.DataFrame({"symbol": names[one], "other": names[other], "score": agreeing})
+                kept = agreeing >= floors[one]
+                yield pd.DataFrame({"symbol": names[one[kept]], "other": names[other[kept]], "score": agreeing[kept]})
         carried = rows.tail(reach)
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from marketloom.models import neighbors
 from marketloom.models.factor import principal_factor
 from marketloom.models.neighbors import similar_instruments
 from marketloom.models.peers import comovement_clusters, correlated_peers
@@ -91,6 +92,23 @@ def test_a_single_sort_finds_fewer_but_still_gives_everyone_all_their_places(mar
     assert _recall(similar_instruments(market, effort=0.01), market) < 0.95
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_hopeless_matches_are_dropped_early_and_the_shortlist_stays_the_same(spark, monkeypatch, max_broadcast):
+    random, compare, passed_on = np.random.default_rng(0), neighbors._matches, []
+    signatures = [(f"S{n}", random.bytes(neighbors.SIGNATURE_BITS // 8)) for n in range(900)]
+    signed = spark.createDataFrame(signatures, "symbol string, signature binary")
+    every_match = compare(signed.selectExpr("*", "0 as floor"), 900, range(30), 8)
+
+    def recorded(*arguments):
+        passed_on.append(compare(*arguments))
+        return passed_on[-1]
+
+    monkeypatch.setattr(neighbors, "_matches", recorded)
+    monkeypatch.setattr(neighbors, "MAX_BROADCAST_SIGNATURES", max_broadcast)
+    assert_rows(neighbors._shortlist(signed, 20, 8, 1.0), neighbors.best_overall(every_match.distinct(), 20))
+    assert sum(matches.count() for matches in passed_on) < every_match.count() / 2
+
+
 def test_a_market_of_three_is_searched_in_full_and_a_lone_symbol_has_no_neighbour(market):
     few = market.where("symbol in ('S000', 'S001', 'TWIN')")
     assert _recall(similar_instruments(few), few) == 1
