@@ -24,6 +24,7 @@ from marketloom.operators.bars import clean_headers
 from marketloom.operators.documents import has_body
 from marketloom.operators.versions import LOAD_ORDER, latest_per_key
 from marketloom.session import session_settings
+from marketloom.sizing import count_tasks
 from marketloom.sources.folders import holds_data, list_names, mounted_path, path_exists, publish_files, write_text
 from marketloom.sources.small_files import read_folders, write_new_folders
 from marketloom.sources.streams import Source
@@ -83,7 +84,7 @@ def file_documents(documents: DataFrame, folder: str, keys: Sequence[str] = ("da
 
 def file_downloads(downloads: DataFrame, folder: str) -> None:
     """File the last price download of each symbol and day as Parquet, under cleaned headers."""
-    dated = clean_headers(downloads).distinct().withColumns(day_folders("ingested_at"))
+    dated = _gather_days(clean_headers(downloads).withColumns(day_folders("ingested_at")), ["symbol"]).distinct()
     newest_first = Window.partitionBy("symbol", *DAY_FOLDERS).orderBy(*map(F.desc, LOAD_ORDER))
     last = dated.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1).drop("_age")
     _replace_days(last, folder, ["symbol"], "parquet")
@@ -93,7 +94,7 @@ def _gather_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each day folder's rows into one task, with the keys as the text that names the folders."""
     spark = rows.sparkSession
     # The cost is in creating folders, not in bytes, so even a small batch is shared among all cores.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(count_tasks(spark, rows.count()), int(spark.conf.get("spark.sql.shuffle.partitions")))
     named = rows.withColumns({key: F.nullif(F.col(key).cast("string"), F.lit("")) for key in keys})
     return named.repartition(tasks, *keys, "year", "month")
 
@@ -101,8 +102,7 @@ def _gather_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _replace_days(rows: DataFrame, folder: str, keys: Sequence[str], file_format: str) -> None:
     """Write gathered rows as one file per day folder, replacing those folders and no others."""
     spark, levels = rows.sparkSession, [*keys, *DAY_FOLDERS]
-    root = mounted_path(spark, folder) if file_format == "text" else None
-    if root:
+    if root := mounted_path(spark, folder):
         rows = write_new_folders(rows, root, levels, file_format)
     writer = rows.write.format(file_format).partitionBy(*levels)
     # Replacing swaps the folders one by one, which a first filing by Spark's writer alone can do without.
@@ -152,7 +152,7 @@ def read_filed_downloads(spark: SparkSession, folder: str) -> DataFrame:
 def _read_filed(spark: SparkSession, folder: str, file_format: str, schema: str, keys: Sequence[str]) -> DataFrame:
     if not holds_data(spark, folder):
         return spark.createDataFrame([], f"{schema}, folder string")
-    if file_format == "text" and (root := mounted_path(spark, folder)):
+    if root := mounted_path(spark, folder):
         rows = read_folders(spark, root, [*keys, *DAY_FOLDERS], file_format, _with_day_folders(schema))
     else:
         # Left alone, Spark starts a task for every dataset's folder just to list it.

@@ -10,12 +10,14 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -138,4 +140,20 @@ def _read_text(path: str, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays([pa.array(lines, pa.string())], schema=schema)
 
 
-_FORMATS = {"text": ("txt", _write_text, _read_text)}
+def _write_parquet(pieces: Iterator[pa.RecordBatch], path: str) -> None:
+    first = next(pieces)
+    with pq.ParquetWriter(path, first.schema, LocalFileSystem(), use_dictionary=False, store_schema=False) as file:
+        for piece in chain([first], pieces):
+            file.write_batch(piece)
+
+
+def _read_parquet(path: str, schema: pa.Schema) -> pa.Table:
+    """As in Spark, names match in any case and a column that the file lacks is null."""
+    with pa.OSFile(path) as file:
+        rows = pq.ParquetFile(file, coerce_int96_timestamp_unit="us").read(use_threads=False)
+    found = dict(zip(map(str.lower, rows.column_names), rows.columns))
+    columns = [found[one.name.lower()] if one.name.lower() in found else pa.nulls(len(rows)) for one in schema]
+    return pa.Table.from_arrays(columns, schema=schema)
+
+
+_FORMATS = {"text": ("txt", _write_text, _read_text), "parquet": ("snappy.parquet", _write_parquet, _read_parquet)}

@@ -101,6 +101,19 @@ def test_a_filed_download_replaces_its_whole_day_and_reaches_silver(spark, lake,
     assert_rows(silver.select("symbol", "adj_close", "volume", "day"), [("^A.B", 2.5, 10, 6)])
 
 
+def test_price_folders_get_one_file_from_the_tasks_and_spark_reads_the_same(spark, rows, tmp_path, monkeypatch):
+    schema = "load_id bigint, ingested_at timestamp, symbol string, date date, Close double, Volume int"
+    bars = [(1, "2021-08-09 23:59:59", name, f"2021-08-0{n}", None, n) for name in ("^A.B", "C") for n in range(1, 6)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        landing.file_downloads(rows(schema, *bars, bars[0]), str(tmp_path))
+    assert len(list(tmp_path.glob("*/*/*/day=09/*"))) == 2
+    filed = read_filed_downloads(spark, str(tmp_path))
+    assert not filed.inputFiles()
+    assert_rows(filed.select(rows(schema).columns), rows(schema, *bars))
+    monkeypatch.setattr(landing, "mounted_path", lambda *_: None)
+    assert_rows(read_filed_downloads(spark, str(tmp_path)), filed)
+
+
 def test_a_payload_must_be_a_document_or_a_table(spark, tmp_path):
     with pytest.raises(TypeError, match="int"):
         file_payload(spark, 12345, str(tmp_path), "A")
