@@ -1,6 +1,8 @@
 """What a refresh of the facts moves between tasks."""
 
+from marketloom import sizing
 from marketloom.plans.refresh import absorb_loads
+from marketloom.queries import upkeep
 from marketloom.sources.archive import SCHEMAS
 from marketloom.sources.lakehouse import GOLD, SILVER
 from marketloom.sources.tables import Table
@@ -22,3 +24,11 @@ def test_bars_are_shuffled_once_on_their_way_to_the_price_fact(lake, rows, monke
     silver, fact = lake.table(SILVER, "prices", "daily_bars"), lake.table(GOLD, "daily_prices")
     assert (shuffles[silver.name], shuffles[fact.name]) == (1, 0)
     assert_rows(fact.read().select("symbol", "close"), [("A", 2)])
+
+
+def test_first_runs_are_found_in_tasks_sized_by_rows(rows, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
+    seen = rows("symbol string, date date, run int", *(("A", month(n), run) for n in range(20) for run in (2, 3)))
+    found = upkeep._with_first_run(seen.where("run = 3").drop("run"), seen)
+    assert found.rdd.getNumPartitions() >= 20
+    assert_rows(found, [("A", month(n), 2) for n in range(20)])
