@@ -12,7 +12,7 @@ from marketloom import sizing
 from marketloom.analytics.relations import LEVEL_INDICATORS
 from marketloom.models import regimes
 from marketloom.models.forecasts import forecast_errors, forecast_indicators, forecast_volatility
-from marketloom.models.nowcast import nowcast, nowcast_with_gauges
+from marketloom.models.nowcast import monthly_vintages, nowcast, nowcast_with_gauges
 from marketloom.models.regimes import hidden_regimes
 from marketloom.models.returns import direction_scores
 from marketloom.models.smoothing import hodrick_prescott
@@ -258,6 +258,16 @@ def test_what_a_nowcast_stores_grows_with_the_loads_and_not_with_the_days(region
     assert 0 < max(sizes) < 2 * loads.count()
 
 
+def test_a_daily_series_has_one_vintage_a_day_and_none_before_a_month_begins(rows):
+    days = [day("2025-01-01") + dt.timedelta(days=n) for n in range(59)]
+    readings = (("POWER", date, date, float(n)) for n, date in enumerate(days))
+    vintages = monthly_vintages(rows("symbol string, date date, known_on date, value double", *readings))
+    january = [(days[0], days[n], n / 2, None) for n in range(31)]
+    february = [(days[31], days[n], (31 + n) / 2, (31 + n) / 2 - 15) for n in range(31, 59)]
+    march = [(day("2025-03-01"), day("2025-03-01"), None, None)]
+    assert_rows(vintages.drop("symbol"), january + february + march)
+
+
 def test_gauges_that_are_not_catalogued_inform_the_nowcast(regions):
     loads, catalog = regions
     is_gauge = F.col("symbol").startswith("YIELD")
