@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.session import session_settings
@@ -20,6 +20,11 @@ def count_tasks(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
 
 
+def count_slices(rows: Column) -> Column:
+    """Into how many slices a group of so many rows must be cut for each to fit a task."""
+    return F.ceil(rows / ROWS_PER_TASK)
+
+
 def small_scans(spark: SparkSession) -> AbstractContextManager:
     """Within this block a task reads few stored bytes, for jobs that sort or buffer what they scan."""
     splits = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.openCostInBytes": "128k"}

@@ -234,6 +234,25 @@ def test_the_days_of_a_nowcast_are_made_after_its_last_shuffle(regions):
     assert shuffled and not any("day#" in columns for columns in shuffled)
 
 
+def test_signals_are_not_shuffled_again_for_every_target_series(regions):
+    plan = plan_of(nowcast(*regions, "2025-01-01", signals=["bond_yield"]))
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan, re.MULTILINE)
+    with_signals = [columns for columns in shuffled if "bond_yield#" in columns]
+    assert len(with_signals) == 1 and "symbol#" not in with_signals[0]
+
+
+def test_a_crowded_region_is_shared_by_tasks_and_gets_the_same_estimates(regions, monkeypatch):
+    loads, catalog = regions
+    one_region = catalog.withColumn("geo", F.when(F.col("symbol") == "PROD_F", "NO_SIGNALS").otherwise("A"))
+    expected = nowcast(loads, one_region, "2025-01-01", signals=["bond_yield"]).collect()
+    assert {row.geo for row in expected} == {"A", "NO_SIGNALS"}
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", len(expected) // 8)
+    estimates = nowcast(loads, one_region, "2025-01-01", signals=["bond_yield"])
+    placed = estimates.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.geo == "A"}) > 1
+    assert_rows(estimates, expected)
+
+
 def test_more_examples_get_more_tasks_and_the_same_estimates(spark, regions, monkeypatch):
     expected = nowcast(*regions, "2025-01-01", signals=["bond_yield"]).collect()
     tasks = spark.sparkContext.defaultParallelism + 4
